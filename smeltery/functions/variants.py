@@ -41,21 +41,24 @@ def json_kind(value: Column) -> Column:
 
 def integer_at(document: Column, path: str, sql_type: str = "bigint") -> Column:
     """The member if it is a JSON integer that fits the type; ``"5"`` and ``5.0`` give null."""
-    return _typed_member(document, path, "BIGINT", sql_type)
+    return _if_type(member(document, path), "BIGINT", sql_type)
 
 
 def boolean_at(document: Column, path: str) -> Column:
-    return _typed_member(document, path, "BOOLEAN", "boolean")
+    return _if_type(member(document, path), "BOOLEAN", "boolean")
 
 
 def string_at(document: Column, path: str) -> Column:
-    return _typed_member(document, path, "STRING", "string")
+    return if_string(member(document, path))
+
+
+def if_string(value: Column) -> Column:
+    return _if_type(value, "STRING", "string")
 
 
 def array_at(document: Column, path: str) -> Column:
     return F.try_variant_get(document, path, "array<variant>")
 
 
-def _typed_member(document: Column, path: str, reported_type: str, sql_type: str) -> Column:
-    value = member(document, path)
+def _if_type(value: Column, reported_type: str, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == reported_type, value.try_cast(sql_type))

@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.skew import salted_join
+from smeltery.operators.skew import lookup_join
 from smeltery.schemas import CONTACTS, CREATED, KEY, TYPE, WORKSPACE
 from smeltery.session import materialize
 from smeltery.sources import files
@@ -55,20 +55,18 @@ def train(jobs: DataFrame, label: Column, target: Target, folder: str) -> None:
     trait_score = _trait_score(weights)
     pull, information = F.sum(target.residual(label, F.col(SCORE))), F.sum(target.information(F.col(SCORE)))
     offset = (pull / (information + target.prior_information)).alias("offset")
-    jobs.withColumn(SCORE, trait_score).groupBy(WORKSPACE).agg(offset).write.parquet(f"{folder}/workspaces")
-    files.publish_text(jobs.sparkSession, f"{folder}/weights.json", json.dumps(weights))
+    offsets = jobs.withColumn(SCORE, trait_score).groupBy(WORKSPACE).agg(offset)
+    model = {"weights": weights, "workspaces": files.write_parquet(offsets, f"{folder}/offsets").count}
+    files.publish_text(jobs.sparkSession, f"{folder}/model.json", json.dumps(model))
 
 
 def score(jobs: DataFrame, folder: str) -> DataFrame:
     """Add a saved model's linear ``SCORE``. It uses only what is known when a job is submitted."""
-    weights, offsets = _load(jobs.sparkSession, folder)
-    scored = salted_join(jobs, offsets, [WORKSPACE], spread_by=KEY, how="left")
-    return scored.withColumn(SCORE, _trait_score(weights) + F.zeroifnull("offset")).drop("offset")
-
-
-def _load(spark: SparkSession, folder: str) -> tuple[dict[str, float], DataFrame]:
-    offsets = spark.read.schema(f"{WORKSPACE} string, offset double").parquet(f"{folder}/workspaces")
-    return json.loads(files.read_text(spark, f"{folder}/weights.json")), offsets
+    spark = jobs.sparkSession
+    model = json.loads(files.read_text(spark, f"{folder}/model.json"))
+    offsets = spark.read.schema(f"{WORKSPACE} string, offset double").parquet(f"{folder}/offsets")
+    scored = lookup_join(jobs, offsets, [WORKSPACE], KEY, model["workspaces"], "left")
+    return scored.withColumn(SCORE, _trait_score(model["weights"]) + F.zeroifnull("offset")).drop("offset")
 
 
 def _log_size() -> Column:
@@ -102,10 +100,10 @@ def _fit_traits(jobs: DataFrame, label: Column, target: Target) -> dict[str, flo
         .select("label", "jobs", F.array(*features.values()).alias("features")),
         "cells",
     )
-    if cells.isEmpty():
+    if not cells.count:
         return {}
     regression = GeneralizedLinearRegression(
         family=target.family, weightCol="jobs", regParam=_RIDGE, maxIter=_MAX_ITERATIONS, tol=1e-2
     )
-    fitted = regression.fit(cells.withColumn("features", array_to_vector("features")))
+    fitted = regression.fit(cells.rows.withColumn("features", array_to_vector("features")))
     return {"intercept": fitted.intercept, **dict(zip(features, fitted.coefficients.toArray().tolist()))}

@@ -39,7 +39,7 @@ def workspace_profiles(bronze: DataFrame) -> DataFrame:
 
 def workspace_segments(bronze: DataFrame, segments: int = 4) -> DataFrame:
     """The profiles with a ``segment`` from k-means over their standardised measures."""
-    profiles = materialize(workspace_profiles(bronze), "profiles")
+    profiles = materialize(workspace_profiles(bronze), "profiles").rows
     moments = profiles.agg(*(F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in MEASURES)).first()
     standardised = [
         (F.col(measure) - mean) / spread

@@ -33,7 +33,7 @@ def hourly_volume_forecast(bronze: DataFrame, start: datetime) -> DataFrame:
         .groupBy(F.floor(elapsed_hours / HOURS_PER_WEEK).alias("week"), (elapsed_hours % HOURS_PER_WEEK).alias("hour"))
         .agg(F.count("*").alias("jobs")),
         "hourly",
-    )
+    ).rows
     is_past = week < HISTORY_WEEKS
 
     trend = F.regr_intercept(jobs, week) + F.regr_slope(jobs, week) * HISTORY_WEEKS

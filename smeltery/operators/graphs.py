@@ -6,68 +6,64 @@ costs part of one pass rather than all of them.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.skew import key_census, salted_join
-from smeltery.session import scratch_folder
-from smeltery.sources.files import write_parquet
+from smeltery.operators.skew import can_broadcast, lookup_join
+from smeltery.session import materialize
+from smeltery.sources.files import Written
+
+# Through a broadcast table a further hop costs no shuffle, so a pass takes several.
+BROADCAST_HOPS = 7
 
 
-def find_roots(links: DataFrame) -> DataFrame:
-    """``(node, root, depth)`` for each ``(node, parent)`` link of a forest.
+def find_roots(links: Written) -> Written:
+    """The ``(node, parent)`` links of a forest with each node's ``root`` and its ``depth`` below it.
 
-    Each pass replaces a node's ancestor by that ancestor's own, doubling the distance covered.
+    Each hop replaces a node's highest known ancestor by that ancestor's own, so a pass at least doubles
+    the distance covered.
     """
-    spark = links.sparkSession
-    folder = scratch_folder(spark, "roots")
-    climbing = ~F.col("at_root")
-    census = key_census(spark, F.when(climbing, F.xxhash64("ancestor")))
-    reach = links.selectExpr("node", "parent AS ancestor", "1 AS depth", "false AS at_root")
-    for step in count():
-        written = write_parquet(reach, f"{folder}/{step}", census=census)
-        reach, still_climbing = written.rows, written.metrics["census"]
-        if not still_climbing.total:
-            return reach.selectExpr("node", "ancestor AS root", "depth")
-        above = reach.selectExpr("node AS ancestor", "struct(ancestor, depth, at_root) AS above")
-        climbed = salted_join(reach.where(climbing), above, ["ancestor"], "node", "left", still_climbing)
-        reach = climbed.selectExpr(
-            "node",
-            "coalesce(above.ancestor, ancestor) AS ancestor",
-            "depth + coalesce(above.depth, 0) AS depth",
-            "coalesce(above.at_root, true) AS at_root",
-        ).unionByName(reach.where("at_root"))
+    reach = links.rows.selectExpr("node", "parent", "parent AS root", "1 AS depth", "false AS at_root")
+    while True:
+        above = reach.selectExpr("node AS root", "struct(root, depth, at_root) AS above")
+        climbed = reach.where("NOT at_root")
+        for _ in range(BROADCAST_HOPS if can_broadcast(links.count) else 1):
+            climbed = lookup_join(climbed, above, ["root"], "node", links.count, "left").selectExpr(
+                "node",
+                "parent",
+                "coalesce(above.root, root) AS root",
+                "depth + coalesce(above.depth, 0) AS depth",
+                "coalesce(above.at_root, true) AS at_root",
+            )
+        written = materialize(climbed.union(reach.where("at_root")), "roots", settled=F.count_if("at_root"))
+        if written.metrics["settled"] == written.count:
+            return written
+        reach = written.rows
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for the nodes of ``(a, b)`` edges; a component is named by its least node.
+    """``(node, root)`` for the nodes of ``(a, b)`` edges, where ``root`` is the least node of the component.
 
-    The least node itself has no row. In each pass every node attaches to its least smaller neighbour
-    and the resulting trees shrink to their roots, which at least halves the nodes every two passes.
+    That node itself has no row. In each pass every node attaches to its least smaller neighbour and the
+    resulting trees shrink to their roots, which at least halves the nodes every two passes.
     """
-    folder = scratch_folder(edges.sparkSession, "components")
-    merges = []
-    for step in count():
-        pairs = edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
-        written = write_parquet(pairs, f"{folder}/edges-{step}")
-        edges = written.rows
-        if not written.count:
-            break
-        links = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-        merges.append(find_roots(links).selectExpr("node", "root AS component"))
-        edges = _relabel(_relabel(edges, "a", "b", merges[-1]), "b", "a", merges[-1])
-
-    # A root of one pass may have joined another tree in a later one, so names resolve backwards.
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    while merges:
-        resolved = _relabel(merges.pop(), "component", "node", components).unionByName(components)
-        components = write_parquet(resolved, f"{folder}/names-{len(merges)}").rows
+    no_rows = components = edges.toDF("node", "root").limit(0)
+    while (remaining := materialize(_distinct_pairs(edges), "edges")).count:
+        links = remaining.rows.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
+        roots = find_roots(materialize(links, "links"))
+        edges = _to_roots(_to_roots(remaining.rows, "a", "b", roots), "b", "a", roots)
+        if components is not no_rows:
+            components = materialize(_to_roots(components, "root", "node", roots), "components").rows
+        components = components.union(roots.rows.select("node", "root"))
     return components
 
 
-def _relabel(rows: DataFrame, column: str, spread_by: str, components: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their components, where they have one."""
-    joined = salted_join(rows, components.toDF(column, "_name"), [column], spread_by, "left")
-    return joined.withColumn(column, F.coalesce("_name", column)).drop("_name")
+def _distinct_pairs(edges: DataFrame) -> DataFrame:
+    return edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+
+
+def _to_roots(rows: DataFrame, column: str, spread_by: str, roots: Written) -> DataFrame:
+    """Replace the nodes in a column by their roots, where they have one."""
+    lookup = roots.rows.select("node", "root").toDF(column, "_root")
+    joined = lookup_join(rows, lookup, [column], spread_by, roots.count, "left")
+    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.ordered import sum_before, with_running
-from smeltery.operators.skew import salted_join
+from smeltery.operators.skew import lookup_join
 from smeltery.session import materialize
 
 
@@ -25,12 +25,11 @@ def covering_intervals(points: DataFrame, intervals: DataFrame) -> DataFrame:
     bounds = intervals.selectExpr("id", "stack(2, start, 1, choice, end, -1, NULL) AS (at, opens, choice)")
     events = bounds.unionByName(points.withColumn("opens", F.lit(0)), allowMissingColumns=True)
     opens = F.col("opens")
-    swept = materialize(
-        with_running(
-            events, [], ["at", -opens, "id"], covering=sum_before(opens), segment=sum_before(F.abs(opens))
-        ),
-        "intervals",
+    numbered = with_running(
+        events, [], ["at", -opens, "id"], covering=sum_before(opens), segment=sum_before(F.abs(opens))
     )
+    written = materialize(numbered, "intervals", segments=F.count_if(opens != 0))
+    swept = written.rows
     spans = (
         swept.where(opens != 0)
         .groupBy("id")
@@ -41,8 +40,8 @@ def covering_intervals(points: DataFrame, intervals: DataFrame) -> DataFrame:
         )
     )
     located = swept.where(opens == 0).select("id", "at", "covering", "segment")
-    covered = located.where("covering > 0").select("segment").distinct()
-    return salted_join(located, _best_per_segment(covered, spans), ["segment"], "id", "left").drop("segment")
+    best = _best_per_segment(located.where("covering > 0").select("segment").distinct(), spans)
+    return lookup_join(located, best, ["segment"], "id", written.metrics["segments"], "left").drop("segment")
 
 
 def _best_per_segment(segments: DataFrame, spans: DataFrame) -> DataFrame:

@@ -106,17 +106,14 @@ class Ordering:
         """Add the column ``SLICE``, which never decreases along a group's order."""
         if self.slices == 1:
             return rows.withColumn(SLICE, F.lit(0))
-        strides = F.lit([1 << bit for bit in reversed(range((self.slices - 1).bit_length()))])
-
-        def binary_search(position: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                reached = F.get(self._cuts, passed + stride - 1) <= position
-                return F.when(reached, passed + stride).otherwise(passed)
-
-            return F.aggregate(strides, F.lit(0), advance)
-
-        cuts_passed = F.transform(F.array(self._position), binary_search)[0]
-        return rows.withColumn(SLICE, F.coalesce(F.when(self._is_cut(), cuts_passed), F.lit(0)))
+        # A binary search as one projection per step, which unlike a lambda is compiled.
+        passed, position = F.col(SLICE), F.col("_position")
+        rows = rows.withColumns({"_position": F.when(self._is_cut(), self._position), SLICE: F.lit(0)})
+        for bit in reversed(range((self.slices - 1).bit_length())):
+            reached = position >= F.get(self._cuts, passed + (2**bit - 1))
+            rows = rows.withColumn(SLICE, passed + F.when(reached, 2**bit).otherwise(0))
+        # The generator keeps Spark from inlining all those steps into a later filter.
+        return rows.withColumn(SLICE, F.explode(F.array(passed))).drop("_position")
 
     def running(self, sliced: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure to rows that went through ``slice``."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import labels_where, lower_ascii
 from smeltery.functions.times import parse_time
-from smeltery.functions.variants import string_at
+from smeltery.functions.variants import if_string
 from smeltery.operators.responses import flatten_pages
 from smeltery.schemas import CONTACTS, CREATED, JOB_FIELDS, KEY, NAME, STATUS, TYPE, UPDATED, WORKSPACE
 
@@ -71,9 +71,8 @@ def contacts_or_zero(json_object: Column, contacts: Column) -> Column:
 
 def with_raw_id(records: DataFrame) -> DataFrame:
     """Add, before ``record_json``, the job id exactly as sent, if it was sent as a string."""
-    parsed = records.withColumn("record", F.try_parse_json("record_json"))
-    raw_id = string_at(F.col("record"), f"$.{KEY}").alias("raw_id")
-    return parsed.select(*records.drop("record_json").columns, raw_id, "record_json")
+    with_id = records.withColumn("raw_id", _member(KEY)).withColumn("raw_id", if_string(F.col("raw_id")))
+    return with_id.select(*records.drop("record_json").columns, "raw_id", "record_json")
 
 
 def fields_as_sent(records: DataFrame) -> DataFrame:
@@ -135,7 +134,11 @@ def _object_json() -> Column:
     return F.when(is_object(), F.col("record_json"))
 
 
+def _member(name: str) -> Column:
+    return F.from_json(_object_json(), f"{name} variant")[name]
+
+
 def _is_unset(field: str) -> Column:
     """As text, 0 and "0" look alike, so for such values alone the record is asked which one it holds."""
-    text, as_string = F.col(field), string_at(F.try_parse_json("record_json"), f"$.{field}")
+    text, as_string = F.col(field), if_string(_member(field))
     return text.isNull() | (text == "") | (text.isin(_ZERO_OR_FALSE) & as_string.isNull())

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.session import shuffle_partitions
 
 # Rows of a few short columns: some tens of megabytes at most.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 250_000
 
 MAX_HOT_KEYS = 10_000
+SALTS_PER_TASK = 4
+
+
+def can_broadcast(row_bound: int) -> bool:
+    return row_bound <= MAX_BROADCAST_ROWS
 
 
 def broadcast_if_within(rows: DataFrame, row_bound: int) -> DataFrame:
     """Broadcast rows whose proven bound is small, and leave any others to a shuffle join."""
-    return F.broadcast(rows) if row_bound <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if can_broadcast(row_bound) else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,35 +32,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def key_census(spark: SparkSession, key_hash: Column) -> Column:
-    """An aggregate of fixed size that sketches the most frequent of the non-null hashes."""
-    most = min(shuffle_partitions(spark), MAX_HOT_KEYS)
-    frequent = F.call_function("approx_top_k", key_hash, F.lit(most + 1), F.lit(50 * most))
-    return F.struct(F.count(key_hash).alias("total"), frequent.alias("frequent"))
-
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
-    census: Row | None = None,
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, lookup_bound: int, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, of any size. Null matches null.
+    """Join ``rows`` to a table with one row per key and at most ``lookup_bound`` rows. Null matches null.
 
-    A key with more rows than an even task's share is spread over salts by the column ``spread_by``,
-    and only such a key's lookup row is copied. Finding these keys takes one pass over ``rows``, unless
-    the caller has already evaluated ``key_census`` over ``xxhash64(*on)``.
+    A small table is broadcast. Otherwise each key with more rows than an even task's share is spread
+    over salts by the column ``spread_by``, and only such a key's lookup row is copied.
     """
-    spark = rows.sparkSession
-    key_hash = F.xxhash64(*on)
-    total, frequent = census or rows.agg(key_census(spark, key_hash)).first()[0]
-    tasks = shuffle_partitions(spark)
-    hot_hashes = [value for value, count in frequent if value is not None and count * tasks > total]
-    if not hot_hashes:
-        return join_null_safe(rows, lookup, on, how)
-    salts = F.when(key_hash.isin(hot_hashes), 4 * tasks).otherwise(1)
+    if can_broadcast(lookup_bound):
+        return join_null_safe(rows, F.broadcast(lookup), on, how)
+    tasks, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*on)
+    salts = F.when(key_hash.isin(_frequent_values(rows, key_hash, tasks)), SALTS_PER_TASK * tasks).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(spread, copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _frequent_values(rows: DataFrame, value: Column, one_in: int) -> list[int]:
+    """The values on more than one in so many rows, from a sketch of fixed size."""
+    most = min(one_in, MAX_HOT_KEYS)
+    sketch = F.call_function("approx_top_k", value, F.lit(most), F.lit(50 * most))
+    total, frequent = rows.agg(F.count("*"), sketch).first()
+    return [item for item, count in frequent if count * one_in > total]

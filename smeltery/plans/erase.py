@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import lower_ascii
 from smeltery.schemas import BRONZE, DELETE_REQUESTS, GOLD, KEY, Table
-from smeltery.session import materialize
+from smeltery.session import concurrently, materialize
 from smeltery.sources.warehouse import Update, Warehouse
 
 UNMATCHED_REQUESTS = Table("unmatched_delete_requests", DELETE_REQUESTS.columns)
@@ -33,12 +33,15 @@ def cascade_delete(warehouse: Warehouse, requests: DataFrame) -> EraseReport:
     asked = requests.select("*", folded)
     with warehouse.update() as update:
         candidates = update.read(BRONZE).select(KEY, folded)
-        erased = materialize(candidates.join(asked.select("folded").distinct(), "folded", "left_semi"), "erased")
-        report = EraseReport(
-            bronze_deleted=_delete(update, BRONZE, erased),
-            gold_deleted=_delete(update, GOLD, erased),
-            unmatched_requests=update.replace(UNMATCHED_REQUESTS, asked.join(erased, "folded", "left_anti")).count,
+        matched = candidates.join(asked.select("folded").distinct(), "folded", "left_semi")
+        erased = materialize(matched, "erased").rows
+        counts = concurrently(
+            update.spark,
+            lambda: _delete(update, BRONZE, erased),
+            lambda: _delete(update, GOLD, erased),
+            lambda: update.replace(UNMATCHED_REQUESTS, asked.join(erased, "folded", "left_anti")).count,
         )
+        report = EraseReport(*counts)
         update.note("cascade_delete", asdict(report))
     return report
 

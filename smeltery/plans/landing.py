@@ -65,7 +65,7 @@ def inspect_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     unreadable = F.when(failure == "malformed", F.col("body"))
     described = materialize(
         describe_responses(responses, failure=failure, unreadable=unreadable, **members), "responses"
-    )
+    ).rows
     with warehouse.update() as update:
         malformed = described.where("failure = 'malformed'").withColumnRenamed("unreadable", "body")
         update.upsert(MALFORMED_PAGES, malformed)

@@ -13,18 +13,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from smeltery.operators import bronze
-from smeltery.operators.arrivals import (
-    delivery_arrivals,
-    record_arrivals,
-    rejected_deliveries,
-    rejected_records,
-)
+from smeltery.operators.arrivals import delivery_arrivals, record_arrivals
 from smeltery.operators.gold import FORCE_COMPLETE
 from smeltery.operators.records import checked_as_sent, checked_with_aliases
 from smeltery.plans.promote import write_gold
-from smeltery.plans.steps import MergeReport, merge_into
-from smeltery.schemas import BRONZE, CYCLE, JOB_FIELDS, REJECTED_DELIVERIES, REJECTED_RECORDS, Table
-from smeltery.session import cached
+from smeltery.plans.steps import MergeReport, merge_into, quarantine_deliveries, quarantine_records
+from smeltery.schemas import BRONZE, CYCLE, JOB_FIELDS, Table
+from smeltery.session import cached, concurrently
 from smeltery.sources.warehouse import Update, Warehouse
 
 _RECORD_KEY = {"response_id": "bigint", "pos": "int"}
@@ -85,14 +80,14 @@ def land_records(warehouse: Warehouse, responses: DataFrame) -> None:
     """Store every valid record as a Bronze row of its own in ``LANDED_RECORDS``, loaded at its cycle."""
     with warehouse.update() as update, cached(checked_as_sent(responses)) as checked:
         update.upsert(LANDED_RECORDS, bronze.land(record_arrivals(checked)))
-        update.upsert(REJECTED_RECORDS, rejected_records(checked))
+        quarantine_records(update, checked)
 
 
 def sort_out_records(warehouse: Warehouse, responses: DataFrame) -> None:
     """Split the records, with aliases resolved, into ``ACCEPTED_RECORDS`` and the quarantine."""
     with warehouse.update() as update, cached(checked_with_aliases(responses)) as checked:
         update.upsert(ACCEPTED_RECORDS, record_arrivals(checked))
-        update.upsert(REJECTED_RECORDS, rejected_records(checked))
+        quarantine_records(update, checked)
 
 
 def _first_wins(stored: DataFrame, arrivals: DataFrame, run_time: datetime) -> DataFrame:
@@ -105,20 +100,28 @@ def _last_wins(stored: DataFrame, arrivals: DataFrame, run_time: datetime) -> Da
 
 def _load_records(update: Update, checked: DataFrame, rule: LoadRule, run_time: datetime) -> LoadReport:
     with cached(checked):
-        rejected = update.upsert(REJECTED_RECORDS, rejected_records(checked)).count
         arrivals = record_arrivals(checked)
-        merged = merge_into(update, BRONZE, rule(update.read(BRONZE), arrivals, run_time))
-        return _report(merged, arrivals.count(), rejected)
+        accepted = arrivals.count()
+        merged, rejected = concurrently(
+            update.spark,
+            lambda: merge_into(update, BRONZE, rule(update.read(BRONZE), arrivals, run_time)),
+            lambda: quarantine_records(update, checked),
+        )
+    return _report(merged, accepted, rejected)
 
 
 def _load_deliveries(
     warehouse: Warehouse, job: str, deliveries: DataFrame, rule: LoadRule, run_time: datetime
 ) -> LoadReport:
+    arrivals = delivery_arrivals(deliveries)
     with warehouse.update() as update:
-        rejected = update.upsert(REJECTED_DELIVERIES, rejected_deliveries(deliveries)).count
-        arrivals = delivery_arrivals(deliveries)
-        merged = merge_into(update, BRONZE, rule(update.read(BRONZE), arrivals, run_time))
-        report = _report(merged, arrivals.select("arrival_id").distinct().count(), rejected)
+        merged, accepted, rejected = concurrently(
+            update.spark,
+            lambda: merge_into(update, BRONZE, rule(update.read(BRONZE), arrivals, run_time)),
+            arrivals.select("arrival_id").distinct().count,
+            lambda: quarantine_deliveries(update, deliveries),
+        )
+        report = _report(merged, accepted, rejected)
         update.note(job, asdict(report))
     return report
 

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators import bronze
-from smeltery.operators.arrivals import ARRIVAL, delivery_arrivals, rejected_deliveries
+from smeltery.operators.arrivals import ARRIVAL, delivery_arrivals
 from smeltery.operators.gold import LOAD_TIME
 from smeltery.operators.merge import first_per_key
 from smeltery.operators.versions import TRACKED_GOLD, contenders, version_changes, with_fields_from
 from smeltery.plans.load import LoadReport, upsert_responses
 from smeltery.plans.promote import pending
 from smeltery.plans.run_log import append_entries, log_entry
-from smeltery.plans.steps import store_changes
-from smeltery.schemas import BRONZE, CYCLE, GOLD, KEY, REJECTED_DELIVERIES, RUN_SUCCEEDED
+from smeltery.plans.steps import quarantine_deliveries, store_changes
+from smeltery.schemas import BRONZE, CYCLE, GOLD, KEY, RUN_SUCCEEDED
 from smeltery.sources.warehouse import Warehouse
 
 _UNFINISHED_RUN = "unfinished_run"
@@ -68,14 +68,14 @@ def replay_cycles(warehouse: Warehouse, deliveries: DataFrame) -> dict[str, int]
     """
     arrivals = delivery_arrivals(deliveries)
     with warehouse.update() as update:
-        rejected = update.upsert(REJECTED_DELIVERIES, rejected_deliveries(deliveries))
+        rejected = quarantine_deliveries(update, deliveries)
         upserts = bronze.upsert(update.read(BRONZE), bronze.merged_rows_per_job(arrivals))
         loaded = store_changes(update, BRONZE, upserts)
 
         closing = first_per_key(arrivals, [KEY, CYCLE], [F.col(ARRIVAL).desc()])
         offered = with_fields_from(contenders(closing), loaded.rows.select(KEY, *bronze.FIRST_SEEN))
         promoted = store_changes(update, GOLD, version_changes(update.read(TRACKED_GOLD), offered))
-        report = {"bronze": loaded.count, "gold": promoted.count, "rejected": rejected.count}
+        report = {"bronze": loaded.count, "gold": promoted.count, "rejected": rejected}
         update.note("replay_cycles", report)
     return report
 

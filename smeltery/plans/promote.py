@@ -16,7 +16,7 @@ from smeltery.plans.steps import MergeReport, merge_into, replace_tables, store_
 from smeltery.reports.audits import completeness_audit
 from smeltery.reports.listing import recent_bronze, recent_gold
 from smeltery.schemas import BRONZE, GOLD, STATUS, WORKSPACE
-from smeltery.session import cached
+from smeltery.session import cached, concurrently
 from smeltery.sources.warehouse import Snapshot, Update, Warehouse
 
 SUMMARY_GROUPS = (WORKSPACE, STATUS)
@@ -51,8 +51,12 @@ def merge_gold(warehouse: Warehouse, writer: GoldWriter, run_time: datetime) ->
 def promote(warehouse: Warehouse, run_time: datetime) -> MergeReport:
     """Merge by source time and mark every Bronze row as promoted, in one commit."""
     with warehouse.update() as update:
-        report = write_gold(update, SOURCE_TIME, run_time)
-        update.replace(BRONZE, mark_promoted(update.read(BRONZE), run_time))
+        changes = pending(update, SOURCE_TIME, run_time)
+        report, _ = concurrently(
+            update.spark,
+            lambda: merge_into(update, GOLD, changes),
+            lambda: update.replace(BRONZE, mark_promoted(update.read(BRONZE), run_time)),
+        )
         update.note("promote", asdict(report))
     return report
 
@@ -60,8 +64,11 @@ def promote(warehouse: Warehouse, run_time: datetime) -> MergeReport:
 def process_loaded(warehouse: Warehouse, run_time: datetime) -> MergeReport:
     """Merge by load time, and store a preview of the latest loaded Bronze rows as ``bronze_preview``."""
     with warehouse.update() as update:
-        replace_tables(update, bronze_preview=recent_bronze(update.read(BRONZE)))
-        report = write_gold(update, LOAD_TIME, run_time)
+        report, _ = concurrently(
+            update.spark,
+            lambda: write_gold(update, LOAD_TIME, run_time),
+            lambda: replace_tables(update, bronze_preview=recent_bronze(update.read(BRONZE))),
+        )
         update.note("process_loaded", asdict(report))
     return report
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.reports.audits import table_sizes
 from smeltery.reports.views import register_views
 from smeltery.schemas import BRONZE, GOLD, LAYERS, Table
+from smeltery.session import concurrently
 from smeltery.sources.warehouse import Warehouse
 
 
@@ -24,16 +28,19 @@ def set_up(warehouse: Warehouse, **existing: DataFrame) -> None:
     if unknown := existing.keys() - tables.keys():
         raise RefusedInput(f"unknown tables: {sorted(unknown)}")
     with warehouse.update() as update:
-        for name, table in tables.items():
+        for table in tables.values():
             if not update.has(table):
                 update.attach(table, [])
-            if name in existing:
-                check_rows(table, existing[name])
-                stored_keys = update.read(table).select(*table.key)
-                update.append(table, existing[name].join(stored_keys, list(table.key), "left_anti"))
+        concurrently(update.spark, *(partial(_load, update, tables[name], rows) for name, rows in existing.items()))
     register_views(update.read(BRONZE), update.read(GOLD))
 
 
+def layer_sizes(warehouse: Warehouse) -> DataFrame:
+    """The number of rows stored in Bronze, Gold and the run log."""
+    snapshot = warehouse.snapshot()
+    return table_sizes({label: snapshot.read(table) for label, table in LAYERS.items()})
+
+
 def check_rows(table: Table, rows: DataFrame) -> None:
     """Raise ``RefusedInput`` for a wrong schema, a repeated primary key or a null in a required column."""
     if mismatched := set(rows.dtypes) ^ set(table.columns.items()):
@@ -45,3 +52,8 @@ def check_rows(table: Table, rows: DataFrame) -> None:
         raise RefusedInput(f"{table.name}: {nulls} rows have a null in a required column")
     if repeated:
         raise RefusedInput(f"{table.name}: {repeated} primary keys are repeated")
+
+
+def _load(update: Update, table: Table, rows: DataFrame) -> None:
+    check_rows(table, rows)
+    update.append(table, rows.join(update.read(table).select(*table.key), list(table.key), "left_anti"))

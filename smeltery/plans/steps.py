@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.arrivals import rejected_deliveries, rejected_records
 from smeltery.operators.merge import ACTION, INSERTED, UNCHANGED
 from smeltery.operators.skew import join_null_safe
-from smeltery.schemas import RUN_SUCCEEDED, Table
+from smeltery.schemas import REJECTED_DELIVERIES, REJECTED_RECORDS, RUN_SUCCEEDED, Table
+from smeltery.session import concurrently
 from smeltery.sources.files import Written
 from smeltery.sources.warehouse import Update, Warehouse
 
@@ -34,13 +37,24 @@ def store_changes(update: Update, table: Table, changes: DataFrame) -> Written:
 
 
 def merge_into(update: Update, table: Table, changes: DataFrame) -> MergeReport:
-    rows_before = update.read(table).count()
-    written = store_changes(update, table, changes)
+    rows_before, written = concurrently(
+        update.spark, update.read(table).count, partial(store_changes, update, table, changes)
+    )
     inserted = written.metrics["inserted"]
     updated = written.count - inserted
     return MergeReport(inserted=inserted, updated=updated, unchanged=rows_before - updated)
 
 
+def quarantine_records(update: Update, checked: DataFrame) -> int:
+    """Set the invalid ones among validated records aside, and return their number."""
+    return update.upsert(REJECTED_RECORDS, rejected_records(checked)).count
+
+
+def quarantine_deliveries(update: Update, deliveries: DataFrame) -> int:
+    """Set the unusable deliveries aside, and return their number."""
+    return update.upsert(REJECTED_DELIVERIES, rejected_deliveries(deliveries)).count
+
+
 def append_unseen(update: Update, table: Table, rows: DataFrame, lookup: str, **metrics: Column) -> Written:
     """Append the distinct rows that the table lacks. The column ``lookup`` narrows the search for them."""
     offered = rows.select(*table.columns)
@@ -55,7 +69,8 @@ def read_with_actions(warehouse: Warehouse, table: Table) -> DataFrame:
 
 def replace_tables(update: Update, **tables: DataFrame) -> dict[str, DataFrame]:
     """Store derived tables under the given names and return them as stored."""
-    return {name: update.replace(Table(name, dict(rows.dtypes)), rows).rows for name, rows in tables.items()}
+    writes = [partial(update.replace, Table(name, dict(rows.dtypes)), rows) for name, rows in tables.items()]
+    return {name: written.rows for name, written in zip(tables, concurrently(update.spark, *writes))}
 
 
 def read_published(warehouse: Warehouse, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.schemas import Table
+from smeltery.schemas import LAYERS, Table
 from smeltery.session import scratch_folder
 from smeltery.sources.tables import read_table
 from smeltery.sources.warehouse import Warehouse
@@ -23,6 +23,11 @@ def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_table(spark, table, location(data_dir, table))
 
 
+def existing_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Bronze, Gold and the run log by name, with their files' own schemas so that these can be checked."""
+    return {table.name: spark.read.parquet(location(data_dir, table)) for table in LAYERS.values()}
+
+
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A new warehouse in scratch space that starts from the given tables, without copying them."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))

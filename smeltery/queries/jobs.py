@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.operators import gold
 from smeltery.plans import by_day, erase, load, orchestrate, promote, run_log, setup
 from smeltery.plans.steps import read_with_actions
-from smeltery.queries.inputs import RUN_TIME, read, trial_warehouse
-from smeltery.reports.audits import table_sizes
+from smeltery.queries.inputs import RUN_TIME, existing_layers, read, trial_warehouse
 from smeltery.schemas import (
     BRONZE,
     DELETE_REQUESTS,
@@ -27,10 +26,9 @@ from smeltery.schemas import (
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse, load the three tables, set it up again, and count what it holds."""
     warehouse = trial_warehouse(spark, data_dir)
-    setup.set_up(warehouse, **{table.name: read(spark, data_dir, table) for table in LAYERS.values()})
+    setup.set_up(warehouse, **existing_layers(spark, data_dir))
     setup.set_up(warehouse)
-    snapshot = warehouse.snapshot()
-    return table_sizes({label: snapshot.read(table) for label, table in LAYERS.items()})
+    return setup.layer_sizes(warehouse)
 
 
 def loader_run(spark: SparkSession, data_dir: str) -> DataFrame:

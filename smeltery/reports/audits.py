@@ -247,7 +247,7 @@ def load_freshness(bronze: DataFrame, gold: DataFrame) -> DataFrame:
             F.max(load_lag).alias("max_load_lag"),
         ),
         "freshness",
-    )
+    ).rows
 
     def jobs_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("jobs")).otherwise(0))

@@ -9,7 +9,7 @@ from smeltery.functions.numbers import sum_or_zero
 from smeltery.functions.times import day_of, epoch, micros_between, seconds_between
 from smeltery.operators.arrivals import is_usable
 from smeltery.operators.ordered import max_before, with_running
-from smeltery.schemas import CYCLE, DELIVERIES, JOB_FIELDS, KEY, UPDATED
+from smeltery.schemas import CYCLE, JOB_FIELDS, KEY, UPDATED
 
 LONG_DELAY_SECONDS = 3600
 
@@ -39,24 +39,20 @@ def duplicate_keys(deliveries: DataFrame) -> DataFrame:
 
 def feed_column_profile(deliveries: DataFrame) -> DataFrame:
     """Per day and job field: nulls, blanks, exact distinct values and the most frequent value's count."""
-    cells = []
-    for field, sql_type in JOB_FIELDS.items():
-        value = micros_between(epoch(), F.col(field)) if sql_type == "timestamp_ntz" else F.col(field)
-        cells.append(F.struct(F.lit(field).alias("field_name"), value.cast("string").alias("value")))
+    cells = F.stack(F.lit(len(JOB_FIELDS)), *(part for field in JOB_FIELDS for part in _cell(field)))
     frequencies = (
-        deliveries.select(*DELIVERIES.columns)
-        .distinct()
-        .select(day_of(CYCLE).alias("cycle_day"), F.inline(F.array(*cells)))
-        .groupBy("cycle_day", "field_name", "value")
+        deliveries.distinct()
+        .select(day_of(CYCLE).alias("cycle_day"), cells.alias("field_name", "text", "number"))
+        .groupBy("cycle_day", "field_name", "text", "number")
         .count()
     )
-    value, count = F.col("value"), F.col("count")
+    count, known = F.col("count"), F.col("text").isNotNull() | F.col("number").isNotNull()
     return frequencies.groupBy("cycle_day", "field_name").agg(
         F.sum(count).alias("arrivals"),
-        sum_or_zero(F.when(value.isNull(), count)).alias("null_count"),
-        sum_or_zero(F.when(F.trim(value) == "", count)).alias("blank_count"),
-        F.count(value).alias("distinct_count"),
-        F.max(F.when(value.isNotNull(), count).otherwise(0)).alias("top_count"),
+        sum_or_zero(F.when(~known, count)).alias("null_count"),
+        sum_or_zero(F.when(F.trim("text") == "", count)).alias("blank_count"),
+        F.count_if(known).alias("distinct_count"),
+        F.max(F.when(known, count).otherwise(0)).alias("top_count"),
     )
 
 
@@ -84,3 +80,11 @@ def late_arrival_report(deliveries: DataFrame) -> DataFrame:
         F.count_if(delay > LONG_DELAY_SECONDS).alias("over_one_hour"),
         F.max(delay).alias("max_delay_seconds"),
     )
+
+
+def _cell(field: str) -> tuple[Column, Column, Column]:
+    """A field's name, and its value either as text or as a number."""
+    name, value, nothing = F.lit(field), F.col(field), F.lit(None)
+    if JOB_FIELDS[field] == "string":
+        return name, value, nothing
+    return name, nothing, value.cast("bigint") if JOB_FIELDS[field] == "int" else micros_between(epoch(), value)

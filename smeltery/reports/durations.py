@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.merge import top_per_key
 from smeltery.operators.percentiles import exact_percentiles
-from smeltery.operators.skew import join_null_safe, salted_join
+from smeltery.operators.skew import join_null_safe, lookup_join
 from smeltery.schemas import BAND, CONTACTS, DURATION, KEY, STATUS, SUCCESS, TYPE, WORKSPACE
 from smeltery.session import materialize
 
@@ -36,10 +36,9 @@ def duration_outliers(gold: DataFrame) -> DataFrame:
     q1, q3 = F.col("q1"), F.col("q3")
     fence = (q3 + FENCE_RANGES * (q3 - q1)).cast("decimal(12,2)").alias("fence_minutes")
     quartiles = exact_percentiles(jobs, PEERS, DURATION, {"q1": 25, "q3": 75})
-    # Once written, the fences have a known size, so Spark broadcasts them when they are small.
     fences = materialize(quartiles.select(*PEERS, fence), "fences")
     return (
-        salted_join(jobs, fences, PEERS, spread_by=KEY)
+        lookup_join(jobs, fences.rows, PEERS, KEY, fences.count)
         .where(F.col(DURATION) > F.col("fence_minutes"))
         .select(KEY, WORKSPACE, *PEERS, DURATION, "fence_minutes")
     )

@@ -18,7 +18,7 @@ from smeltery.operators.responses import (
     distinct_responses,
     with_envelope,
 )
-from smeltery.operators.skew import salted_join
+from smeltery.operators.skew import lookup_join
 from smeltery.schemas import CYCLE, JOB_FIELDS
 from smeltery.session import materialize
 
@@ -40,10 +40,10 @@ def pull_completeness_audit(responses: DataFrame) -> DataFrame:
         .select("pull_id", "page", "first.record_count", "first.total_pages", "first.total_items"),
         "pulls",
     )
-    expected = pages.groupBy("pull_id").agg(F.max("total_pages").alias("pages_expected"))
+    expected = pages.rows.groupBy("pull_id").agg(F.max("total_pages").alias("pages_expected"))
     wanted = F.col("record_count").isNotNull() & F.col("page").between(1, F.col("pages_expected"))
     return (
-        salted_join(pages, expected, ["pull_id"], spread_by="page")
+        lookup_join(pages.rows, expected, ["pull_id"], "page", pages.count)
         .groupBy("pull_id", "pages_expected")
         .agg(
             F.count("record_count").alias("pages_received"),

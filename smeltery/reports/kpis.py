@@ -104,7 +104,7 @@ def top_workspaces(measures: DataFrame, limit: int = TOP_WORKSPACES) -> DataFram
 
 def workspace_ranking(gold: DataFrame) -> DataFrame:
     """Every workspace with its rank, numbered in parallel."""
-    measures = materialize(workspace_measures(gold), "ranking")
+    measures = materialize(workspace_measures(gold), "ranking").rows
     ranked = with_running(measures, [], ranking_order(), rank_no=count_before())
     return ranked.withColumn("rank_no", F.col("rank_no") + 1)
 

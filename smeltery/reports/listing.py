@@ -123,21 +123,21 @@ def list_jobs(gold: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def listing_page(gold: DataFrame, **parameters: str | int | None) -> DataFrame:
-    """One request as one nested row ``(meta, data)``.
-
-    The parameters are named like the text columns of a saved request. Raises ``ValueError`` for an
-    unknown parameter or a request that is refused.
-    """
-    names = [name for name in LISTING_REQUESTS.columns if name != "request_id"]
-    if unknown := parameters.keys() - set(names):
-        raise ValueError(f"unknown listing parameters: {sorted(unknown)}")
-    request = gold.sparkSession.range(1, numPartitions=1).select(
-        F.col("id").alias("request_id"), *(F.lit(parameters.get(n)).cast("string").alias(n) for n in names)
-    )
+def listing_page(
+    gold: DataFrame,
+    page: int | str | None = None,
+    limit: int | str | None = None,
+    workspace: str | None = None,
+    status: str | None = None,
+    since: str | None = None,
+    until: str | None = None,
+) -> DataFrame:
+    """One request as one nested row ``(meta, data)``. Raises ``ValueError`` if the request is refused."""
+    texts = [F.lit(value).cast("string") for value in (page, limit, workspace, status, since, until)]
+    request = gold.sparkSession.range(1, numPartitions=1).select("id", *texts).toDF(*LISTING_REQUESTS.columns)
     parsed = parse_requests(request).first()
     if parsed.refused:
-        raise ValueError(f"invalid listing request: {parameters}")
+        raise ValueError(f"invalid listing request: {page=}, {limit=}, {since=}, {until=}")
     matching = filter_jobs(gold, parsed.scope_workspace, parsed.scope_status, parsed.since, parsed.until)
     numbered = F.struct(POSITION, F.struct(*GOLD.columns).alias("job"))
     data = list_jobs(matching, request).agg(F.sort_array(F.collect_list(numbered))["job"])

@@ -15,7 +15,7 @@ from smeltery.functions.numbers import is_true
 from smeltery.functions.times import interval, latest_first
 from smeltery.operators.graphs import find_roots
 from smeltery.operators.ordered import count_before, min_before, sum_before, with_running
-from smeltery.operators.skew import salted_join
+from smeltery.operators.skew import lookup_join
 from smeltery.schemas import CONTACTS, CREATED, KEY, REPROCESS, STATUS, SUCCESS, TYPE, UPDATED, WORKSPACE
 from smeltery.session import materialize
 
@@ -25,7 +25,7 @@ RETRY_WITHIN = "24 hours"
 
 def reprocessing_queue(gold: DataFrame) -> DataFrame:
     """Each workspace's jobs that need reprocessing and have no successful retry, oldest first."""
-    waiting = materialize(_not_made_good(gold), "queue")
+    waiting = materialize(_not_made_good(gold), "queue").rows
     order = [F.col(UPDATED).isNull(), UPDATED, KEY]
     queued = with_running(
         waiting, [WORKSPACE], order, queue_position=count_before(), contacts_ahead=sum_before(F.col(CONTACTS))
@@ -35,10 +35,9 @@ def reprocessing_queue(gold: DataFrame) -> DataFrame:
 
 def resubmission_chains(bronze: DataFrame) -> DataFrame:
     """Every job with the failure it repeats, the first attempt of its chain, and the size of that family."""
-    parents = materialize(_parents(bronze), "parents")
-    roots = find_roots(parents)
-    retries = roots.groupBy("root").agg(F.count("*").alias("retries"))
-    descendants = salted_join(roots, retries, ["root"], spread_by="node").join(parents, "node")
+    rooted = find_roots(materialize(_parents(bronze), "parents"))
+    retries = rooted.rows.groupBy("root").agg(F.count("*").alias("retries"))
+    descendants = lookup_join(rooted.rows, retries, ["root"], "node", rooted.count)
     families = descendants.unionByName(retries.withColumn("node", F.col("root")), allowMissingColumns=True)
     return bronze.join(families, F.col(KEY) == F.col("node"), "left").select(
         KEY,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.times import latest_first
 from smeltery.operators.arrivals import is_usable
 from smeltery.operators.graphs import connected_components
-from smeltery.operators.skew import salted_join
+from smeltery.operators.skew import lookup_join
 from smeltery.schemas import KEY, NAME, UPDATED, WORKSPACE
 from smeltery.session import materialize
 
@@ -44,8 +44,8 @@ def workspace_name_history(bronze: DataFrame) -> DataFrame:
         "names",
     )
     latest = F.min_by("name_key", F.struct(latest_first(F.col("last_seen")), "name_key"))
-    current = names.groupBy(WORKSPACE).agg(latest.alias("current"))
-    marked = salted_join(names, current, [WORKSPACE], spread_by="name_key")
+    current = names.rows.groupBy(WORKSPACE).agg(latest.alias("current"))
+    marked = lookup_join(names.rows, current, [WORKSPACE], "name_key", names.count)
     return marked.withColumn("is_current", F.col("name_key") == F.col("current")).drop("current")
 
 
@@ -55,21 +55,20 @@ def workspace_identity_groups(deliveries: DataFrame, bronze: DataFrame) -> DataF
     A job links its other workspaces to its least one, which connects them all without forming pairs.
     """
     pairs = deliveries.select(KEY, WORKSPACE).unionByName(bronze.select(KEY, WORKSPACE)).where(is_usable())
-    pairs = materialize(pairs.distinct(), "memberships")
+    home, moved = F.min(WORKSPACE), F.min(WORKSPACE) != F.max(WORKSPACE)
     homes = materialize(
-        pairs.groupBy(KEY).agg(F.min(WORKSPACE).alias("home"), (F.count("*") > 1).alias("moved")), "homes"
+        pairs.groupBy(KEY).agg(home.alias("home"), moved.alias("moved")), "homes", moved=F.count_if("moved")
     )
-    links = salted_join(pairs, homes.where("moved"), [KEY], spread_by=WORKSPACE)
-    components = connected_components(links.select(WORKSPACE, "home").toDF("a", "b"))
+    links = lookup_join(pairs.distinct(), homes.rows.where("moved"), [KEY], WORKSPACE, homes.metrics["moved"])
+    components = connected_components(links.select(WORKSPACE, "home").toDF("a", "b")).toDF(WORKSPACE, "root")
 
-    # Counting each job at its least workspace counts it once in its group.
-    jobs = homes.selectExpr(f"home AS {WORKSPACE}", "1 AS jobs").union(pairs.select(WORKSPACE, F.lit(0)))
+    # Every workspace is some job's least or is linked to a lesser one, and each job counts at its least.
     members = materialize(
-        jobs.groupBy(WORKSPACE)
-        .agg(F.sum("jobs").alias("jobs"))
-        .join(components.toDF(WORKSPACE, "component"), WORKSPACE, "left")
-        .select(WORKSPACE, F.coalesce("component", WORKSPACE).alias("group_id"), "jobs"),
+        homes.rows.selectExpr(f"home AS {WORKSPACE}", "true AS is_job")
+        .unionByName(components, allowMissingColumns=True)
+        .groupBy(WORKSPACE)
+        .agg(F.coalesce(F.min("root"), WORKSPACE).alias("group_id"), F.count("is_job").alias("jobs")),
         "members",
     )
-    groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("jobs").alias("group_jobs"))
-    return salted_join(members.drop("jobs"), groups, ["group_id"], spread_by=WORKSPACE)
+    sizes = members.rows.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("jobs").alias("group_jobs"))
+    return lookup_join(members.rows.drop("jobs"), sizes, ["group_id"], WORKSPACE, members.count)

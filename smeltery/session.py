@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from smeltery.sources import files
 
@@ -35,9 +38,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.make_temporary(spark, shared, f"smeltery-{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **metrics: Column) -> files.Written:
     """Compute ``rows`` once into shared scratch space, where they survive the loss of executors."""
-    return files.write_parquet(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows").rows
+    return files.write_parquet(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows", **metrics)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
 
 
 @contextmanager

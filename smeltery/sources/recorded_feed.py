@@ -29,7 +29,7 @@ _PAGES_PER_BLOCK = 10_000
 
 def walk_pulls(responses: DataFrame, options: PullOptions) -> DataFrame:
     """One row per page that a pull asks for: its attempts and, if it was fetched, the answer."""
-    outcomes = materialize(_page_outcomes(responses, options.attempts), "pages")
+    outcomes = materialize(_page_outcomes(responses, options.attempts), "pages").rows
     return (
         _requested_pages(outcomes, options)
         .join(outcomes, _PAGE, "left")

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.merge import apply_changes, first_per_key
-from smeltery.operators.skew import MAX_BROADCAST_ROWS
+from smeltery.operators.skew import can_broadcast
 from smeltery.schemas import Table
 from smeltery.sources import files
 from smeltery.sources.tables import read_table
@@ -62,12 +62,13 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         return self._read(table, keys=None)
 
-    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
+    def read_matching(self, table: Table, keys: DataFrame, key_count: int | None = None) -> DataFrame:
         """At least the rows that match one of ``keys``, for a join with them.
 
-        Few keys are broadcast to the scans, so a small batch never shuffles a large table.
+        Few keys are broadcast to the scans, so a small batch never shuffles a large table. They are
+        counted first, unless the caller knows their number.
         """
-        few = self.folders(table) and keys.count() <= MAX_BROADCAST_ROWS
+        few = self.folders(table) and can_broadcast(keys.count() if key_count is None else key_count)
         return self._read(table, F.broadcast(keys) if few else None)
 
     def _layout(self, table: Table) -> tuple[list[str], list[str]]:

@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.operators import bronze
-from smeltery.operators.arrivals import (
-    delivery_arrivals,
-    record_arrivals,
-    rejected_deliveries,
-    rejected_records,
-)
+from smeltery.operators.arrivals import delivery_arrivals, record_arrivals
 from smeltery.operators.bronze import TRACKED_BRONZE
 from smeltery.operators.records import checked_as_sent
-from smeltery.plans.steps import store_changes
-from smeltery.schemas import DELIVERIES, KEY, REJECTED_DELIVERIES, REJECTED_RECORDS, RESPONSES
-from smeltery.session import cached
+from smeltery.plans.steps import quarantine_deliveries, quarantine_records, store_changes
+from smeltery.schemas import DELIVERIES, KEY, RESPONSES
+from smeltery.session import cached, concurrently
+from smeltery.sources.files import Written
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.runner import EVERY_CYCLE, Batch, Schedule, follow_folder
 
@@ -33,19 +29,22 @@ def start_upserts(warehouse: Warehouse, deliveries_folder: str, schedule: Schedu
 def insert_records(batch: Batch) -> dict[str, int]:
     update = batch.update
     with cached(checked_as_sent(batch.rows)) as checked:
-        rejected = update.upsert(REJECTED_RECORDS, rejected_records(checked))
+        rejected = quarantine_records(update, checked)
         arrivals = record_arrivals(checked)
         known = update.read_matching(TRACKED_BRONZE, arrivals.select(KEY))
         changes = bronze.insert_new_in_any_order(known, bronze.first_rows_per_job(arrivals))
         written = store_changes(update, TRACKED_BRONZE, changes)
-    return {"keys_inserted": written.metrics["inserted"], "rejected": rejected.count}
+    return {"keys_inserted": written.metrics["inserted"], "rejected": rejected}
 
 
 def upsert_deliveries(batch: Batch) -> dict[str, int]:
     update = batch.update
-    rejected = update.upsert(REJECTED_DELIVERIES, rejected_deliveries(batch.rows))
-    with cached(bronze.merged_rows_per_job(delivery_arrivals(batch.rows))) as rows:
-        known = update.read_matching(TRACKED_BRONZE, rows.select(KEY))
-        written = store_changes(update, TRACKED_BRONZE, bronze.upsert_in_any_order(known, rows))
+
+    def merge() -> Written:
+        with cached(bronze.merged_rows_per_job(delivery_arrivals(batch.rows))) as rows:
+            known = update.read_matching(TRACKED_BRONZE, rows.select(KEY))
+            return store_changes(update, TRACKED_BRONZE, bronze.upsert_in_any_order(known, rows))
+
+    written, rejected = concurrently(update.spark, merge, lambda: quarantine_deliveries(update, batch.rows))
     inserted = written.metrics["inserted"]
-    return {"keys_inserted": inserted, "keys_updated": written.count - inserted, "rejected": rejected.count}
+    return {"keys_inserted": inserted, "keys_updated": written.count - inserted, "rejected": rejected}

@@ -14,24 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.operators import bronze
-from smeltery.operators.arrivals import record_arrivals, rejected_records
+from smeltery.operators.arrivals import record_arrivals
 from smeltery.operators.gold import LOAD_TIME
 from smeltery.operators.merge import incoming, kept, merge_changes, stored
 from smeltery.operators.records import checked_with_aliases
 from smeltery.plans.run_log import log_entry
-from smeltery.plans.steps import store_changes
-from smeltery.schemas import (
-    CYCLE,
-    GOLD,
-    KEY,
-    LAST_LOADED,
-    NAME,
-    REJECTED_RECORDS,
-    RESPONSES,
-    RUN_LOG,
-    STAMP,
-    WORKSPACE,
-)
+from smeltery.plans.steps import quarantine_records, store_changes
+from smeltery.schemas import CYCLE, GOLD, KEY, LAST_LOADED, NAME, RESPONSES, RUN_LOG, STAMP, WORKSPACE
 from smeltery.session import cached
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.runner import EVERY_CYCLE, Batch, Schedule, follow_folder, wall_clock
@@ -52,16 +41,16 @@ def start_cycles(warehouse: Warehouse, responses_folder: str, schedule: Schedule
 def run_batch(batch: Batch) -> dict[str, int]:
     update = batch.update
     with cached(checked_with_aliases(batch.rows)) as checked:
-        rejected = update.upsert(REJECTED_RECORDS, rejected_records(checked)).count
+        rejected = quarantine_records(update, checked)
         arrivals = record_arrivals(checked)
         accepted = arrivals.count()
         upserts = bronze.upsert_in_any_order(
-            update.read_matching(_BRONZE, arrivals.select(KEY)),
+            update.read_matching(_BRONZE, arrivals.select(KEY), accepted),
             bronze.merged_rows_per_job(arrivals, **{_OPENING_NAME: _opening_name()}),
             **{_OPENING_NAME: F.least(stored(_OPENING_NAME), incoming(_OPENING_NAME))},
         )
         loaded = store_changes(update, _BRONZE, upserts)
-    gold = update.read_matching(_GOLD, loaded.rows.select(KEY))
+    gold = update.read_matching(_GOLD, loaded.rows.select(KEY), loaded.count)
     counts = {
         "accepted": accepted,
         "rejected": rejected,

@@ -10,10 +10,10 @@ from smeltery.functions.jobs import CANCELED, COMPLETED, FAILED, PROCESSING
 from smeltery.functions.numbers import percentage
 from smeltery.functions.times import interval
 from smeltery.operators.arrivals import is_usable
-from smeltery.operators.skew import salted_join
+from smeltery.operators.skew import lookup_join
 from smeltery.plans.steps import append_unseen
 from smeltery.schemas import CYCLE, DELIVERIES, JOB_FIELDS, KEY, STATUS, UPDATED, Table
-from smeltery.session import cached
+from smeltery.sources.files import Written
 from smeltery.sources.warehouse import Update, Warehouse
 from smeltery.streaming.runner import EVERY_CYCLE, Batch, Schedule, follow_folder
 
@@ -88,8 +88,8 @@ def start_stall_alerts(
     def step(batch: Batch) -> int:
         update, deadline, finished = batch.update, F.col("deadline"), F.col("finished_at")
         relevant = is_usable() & F.col(UPDATED).isNotNull() & F.col(STATUS).isin(PROCESSING, *OUTCOMES)
-        reporting = append_unseen(update, _STATUS_REPORTS, batch.rows.where(relevant), KEY).rows.select(KEY)
-        update.upsert(_JOB_PROGRESS, _progress(update.read_matching(_STATUS_REPORTS, reporting), reporting))
+        unseen = append_unseen(update, _STATUS_REPORTS, batch.rows.where(relevant), KEY)
+        update.upsert(_JOB_PROGRESS, _progress(update, unseen))
         overdue = (deadline < _advance_clock(update, batch.rows)) & (finished.isNull() | (finished > deadline))
         return update.replace(STALLED_JOBS, update.read(_JOB_PROGRESS).where(overdue)).count
 
@@ -116,11 +116,13 @@ def _add_to_windows(windows: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _progress(reports: DataFrame, jobs: DataFrame) -> DataFrame:
-    """When each of the jobs first started, and its first outcome from then on.
+def _progress(update: Update, unseen: Written) -> DataFrame:
+    """When each job with an unseen report first started, and its first outcome from then on.
 
     A late report can move the start back past any outcome, which is why all of them are kept.
     """
+    jobs = unseen.rows.select(KEY)
+    reports = update.read_matching(_STATUS_REPORTS, jobs, unseen.count)
     starts = (
         reports.where(F.col(STATUS) == PROCESSING)
         .groupBy(KEY)
@@ -129,7 +131,7 @@ def _progress(reports: DataFrame, jobs: DataFrame) -> DataFrame:
     )
     counts = F.col(STATUS).isin(*OUTCOMES) & (F.col(UPDATED) >= F.col("started_at"))
     return (
-        salted_join(reports, starts, [KEY], spread_by=UPDATED)
+        lookup_join(reports, starts, [KEY], UPDATED, unseen.count)
         .groupBy(KEY, "started_at")
         .agg(F.min(F.when(counts, F.col(UPDATED))).alias("finished_at"))
         .withColumn("deadline", F.col("started_at") + interval(STALLED_AFTER))

@@ -17,7 +17,7 @@ from smeltery.operators.ordered import sum_before, with_running
 from smeltery.plans.run_log import log_entry
 from smeltery.plans.steps import append_unseen
 from smeltery.schemas import BRONZE, CYCLE, DELIVERIES, FIRST_LOADED, RUN_LOG, Table
-from smeltery.session import materialize
+from smeltery.session import concurrently, materialize
 from smeltery.sources.files import names_matching
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.bronze import upsert_deliveries
@@ -41,9 +41,13 @@ def start_accounted_load(
     def step(batch: Batch) -> dict[str, int]:
         update = batch.update
         arrivals = batch.rows.withColumn("usable", is_usable())
-        entered = append_unseen(update, LEDGER, arrivals, "arrival_id", accepted=F.count_if("usable"))
+        entered, loaded = concurrently(
+            update.spark,
+            lambda: append_unseen(update, LEDGER, arrivals, "arrival_id", accepted=F.count_if("usable")),
+            lambda: upsert_deliveries(batch),
+        )
         accepted = entered.metrics["accepted"]
-        counts = upsert_deliveries(batch) | {"accepted": accepted, "rejected": entered.count - accepted}
+        counts = loaded | {"accepted": accepted, "rejected": entered.count - accepted}
         if before_logging:
             before_logging(batch)
         entry = log_entry(update.spark, batch.name, batch.started, wall_clock(), gold_rows=None, **counts)
@@ -67,7 +71,7 @@ def delivery_account(warehouse: Warehouse) -> DataFrame:
             F.count("is_job").alias("new_keys"),
         ),
         "account",
-    )
+    ).rows
     account = with_running(cycles, [], [CYCLE], keys_so_far=sum_before(F.col("new_keys")))
     return account.withColumn("keys_so_far", F.col("keys_so_far") + F.col("new_keys"))
 
