@@ -7,8 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from smeltery.operators import skew
 from smeltery.session import build_session
 from smeltery.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.support import Record, write_tables
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -41,3 +44,28 @@ def test_data() -> Path:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def awkward() -> dict[str, list[Record]]:
+    return awkward_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward: dict[str, list[Record]], tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward)
+
+
+@pytest.fixture
+def nothing_is_small(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Take the paths that tables too large to broadcast take."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_size(request: pytest.FixtureRequest) -> None:
+    if request.param == "shuffled":
+        request.getfixturevalue("nothing_is_small")

@@ -6,23 +6,53 @@ import pytest
 
 from smeltery.queries import catalogue
 from smeltery.queries.sql import statements
-from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, write_tables
 
 QUERIES = catalogue()
 STATEMENTS = statements()
 
+exact_queries = pytest.mark.parametrize("name", sorted(STATEMENTS))
+
 
 @pytest.fixture(scope="module")
-def data_dirs(test_data, tmp_path_factory):
-    awkward = write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
-    return {"realistic": test_data / "sf0.001", "awkward": awkward}
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+def check(spark, name, data_dir):
+    assert_matches_sql(QUERIES[name](spark, str(data_dir)), STATEMENTS[name], data_dir)
+
+
+@exact_queries
+def test_on_awkward_tables(spark, awkward_dir, name):
+    check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["orchestrated_run", "loader_run", "promote_gold", "repair_gold", "list_jobs", "overview"])
+def test_main_jobs_on_realistic_tables(spark, test_data, name):
+    check(spark, name, test_data / "sf0.001")
+
+
+@pytest.mark.parametrize("name", ["list_jobs", "duration_outliers", "pull_completeness_audit"])
+def test_without_broadcasts(spark, awkward_dir, nothing_is_small, name):
+    check(spark, name, awkward_dir)
+
+
+@pytest.mark.thorough
+@exact_queries
+def test_on_realistic_tables(spark, test_data, name):
+    check(spark, name, test_data / "sf0.01")
+
+
+@pytest.mark.thorough
+@exact_queries
+def test_on_empty_tables(spark, empty_dir, name):
+    check(spark, name, empty_dir)
 
 
-@pytest.mark.parametrize("data", ["realistic", "awkward"])
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_equals_its_sql(spark, data_dirs, name, data):
-    assert_matches_sql(QUERIES[name](spark, str(data_dirs[data])), STATEMENTS[name], data_dirs[data])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_estimates_on_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, str(empty_dir)).count() == (168 if name == "hourly_volume_forecast" else 0)
 
 
 def test_only_approximate_and_learned_results_lack_sql():
