@@ -34,7 +34,13 @@ def integer_quotient(units: Column, divisor: Column, precision: int, scale: int)
     )
 
 
+def clip(value: Column, bound: float) -> Column:
+    """The value, kept between ``-bound`` and ``bound``."""
+    return F.greatest(F.least(value, F.lit(bound)), F.lit(-bound))
+
+
 def sum_or_zero(value: Column | str) -> Column:
+    """The sum, which is 0 rather than null without values."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.times import KEEP_MICROSECONDS
+
 # JSON kinds by the first letters of the type that Spark reports. Every other type is a number.
 _KINDS = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
 
@@ -28,7 +30,13 @@ def with_json_object(rows: DataFrame, source: str, target: str) -> DataFrame:
     return rows.withColumn(target, sealed).withColumn(target, F.when(whole, member(pair, "$[0]")))
 
 
+def to_json_text(value: Column) -> Column:
+    """A struct as JSON, with its nulls and the microseconds of its times."""
+    return F.to_json(value, {**KEEP_MICROSECONDS, "ignoreNullFields": "false"})
+
+
 def member(document: Column, path: str) -> Column:
+    """The value at a path such as ``$.meta.page``, whatever its kind; null if there is none."""
     return F.try_variant_get(document, path, "variant")
 
 
@@ -45,18 +53,22 @@ def integer_at(document: Column, path: str, sql_type: str = "bigint") -> Column:
 
 
 def boolean_at(document: Column, path: str) -> Column:
+    """The member if it is JSON's ``true`` or ``false``."""
     return _if_type(member(document, path), "BOOLEAN", "boolean")
 
 
 def string_at(document: Column, path: str) -> Column:
+    """The member if it is a JSON string."""
     return if_string(member(document, path))
 
 
 def if_string(value: Column) -> Column:
+    """A variant's content if it is a JSON string."""
     return _if_type(value, "STRING", "string")
 
 
 def array_at(document: Column, path: str) -> Column:
+    """The member's elements if it is a JSON array."""
     return F.try_variant_get(document, path, "array<variant>")
 
 

@@ -1,7 +1,7 @@
 """How long a newly submitted job will take to complete.
 
-Durations are modelled as logarithms, since their errors are relative. Cells are summarised by medians and
-residuals are clipped, so a job with a wrong creation year misleads neither stage of the model.
+Durations are modelled as logarithms, since their errors are relative. Labels and residuals are clipped,
+so a job with a wrong creation year misleads neither stage of the model.
 """
 
 from __future__ import annotations
@@ -10,25 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.jobs import COMPLETED
+from smeltery.functions.numbers import clip
 from smeltery.functions.times import MICROS_PER_MINUTE, micros_between
 from smeltery.models import effects
 from smeltery.schemas import CONTACTS, CREATED, STATUS, UPDATED
 
+# Bounds on the logarithm of minutes: of a label (about a week), of a residual and of a prediction.
+_MAX_LABEL = 9.2
 _MAX_RESIDUAL = 1.5
 _MAX_SCORE = 25.0
 
+# A workspace's offset is estimated as if it also had this many jobs that took as long as expected.
+_PRIOR_JOBS = 1
 
-def _clip(value: Column, bound: float) -> Column:
-    return F.greatest(F.least(value, F.lit(bound)), F.lit(-bound))
 
+def _workspace_offset(log_minutes: Column, score: Column) -> Column:
+    return F.sum(clip(log_minutes - score, _MAX_RESIDUAL)) / (F.count("*") + _PRIOR_JOBS)
 
-_LOG_MINUTES = effects.Target(
-    family="gaussian",
-    typical=lambda log_minutes: F.percentile_approx(log_minutes, 0.5, 100),
-    residual=lambda log_minutes, score: _clip(log_minutes - score, _MAX_RESIDUAL),
-    information=lambda score: F.lit(1.0),
-    prior_information=1.0,
-)
+
+_LOG_MINUTES = effects.Target("gaussian", _workspace_offset)
 
 
 def completed_jobs(bronze: DataFrame) -> DataFrame:
@@ -39,16 +39,18 @@ def completed_jobs(bronze: DataFrame) -> DataFrame:
 
 
 def train(completed: DataFrame, folder: str) -> None:
-    effects.train(completed, F.log("actual_minutes"), _LOG_MINUTES, folder)
+    """Learn from ``completed_jobs`` and save the model in a new folder."""
+    effects.train(completed, clip(F.log("actual_minutes"), _MAX_LABEL), _LOG_MINUTES, folder)
 
 
 def predict(jobs: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted_minutes``, always positive and finite, from the model saved in ``folder``."""
-    minutes = F.exp(_clip(F.col(effects.SCORE), _MAX_SCORE))
+    minutes = F.exp(clip(F.col(effects.SCORE), _MAX_SCORE))
     return effects.score(jobs, folder).withColumn("predicted_minutes", minutes).drop(effects.SCORE)
 
 
 def quality(predictions: DataFrame) -> dict[str, float | None]:
+    """The median error as a share of the actual duration."""
     error = F.abs(F.col("predicted_minutes") - F.col("actual_minutes")) / F.col("actual_minutes")
     median = F.percentile_approx(error, 0.5).alias("median_relative_error")
     return predictions.agg(F.count("*").alias("jobs"), median).first().asDict()

@@ -1,8 +1,8 @@
 """A generalised linear model of a job's own traits, plus one learned offset per workspace.
 
 The traits are coarse, so jobs first collapse into a few thousand weighted cells and MLlib iterates over
-those. A second pass gives each workspace the mean of its residuals, shrunk towards 0 where it has few
-jobs. Training thus reads the jobs twice whatever their number, and the offsets stay a table.
+those. A second pass measures how far each workspace departs from that model, shrunk towards 0 where it
+has few jobs. Training thus reads the jobs twice whatever their number, and the offsets stay a table.
 """
 
 from __future__ import annotations
@@ -37,25 +37,19 @@ _MAX_ITERATIONS = 8
 class Target:
     """What a model predicts.
 
-    ``typical`` aggregates a cell's labels. ``residual`` (of a label and a score) and ``information`` (of a
-    score) are a job's pull on its workspace's offset and the weight of that pull. ``prior_information``
-    is the weight that holds an offset at 0.
+    ``family`` is the regression's. ``offset`` aggregates the labels of a workspace's jobs, and the scores
+    that their traits alone give them, into that workspace's offset.
     """
 
     family: str
-    typical: Callable[[Column], Column]
-    residual: Callable[[Column, Column], Column]
-    information: Callable[[Column], Column]
-    prior_information: float
+    offset: Callable[[Column, Column], Column]
 
 
 def train(jobs: DataFrame, label: Column, target: Target, folder: str) -> None:
     """Fit the model to ``jobs`` and save it in a new folder."""
     weights = _fit_traits(jobs, label, target)
-    trait_score = _trait_score(weights)
-    pull, information = F.sum(target.residual(label, F.col(SCORE))), F.sum(target.information(F.col(SCORE)))
-    offset = (pull / (information + target.prior_information)).alias("offset")
-    offsets = jobs.withColumn(SCORE, trait_score).groupBy(WORKSPACE).agg(offset)
+    scored = jobs.withColumn(SCORE, _trait_score(weights))
+    offsets = scored.groupBy(WORKSPACE).agg(target.offset(label, F.col(SCORE)).alias("offset"))
     model = {"weights": weights, "workspaces": files.write_parquet(offsets, f"{folder}/offsets").count}
     files.publish_text(jobs.sparkSession, f"{folder}/model.json", json.dumps(model))
 
@@ -96,7 +90,7 @@ def _fit_traits(jobs: DataFrame, label: Column, target: Target) -> dict[str, flo
             (F.col(TYPE) == "COMPANY").alias("is_company"),
             F.hour(CREATED).alias("hour"),
         )
-        .agg(target.typical(label).alias("label"), F.count("*").alias("jobs"))
+        .agg(F.avg(label).alias("label"), F.count("*").alias("jobs"))
         .select("label", "jobs", F.array(*features.values()).alias("features")),
         "cells",
     )

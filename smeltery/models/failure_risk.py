@@ -6,24 +6,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.jobs import COMPLETED, FAILED
+from smeltery.functions.numbers import clip
 from smeltery.models import effects
 from smeltery.schemas import CREATED, STATUS
 
+# A workspace's failure rate is estimated as if it also had this many jobs that behaved as expected.
+_PRIOR_JOBS = 5
+
+# Scores are kept within this bound, so that no probability is exactly 0 or 1.
+_MAX_SCORE = 20.0
+
 # Probabilities that agree to this many places count as tied in the area under the ROC curve.
 _ROC_PLACES = 4
 
 
 def _probability(score: Column) -> Column:
-    return 1 / (1 + F.exp(-score))
+    return 1 / (1 + F.exp(-clip(score, _MAX_SCORE)))
+
+
+def _workspace_offset(failed: Column, score: Column) -> Column:
+    """The logarithm of the ratio between the workspace's odds of failure and those expected of its jobs."""
+    expected = F.avg(_probability(score))
+    observed = (F.sum(failed) + _PRIOR_JOBS * expected) / (F.count("*") + _PRIOR_JOBS)
+    return F.log(observed / (1 - observed)) - F.log(expected / (1 - expected))
 
 
-_FAILURE = effects.Target(
-    family="binomial",
-    typical=F.avg,
-    residual=lambda failed, score: failed - _probability(score),
-    information=lambda score: _probability(score) * (1 - _probability(score)),
-    prior_information=1.5,
-)
+_FAILURE = effects.Target("binomial", _workspace_offset)
 
 
 def finished_jobs(bronze: DataFrame) -> DataFrame:
@@ -33,6 +41,7 @@ def finished_jobs(bronze: DataFrame) -> DataFrame:
 
 
 def train(finished: DataFrame, folder: str) -> None:
+    """Learn from ``finished_jobs`` and save the model in a new folder."""
     effects.train(finished, F.col("failed").cast("double"), _FAILURE, folder)
 
 
@@ -50,11 +59,10 @@ def quality(predictions: DataFrame) -> dict[str, float | None]:
     failures, completions = F.col("failures"), F.col("completions")
     outranked = F.sum(completions).over(Window.orderBy("probability")) - completions / 2
     jobs = F.sum(failures + completions)
+    mean_outranked = F.try_divide(F.sum(failures * F.col("outranked")), F.sum(failures))
     summary = levels.withColumn("outranked", outranked).agg(
         F.zeroifnull(jobs).alias("jobs"),
-        F.try_divide(F.try_divide(F.sum(failures * F.col("outranked")), F.sum(failures)), F.sum(completions)).alias(
-            "area_under_roc"
-        ),
+        F.try_divide(mean_outranked, F.sum(completions)).alias("area_under_roc"),
         (F.sum(F.col("probability") * (failures + completions)) / jobs).alias("mean_probability"),
         (F.sum(failures) / jobs).alias("failed_share"),
     )

@@ -17,8 +17,10 @@ MIN_JOBS = 5
 # K-means can settle in a poor local optimum, so the best of a few seeded starts is kept.
 STARTS = 3
 
-# Sums of equal logarithms differ in their last bits; a spread that small is no spread.
-_NO_SPREAD = 1e-9
+# Sums of doubles differ in their last bits with the order and number of their terms. Logarithms are averaged
+# as decimals instead, so that workspaces with the same mix of sizes are exactly the same point.
+_EXACT_LOGARITHM = "decimal(15,13)"
+_NO_SPREAD = 1e-12
 
 
 def workspace_profiles(bronze: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def workspace_profiles(bronze: DataFrame) -> DataFrame:
         .groupBy(WORKSPACE)
         .agg(
             jobs.alias("jobs"),
-            F.avg(F.log(CONTACTS)).alias("mean_log_contacts"),
+            F.avg(F.log(CONTACTS).cast(_EXACT_LOGARITHM)).cast("double").alias("mean_log_contacts"),
             (F.count_if(F.col(TYPE) == "COMPANY") / jobs).alias("company_share"),
             (F.count_if(F.col(STATUS) == FAILED) / jobs).alias("failure_share"),
         )

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import labels_where
-from smeltery.functions.times import KEEP_MICROSECONDS
 from smeltery.operators.records import is_valid
-from smeltery.schemas import CYCLE, JOB_FIELDS, KEY, PAYLOAD, WORKSPACE
+from smeltery.schemas import CYCLE, KEY, PAYLOAD, WORKSPACE
 
 ARRIVAL = "arrival"
 ARRIVAL_TYPE = "struct<cycle_at: timestamp_ntz, source_id: bigint, pos: int>"
@@ -24,11 +23,8 @@ def is_usable() -> Column:
 
 
 def delivery_arrivals(deliveries: DataFrame) -> DataFrame:
-    """The usable deliveries, with their fields as a JSON payload. Copies stay; no loader minds them."""
-    payload = F.to_json(F.struct(*JOB_FIELDS), {**KEEP_MICROSECONDS, "ignoreNullFields": "false"})
-    return deliveries.where(is_usable()).withColumns(
-        {ARRIVAL: _arrival(F.col("arrival_id"), F.lit(0)), PAYLOAD: payload}
-    )
+    """The usable deliveries. Copies stay; no loader minds them."""
+    return deliveries.where(is_usable()).withColumn(ARRIVAL, _arrival(F.col("arrival_id"), F.lit(0)))
 
 
 def rejected_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -45,6 +41,7 @@ def record_arrivals(checked: DataFrame) -> DataFrame:
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
+    """The invalid ones among validated feed records."""
     return checked.where(~is_valid())
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import moment
+from smeltery.functions.variants import to_json_text
 from smeltery.operators.arrivals import ARRIVAL, ARRIVAL_TYPE
 from smeltery.operators.merge import first_per_key, incoming, kept, merge_changes, stored, taken_if
 from smeltery.schemas import (
@@ -16,6 +17,7 @@ from smeltery.schemas import (
     CREATED,
     CYCLE,
     FIRST_LOADED,
+    JOB_FIELDS,
     KEY,
     LAST_LOADED,
     NAME,
@@ -43,8 +45,11 @@ def land(arrivals: DataFrame, load_time: datetime | None = None) -> DataFrame:
 
 
 def first_rows_per_job(arrivals: DataFrame, load_time: datetime | None = None) -> DataFrame:
-    """Each job's first arrival as a Bronze row, with its payload."""
-    return land(first_per_key(arrivals, [KEY], [ARRIVAL]), load_time).select(*TRACKED_BRONZE.columns)
+    """Each job's first arrival as a Bronze row. Arrivals without a payload get their own fields as one."""
+    first = first_per_key(arrivals, [KEY], [ARRIVAL])
+    if PAYLOAD not in first.columns:
+        first = first.withColumn(PAYLOAD, to_json_text(F.struct(*JOB_FIELDS)))
+    return land(first, load_time).select(*TRACKED_BRONZE.columns)
 
 
 def merged_rows_per_job(arrivals: DataFrame, load_time: datetime | None = None, **extra: Column) -> DataFrame:
@@ -97,14 +102,19 @@ def upsert_in_any_order(tracked_bronze: DataFrame, rows: DataFrame, **on_update:
     return merge_changes(tracked_bronze, rows, update_when=F.lit(True), on_update=assignments)
 
 
-def mark_promoted(bronze: DataFrame, run_time: datetime) -> DataFrame:
-    """Flag the rows as promoted, which counts as a load of them."""
-    return bronze.withColumns({PROMOTED: F.lit(True), LAST_LOADED: moment(run_time)})
+def mark_promoted(bronze: DataFrame, run_time: datetime, jobs: DataFrame | None = None) -> DataFrame:
+    """Bronze with rows flagged as promoted, which counts as a load of them.
 
-
-def promoted_rows(bronze: DataFrame, gold: DataFrame) -> DataFrame:
-    """The Bronze rows whose job has reached Gold."""
-    return bronze.join(gold.select(KEY), KEY, "left_semi")
+    All rows are flagged, or just those whose key is in ``jobs``, which holds a key at most once.
+    """
+    marks = {PROMOTED: F.lit(True), LAST_LOADED: moment(run_time)}
+    if jobs is None:
+        return bronze.withColumns(marks)
+    return (
+        bronze.join(jobs.select(KEY, F.lit(True).alias("listed")), KEY, "left")
+        .withColumns({column: F.when(F.col("listed"), mark).otherwise(F.col(column)) for column, mark in marks.items()})
+        .drop("listed")
+    )
 
 
 def _audit_columns(first: Column, last: Column, load_time: datetime | None) -> dict[str, Column]:

@@ -1,16 +1,18 @@
 """Deriving Gold rows, and the rules by which Bronze is written into Gold.
 
-==============  =======================  =========================  ===============================
-Writer          Inserts                  Updates a known job when   The update leaves alone
-==============  =======================  =========================  ===============================
-source_time     every new job            its source time is later   nothing
-load_time       every new job            loaded after Gold's stamp  workspace and name
-force_complete  new running jobs         it is running              everything but the status
-repair          every new job            its row is incomplete      workspace, name, contacts, times
-backfill        every new job            never
-==============  =======================  =========================  ===============================
-
-``SOURCE_TIME`` is the one to reach for: no other rejects a stale version.
+==============  ================  ===============================  ================================
+Writer          Inserts           Updates a known job when         The update leaves alone
+==============  ================  ===============================  ================================
+source_time     every new job     its source time is later         nothing
+load_time       every new job     loaded after Gold's stamp        workspace and name
+force_complete  new running jobs  it is running                    everything but the status
+repair          every new job     its row is incomplete            workspace, name, contacts, times
+backfill        every new job     never
+resync          every new job     its row differs and is no newer  nothing
+==============  ================  ===============================  ================================
+
+``SOURCE_TIME`` is the one to reach for, as it rejects a stale version. ``RESYNC`` also undoes what the
+others have left behind, such as forced completions, which no later promotion or repair would notice.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import jobs
+from smeltery.functions.numbers import is_true
 from smeltery.functions.text import labels_where
 from smeltery.functions.times import micros_between, moment
 from smeltery.operators.merge import REPAIRED, UPDATED_ROW, incoming, kept, merge_changes, stored
@@ -85,9 +88,19 @@ def gaps(row: Fields) -> Column:
     )
 
 
+def drift() -> Column:
+    """The columns in which a stored row differs from the incoming job's derived row, joined by commas."""
+    fresh = {column: incoming(column) for column in DERIVED_ROW if column != KEY} | derived_columns(incoming)
+    return labels_where({column: ~value.eqNullSafe(stored(column)) for column, value in fresh.items()})
+
+
 @dataclass(frozen=True)
 class GoldWriter:
-    """A rule for merging Bronze into Gold."""
+    """A rule for merging Bronze into Gold.
+
+    ``derive`` computes a Bronze row's Gold columns. A known job is updated, except in the columns ``keeps``,
+    if ``update_when`` holds for its ``incoming`` and ``stored`` rows.
+    """
 
     name: str
     derive: Callable[[Fields], dict[str, Column]]
@@ -97,6 +110,7 @@ class GoldWriter:
     update_label: str = UPDATED_ROW
 
     def takes(self, job: Fields) -> Column:
+        """Whether the rule looks at a Bronze row at all."""
         return job(STATUS) == self.only_status if self.only_status else F.lit(True)
 
     def changes(self, bronze: DataFrame, gold: DataFrame, run_time: datetime) -> DataFrame:
@@ -151,4 +165,6 @@ REPAIR = GoldWriter(
 
 BACKFILL = GoldWriter("backfill", _derived_with_nullable_band, lambda: F.lit(False))
 
-WRITERS = {writer.name: writer for writer in (SOURCE_TIME, LOAD_TIME, FORCE_COMPLETE, REPAIR, BACKFILL)}
+RESYNC = GoldWriter("resync", derived_columns, lambda: ~is_true(stored(UPDATED) > incoming(UPDATED)) & (drift() != ""))
+
+WRITERS = {writer.name: writer for writer in (SOURCE_TIME, LOAD_TIME, FORCE_COMPLETE, REPAIR, BACKFILL, RESYNC)}

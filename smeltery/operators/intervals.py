@@ -20,16 +20,15 @@ def covering_intervals(points: DataFrame, intervals: DataFrame) -> DataFrame:
     """``(id, at, covering, best)`` for each ``(id, at)`` of ``points``.
 
     ``intervals`` are ``(id, start, end, choice)`` with ``start <= end``, both included. ``covering``
-    counts those that hold the point and ``best`` is their least ``choice``, null without any.
+    counts those that hold the point and ``best`` is their least ``choice``, null without any. Points that
+    share an instant are answered once.
     """
-    bounds = intervals.selectExpr("id", "stack(2, start, 1, choice, end, -1, NULL) AS (at, opens, choice)")
-    events = bounds.unionByName(points.withColumn("opens", F.lit(0)), allowMissingColumns=True)
     opens = F.col("opens")
-    numbered = with_running(
-        events, [], ["at", -opens, "id"], covering=sum_before(opens), segment=sum_before(F.abs(opens))
-    )
-    written = materialize(numbered, "intervals", segments=F.count_if(opens != 0))
-    swept = written.rows
+    bounds = intervals.selectExpr("id", "stack(2, start, 1, choice, end, -1, NULL) AS (at, opens, choice)")
+    instants = points.select("at").distinct().withColumn("opens", F.lit(0))
+    events = materialize(bounds.unionByName(instants, allowMissingColumns=True), "events")
+    counts = {"covering": sum_before(opens), "segment": sum_before(F.abs(opens))}
+    swept = materialize(with_running(events.rows, [], ["at", -opens, "id"], **counts), "segments").rows
     spans = (
         swept.where(opens != 0)
         .groupBy("id")
@@ -39,9 +38,10 @@ def covering_intervals(points: DataFrame, intervals: DataFrame) -> DataFrame:
             F.any_value("choice", True).alias("choice"),
         )
     )
-    located = swept.where(opens == 0).select("id", "at", "covering", "segment")
+    located = swept.where(opens == 0).select("at", "covering", "segment")
     best = _best_per_segment(located.where("covering > 0").select("segment").distinct(), spans)
-    return lookup_join(located, best, ["segment"], "id", written.metrics["segments"], "left").drop("segment")
+    answers = lookup_join(located, best, ["segment"], "at", events.count, "left").drop("segment")
+    return lookup_join(points, answers, ["at"], "id", events.count)
 
 
 def _best_per_segment(segments: DataFrame, spans: DataFrame) -> DataFrame:

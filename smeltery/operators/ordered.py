@@ -23,6 +23,7 @@ from smeltery.session import shuffle_partitions
 
 SLICE = "_slice"
 
+# A table is cut into enough slices to keep every task busy and each slice's sort small, up to a fixed most.
 SLICES_PER_TASK = 4
 ROWS_PER_SLICE = 4_000_000
 MAX_SLICES = 16_384
@@ -50,14 +51,17 @@ def sum_before(value: Column) -> Measure:
 
 
 def count_before() -> Measure:
+    """The number of earlier rows."""
     return sum_before(F.lit(1))
 
 
 def max_before(value: Column) -> Measure:
+    """The greatest value among earlier rows; null without any."""
     return _over_earlier_rows(value, F.max, F.greatest)
 
 
 def min_before(value: Column) -> Measure:
+    """The least value among earlier rows; null without any."""
     return _over_earlier_rows(value, F.min, F.least)
 
 
@@ -90,9 +94,7 @@ class Ordering:
     sample a plain scan rather than an aggregate of it. ``order`` must leave no ties within a group.
     """
 
-    def __init__(
-        self, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], min_slices: int = 1
-    ):
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], min_slices: int = 1):
         self._by = list(by)
         self._order = [F.col(term) if isinstance(term, str) else term for term in order]
         self._group = F.struct(*by) if by else F.lit(0)
@@ -102,6 +104,10 @@ class Ordering:
         self._cuts, cut_count, self._cut_groups = self._sample_cuts(rows, min_slices)
         self.slices: int = cut_count + 1
 
+    def colocate(self, rows: DataFrame) -> DataFrame:
+        """If no group is large, shuffle by group right away, so that one shuffle serves every later step."""
+        return rows.repartition(*self._by) if self.slices == 1 else rows
+
     def slice(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which never decreases along a group's order."""
         if self.slices == 1:
@@ -110,8 +116,8 @@ class Ordering:
         passed, position = F.col(SLICE), F.col("_position")
         rows = rows.withColumns({"_position": F.when(self._is_cut(), self._position), SLICE: F.lit(0)})
         for bit in reversed(range((self.slices - 1).bit_length())):
-            reached = position >= F.get(self._cuts, passed + (2**bit - 1))
-            rows = rows.withColumn(SLICE, passed + F.when(reached, 2**bit).otherwise(0))
+            reached = position >= F.get(self._cuts, passed.bitwiseOR(2**bit - 1))
+            rows = rows.withColumn(SLICE, passed.bitwiseOR(F.when(reached, 2**bit).otherwise(0)))
         # The generator keeps Spark from inlining all those steps into a later filter.
         return rows.withColumn(SLICE, F.explode(F.array(passed))).drop("_position")
 

@@ -48,10 +48,12 @@ def checked_with_aliases(responses: DataFrame) -> DataFrame:
 
 
 def is_object() -> Column:
+    """Whether a record is a JSON object, as a job must be."""
     return F.col("json_kind") == "object"
 
 
 def is_valid() -> Column:
+    """Whether a validated record has no fault."""
     return F.col("reasons") == ""
 
 
@@ -71,8 +73,9 @@ def contacts_or_zero(json_object: Column, contacts: Column) -> Column:
 
 def with_raw_id(records: DataFrame) -> DataFrame:
     """Add, before ``record_json``, the job id exactly as sent, if it was sent as a string."""
-    with_id = records.withColumn("raw_id", _member(KEY)).withColumn("raw_id", if_string(F.col("raw_id")))
-    return with_id.select(*records.drop("record_json").columns, "raw_id", "record_json")
+    raw_id = if_string(F.col("typed")[KEY]).alias("raw_id")
+    typed = records.withColumn("typed", _typed_members([KEY]))
+    return typed.select(*records.drop("record_json").columns, raw_id, "record_json")
 
 
 def fields_as_sent(records: DataFrame) -> DataFrame:
@@ -87,10 +90,20 @@ def normalize_aliases(records: DataFrame) -> DataFrame:
     A field that is missing, null, empty, the number 0 or false gives way to its alias, whatever that holds.
     """
     texts = records.select("*", members_as_text(_object_json(), [*JOB_FIELDS, *ALIASES.values()]))
-    flagged = texts.withColumn("unset", F.struct(*(_is_unset(field).alias(field) for field in ALIASES)))
+    # As text, 0 and "0" look alike, so the few records with such a value are read again with their types.
+    in_doubt = F.arrays_overlap(F.array(*ALIASES), F.lit(_ZERO_OR_FALSE))
+    unset = [
+        F.expr(f"({field} IS NULL OR {field} = '' OR to_json(typed.{field}) IN ('0', 'false')) <=> true AS {field}")
+        for field in ALIASES
+    ]
     resolved = {field: F.expr(f"if(unset.{field}, {alias}, {field})") for field, alias in ALIASES.items()}
     used = " + ".join(f"int(unset.{field} AND {alias} IS NOT NULL)" for field, alias in ALIASES.items())
-    return flagged.withColumns({**resolved, "aliases_used": F.expr(used)}).drop("unset", *ALIASES.values())
+    return (
+        texts.withColumn("typed", F.when(in_doubt, _typed_members(ALIASES)))
+        .withColumn("unset", F.struct(*unset))
+        .withColumns({**resolved, "aliases_used": F.expr(used)})
+        .drop("typed", "unset", *ALIASES.values())
+    )
 
 
 def validate_records(texts: DataFrame) -> DataFrame:
@@ -134,11 +147,5 @@ def _object_json() -> Column:
     return F.when(is_object(), F.col("record_json"))
 
 
-def _member(name: str) -> Column:
-    return F.from_json(_object_json(), f"{name} variant")[name]
-
-
-def _is_unset(field: str) -> Column:
-    """As text, 0 and "0" look alike, so for such values alone the record is asked which one it holds."""
-    text, as_string = F.col(field), if_string(_member(field))
-    return text.isNull() | (text == "") | (text.isin(_ZERO_OR_FALSE) & as_string.isNull())
+def _typed_members(names: Iterable[str]) -> Column:
+    return F.from_json(_object_json(), ", ".join(f"{name} variant" for name in names))

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ SALTS_PER_TASK = 4
 
 
 def can_broadcast(row_bound: int) -> bool:
+    """Whether so many rows may be sent to every executor."""
     return row_bound <= MAX_BROADCAST_ROWS
 
 
@@ -42,16 +43,25 @@ def lookup_join(
     """
     if can_broadcast(lookup_bound):
         return join_null_safe(rows, F.broadcast(lookup), on, how)
-    tasks, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*on)
-    salts = F.when(key_hash.isin(_frequent_values(rows, key_hash, tasks)), SALTS_PER_TASK * tasks).otherwise(1)
+    is_hot = F.xxhash64(*on).isin(_hot_key_hashes(rows, on))
+    salts = F.when(is_hot, SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(spread, copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _frequent_values(rows: DataFrame, value: Column, one_in: int) -> list[int]:
-    """The values on more than one in so many rows, from a sketch of fixed size."""
-    most = min(one_in, MAX_HOT_KEYS)
-    sketch = F.call_function("approx_top_k", value, F.lit(most), F.lit(50 * most))
+def colocate_unless_skewed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle by ``key`` once, so that any number of groupings within a key need no shuffle of their own.
+
+    With a hot key the rows stay as they are, and each grouping combines them before its own shuffle.
+    """
+    return rows if _hot_key_hashes(rows, key) else rows.repartition(*key)
+
+
+def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """The hashes of the keys with more rows than an even task's share, from a sketch of fixed size."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    most = min(tasks, MAX_HOT_KEYS)
+    sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(most), F.lit(50 * most))
     total, frequent = rows.agg(F.count("*"), sketch).first()
-    return [item for item, count in frequent if count * one_in > total]
+    return [key_hash for key_hash, count in frequent if count * tasks > total]

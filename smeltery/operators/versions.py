@@ -39,28 +39,25 @@ def contenders(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def with_fields_from(offered: DataFrame, fixed: DataFrame) -> DataFrame:
-    """The contenders with those job fields that ``fixed``, which has one row per job, also holds."""
-    versions = {name: F.col(name) for name in (FIRST, NEWEST)}
-    for column in fixed.drop(KEY).columns:
-        versions = {name: value.withField(f"job.{column}", F.col(column)) for name, value in versions.items()}
-    return offered.join(fixed, KEY).withColumns(versions).select(offered.columns)
-
-
 def version_changes(tracked_gold: DataFrame, offered: DataFrame) -> DataFrame:
-    """The rows that the contenders ``offered`` change, derived and stamped with the winner's cycle."""
+    """The rows that the contenders ``offered`` change, derived and stamped with the winner's cycle.
+
+    A job field that ``offered`` has as a column of its own is taken from there, whichever version wins.
+    """
     first = F.when(is_new_key() | stored(FIRST).isNotNull(), F.least(stored(FIRST), incoming(FIRST)))
     newest = F.least(stored(NEWEST), incoming(NEWEST))
     from_other_writer = ~is_new_key() & stored(FIRST).isNull() & stored(NEWEST).isNull()
     same_contenders = first.eqNullSafe(stored(FIRST)) & newest.eqNullSafe(stored(NEWEST))
-    changed = F.when(from_other_writer, newest["job"][UPDATED] > stored(UPDATED)).otherwise(~same_contenders)
+    is_newer = incoming(NEWEST)["job"][UPDATED] > stored(UPDATED)
     winner = F.when(F.col(FIRST)["job"].isNotNull(), F.col(FIRST)).otherwise(F.col(NEWEST))
+    fixed = [incoming(field) for field in _FIELDS if field in offered.columns]
+    won = [f"winner.job.{field}" for field in _FIELDS if field not in offered.columns]
     return (
         pair_by_key(offered, tracked_gold, "left")
-        .where(changed)
-        .select(incoming(KEY), first.alias(FIRST), newest.alias(NEWEST), *change_details())
+        .where(F.when(from_other_writer, is_newer).otherwise(~same_contenders))
+        .select(incoming(KEY), *fixed, first.alias(FIRST), newest.alias(NEWEST), *change_details())
         .withColumn("winner", winner)
-        .select("*", "winner.job.*", F.col("winner")[ARRIVAL][CYCLE].alias(STAMP))
+        .select("*", *won, F.col("winner")[ARRIVAL][CYCLE].alias(STAMP))
         .withColumns(derived_columns(F.col))
         .drop("winner")
     )

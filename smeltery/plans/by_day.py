@@ -12,8 +12,8 @@ from smeltery.functions.times import day_of
 from smeltery.operators.arrivals import delivery_arrivals
 from smeltery.operators.merge import BEFORE_IMAGE, CHANGE_TYPE, apply_changes, change_images
 from smeltery.operators.versions import TRACKED_GOLD, contenders, version_changes
-from smeltery.schemas import CREATED, GOLD, KEY
-from smeltery.session import cached, shuffle_partitions
+from smeltery.schemas import CREATED, GOLD
+from smeltery.session import cached
 from smeltery.sources.files import names_matching
 from smeltery.sources.tables import read_table
 from smeltery.sources.warehouse import Snapshot, Update, Warehouse
@@ -25,6 +25,7 @@ UNDATED = "undated"
 
 
 def store_by_day(warehouse: Warehouse, gold: DataFrame) -> None:
+    """Write ``GOLD_BY_DAY`` anew from the given Gold rows."""
     with warehouse.update() as update:
         update.attach(GOLD_BY_DAY, _write_days(update, gold))
 
@@ -68,8 +69,8 @@ def _day_label() -> Column:
 
 
 def _write_days(update: Update, rows: DataFrame) -> list[str]:
-    """Ranges of day and key keep a small day in one file and spread a large one over many tasks."""
+    """Rebalancing keeps a small day in one file and splits a large one among as many tasks as it needs."""
     folder = update.new_folder(GOLD_BY_DAY)
     labelled = rows.select(*GOLD.columns, _day_label().alias(DAY))
-    labelled.repartitionByRange(shuffle_partitions(update.spark), DAY, KEY).write.partitionBy(DAY).parquet(folder)
+    labelled.hint("rebalance", DAY).write.partitionBy(DAY).parquet(folder)
     return [f"{folder}/{name}" for name in names_matching(update.spark, f"{folder}/{DAY}=*")]

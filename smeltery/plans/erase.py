@@ -17,6 +17,8 @@ UNMATCHED_REQUESTS = Table("unmatched_delete_requests", DELETE_REQUESTS.columns)
 
 @dataclass(frozen=True)
 class EraseReport:
+    """The rows deleted from each layer, and the requests that named no job in Bronze."""
+
     bronze_deleted: int
     gold_deleted: int
     unmatched_requests: int
@@ -47,5 +49,6 @@ def cascade_delete(warehouse: Warehouse, requests: DataFrame) -> EraseReport:
 
 
 def _delete(update: Update, table: Table, erased: DataFrame) -> int:
+    table = update.as_stored(table)
     rows = update.read(table)
     return rows.count() - update.replace(table, rows.join(erased.select(KEY), KEY, "left_anti")).count

@@ -15,7 +15,7 @@ from smeltery.operators.responses import (
 )
 from smeltery.plans.steps import replace_tables
 from smeltery.schemas import RESPONSES, Table
-from smeltery.session import materialize
+from smeltery.session import concurrently, materialize
 from smeltery.sources.http_feed import PullOptions
 from smeltery.sources.recorded_feed import walk_pulls
 from smeltery.sources.warehouse import Warehouse
@@ -36,11 +36,10 @@ def fetch_recorded_pulls(
         pages = replace_tables(update, page_requests=walk_pulls(responses, options))["page_requests"]
         answers = distinct_responses(responses).join(pages.where("fetched"), "response_id", "left_semi")
         unfetched = pages.where("NOT fetched").groupBy("pull_id").agg(F.count("*").alias("pages_unfetched"))
-        report = {
-            "pages_fetched": update.upsert(FETCHED_PAGES, answers).count,
-            "pulls_failed": update.replace(FAILED_PULLS, unfetched).count,
-        }
-        update.note("fetch_recorded_pulls", report)
+        fetched, failed = concurrently(
+            update.spark, lambda: update.upsert(FETCHED_PAGES, answers), lambda: update.replace(FAILED_PULLS, unfetched)
+        )
+        update.note("fetch_recorded_pulls", {"pages_fetched": fetched.count, "pulls_failed": failed.count})
     return pages
 
 

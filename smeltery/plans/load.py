@@ -17,7 +17,7 @@ from smeltery.operators.arrivals import delivery_arrivals, record_arrivals
 from smeltery.operators.gold import FORCE_COMPLETE
 from smeltery.operators.records import checked_as_sent, checked_with_aliases
 from smeltery.plans.promote import write_gold
-from smeltery.plans.steps import MergeReport, merge_into, quarantine_deliveries, quarantine_records
+from smeltery.plans.steps import MergeReport, admit_records, merge_into, quarantine_deliveries, quarantine_records
 from smeltery.schemas import BRONZE, CYCLE, JOB_FIELDS, Table
 from smeltery.session import cached, concurrently
 from smeltery.sources.warehouse import Update, Warehouse
@@ -54,7 +54,7 @@ def run_loader(warehouse: Warehouse, responses: DataFrame, run_time: datetime, p
 
 
 def ingest_feed(warehouse: Warehouse, responses: DataFrame, run_time: datetime) -> LoadReport:
-    """Upsert the records of all pages, with aliases resolved."""
+    """Upsert the records of all pages into Bronze, with aliases resolved."""
     with warehouse.update() as update:
         report = upsert_responses(update, responses, run_time)
         update.note("ingest_feed", asdict(report))
@@ -67,27 +67,27 @@ def upsert_responses(update: Update, responses: DataFrame, run_time: datetime) -
 
 
 def insert_deliveries(warehouse: Warehouse, deliveries: DataFrame, run_time: datetime) -> LoadReport:
-    """Insert each unseen job's first delivery."""
+    """Insert each unseen job's first delivery into Bronze."""
     return _load_deliveries(warehouse, "insert_deliveries", deliveries, _first_wins, run_time)
 
 
 def upsert_deliveries(warehouse: Warehouse, deliveries: DataFrame, run_time: datetime) -> LoadReport:
-    """Upsert deliveries, so that each job's last one wins."""
+    """Upsert deliveries into Bronze, so that each job's last one wins."""
     return _load_deliveries(warehouse, "upsert_deliveries", deliveries, _last_wins, run_time)
 
 
-def land_records(warehouse: Warehouse, responses: DataFrame) -> None:
+def land_records(warehouse: Warehouse, responses: DataFrame) -> dict[str, int]:
     """Store every valid record as a Bronze row of its own in ``LANDED_RECORDS``, loaded at its cycle."""
     with warehouse.update() as update, cached(checked_as_sent(responses)) as checked:
-        update.upsert(LANDED_RECORDS, bronze.land(record_arrivals(checked)))
-        quarantine_records(update, checked)
+        accepted = update.upsert(LANDED_RECORDS, bronze.land(record_arrivals(checked))).count
+        return {"accepted": accepted, "rejected": quarantine_records(update, checked)}
 
 
-def sort_out_records(warehouse: Warehouse, responses: DataFrame) -> None:
+def sort_out_records(warehouse: Warehouse, responses: DataFrame) -> dict[str, int]:
     """Split the records, with aliases resolved, into ``ACCEPTED_RECORDS`` and the quarantine."""
     with warehouse.update() as update, cached(checked_with_aliases(responses)) as checked:
-        update.upsert(ACCEPTED_RECORDS, record_arrivals(checked))
-        quarantine_records(update, checked)
+        accepted = update.upsert(ACCEPTED_RECORDS, record_arrivals(checked)).count
+        return {"accepted": accepted, "rejected": quarantine_records(update, checked)}
 
 
 def _first_wins(stored: DataFrame, arrivals: DataFrame, run_time: datetime) -> DataFrame:
@@ -99,15 +99,9 @@ def _last_wins(stored: DataFrame, arrivals: DataFrame, run_time: datetime) -> Da
 
 
 def _load_records(update: Update, checked: DataFrame, rule: LoadRule, run_time: datetime) -> LoadReport:
-    with cached(checked):
-        arrivals = record_arrivals(checked)
-        accepted = arrivals.count()
-        merged, rejected = concurrently(
-            update.spark,
-            lambda: merge_into(update, BRONZE, rule(update.read(BRONZE), arrivals, run_time)),
-            lambda: quarantine_records(update, checked),
-        )
-    return _report(merged, accepted, rejected)
+    with admit_records(update, checked) as intake:
+        merged = merge_into(update, BRONZE, rule(intake.stored_rows(update, BRONZE), intake.arrivals, run_time))
+    return _report(merged, intake.accepted, intake.rejected)
 
 
 def _load_deliveries(

@@ -2,20 +2,43 @@
 
 from __future__ import annotations
 
-from smeltery.schemas import Table
+from functools import partial
+
+from smeltery.plans.by_day import GOLD_BY_DAY
+from smeltery.plans.serve import LISTING_EXPORT
+from smeltery.schemas import BRONZE, GOLD, Table
+from smeltery.session import concurrently
 from smeltery.sources.files import names_matching
 from smeltery.sources.warehouse import Warehouse
 
 
-def compact(warehouse: Warehouse, table: Table) -> str:
-    """Rewrite a table as one plain Parquet folder, and return it. Reads then need no join.
+def compact(warehouse: Warehouse, table: Table | str, buckets: int | None = None) -> str:
+    """Rewrite a table as one Parquet folder, and return it. Reads then need no join.
 
     Columns that merges and streams stored beside the declared ones are kept.
     """
     with warehouse.update() as update:
-        for folder in update.folders(table):
-            table = table.plus(**dict(warehouse.spark.read.parquet(folder).dtypes))
-        return update.replace(table, update.read(table)).folder
+        stored = update.as_stored(table)
+        return update.replace(stored, update.read(stored), buckets).folder
+
+
+def compact_all(warehouse: Warehouse) -> dict[str, str]:
+    """Compact every table that has come to lie in several folders, and return the new folders by name."""
+    by_design = (GOLD_BY_DAY.name, LISTING_EXPORT.name)
+    return {
+        name: compact(warehouse, name)
+        for name, layout in warehouse.snapshot().tables.items()
+        if len(layout.base + layout.changes) > 1 and name not in by_design
+    }
+
+
+def bucket_layers(warehouse: Warehouse, buckets: int) -> None:
+    """Bucket Bronze and Gold alike by job, for good.
+
+    From then on a load shuffles only its own input, and promotions, repairs and audits join the two
+    layers bucket by bucket. A bucket is read by one task, so aim for a few hundred megabytes in each.
+    """
+    concurrently(warehouse.spark, *(partial(compact, warehouse, table, buckets) for table in (BRONZE, GOLD)))
 
 
 def superseded_folders(warehouse: Warehouse) -> list[str]:
@@ -26,6 +49,7 @@ def superseded_folders(warehouse: Warehouse) -> list[str]:
     snapshot = warehouse.snapshot()
     superseded = []
     for name in names_matching(warehouse.spark, f"{warehouse.location}/[^_]*"):
+        # A table refers to the folder of a write, or to one day's folder inside it.
         in_use = {part for folder in snapshot.folders(Table(name, {})) for part in folder.split("/")[-2:]}
         written = names_matching(warehouse.spark, f"{warehouse.location}/{name}/*")
         superseded += [f"{warehouse.location}/{name}/{write}" for write in written if write not in in_use]

@@ -13,12 +13,13 @@ from smeltery.operators import bronze
 from smeltery.operators.arrivals import ARRIVAL, delivery_arrivals
 from smeltery.operators.gold import LOAD_TIME
 from smeltery.operators.merge import first_per_key
-from smeltery.operators.versions import TRACKED_GOLD, contenders, version_changes, with_fields_from
+from smeltery.operators.versions import TRACKED_GOLD, contenders, version_changes
 from smeltery.plans.load import LoadReport, upsert_responses
 from smeltery.plans.promote import pending
 from smeltery.plans.run_log import append_entries, log_entry
 from smeltery.plans.steps import quarantine_deliveries, store_changes
 from smeltery.schemas import BRONZE, CYCLE, GOLD, KEY, RUN_SUCCEEDED
+from smeltery.session import meanwhile
 from smeltery.sources.warehouse import Warehouse
 
 _UNFINISHED_RUN = "unfinished_run"
@@ -26,6 +27,8 @@ _UNFINISHED_RUN = "unfinished_run"
 
 @dataclass(frozen=True)
 class RunReport:
+    """What one orchestrated run loaded and promoted, and how long that took."""
+
     ingestion: LoadReport
     gold_rows_written: int
     seconds: float
@@ -67,15 +70,14 @@ def replay_cycles(warehouse: Warehouse, deliveries: DataFrame) -> dict[str, int]
     of a cycle, with the workspace and creation time that Bronze keeps for it. Returns the rows written.
     """
     arrivals = delivery_arrivals(deliveries)
+    closing = first_per_key(arrivals, [KEY, CYCLE], [F.col(ARRIVAL).desc()])
     with warehouse.update() as update:
-        rejected = quarantine_deliveries(update, deliveries)
-        upserts = bronze.upsert(update.read(BRONZE), bronze.merged_rows_per_job(arrivals))
-        loaded = store_changes(update, BRONZE, upserts)
-
-        closing = first_per_key(arrivals, [KEY, CYCLE], [F.col(ARRIVAL).desc()])
-        offered = with_fields_from(contenders(closing), loaded.rows.select(KEY, *bronze.FIRST_SEEN))
-        promoted = store_changes(update, GOLD, version_changes(update.read(TRACKED_GOLD), offered))
-        report = {"bronze": loaded.count, "gold": promoted.count, "rejected": rejected}
+        with meanwhile(update.spark, lambda: quarantine_deliveries(update, deliveries)) as rejected:
+            upserts = bronze.upsert(update.read(BRONZE), bronze.merged_rows_per_job(arrivals))
+            loaded = store_changes(update, BRONZE, upserts)
+            offered = contenders(closing).join(loaded.rows.select(KEY, *bronze.FIRST_SEEN), KEY)
+            promoted = store_changes(update, GOLD, version_changes(update.read(TRACKED_GOLD), offered))
+        report = {"bronze": loaded.count, "gold": promoted.count, "rejected": rejected.result()}
         update.note("replay_cycles", report)
     return report
 

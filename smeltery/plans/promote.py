@@ -7,16 +7,18 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from smeltery.operators.bronze import mark_promoted, promoted_rows
+from smeltery.operators.bronze import mark_promoted
 from smeltery.operators.gold import LOAD_TIME, REPAIR, SOURCE_TIME, GoldWriter
 from smeltery.operators.merge import change_images
 from smeltery.operators.totals import adjust_totals, mean_minutes, total_contacts, totals_by, totals_table
 from smeltery.plans.steps import MergeReport, merge_into, replace_tables, store_changes
 from smeltery.reports.audits import completeness_audit
 from smeltery.reports.listing import recent_bronze, recent_gold
-from smeltery.schemas import BRONZE, GOLD, STATUS, WORKSPACE
-from smeltery.session import cached, concurrently
+from smeltery.schemas import BRONZE, GOLD, PROMOTED, STATUS, WORKSPACE
+from smeltery.session import cached, concurrently, meanwhile
+from smeltery.sources.files import Written
 from smeltery.sources.warehouse import Snapshot, Update, Warehouse
 
 SUMMARY_GROUPS = (WORKSPACE, STATUS)
@@ -37,6 +39,7 @@ def pending(snapshot: Snapshot, writer: GoldWriter, run_time: datetime) -> DataF
 
 
 def write_gold(update: Update, writer: GoldWriter, run_time: datetime) -> MergeReport:
+    """``merge_gold`` as a step of a larger commit."""
     return merge_into(update, GOLD, pending(update, writer, run_time))
 
 
@@ -52,11 +55,8 @@ def promote(warehouse: Warehouse, run_time: datetime) -> MergeReport:
     """Merge by source time and mark every Bronze row as promoted, in one commit."""
     with warehouse.update() as update:
         changes = pending(update, SOURCE_TIME, run_time)
-        report, _ = concurrently(
-            update.spark,
-            lambda: merge_into(update, GOLD, changes),
-            lambda: update.replace(BRONZE, mark_promoted(update.read(BRONZE), run_time)),
-        )
+        with meanwhile(update.spark, lambda: _mark(update, run_time)):
+            report = merge_into(update, GOLD, changes)
         update.note("promote", asdict(report))
     return report
 
@@ -64,11 +64,8 @@ def promote(warehouse: Warehouse, run_time: datetime) -> MergeReport:
 def process_loaded(warehouse: Warehouse, run_time: datetime) -> MergeReport:
     """Merge by load time, and store a preview of the latest loaded Bronze rows as ``bronze_preview``."""
     with warehouse.update() as update:
-        report, _ = concurrently(
-            update.spark,
-            lambda: write_gold(update, LOAD_TIME, run_time),
-            lambda: replace_tables(update, bronze_preview=recent_bronze(update.read(BRONZE))),
-        )
+        with meanwhile(update.spark, lambda: replace_tables(update, bronze_preview=recent_bronze(update.read(BRONZE)))):
+            report = write_gold(update, LOAD_TIME, run_time)
         update.note("process_loaded", asdict(report))
     return report
 
@@ -78,20 +75,16 @@ def repair(warehouse: Warehouse, run_time: datetime) -> RepairReport:
     with warehouse.update() as update:
         merged = write_gold(update, REPAIR, run_time)
         gold = update.read(GOLD)
-        report = RepairReport(
-            **asdict(merged),
-            completeness=completeness_audit(gold).first().asDict(),
-            latest=[row.asDict() for row in recent_gold(gold).collect()],
-        )
+        audit, latest = concurrently(update.spark, completeness_audit(gold).first, recent_gold(gold).collect)
+        report = RepairReport(**asdict(merged), completeness=audit.asDict(), latest=[row.asDict() for row in latest])
         update.note("repair", asdict(report))
     return report
 
 
-def mark_processed(warehouse: Warehouse, run_time: datetime) -> int:
-    """Mark as promoted just the Bronze rows whose job is in Gold, and return their number."""
+def mark_processed(warehouse: Warehouse, run_time: datetime) -> dict[str, int]:
+    """Mark as promoted just the Bronze rows whose job is in Gold, and count the rows that now have the mark."""
     with warehouse.update() as update:
-        reached = promoted_rows(update.read(BRONZE), update.read(GOLD))
-        return update.upsert(BRONZE, mark_promoted(reached, run_time)).count
+        return _mark(update, run_time, jobs=update.read(GOLD)).metrics
 
 
 def publish_change_feed(warehouse: Warehouse, run_time: datetime) -> DataFrame:
@@ -122,3 +115,8 @@ def promote_with_summary(warehouse: Warehouse, run_time: datetime) -> DataFrame:
         update.note_derived(STATUS_SUMMARY, GOLD)
     jobs, change = summary["jobs"].alias("quantidade"), summary["jobs_change"].alias("quantidade_change")
     return summary.select(*SUMMARY_GROUPS, jobs, total_contacts(), mean_minutes(), change)
+
+
+def _mark(update: Update, run_time: datetime, jobs: DataFrame | None = None) -> Written:
+    table = update.as_stored(BRONZE)
+    return update.replace(table, mark_promoted(update.read(table), run_time, jobs), marked=F.count_if(PROMOTED))

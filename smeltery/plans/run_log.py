@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,23 +67,19 @@ def log_cycles(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
 
 def cycle_counts(deliveries: DataFrame, bronze: DataFrame) -> DataFrame:
     """One run per cycle. A key is inserted by the first cycle that brings it, unless Bronze has it."""
-    arrivals = deliveries.select("arrival_id", CYCLE, F.when(is_usable(), F.col(KEY)).alias(KEY))
-    handled = (
-        arrivals.distinct()
+    usable = deliveries.where(is_usable())
+    first_seen = usable.groupBy(KEY).agg(F.min(CYCLE).alias(CYCLE))
+    verdict = F.when(is_usable(), "accepted").otherwise("rejected").alias("kind")
+    counted = [
+        deliveries.select(CYCLE, verdict, "arrival_id").distinct().drop("arrival_id"),
+        usable.select(CYCLE, KEY).distinct().select(CYCLE, F.lit("keys")),
+        first_seen.join(bronze.select(KEY), KEY, "left_anti").select(CYCLE, F.lit("keys_inserted")),
+    ]
+    kinds = ("accepted", "rejected", "keys", "keys_inserted")
+    return (
+        reduce(DataFrame.union, counted)
         .groupBy(CYCLE)
-        .agg(
-            F.count(KEY).alias("accepted"),
-            F.count_if(F.col(KEY).isNull()).alias("rejected"),
-            F.count_distinct(KEY).alias("keys"),
-        )
-    )
-    first_seen = arrivals.dropna(subset=KEY).groupBy(KEY).agg(F.min(CYCLE).alias(CYCLE))
-    inserted = first_seen.join(bronze.select(KEY), KEY, "left_anti").groupBy(CYCLE).count()
-    return handled.join(inserted, CYCLE, "left").withColumns(
-        {
-            **dict.fromkeys(("name", "start", "end"), F.col(CYCLE)),
-            "keys_inserted": F.zeroifnull("count"),
-            "keys_updated": F.col("keys") - F.zeroifnull("count"),
-            "gold_rows": F.lit(None).cast("bigint"),
-        }
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
+        .withColumns(dict.fromkeys(("name", "start", "end"), F.col(CYCLE)))
+        .withColumns({"keys_updated": F.col("keys") - F.col("keys_inserted"), "gold_rows": F.lit(None).cast("bigint")})
     )

@@ -11,7 +11,7 @@ from smeltery.reports.audits import table_sizes
 from smeltery.reports.views import register_views
 from smeltery.schemas import BRONZE, GOLD, LAYERS, Table
 from smeltery.session import concurrently
-from smeltery.sources.warehouse import Warehouse
+from smeltery.sources.warehouse import Update, Warehouse
 
 
 class RefusedInput(ValueError):
@@ -29,7 +29,7 @@ def set_up(warehouse: Warehouse, **existing: DataFrame) -> None:
         raise RefusedInput(f"unknown tables: {sorted(unknown)}")
     with warehouse.update() as update:
         for table in tables.values():
-            if not update.has(table):
+            if table.name not in update.tables:
                 update.attach(table, [])
         concurrently(update.spark, *(partial(_load, update, tables[name], rows) for name, rows in existing.items()))
     register_views(update.read(BRONZE), update.read(GOLD))

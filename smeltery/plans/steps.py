@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.arrivals import rejected_deliveries, rejected_records
+from smeltery.operators.arrivals import record_arrivals, rejected_deliveries, rejected_records
 from smeltery.operators.merge import ACTION, INSERTED, UNCHANGED
+from smeltery.operators.records import is_valid
 from smeltery.operators.skew import join_null_safe
-from smeltery.schemas import REJECTED_DELIVERIES, REJECTED_RECORDS, RUN_SUCCEEDED, Table
-from smeltery.session import concurrently
+from smeltery.schemas import KEY, REJECTED_DELIVERIES, REJECTED_RECORDS, RUN_SUCCEEDED, Table
+from smeltery.session import concurrently, meanwhile, staged
 from smeltery.sources.files import Written
-from smeltery.sources.warehouse import Update, Warehouse
+from smeltery.sources.warehouse import Snapshot, Update, Warehouse
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -31,18 +34,29 @@ class MergeReport:
         return self.inserted + self.updated
 
 
-def store_changes(update: Update, table: Table, changes: DataFrame) -> Written:
-    """Upsert a change set, keeping each row's ``merge_action`` and counting the ``inserted`` ones."""
-    return update.upsert(_with_action(table), changes, inserted=F.count_if(F.col(ACTION) == INSERTED))
+@dataclass(frozen=True)
+class Intake:
+    """The valid records of some responses as arrivals, with their number and that of the invalid ones."""
 
+    arrivals: DataFrame
+    accepted: int
+    rejected: int
 
-def merge_into(update: Update, table: Table, changes: DataFrame) -> MergeReport:
-    rows_before, written = concurrently(
-        update.spark, update.read(table).count, partial(store_changes, update, table, changes)
-    )
-    inserted = written.metrics["inserted"]
-    updated = written.count - inserted
-    return MergeReport(inserted=inserted, updated=updated, unchanged=rows_before - updated)
+    def stored_rows(self, snapshot: Snapshot, table: Table) -> DataFrame:
+        """At least the rows that the table holds for these jobs."""
+        return snapshot.read_matching(table, self.arrivals.select(KEY), self.accepted)
+
+
+@contextmanager
+def admit_records(update: Update, checked: DataFrame) -> Iterator[Intake]:
+    """Yield the valid ones among validated records, and quarantine the others while the block runs.
+
+    Parsing is the dearest part of a load, so its result is staged rather than computed for each use.
+    """
+    with staged(checked, "records", accepted=F.count_if(is_valid())) as records:
+        accepted = records.metrics["accepted"]
+        with meanwhile(update.spark, partial(quarantine_records, update, records.rows)):
+            yield Intake(record_arrivals(records.rows), accepted, rejected=records.count - accepted)
 
 
 def quarantine_records(update: Update, checked: DataFrame) -> int:
@@ -55,6 +69,20 @@ def quarantine_deliveries(update: Update, deliveries: DataFrame) -> int:
     return update.upsert(REJECTED_DELIVERIES, rejected_deliveries(deliveries)).count
 
 
+def store_changes(update: Update, table: Table, changes: DataFrame) -> Written:
+    """Upsert a change set, keeping each row's ``merge_action`` and counting the ``inserted`` ones."""
+    return update.upsert(_with_action(table), changes, inserted=F.count_if(F.col(ACTION) == INSERTED))
+
+
+def merge_into(update: Update, table: Table, changes: DataFrame) -> MergeReport:
+    """Upsert a change set and account for every row of the table."""
+    with meanwhile(update.spark, update.read(table).count) as rows_before:
+        written = store_changes(update, table, changes)
+    inserted = written.metrics["inserted"]
+    updated = written.count - inserted
+    return MergeReport(inserted=inserted, updated=updated, unchanged=rows_before.result() - updated)
+
+
 def append_unseen(update: Update, table: Table, rows: DataFrame, lookup: str, **metrics: Column) -> Written:
     """Append the distinct rows that the table lacks. The column ``lookup`` narrows the search for them."""
     offered = rows.select(*table.columns)
@@ -75,8 +103,8 @@ def replace_tables(update: Update, **tables: DataFrame) -> dict[str, DataFrame]:
 
 def read_published(warehouse: Warehouse, name: str) -> DataFrame:
     """A table that ``replace_tables`` stored."""
-    entry = warehouse.snapshot().tables[name]
-    return warehouse.spark.read.schema(entry["schema"]).parquet(*entry["base"])
+    snapshot = warehouse.snapshot()
+    return snapshot.read(snapshot.as_stored(name))
 
 
 def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.operators import records, responses
+from smeltery.operators import arrivals, records, responses
 from smeltery.plans import landing, load
 from smeltery.queries.inputs import read, trial_warehouse
 from smeltery.reports import feed_quality
@@ -50,6 +50,12 @@ def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(REJECTED_RECORDS).drop(CYCLE)
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why records are rejected: their number per day and reason, with the first of each."""
+    checked = records.checked_with_aliases(read(spark, data_dir, RESPONSES))
+    return feed_quality.quarantine_summary(arrivals.rejected_records(checked))
+
+
 def pull_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages and records that each pull announced against those it delivered."""
     return feed_quality.pull_completeness_audit(read(spark, data_dir, RESPONSES))

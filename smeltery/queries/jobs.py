@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators import gold
-from smeltery.plans import by_day, erase, load, orchestrate, promote, run_log, setup
+from smeltery.plans import by_day, erase, load, maintenance, orchestrate, promote, run_log, setup
 from smeltery.plans.steps import read_with_actions
 from smeltery.queries.inputs import RUN_TIME, existing_layers, read, trial_warehouse
 from smeltery.schemas import (
@@ -21,6 +21,7 @@ from smeltery.schemas import (
     STATUS,
     WORKSPACE,
 )
+from smeltery.session import shuffle_partitions
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +100,21 @@ def gold_force_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_with_actions(warehouse, GOLD)
 
 
+def gold_resync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after rewriting every row that has drifted from Bronze without being ahead of it."""
+    warehouse = trial_warehouse(spark, data_dir, BRONZE, GOLD)
+    promote.merge_gold(warehouse, gold.RESYNC, RUN_TIME)
+    return read_with_actions(warehouse, GOLD)
+
+
+def promote_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after bucketing both layers by job and merging by source time, which then shuffles neither."""
+    warehouse = trial_warehouse(spark, data_dir, BRONZE, GOLD)
+    maintenance.bucket_layers(warehouse, shuffle_partitions(spark))
+    promote.merge_gold(warehouse, gold.SOURCE_TIME, RUN_TIME)
+    return read_with_actions(warehouse, GOLD)
+
+
 def bronze_mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after marking the jobs that have reached Gold."""
     warehouse = trial_warehouse(spark, data_dir, BRONZE, GOLD)

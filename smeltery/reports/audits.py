@@ -14,19 +14,9 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import jobs
 from smeltery.functions.numbers import is_true, percentage
-from smeltery.functions.text import labels_where
 from smeltery.functions.times import day_of, interval, seconds_between
 from smeltery.functions.variants import with_json_object
-from smeltery.operators.gold import (
-    DERIVED_ROW,
-    FORCE_COMPLETE,
-    LOAD_TIME,
-    REPAIR,
-    SOURCE_TIME,
-    GoldWriter,
-    derived_columns,
-    gaps,
-)
+from smeltery.operators.gold import FORCE_COMPLETE, LOAD_TIME, REPAIR, SOURCE_TIME, GoldWriter, drift, gaps
 from smeltery.operators.merge import incoming, is_new_key, pair_by_key, stored
 from smeltery.operators.percentiles import exact_percentiles
 from smeltery.operators.records import contacts_or_zero, members_as_text
@@ -168,8 +158,6 @@ def size_band_disagreement(bronze: DataFrame) -> DataFrame:
 
 def gold_drift_audit(bronze: DataFrame, gold: DataFrame) -> DataFrame:
     """The Gold rows that differ from a fresh derivation, the columns that do, and which side is newer."""
-    fresh = {column: incoming(column) for column in DERIVED_ROW if column != KEY} | derived_columns(incoming)
-    differs = {column: ~value.eqNullSafe(stored(column)) for column, value in fresh.items()}
     direction = (
         F.when(stored(UPDATED) < incoming(UPDATED), "behind")
         .when(stored(UPDATED) > incoming(UPDATED), "ahead")
@@ -178,7 +166,7 @@ def gold_drift_audit(bronze: DataFrame, gold: DataFrame) -> DataFrame:
     )
     return (
         pair_by_key(bronze, gold, "inner")
-        .select(stored(KEY), labels_where(differs).alias("drifted_columns"), direction.alias("direction"))
+        .select(stored(KEY), drift().alias("drifted_columns"), direction.alias("direction"))
         .where("drifted_columns <> ''")
     )
 

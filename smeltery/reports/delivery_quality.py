@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from smeltery.functions.numbers import sum_or_zero
 from smeltery.functions.times import day_of, epoch, micros_between, seconds_between
 from smeltery.operators.arrivals import is_usable
-from smeltery.operators.ordered import max_before, with_running
+from smeltery.operators.ordered import Ordering, max_before
+from smeltery.operators.skew import colocate_unless_skewed
 from smeltery.schemas import CYCLE, JOB_FIELDS, KEY, UPDATED
 
 LONG_DELAY_SECONDS = 3600
@@ -20,7 +21,8 @@ def duplicate_keys(deliveries: DataFrame) -> DataFrame:
     ``conflicting_times`` counts source times that several versions share, among which a merge by source
     time cannot choose. Each level aggregates the one before, so a hot job is never gathered in one task.
     """
-    arrivals = deliveries.where(F.col(KEY).isNotNull()).groupBy("arrival_id", *JOB_FIELDS).count()
+    keyed = colocate_unless_skewed(deliveries.where(F.col(KEY).isNotNull()), [KEY])
+    arrivals = keyed.groupBy("arrival_id", *JOB_FIELDS).count()
     versions = arrivals.groupBy(*JOB_FIELDS).agg(F.sum("count").alias("rows"), F.count("*").alias("arrivals"))
     times = versions.groupBy(KEY, UPDATED).agg(
         F.sum("rows").alias("rows"), F.sum("arrivals").alias("arrivals"), F.count("*").alias("versions")
@@ -63,9 +65,8 @@ def late_arrival_report(deliveries: DataFrame) -> DataFrame:
     """
     updated, newest = F.col(UPDATED), F.col("newest_before")
     usable = deliveries.where(is_usable()).select(KEY, CYCLE, "arrival_id", UPDATED)
-    compared = with_running(
-        usable.distinct(), [KEY], [CYCLE, "arrival_id"], sample=usable, newest_before=max_before(updated)
-    )
+    ordering = Ordering(usable, [KEY], [CYCLE, "arrival_id"])
+    compared = ordering.running(ordering.slice(ordering.colocate(usable).distinct()), newest_before=max_before(updated))
     kind = (
         F.when(updated.isNull(), "untimed")
         .when(newest.isNull(), "first")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import is_true, sum_or_zero
-from smeltery.functions.times import floor_time, latest_first
+from smeltery.functions.times import day_of, floor_time, latest_first
 from smeltery.functions.variants import array_at, integer_at, json_kind
 from smeltery.operators.ordered import max_before, with_running
 from smeltery.operators.records import ALIASES
@@ -90,3 +90,22 @@ def feed_schema_drift(responses: DataFrame) -> DataFrame:
             F.max(CYCLE).alias("last_seen"),
         )
     )
+
+
+def quarantine_summary(rejected: DataFrame) -> DataFrame:
+    """Per day and reason: the quarantined records, the responses they came in, and where to find the first.
+
+    ``only_reason`` counts the records that fixing this one fault at the source would let in.
+    """
+    first = F.min(F.struct(CYCLE, "response_id", "pos"))
+    return (
+        rejected.withColumn("reason", F.explode(F.split("reasons", ",")))
+        .groupBy(day_of(CYCLE).alias("cycle_day"), "reason")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(~F.col("reasons").contains(",")).alias("only_reason"),
+            F.count_distinct("response_id").alias("responses"),
+            first["response_id"].alias("first_response_id"),
+            first["pos"].alias("first_pos"),
+        )
+    )

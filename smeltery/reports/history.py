@@ -84,8 +84,8 @@ def _spells(deliveries: DataFrame) -> DataFrame:
     """
     timed = delivery_arrivals(deliveries).where(F.col(UPDATED).isNotNull())
     ordering = Ordering(timed, [KEY], [UPDATED])
-    versions = ordering.slice(timed.groupBy(KEY, UPDATED).agg(F.min_by(STATUS, ARRIVAL).alias(STATUS)))
-    starts = ordering.running(versions, before=previous_row(STATUS)).where(
+    versions = ordering.colocate(timed).groupBy(KEY, UPDATED).agg(F.min_by(STATUS, ARRIVAL).alias(STATUS))
+    starts = ordering.running(ordering.slice(versions), before=previous_row(STATUS)).where(
         F.col("before").isNull() | ~F.col("before")[STATUS].eqNullSafe(F.col(STATUS))
     )
     return ordering.running(starts, earlier_spells=count_before(), next=next_row(STATUS, UPDATED))

@@ -46,7 +46,10 @@ GOLD_PREVIEW_ROWS = 10
 POSITION = "list_position"
 
 _SCOPE = ["scope_workspace", "scope_status"]
-_MIN_PAGING_SLICES = 256
+_MIN_PAGING_SLICES = 60
+
+# Up to this depth, a single page is cheapest found by having every task keep its own first rows.
+_MAX_TOP_ROWS = 10_000
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -81,16 +84,8 @@ def page_meta(gold: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's paging block: its matches, its pages, and whether there is a next and a previous one."""
     parsed = parse_requests(requests)
     matches = _count_matches(gold, parsed.where("NOT refused"), requests.count())
-    page, total = F.col("page_no"), F.zeroifnull("matches")
-    pages = _page_count(total, F.col("page_size"))
-    block = {
-        "page_no": page,
-        "page_size": F.col("page_size"),
-        "total_items": total,
-        "total_pages": pages,
-        "has_next": page < pages,
-        "has_previous": page > 1,
-    }
+    page, size = F.col("page_no"), F.col("page_size")
+    block = {"page_no": page, "page_size": size, **_paging_block(page, size, F.zeroifnull("matches"))}
     return parsed.join(matches.select("request_id", "matches"), "request_id", "left").select(
         "request_id", "refused", *(F.when(~F.col("refused"), value).alias(name) for name, value in block.items())
     )
@@ -139,11 +134,17 @@ def listing_page(
     if parsed.refused:
         raise ValueError(f"invalid listing request: {page=}, {limit=}, {since=}, {until=}")
     matching = filter_jobs(gold, parsed.scope_workspace, parsed.scope_status, parsed.since, parsed.until)
-    numbered = F.struct(POSITION, F.struct(*GOLD.columns).alias("job"))
-    data = list_jobs(matching, request).agg(F.sort_array(F.collect_list(numbered))["job"])
-    meta = page_meta(matching, request).drop("request_id", "refused")
-    meta = meta.withColumnsRenamed({"page_no": "page", "page_size": "limit"})
-    return meta.select(F.struct("*").alias("meta"), data.scalar().alias("data"))
+    page_end = parsed.page_no * parsed.page_size
+    if page_end <= _MAX_TOP_ROWS:
+        on_page = F.col(POSITION) > page_end - parsed.page_size
+        jobs = first_rows(matching, _newest_first(STAMP), page_end, POSITION).where(on_page)
+    else:
+        jobs = list_jobs(matching, request)
+    data = jobs.agg(F.sort_array(F.collect_list(F.struct(POSITION, F.struct(*GOLD.columns).alias("job"))))["job"])
+    page_no, page_size = F.lit(parsed.page_no), F.lit(parsed.page_size)
+    meta = {"page": page_no, "limit": page_size, **_paging_block(page_no, page_size, F.count("*"))}
+    counted = matching.agg(F.struct(*(value.alias(name) for name, value in meta.items())).alias("meta"))
+    return counted.withColumn("data", data.scalar())
 
 
 def filter_jobs(
@@ -231,6 +232,11 @@ def _listing_order() -> list[Column]:
     return [latest_first(F.col(STAMP)), F.col(KEY)]
 
 
+def _paging_block(page: Column, page_size: Column, items: Column) -> dict[str, Column]:
+    pages = _page_count(items, page_size)
+    return {"total_items": items, "total_pages": pages, "has_next": page < pages, "has_previous": page > 1}
+
+
 def _page_count(items: Column, page_size: Column) -> Column:
     return F.call_function("div", items + page_size - 1, page_size)
 

@@ -1,12 +1,11 @@
-"""The Spark session, and the shared scratch space in which long plans cut their lineage."""
+"""The Spark session, its shared scratch space, and running several actions at once."""
 
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,8 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from smeltery.sources import files
 
-# Recording the Python call site of every expression makes wide plans several times slower to build.
-DEFAULT_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A cycle compiles more classes than the default of 100, and the next cycle needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -25,17 +29,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that share the output of a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach and that lasts until the application ends."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = f"file://{tempfile.gettempdir()}"
-    return files.make_temporary(spark, shared, f"smeltery-{purpose}-{uuid.uuid4().hex}")
+    return files.TemporaryFolder(spark, _shared_space(spark), purpose).location
 
 
 def materialize(rows: DataFrame, purpose: str, **metrics: Column) -> files.Written:
@@ -43,18 +43,48 @@ def materialize(rows: DataFrame, purpose: str, **metrics: Column) -> files.Writt
     return files.write_parquet(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows", **metrics)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+@contextmanager
+def staged(rows: DataFrame, purpose: str, **metrics: Column) -> Iterator[files.Written]:
+    """``materialize`` for the length of a block, so that a job that runs for months leaves nothing behind."""
+    folder = files.TemporaryFolder(rows.sparkSession, _shared_space(rows.sparkSession), purpose)
+    try:
+        yield files.write_parquet(rows, f"{folder.location}/rows", **metrics)
+    finally:
+        folder.remove()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the actions in the block. Lost partitions are recomputed."""
+    """Keep ``rows`` and their partitioning for the actions in the block. Lost partitions are recomputed."""
     rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], Any]) -> Iterator[Future]:
+    """Run a Spark action alongside the block, so that the last tasks of either do not leave the cluster idle.
+
+    The block ends only when the action has, and fails if the action did.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield running
+        running.result()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of independent Spark actions, which run side by side."""
+    with ExitStack() as stack:
+        running = [stack.enter_context(meanwhile(spark, action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def _shared_space(spark: SparkSession) -> str:
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return shared
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return f"file://{tempfile.gettempdir()}"

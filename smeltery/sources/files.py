@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,42 +23,56 @@ class Written:
     count: int
     metrics: dict[str, Any]
 
-    @property
+    @cached_property
     def rows(self) -> DataFrame:
+        """What the folder holds."""
         return self.spark.read.schema(self.schema).parquet(self.folder)
 
 
-def write_parquet(rows: DataFrame, folder: str, **metrics: Column) -> Written:
+class TemporaryFolder:
+    """A folder with a name of its own, made inside ``parent`` and removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.location = f"{parent.rstrip('/')}/smeltery-{purpose}-{uuid.uuid4().hex}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        if self._file_system.exists(self._path):
+            raise FileExistsError(self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now instead."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
+
+
+def write_parquet(
+    rows: DataFrame,
+    folder: str,
+    save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.parquet,
+    **metrics: Column,
+) -> Written:
     """Write to a folder that does not exist yet, evaluating the aggregates ``metrics`` in the same pass."""
     observation = Observation()
     aggregates = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, F.count("*").alias("count"), *aggregates).write.parquet(folder)
+    save(rows.observe(observation, F.count("*").alias("count"), *aggregates).write, folder)
     measured = dict(observation.get)
     return Written(rows.sparkSession, folder, rows.schema, measured.pop("count"), measured)
 
 
-def make_temporary(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a folder that is removed when the application ends. An existing one is refused."""
-    folder = f"{parent.rstrip('/')}/{name}"
-    file_system, path = _resolve(spark, folder)
-    if file_system.exists(path):
-        raise FileExistsError(folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
-
-
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match a glob pattern."""
     return [status.getPath().getName() for status in _glob(spark, pattern)]
 
 
 def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The last of ``names_matching``, without fetching the others."""
     matches = _glob(spark, pattern)
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small UTF-8 file."""
     file_system, path = _resolve(spark, file)
     stream = file_system.open(path)
     try:

@@ -3,21 +3,22 @@
 Parquet can neither update a row nor change two tables at once, and a job must not overwrite what it
 reads. So jobs only ever write new folders, and finish by publishing one small JSON file that lists
 the folders of every table. Readers follow the newest list: they see all of a job or none of it, and
-a job that stops half-way leaves nothing to undo.
+a job that stops half-way leaves nothing to undo. Nothing is ever deleted here.
 
 A merge writes just the rows it changes, which take precedence over older rows with the same key.
-A five-minute cycle therefore writes in proportion to its input, not to the warehouse.
-
-Nothing is ever deleted here, and one job may write at a time.
+A five-minute cycle therefore writes in proportion to its input, not to the warehouse. Where the bulk of a
+table is bucketed by its key, it also shuffles in proportion to its input.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import threading
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
 
@@ -28,12 +29,31 @@ from smeltery.operators.merge import apply_changes, first_per_key
 from smeltery.operators.skew import can_broadcast
 from smeltery.schemas import Table
 from smeltery.sources import files
+from smeltery.sources.buckets import read_bucketed, write_bucketed
 from smeltery.sources.tables import read_table
 
+# At this many, a table's change folders are combined into one, so that reading it does not get ever slower.
 MAX_CHANGE_FOLDERS = 12
 
 logger = logging.getLogger(__name__)
 
+_publishing = threading.Lock()
+
+
+class WriteConflict(FileExistsError):
+    """Another job has changed a table that this one changed too. Nothing was published; run it again."""
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A table's stored columns and its folders, oldest first. With ``buckets``, the base is one bucketed folder."""
+
+    columns: dict[str, str] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    base: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
+    buckets: int | None = None
+
 
 class Snapshot:
     """The tables, and the notes that jobs left, as of the newest commit when it was taken."""
@@ -44,48 +64,55 @@ class Snapshot:
         newest = files.last_name_matching(spark, f"{location}/_commits/*.json")
         state = json.loads(files.read_text(spark, f"{location}/_commits/{newest}")) if newest else {}
         self.version: int = state.get("version", 0)
-        self.tables: dict[str, dict[str, Any]] = state.get("tables", {})
+        self.tables = {name: Layout(**layout) for name, layout in state.get("tables", {}).items()}
         self.notes: dict[str, Any] = state.get("notes", {})
 
-    def has(self, table: Table) -> bool:
-        return table.name in self.tables
+    def layout(self, table: Table) -> Layout:
+        """Where the table's rows are. A table that was never written is empty."""
+        return self.tables.get(table.name, Layout())
 
     def folders(self, table: Table) -> list[str]:
         """Every folder that holds rows of the table, oldest first."""
-        base, changes = self._layout(table)
-        return base + changes
+        return self.layout(table).base + self.layout(table).changes
+
+    def as_stored(self, table: Table | str) -> Table:
+        """A table, or the one of that name, with every column that any job has stored in it."""
+        if isinstance(table, str):
+            table = Table(table, {}, key=tuple(self.tables[table].key))
+        return table.plus(**self.layout(table).columns)
 
     def is_current(self, derived: Table, source: Table) -> bool:
         """Whether no job has changed ``source`` since ``derived`` was noted as made from it."""
         return self.notes.get(derived.name) == {source.name: self.folders(source)}
 
     def read(self, table: Table) -> DataFrame:
+        """The table's current rows."""
         return self._read(table, keys=None)
 
     def read_matching(self, table: Table, keys: DataFrame, key_count: int | None = None) -> DataFrame:
         """At least the rows that match one of ``keys``, for a join with them.
 
-        Few keys are broadcast to the scans, so a small batch never shuffles a large table. They are
-        counted first, unless the caller knows their number.
+        Few keys are broadcast to the scans, so a small batch never shuffles or sorts a large table. They
+        are counted first, unless the caller knows their number.
         """
         few = self.folders(table) and can_broadcast(keys.count() if key_count is None else key_count)
         return self._read(table, F.broadcast(keys) if few else None)
 
-    def _layout(self, table: Table) -> tuple[list[str], list[str]]:
-        entry = self.tables.get(table.name, {})
-        return entry.get("base", []), entry.get("changes", [])
-
     def _read(self, table: Table, keys: DataFrame | None) -> DataFrame:
-        base, changes = self._layout(table)
-        rows = self._scan(table, base, keys)
-        return apply_changes(rows, self._newest(table, changes, keys), table.key) if changes else rows
-
-    def _scan(self, table: Table, folders: list[str], keys: DataFrame | None) -> DataFrame:
-        rows = read_table(self.spark, table, *folders)
-        return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(*table.columns)
+        layout = self.layout(table)
+        if layout.buckets:
+            base = read_bucketed(self.spark, table, layout.base[0], layout.buckets)
+        else:
+            base = read_table(self.spark, table, *layout.base)
+        if not layout.changes:
+            return _matching(base, keys)
+        changed = self._newest(table, layout.changes, keys)
+        if layout.buckets:
+            changed = changed.repartition(layout.buckets, *table.key)
+        return apply_changes(_matching(base, keys), changed, table.key)
 
     def _newest(self, table: Table, folders: list[str], keys: DataFrame | None) -> DataFrame:
-        layers = [self._scan(table, [folder], keys) for folder in reversed(folders)]
+        layers = [_matching(read_table(self.spark, table, folder), keys) for folder in reversed(folders)]
         if len(layers) == 1:
             return layers[0]
         aged = [layer.withColumn("age", F.lit(age)) for age, layer in enumerate(layers)]
@@ -93,38 +120,54 @@ class Snapshot:
 
 
 class Update(Snapshot):
-    """A job's work in progress. It reads its own writes; nobody else does until it commits."""
+    """A job's work in progress. It reads its own writes; nobody else does until it commits.
+
+    Each write takes aggregates to measure on the way, and returns them with the folder it wrote.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self._tables_at_start, self._notes_at_start = dict(self.tables), dict(self.notes)
 
     def new_folder(self, table: Table) -> str:
+        """An unused location for rows of the table."""
         return f"{self.location}/{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
-    def attach(self, table: Table, folders: Iterable[str], changes: Iterable[str] = ()) -> None:
+    def attach(self, table: Table, folders: Iterable[str]) -> None:
         """Make existing folders the table's content, without copying them."""
-        self.tables[table.name] = {"schema": table.ddl, "base": list(folders), "changes": list(changes)}
-
-    def replace(self, table: Table, rows: DataFrame, **metrics: Column) -> files.Written:
-        written = self._write(table, rows, **metrics)
-        self.attach(table, [written.folder])
+        self._lay_out(table, base=list(folders))
+
+    def replace(self, table: Table, rows: DataFrame, buckets: int | None = None, **metrics: Column) -> files.Written:
+        """Write the whole table anew. It keeps the buckets it has, unless ``buckets`` gives another number."""
+        buckets = buckets or self.layout(table).buckets
+        if buckets:
+            written = write_bucketed(rows.select(*table.columns), table, self.new_folder(table), buckets, **metrics)
+        else:
+            written = self._write(table, rows, **metrics)
+        self._lay_out(table, base=[written.folder], buckets=buckets)
         return written
 
     def append(self, table: Table, rows: DataFrame, **metrics: Column) -> files.Written:
         """Add rows whose keys, if the table has a key, are not stored yet."""
+        layout = self.layout(table)
+        if layout.buckets:
+            return self.upsert(table, rows, **metrics)
         written = self._write(table, rows, **metrics)
         if written.count:
-            base, changes = self._layout(table)
-            self.attach(table, [*base, written.folder], changes)
+            self._lay_out(self.as_stored(table), base=[*layout.base, written.folder], changes=layout.changes)
         return written
 
     def upsert(self, table: Table, rows: DataFrame, **metrics: Column) -> files.Written:
         """Add rows with distinct keys, each in place of a stored row with its key."""
-        base, changes = self._layout(table)
-        if not base:
+        layout = self.layout(table)
+        if not layout.base:
             return self.append(table, rows, **metrics)
         written = self._write(table, rows, **metrics)
         if written.count:
-            if len(changes) >= MAX_CHANGE_FOLDERS:
-                changes = [self._write(table, self._newest(table, changes, keys=None)).folder]
-            self.attach(table, base, [*changes, written.folder])
+            stored, earlier = self.as_stored(table), layout.changes
+            if len(earlier) >= MAX_CHANGE_FOLDERS:
+                earlier = [self._write(stored, self._newest(stored, earlier, keys=None)).folder]
+            self._lay_out(stored, base=layout.base, changes=[*earlier, written.folder], buckets=layout.buckets)
         return written
 
     def note(self, job: str, value: Any) -> None:
@@ -133,8 +176,24 @@ class Update(Snapshot):
         logger.info("%s: %s", job, value)
 
     def note_derived(self, derived: Table, source: Table) -> None:
+        """Record that ``derived`` now describes the present state of ``source``."""
         self.notes[derived.name] = {source.name: self.folders(source)}
 
+    def commit(self) -> None:
+        """Publish the changes, on top of whatever other jobs have committed to other tables meanwhile."""
+        tables, notes = _changed(self.tables, self._tables_at_start), _changed(self.notes, self._notes_at_start)
+        with _publishing:
+            latest = Snapshot(self.spark, self.location)
+            if contested := tables.keys() & _changed(latest.tables, self._tables_at_start).keys():
+                raise WriteConflict(f"another job has changed {sorted(contested)}")
+            version = latest.version + 1
+            layouts = {name: asdict(layout) for name, layout in (latest.tables | tables).items()}
+            state = json.dumps({"version": version, "tables": layouts, "notes": latest.notes | notes}, default=str)
+            files.publish_text(self.spark, f"{self.location}/_commits/{version:010d}.json", state)
+
+    def _lay_out(self, table: Table, **where: Any) -> None:
+        self.tables[table.name] = Layout(dict(table.columns), list(table.key), **where)
+
     def _write(self, table: Table, rows: DataFrame, **metrics: Column) -> files.Written:
         return files.write_parquet(rows.select(*table.columns), self.new_folder(table), **metrics)
 
@@ -147,21 +206,24 @@ class Warehouse:
         self.location = location.rstrip("/")
 
     def snapshot(self) -> Snapshot:
+        """The present state, which later commits leave as it is."""
         return Snapshot(self.spark, self.location)
 
     def read(self, table: Table) -> DataFrame:
+        """The table's present rows. To read several tables as of one moment, take a ``snapshot``."""
         return self.snapshot().read(table)
 
     @contextmanager
     def update(self) -> Iterator[Update]:
-        """Commit what the block writes if it ends normally.
-
-        Raises ``FileExistsError`` if another job has committed since the block began.
-        """
+        """Commit what the block writes if it ends normally. May raise ``WriteConflict``."""
         update = Update(self.spark, self.location)
         yield update
-        version = update.version + 1
-        state = {"version": version, "tables": update.tables, "notes": update.notes}
-        files.publish_text(
-            self.spark, f"{self.location}/_commits/{version:010d}.json", json.dumps(state, default=str)
-        )
+        update.commit()
+
+
+def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+
+
+def _changed(now: Mapping[str, Any], before: Mapping[str, Any]) -> dict[str, Any]:
+    return {name: value for name, value in now.items() if name not in before or value != before[name]}

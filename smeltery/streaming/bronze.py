@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.operators import bronze
-from smeltery.operators.arrivals import delivery_arrivals, record_arrivals
+from smeltery.operators.arrivals import delivery_arrivals
 from smeltery.operators.bronze import TRACKED_BRONZE
 from smeltery.operators.records import checked_as_sent
-from smeltery.plans.steps import quarantine_deliveries, quarantine_records, store_changes
+from smeltery.plans.steps import admit_records, quarantine_deliveries, store_changes
 from smeltery.schemas import DELIVERIES, KEY, RESPONSES
-from smeltery.session import cached, concurrently
+from smeltery.session import cached, meanwhile
 from smeltery.sources.files import Written
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.runner import EVERY_CYCLE, Batch, Schedule, follow_folder
@@ -27,24 +27,27 @@ def start_upserts(warehouse: Warehouse, deliveries_folder: str, schedule: Schedu
 
 
 def insert_records(batch: Batch) -> dict[str, int]:
-    update = batch.update
-    with cached(checked_as_sent(batch.rows)) as checked:
-        rejected = quarantine_records(update, checked)
-        arrivals = record_arrivals(checked)
-        known = update.read_matching(TRACKED_BRONZE, arrivals.select(KEY))
-        changes = bronze.insert_new_in_any_order(known, bronze.first_rows_per_job(arrivals))
-        written = store_changes(update, TRACKED_BRONZE, changes)
-    return {"keys_inserted": written.metrics["inserted"], "rejected": rejected}
+    """One batch of responses, insert-only."""
+    with admit_records(batch.update, checked_as_sent(batch.rows)) as intake:
+        known = intake.stored_rows(batch.update, TRACKED_BRONZE)
+        changes = bronze.insert_new_in_any_order(known, bronze.first_rows_per_job(intake.arrivals))
+        written = store_changes(batch.update, TRACKED_BRONZE, changes)
+    return {"accepted": intake.accepted, "rejected": intake.rejected, **key_counts(written)}
 
 
 def upsert_deliveries(batch: Batch) -> dict[str, int]:
+    """One batch of deliveries, where the last arrival wins."""
     update = batch.update
-
-    def merge() -> Written:
-        with cached(bronze.merged_rows_per_job(delivery_arrivals(batch.rows))) as rows:
-            known = update.read_matching(TRACKED_BRONZE, rows.select(KEY))
-            return store_changes(update, TRACKED_BRONZE, bronze.upsert_in_any_order(known, rows))
-
-    written, rejected = concurrently(update.spark, merge, lambda: quarantine_deliveries(update, batch.rows))
-    inserted = written.metrics["inserted"]
-    return {"keys_inserted": inserted, "keys_updated": written.count - inserted, "rejected": rejected}
+    with (
+        meanwhile(update.spark, lambda: quarantine_deliveries(update, batch.rows)) as rejected,
+        cached(bronze.merged_rows_per_job(delivery_arrivals(batch.rows))) as rows,
+    ):
+        known = update.read_matching(TRACKED_BRONZE, rows.select(KEY))
+        written = store_changes(update, TRACKED_BRONZE, bronze.upsert_in_any_order(known, rows))
+    return {"rejected": rejected.result(), **key_counts(written)}
+
+
+def key_counts(changes: Written) -> dict[str, int]:
+    """The jobs that a stored change set inserted and updated, under the run log's names for them."""
+    inserted = changes.metrics["inserted"]
+    return {"keys_inserted": inserted, "keys_updated": changes.count - inserted}

@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.operators import bronze
-from smeltery.operators.arrivals import record_arrivals
 from smeltery.operators.gold import LOAD_TIME
 from smeltery.operators.merge import incoming, kept, merge_changes, stored
 from smeltery.operators.records import checked_with_aliases
 from smeltery.plans.run_log import log_entry
-from smeltery.plans.steps import quarantine_records, store_changes
+from smeltery.plans.steps import admit_records, store_changes
 from smeltery.schemas import CYCLE, GOLD, KEY, LAST_LOADED, NAME, RESPONSES, RUN_LOG, STAMP, WORKSPACE
-from smeltery.session import cached
 from smeltery.sources.warehouse import Warehouse
+from smeltery.streaming.bronze import key_counts
 from smeltery.streaming.runner import EVERY_CYCLE, Batch, Schedule, follow_folder, wall_clock
 
 _OPENING_NAME = "opening_name"
@@ -35,29 +34,23 @@ _GOLD = GOLD.plus(**{_FROM_STREAM: "boolean"})
 
 
 def start_cycles(warehouse: Warehouse, responses_folder: str, schedule: Schedule = EVERY_CYCLE) -> StreamingQuery:
+    """Run a whole cycle on each batch of landed feed responses."""
     return follow_folder(warehouse, "cycles", RESPONSES, responses_folder, run_batch, schedule)
 
 
 def run_batch(batch: Batch) -> dict[str, int]:
+    """One cycle: write Bronze, then Gold, then the log row."""
     update = batch.update
-    with cached(checked_with_aliases(batch.rows)) as checked:
-        rejected = quarantine_records(update, checked)
-        arrivals = record_arrivals(checked)
-        accepted = arrivals.count()
+    with admit_records(update, checked_with_aliases(batch.rows)) as intake:
         upserts = bronze.upsert_in_any_order(
-            update.read_matching(_BRONZE, arrivals.select(KEY), accepted),
-            bronze.merged_rows_per_job(arrivals, **{_OPENING_NAME: _opening_name()}),
+            intake.stored_rows(update, _BRONZE),
+            bronze.merged_rows_per_job(intake.arrivals, **{_OPENING_NAME: _opening_name()}),
             **{_OPENING_NAME: F.least(stored(_OPENING_NAME), incoming(_OPENING_NAME))},
         )
         loaded = store_changes(update, _BRONZE, upserts)
     gold = update.read_matching(_GOLD, loaded.rows.select(KEY), loaded.count)
-    counts = {
-        "accepted": accepted,
-        "rejected": rejected,
-        "keys_inserted": loaded.metrics["inserted"],
-        "keys_updated": loaded.count - loaded.metrics["inserted"],
-        "gold_rows": store_changes(update, _GOLD, _gold_changes(gold, loaded.rows)).count,
-    }
+    gold_rows = store_changes(update, _GOLD, _gold_changes(gold, loaded.rows)).count
+    counts = {"accepted": intake.accepted, "rejected": intake.rejected, "gold_rows": gold_rows, **key_counts(loaded)}
     update.append(RUN_LOG, log_entry(update.spark, batch.name, batch.started, wall_clock(), **counts))
     return counts
 

@@ -13,6 +13,7 @@ from smeltery.operators.arrivals import is_usable
 from smeltery.operators.skew import lookup_join
 from smeltery.plans.steps import append_unseen
 from smeltery.schemas import CYCLE, DELIVERIES, JOB_FIELDS, KEY, STATUS, UPDATED, Table
+from smeltery.session import meanwhile
 from smeltery.sources.files import Written
 from smeltery.sources.warehouse import Update, Warehouse
 from smeltery.streaming.runner import EVERY_CYCLE, Batch, Schedule, follow_folder
@@ -44,9 +45,9 @@ _PROGRESS = {KEY: "string", "started_at": "timestamp_ntz", "deadline": "timestam
 STALLED_JOBS = Table("stalled_jobs", _PROGRESS)
 _JOB_PROGRESS = Table("job_progress", _PROGRESS, key=(KEY,))
 
-_REPORT = {column: JOB_FIELDS[column] for column in (KEY, STATUS, UPDATED)}
-_SEEN_OUTCOMES = Table("seen_outcomes", _REPORT)
-_STATUS_REPORTS = Table("status_reports", _REPORT)
+# A milestone is a time at which a job was reported either as running or as ended.
+_MILESTONES = Table("job_milestones", {KEY: "string", "running_at": "timestamp_ntz", "ended_at": "timestamp_ntz"})
+_SEEN_OUTCOMES = Table("seen_outcomes", {column: JOB_FIELDS[column] for column in (KEY, STATUS, UPDATED)})
 
 
 def start_distinct_versions(
@@ -87,10 +88,10 @@ def start_stall_alerts(
 
     def step(batch: Batch) -> int:
         update, deadline, finished = batch.update, F.col("deadline"), F.col("finished_at")
-        relevant = is_usable() & F.col(UPDATED).isNotNull() & F.col(STATUS).isin(PROCESSING, *OUTCOMES)
-        unseen = append_unseen(update, _STATUS_REPORTS, batch.rows.where(relevant), KEY)
-        update.upsert(_JOB_PROGRESS, _progress(update, unseen))
-        overdue = (deadline < _advance_clock(update, batch.rows)) & (finished.isNull() | (finished > deadline))
+        with meanwhile(update.spark, lambda: _advance_clock(update, batch.rows)) as clock:
+            unseen = append_unseen(update, _MILESTONES, _milestones(batch.rows), KEY)
+            update.upsert(_JOB_PROGRESS, _progress(update, unseen))
+        overdue = (deadline < clock.result()) & (finished.isNull() | (finished > deadline))
         return update.replace(STALLED_JOBS, update.read(_JOB_PROGRESS).where(overdue)).count
 
     return follow_folder(warehouse, "stall_alerts", DELIVERIES, deliveries_folder, step, schedule)
@@ -116,24 +117,33 @@ def _add_to_windows(windows: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _progress(update: Update, unseen: Written) -> DataFrame:
-    """When each job with an unseen report first started, and its first outcome from then on.
+def _milestones(deliveries: DataFrame) -> DataFrame:
+    """Each job's earliest report as running, and every distinct time at which it was reported as ended.
 
-    A late report can move the start back past any outcome, which is why all of them are kept.
+    A late report can move a job's start back past any of its ends, which is why all of those are kept.
     """
-    jobs = unseen.rows.select(KEY)
-    reports = update.read_matching(_STATUS_REPORTS, jobs, unseen.count)
+    updated, is_running = F.col(UPDATED), F.col(STATUS) == PROCESSING
+    return (
+        deliveries.where(is_usable() & updated.isNotNull() & F.col(STATUS).isin(PROCESSING, *OUTCOMES))
+        .groupBy(KEY, F.when(~is_running, updated).alias("ended_at"))
+        .agg(F.min(F.when(is_running, updated)).alias("running_at"))
+    )
+
+
+def _progress(update: Update, unseen: Written) -> DataFrame:
+    """When each job with an unseen milestone first started, and its first end from then on."""
+    jobs, ended = unseen.rows.select(KEY), F.col("ended_at")
+    milestones = update.read_matching(_MILESTONES, jobs, unseen.count)
     starts = (
-        reports.where(F.col(STATUS) == PROCESSING)
+        milestones.where(ended.isNull())
         .groupBy(KEY)
-        .agg(F.min(UPDATED).alias("started_at"))
+        .agg(F.min("running_at").alias("started_at"))
         .join(jobs.distinct(), KEY, "left_semi")
     )
-    counts = F.col(STATUS).isin(*OUTCOMES) & (F.col(UPDATED) >= F.col("started_at"))
     return (
-        lookup_join(reports, starts, [KEY], UPDATED, unseen.count)
+        lookup_join(milestones, starts, [KEY], "ended_at", unseen.count)
         .groupBy(KEY, "started_at")
-        .agg(F.min(F.when(counts, F.col(UPDATED))).alias("finished_at"))
+        .agg(F.min(F.when(ended >= F.col("started_at"), ended)).alias("finished_at"))
         .withColumn("deadline", F.col("started_at") + interval(STALLED_AFTER))
     )
 

@@ -1,34 +1,41 @@
-"""Polling the live feed: pull every page, land the raw responses, and upsert their records."""
+"""Polling the live feed: pull its pages, land the raw responses, and run a load job on them."""
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from collections.abc import Callable
 from datetime import datetime
+from typing import Any
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.plans.load import LoadReport, upsert_responses
+from smeltery.plans.load import ingest_feed
 from smeltery.schemas import RESPONSES
 from smeltery.sources.http_feed import FeedClient, pull_feed
-from smeltery.sources.warehouse import Update, Warehouse
-from smeltery.streaming.runner import EVERY_CYCLE, Batch, Schedule, start_stream
+from smeltery.sources.warehouse import Warehouse
+from smeltery.streaming.runner import EVERY_CYCLE, Schedule, start_stream, wall_clock
 
+# A job on responses at a run time: ``ingest_feed``, ``run_loader`` or ``run_cycle``.
+FeedJob = Callable[[Warehouse, DataFrame, datetime], Any]
 
-def start_polling(warehouse: Warehouse, client: FeedClient, schedule: Schedule = EVERY_CYCLE) -> StreamingQuery:
+
+def start_polling(
+    warehouse: Warehouse, client: FeedClient, schedule: Schedule = EVERY_CYCLE, job: FeedJob = ingest_feed
+) -> StreamingQuery:
     """Poll once per interval. When the feed is down, the failed attempts land and polling goes on."""
 
-    def step(batch: Batch) -> dict[str, object]:
-        return asdict(_poll(batch.update, client, batch.started.replace(microsecond=0)))
+    def poll(tick: DataFrame, _: int) -> None:
+        poll_once(Warehouse(tick.sparkSession, warehouse.location), client, wall_clock().replace(microsecond=0), job)
 
     ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start_stream(warehouse, "polling", ticks, step, schedule)
-
+    return start_stream(warehouse, "polling", ticks, poll, schedule)
 
-def poll_once(warehouse: Warehouse, client: FeedClient, cycle_at: datetime) -> LoadReport:
-    with warehouse.update() as update:
-        return _poll(update, client, cycle_at)
 
+def poll_once(warehouse: Warehouse, client: FeedClient, cycle_at: datetime, job: FeedJob = ingest_feed) -> Any:
+    """Pull the feed and return the job's report on that pull.
 
-def _poll(update: Update, client: FeedClient, cycle_at: datetime) -> LoadReport:
-    landed = update.append(RESPONSES, pull_feed(update.spark, client, cycle_at))
-    return upsert_responses(update, landed.rows, cycle_at)
+    The feed cannot be asked for the same answers again, so they are committed before the job starts.
+    """
+    with warehouse.update() as update:
+        landed = update.append(RESPONSES, pull_feed(update.spark, client, cycle_at))
+    return job(warehouse, landed.rows, cycle_at)

@@ -61,25 +61,25 @@ def wall_clock() -> datetime:
 def follow_folder(
     warehouse: Warehouse, job: str, table: Table, folder: str, step: Callable[[Batch], object], schedule: Schedule
 ) -> StreamingQuery:
-    """Apply ``step`` to the rows of ``table`` that land in a folder."""
-    rows = stream_table(warehouse.spark, table, folder, schedule.files_per_batch)
-    return start_stream(warehouse, job, rows, step, schedule)
+    """Apply ``step`` exactly once to each batch of the rows of ``table`` that land in a folder."""
 
-
-def start_stream(
-    warehouse: Warehouse, job: str, rows: DataFrame, step: Callable[[Batch], object], schedule: Schedule
-) -> StreamingQuery:
-    """Start ``job``, or resume it from the progress that it keeps inside the warehouse."""
-
-    def commit_once(batch_rows: DataFrame, number: int) -> None:
-        target = Warehouse(batch_rows.sparkSession, warehouse.location)
+    def commit_once(rows: DataFrame, number: int) -> None:
+        target = Warehouse(rows.sparkSession, warehouse.location)
         if target.snapshot().notes.get(job, {}).get("batch") == number:
             return
         with target.update() as update:
-            report = step(Batch(job, number, batch_rows, wall_clock(), update))
+            report = step(Batch(job, number, rows, wall_clock(), update))
             update.note(job, {"batch": number, "report": report})
 
-    writer = rows.writeStream.foreachBatch(commit_once)
+    landed = stream_table(warehouse.spark, table, folder, schedule.files_per_batch)
+    return start_stream(warehouse, job, landed, commit_once, schedule)
+
+
+def start_stream(
+    warehouse: Warehouse, job: str, rows: DataFrame, on_batch: Callable[[DataFrame, int], None], schedule: Schedule
+) -> StreamingQuery:
+    """Start ``job``, or resume it from the progress that it keeps inside the warehouse."""
+    writer = rows.writeStream.foreachBatch(on_batch)
     if schedule.interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

@@ -6,7 +6,8 @@ import json
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -14,6 +15,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery import schemas
@@ -35,6 +37,8 @@ INPUT_TABLES = (
 # An hour before the clocks of the tests' session zone jump forward.
 START = datetime(2025, 3, 9, 1)
 
+SIDE_BY_SIDE = 6
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -122,6 +126,18 @@ def assert_same_records(actual: Iterable[Record], expected: Iterable[Record]) ->
     )
 
 
+def run_side_by_side(
+    request: pytest.FixtureRequest, spark: SparkSession, check: Callable[[SparkSession, str], None]
+) -> dict[str, Future]:
+    """The finished ``check`` of each ``name`` for which a selected test uses the requesting fixture.
+
+    On small tables a query spends its time being planned, on one core, so several are run at once.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        return {name: pool.submit(check, spark.newSession(), name) for name in names}
+
+
 def _comparable(row: Record) -> tuple:
     return tuple(_canonical_json(value) if column in _JSON_COLUMNS else value for column, value in row.items())
 

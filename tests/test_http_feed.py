@@ -106,7 +106,7 @@ def test_polling_repeats_and_loads_bronze(warehouse):
     client = scripted_client({1: [answer(2, job_key(1))], 2: [answer(2, job_key(2))]})
     stream = start_polling(warehouse, client, Schedule(interval_seconds=1))
     deadline = time.monotonic() + 120
-    while stream.isActive and warehouse.snapshot().version < 2 and time.monotonic() < deadline:
+    while stream.isActive and len(warehouse.snapshot().folders(s.RESPONSES)) < 2 and time.monotonic() < deadline:
         time.sleep(0.2)
     failure = stream.exception()
     stream.stop()

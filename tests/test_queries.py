@@ -6,12 +6,20 @@ import pytest
 
 from smeltery.queries import catalogue
 from smeltery.queries.sql import statements
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, run_side_by_side, write_tables
 
 QUERIES = catalogue()
 STATEMENTS = statements()
+MAIN_JOBS = ["orchestrated_run", "loader_run", "promote_gold", "repair_gold", "list_jobs", "overview"]
 
-exact_queries = pytest.mark.parametrize("name", sorted(STATEMENTS))
+every_exact_query = pytest.mark.parametrize("name", sorted(STATEMENTS))
+main_jobs_or_thorough = pytest.mark.parametrize(
+    "name", [pytest.param(name, marks=[] if name in MAIN_JOBS else pytest.mark.thorough) for name in sorted(STATEMENTS)]
+)
+
+
+def matches_sql_on(data_dir):
+    return lambda spark, name: assert_matches_sql(QUERIES[name](spark, str(data_dir)), STATEMENTS[name], data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -19,35 +27,39 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, str(data_dir)), STATEMENTS[name], data_dir)
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    return run_side_by_side(request, spark, matches_sql_on(awkward_dir))
 
 
-@exact_queries
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def on_realistic(request, spark, test_data):
+    return run_side_by_side(request, spark, matches_sql_on(test_data / "sf0.01"))
 
 
-@pytest.mark.parametrize("name", ["orchestrated_run", "loader_run", "promote_gold", "repair_gold", "list_jobs", "overview"])
-def test_main_jobs_on_realistic_tables(spark, test_data, name):
-    check(spark, name, test_data / "sf0.001")
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_side_by_side(request, spark, matches_sql_on(empty_dir))
 
 
-@pytest.mark.parametrize("name", ["list_jobs", "duration_outliers", "pull_completeness_audit"])
-def test_without_broadcasts(spark, awkward_dir, nothing_is_small, name):
-    check(spark, name, awkward_dir)
+@every_exact_query
+def test_on_awkward_tables(on_awkward, name):
+    on_awkward[name].result()
+
+
+@main_jobs_or_thorough
+def test_on_realistic_tables(on_realistic, name):
+    on_realistic[name].result()
 
 
-@pytest.mark.thorough
-@exact_queries
-def test_on_realistic_tables(spark, test_data, name):
-    check(spark, name, test_data / "sf0.01")
+@main_jobs_or_thorough
+def test_on_empty_tables(on_empty, name):
+    on_empty[name].result()
 
 
-@pytest.mark.thorough
-@exact_queries
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", ["list_jobs", "duration_outliers", "pull_completeness_audit"])
+def test_without_broadcasts(spark, awkward_dir, nothing_is_small, name):
+    matches_sql_on(awkward_dir)(spark, name)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))

@@ -65,9 +65,17 @@ def check_in_three_batches(spark, awkward, awkward_dir, inbox, name):
     assert_matches_sql(result(warehouse), statements()[name], awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def in_three_batches(request, spark, awkward, awkward_dir, tmp_path_factory):
+    inboxes = {name: tmp_path_factory.mktemp(name) for name in STREAMS}
+    return run_side_by_side(
+        request, spark, lambda session, name: check_in_three_batches(session, awkward, awkward_dir, inboxes[name], name)
+    )
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_with_a_restart(spark, awkward, awkward_dir, inbox, name):
-    check_in_three_batches(spark, awkward, awkward_dir, inbox, name)
+def test_shuffled_batches_with_a_restart(in_three_batches, name):
+    in_three_batches[name].result()
 
 
 @pytest.mark.parametrize("name", ["stream_late_updates", "stream_stalled_jobs"])

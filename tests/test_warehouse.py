@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from smeltery.plans.maintenance import compact, superseded_folders
+from smeltery.plans.maintenance import compact, compact_all, superseded_folders
 from smeltery.schemas import Table
 from smeltery.sources import warehouse as warehouse_module
+from smeltery.sources.warehouse import WriteConflict
 from tests.support import by_key, fill, frame
 
 STOCK = Table("stock", {"item": "int", "amount": "int"}, key=("item",))
@@ -61,12 +62,43 @@ def test_a_snapshot_does_not_see_later_commits(warehouse):
 
 
 def test_of_two_overlapping_jobs_the_later_is_refused(spark, warehouse):
-    with pytest.raises(FileExistsError), warehouse.update() as update:
+    with pytest.raises(WriteConflict), warehouse.update() as update:
         update.upsert(STOCK, frame(spark, STOCK, rows({1: 2})))
         upsert(warehouse, {1: 1})
     assert amounts(warehouse) == {1: 1}
 
 
+def test_overlapping_jobs_on_different_tables_both_commit(spark, warehouse):
+    upsert(warehouse, {1: 1})
+    with warehouse.update() as update:
+        update.replace(PRICES, frame(spark, PRICES, rows({1: 9})))
+        update.note("pricing", "done")
+        with warehouse.update() as other:
+            other.upsert(STOCK, frame(spark, STOCK, rows({1: 2})))
+            other.note("counting", "done")
+    assert (amounts(warehouse), amounts(warehouse, PRICES)) == ({1: 2}, {1: 9})
+    assert warehouse.snapshot().notes == {"pricing": "done", "counting": "done"}
+
+
+def test_folding_keeps_columns_that_another_job_stored(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_CHANGE_FOLDERS", 2)
+    noted = STOCK.plus(remark="string")
+    upsert(warehouse, {1: 1})
+    with warehouse.update() as update:
+        update.upsert(noted, frame(spark, noted, [{"item": 2, "remark": "recounted"}]))
+    upsert(warehouse, {3: 3})
+    upsert(warehouse, {4: 4})
+    assert by_key(warehouse.read(noted), "remark", key="item") == {1: None, 2: "recounted", 3: None, 4: None}
+
+
+def test_only_scattered_tables_are_compacted(warehouse):
+    fill(warehouse, PRICES, rows({1: 9}))
+    upsert(warehouse, {1: 1})
+    upsert(warehouse, {1: 2})
+    assert compact_all(warehouse).keys() == {STOCK.name}
+    assert (amounts(warehouse), len(warehouse.snapshot().folders(STOCK))) == ({1: 2}, 1)
+
+
 def test_a_lookup_of_few_keys_reads_just_their_rows(spark, warehouse):
     upsert(warehouse, {1: 1, 2: 1, 3: 1})
     upsert(warehouse, {2: 2, 3: 2})
