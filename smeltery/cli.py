@@ -1,11 +1,9 @@
-"""The command line: ``python -m smeltery COMMAND ...``, or the same arguments through ``spark-submit``.
-
-Jobs print their report and queries their rows, both as JSON lines.
-"""
+"""Run the warehouse's jobs, streams and reports. Jobs print their report and queries their rows, as JSON lines."""
 
 from __future__ import annotations
 
 import json
+import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -17,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.functions.times import KEEP_MICROSECONDS
-from smeltery.operators.gold import WRITERS
+from smeltery.functions.variants import to_json_text
+from smeltery.operators.gold import SOURCE_TIME, WRITERS
 from smeltery.plans import erase, load, maintenance, orchestrate, promote, serve, setup, sync
 from smeltery.queries import catalogue
 from smeltery.queries.inputs import existing_layers
 from smeltery.reports import kpis, listing
+from smeltery.reports.index import REPORTS
 from smeltery.reports.views import register_views
 from smeltery.schemas import BRONZE, CYCLE_SECONDS, DELETE_REQUESTS, DELIVERIES, GOLD, LAYERS, RESPONSES, Table
 from smeltery.session import build_session
@@ -37,23 +36,25 @@ from smeltery.streaming.runner import Schedule, wall_clock
 FEED_TOKEN_VARIABLE = "SMELTERY_FEED_TOKEN"
 DATABASE_VARIABLES = {"user": "SMELTERY_DB_USER", "password": "SMELTERY_DB_PASSWORD"}
 
-LOAD_JOBS = {
-    "loader": (load.run_loader, RESPONSES),
-    "ingest": (load.ingest_feed, RESPONSES),
-    "cycle": (orchestrate.run_cycle, RESPONSES),
-    "insert": (load.insert_deliveries, DELIVERIES),
-    "upsert": (load.upsert_deliveries, DELIVERIES),
-}
-UNTIMED_JOBS = {
-    "replay": (orchestrate.replay_cycles, DELIVERIES),
-    "erase": (erase.cascade_delete, DELETE_REQUESTS),
-}
-GOLD_JOBS = {
-    "promote": promote.promote,
-    "process": promote.process_loaded,
-    "repair": promote.repair,
-    "mark": promote.mark_processed,
+# By command: the job, the table that its input holds, and the options that it takes as keyword arguments.
+JOBS = {
+    "loader": (load.run_loader, RESPONSES, ["--run-time", "--page"]),
+    "ingest": (load.ingest_feed, RESPONSES, ["--run-time"]),
+    "cycle": (orchestrate.run_cycle, RESPONSES, ["--run-time"]),
+    "validate": (load.sort_out_records, RESPONSES, []),
+    "insert": (load.insert_deliveries, DELIVERIES, ["--run-time"]),
+    "upsert": (load.upsert_deliveries, DELIVERIES, ["--run-time"]),
+    "replay": (orchestrate.replay_cycles, DELIVERIES, []),
+    "erase": (erase.cascade_delete, DELETE_REQUESTS, []),
+    "promote": (promote.promote, None, ["--run-time"]),
+    "process": (promote.process_loaded, None, ["--run-time"]),
+    "repair": (promote.repair, None, ["--run-time"]),
+    "mark": (promote.mark_processed, None, ["--run-time"]),
+    "export": (serve.export_listing, None, []),
+    "bucket": (maintenance.bucket_layers, None, ["buckets"]),
 }
+POLLED_JOBS = ("ingest", "cycle", "loader")
+
 STREAMS = {
     "loader": bronze.start_loader,
     "upserts": bronze.start_upserts,
@@ -67,74 +68,89 @@ STREAMS = {
     "stall-alerts": events.start_stall_alerts,
 }
 
+_ARGUMENTS = {
+    "warehouse": {"help": "the warehouse's location"},
+    "input": {"help": "a Parquet file or folder"},
+    "url": {"help": "where to connect"},
+    "stream": {"choices": STREAMS},
+    "report": {"choices": REPORTS},
+    "query": {"choices": sorted(catalogue())},
+    "statement": {"help": "Spark SQL"},
+    "buckets": {"type": int, "help": "how many buckets each layer gets"},
+    "data_dir": {"help": "a folder with one <table>.parquet per table"},
+    "--input": {"help": "a Parquet file or folder with the report's first table, if not the warehouse's"},
+    "--load-from": {"help": "a folder with Bronze, Gold and the run log as <table>.parquet"},
+    "--run-time": {"type": datetime.fromisoformat, "help": "the time to stamp rows with; now, in UTC, by default"},
+    "--writer": {"choices": WRITERS, "default": SOURCE_TIME.name},
+    "--job": {"choices": POLLED_JOBS, "default": POLLED_JOBS[0], "help": "what to run on each pull"},
+    "--interval": {"type": int, "default": CYCLE_SECONDS, "help": "seconds between batches"},
+    "--catch-up": {"action": "store_true", "help": "work through what has landed, then end"},
+    "--once": {"action": "store_true", "help": "pull once, then end"},
+    "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
+    "--last-page": {"type": int, "help": "stop at this page even if the feed has more"},
+    "--page-size": {"type": int, "default": PullOptions.page_size},
+    "--attempts": {"type": int, "default": PullOptions.attempts, "help": "tries per page"},
+    "--count": {"type": int, "default": kpis.TOP_WORKSPACES},
+    "--page": {"type": int, "default": 1},
+    "--limit": {"help": f"jobs per page, at most {listing.MAX_PAGE_SIZE}"},
+    "--workspace": {"help": "only this workspace id"},
+    "--status": {"help": "only this status, as Gold spells it"},
+    "--since": {"help": "only rows written at or after this ISO date or time"},
+    "--until": {"help": "only rows written at or before this ISO date or time"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
     options = build_parser().parse_args(argv)
-    spark = build_session(options.master)
-    _emit(options.run(Warehouse(spark, options.warehouse) if "warehouse" in options else spark, options), options)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("smeltery").setLevel(logging.INFO)
+    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+    subject = Warehouse(spark, options.warehouse) if "warehouse" in options else spark
+    _emit(options.run(subject, options), options.output)
 
 
 def build_parser() -> ArgumentParser:
+    """The commands, each described by the docstring of what it runs."""
     parser = ArgumentParser(prog="smeltery", description=__doc__)
     parser.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     parser.add_argument("--output", help="write resulting rows to this new Parquet folder instead of printing them")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *arguments: str, about: Callable | None = None) -> ArgumentParser:
+    def command(name: str, run: Callable, *arguments: str, about: Callable | None = None) -> None:
         description = (about or run).__doc__
         subparser = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for argument in arguments:
-            subparser.add_argument(argument, **_ARGUMENTS.get(argument, {}))
-        subparser.set_defaults(run=run)
-        return subparser
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
+        subparser.set_defaults(run=run, run_time=wall_clock())
 
     command("setup", _set_up, "warehouse", "--load-from")
-    for name, (job, table) in (LOAD_JOBS | UNTIMED_JOBS).items():
-        extra = [*(["--run-time"] if name in LOAD_JOBS else []), *(["--page"] if name == "loader" else [])]
-        command(name, partial(_run_job, job, table), "warehouse", "input", *extra, about=job)
-    for name, job in GOLD_JOBS.items():
-        command(name, partial(_run_job, job, None), "warehouse", "--run-time", about=job)
-    command("export", partial(_run_job, serve.export_listing, None), "warehouse", about=serve.export_listing)
+    for name, (job, table, settings) in JOBS.items():
+        inputs = ["input"] if table else []
+        command(name, partial(_run_job, job, table, settings), "warehouse", *inputs, *settings, about=job)
+    command("merge", _merge, "warehouse", "--writer", "--run-time", about=promote.merge_gold)
+    command("sync", _sync, "warehouse", "url", "--writer", "--run-time")
     command("dashboard", _refresh_dashboard, "warehouse", about=serve.refresh_dashboard)
     command("compact", _compact, "warehouse")
-    command("sync", _sync, "warehouse", "url", "--writer", "--run-time")
-    command("stream", _stream, "job", "warehouse", "input", "--interval", "--catch-up", "--files-per-batch")
-    command("poll", _poll, "warehouse", "url", "--interval", "--once", "--last-page", "--page-size", "--attempts")
+    command("stream", _stream, "stream", "warehouse", "input", "--interval", "--catch-up", "--files-per-batch")
+    pull_options = ["--last-page", "--page-size", "--attempts"]
+    command("poll", _poll, "warehouse", "url", "--job", "--interval", "--once", *pull_options)
     command("overview", _overview, "warehouse", about=kpis.overview)
     command("top", _top, "warehouse", "--count")
     command("list", _list, "warehouse", "--page", "--limit", "--workspace", "--status", "--since", "--until")
+    command("report", _report, "report", "warehouse", "--input")
     command("sql", _sql, "warehouse", "statement")
-    command("query", _query, "name", "data_dir")
+    command("query", _query, "query", "data_dir")
     return parser
 
 
-_ARGUMENTS = {
-    "warehouse": {"help": "the warehouse's location"},
-    "input": {"help": "a Parquet file or folder"},
-    "job": {"choices": STREAMS},
-    "name": {"choices": sorted(catalogue())},
-    "data_dir": {"help": "a folder with one <table>.parquet per table"},
-    "--load-from": {"help": "a folder with Bronze, Gold and the run log as <table>.parquet"},
-    "--run-time": {"type": datetime.fromisoformat, "help": "the time to stamp rows with; now, in UTC, by default"},
-    "--page": {"type": int, "default": 1},
-    "--writer": {"choices": WRITERS, "default": "source_time"},
-    "--interval": {"type": int, "default": CYCLE_SECONDS, "help": "seconds between batches"},
-    "--catch-up": {"action": "store_true", "help": "work through what has landed, then end"},
-    "--once": {"action": "store_true"},
-    "--files-per-batch": {"type": int},
-    "--last-page": {"type": int},
-    "--page-size": {"type": int, "default": PullOptions.page_size},
-    "--attempts": {"type": int, "default": PullOptions.attempts},
-    "--count": {"type": int, "default": kpis.TOP_WORKSPACES},
-}
-
-
-def _run_job(job: Callable, table: Table | None, warehouse: Warehouse, options: Namespace) -> object:
+def _run_job(
+    job: Callable, table: Table | None, settings: Sequence[str], warehouse: Warehouse, options: Namespace
+) -> object:
     inputs = [read_table(warehouse.spark, table, options.input)] if table else []
-    settings = {"page": options.page} if "page" in options else {}
-    if "run_time" in options:
-        settings["run_time"] = options.run_time or wall_clock()
-    return job(warehouse, *inputs, **settings)
+    names = [setting.removeprefix("--").replace("-", "_") for setting in settings]
+    return job(warehouse, *inputs, **{name: getattr(options, name) for name in names})
 
 
 def _set_up(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -143,37 +159,40 @@ def _set_up(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return setup.layer_sizes(warehouse)
 
 
-def _refresh_dashboard(warehouse: Warehouse, _: Namespace) -> dict[str, list[str]]:
-    names = serve.refresh_dashboard(warehouse)
-    return {name: warehouse.snapshot().tables[name]["base"] for name in names}
-
-
-def _compact(warehouse: Warehouse, _: Namespace) -> dict[str, object]:
-    """Rewrite Bronze, Gold and the run log as plain folders, and list the folders no longer used."""
-    folders = {table.name: maintenance.compact(warehouse, table) for table in LAYERS.values()}
-    return {**folders, "superseded": maintenance.superseded_folders(warehouse)}
+def _merge(warehouse: Warehouse, options: Namespace) -> object:
+    return promote.merge_gold(warehouse, WRITERS[options.writer], options.run_time)
 
 
 def _sync(warehouse: Warehouse, options: Namespace) -> dict[str, int]:
     """Copy a JDBC database in, run a Gold writer, and upsert the changed rows back."""
     login = {name: os.environ[variable] for name, variable in DATABASE_VARIABLES.items() if variable in os.environ}
-    merge = partial(promote.merge_gold, writer=WRITERS[options.writer], run_time=options.run_time or wall_clock())
-    return sync.sync_database(warehouse, Database(options.url, login), merge)
+    return sync.sync_database(warehouse, Database(options.url, login), partial(_merge, options=options))
+
+
+def _refresh_dashboard(warehouse: Warehouse, _: Namespace) -> dict[str, list[str]]:
+    names = serve.refresh_dashboard(warehouse)
+    published = warehouse.snapshot().tables
+    return {name: published[name].base for name in names}
+
+
+def _compact(warehouse: Warehouse, _: Namespace) -> dict[str, object]:
+    """Rewrite each table that lies in several folders as one, and list the folders no longer used."""
+    return {"compacted": maintenance.compact_all(warehouse), "superseded": maintenance.superseded_folders(warehouse)}
 
 
 def _stream(warehouse: Warehouse, options: Namespace) -> StreamingQuery:
     """Run a continuous job over the files that land in a folder."""
     schedule = Schedule(None if options.catch_up else options.interval, options.files_per_batch)
-    return STREAMS[options.job](warehouse, options.input, schedule)
+    return STREAMS[options.stream](warehouse, options.input, schedule)
 
 
 def _poll(warehouse: Warehouse, options: Namespace) -> object:
-    """Poll the live feed into Bronze, with the bearer token in SMELTERY_FEED_TOKEN."""
+    """Poll the live feed and load what it sends, with the bearer token in SMELTERY_FEED_TOKEN."""
     pull = PullOptions(last_page=options.last_page, page_size=options.page_size, attempts=options.attempts)
-    client = FeedClient(options.url, os.environ[FEED_TOKEN_VARIABLE], pull)
+    client, job = FeedClient(options.url, os.environ[FEED_TOKEN_VARIABLE], pull), JOBS[options.job][0]
     if options.once:
-        return polling.poll_once(warehouse, client, wall_clock())
-    return polling.start_polling(warehouse, client, Schedule(options.interval))
+        return polling.poll_once(warehouse, client, options.run_time, job)
+    return polling.start_polling(warehouse, client, Schedule(options.interval), job)
 
 
 def _overview(warehouse: Warehouse, _: Namespace) -> DataFrame:
@@ -191,28 +210,37 @@ def _list(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return listing.listing_page(warehouse.read(GOLD), **request)
 
 
+def _report(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Run an audit or an analysis on the warehouse's present state."""
+    report, *tables = REPORTS[options.report]
+    inputs = list(map(warehouse.snapshot().read, tables))
+    if options.input:
+        inputs[0] = read_table(warehouse.spark, tables[0], options.input)
+    return report(*inputs)
+
+
 def _sql(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Run Spark SQL over the warehouse's tables and views."""
     snapshot = warehouse.snapshot()
-    for table in LAYERS.values():
-        snapshot.read(table).createOrReplaceTempView(table.name)
+    tables = {name: snapshot.as_stored(name) for name in snapshot.tables if name != serve.LISTING_EXPORT.name}
+    for name, table in (tables | {layer.name: layer for layer in LAYERS.values()}).items():
+        snapshot.read(table).createOrReplaceTempView(name)
     register_views(snapshot.read(BRONZE), snapshot.read(GOLD))
     return warehouse.spark.sql(options.statement)
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query over a folder of tables, which is left unchanged."""
-    return catalogue()[options.name](spark, options.data_dir)
+    return catalogue()[options.query](spark, options.data_dir)
 
 
-def _emit(result: object, options: Namespace) -> None:
+def _emit(result: object, output: str | None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif not isinstance(result, DataFrame):
         print(json.dumps(asdict(result) if is_dataclass(result) else result, default=str))
-    elif options.output:
-        result.write.parquet(options.output)
+    elif output:
+        result.write.parquet(output)
     else:
-        lines = result.select(F.to_json(F.struct("*"), {**KEEP_MICROSECONDS, "ignoreNullFields": "false"}))
-        for (line,) in lines.toLocalIterator():
+        for (line,) in result.select(to_json_text(F.struct("*"))).toLocalIterator():
             print(line)

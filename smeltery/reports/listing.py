@@ -49,7 +49,7 @@ _SCOPE = ["scope_workspace", "scope_status"]
 _MIN_PAGING_SLICES = 60
 
 # Up to this depth, a single page is cheapest found by having every task keep its own first rows.
-_MAX_TOP_ROWS = 10_000
+MAX_TOP_ROWS = 10_000
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def listing_page(
         raise ValueError(f"invalid listing request: {page=}, {limit=}, {since=}, {until=}")
     matching = filter_jobs(gold, parsed.scope_workspace, parsed.scope_status, parsed.since, parsed.until)
     page_end = parsed.page_no * parsed.page_size
-    if page_end <= _MAX_TOP_ROWS:
+    if page_end <= MAX_TOP_ROWS:
         on_page = F.col(POSITION) > page_end - parsed.page_size
         jobs = first_rows(matching, _newest_first(STAMP), page_end, POSITION).where(on_page)
     else:

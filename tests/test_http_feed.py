@@ -8,14 +8,18 @@ import time
 import urllib.error
 import urllib.request
 import urllib.response
+from collections import defaultdict
+from operator import itemgetter
 
 import pytest
 
 from smeltery import schemas as s
+from smeltery.plans.orchestrate import run_cycle
 from smeltery.sources.http_feed import FeedClient, PullOptions, Response, pull_feed
+from smeltery.sources.recorded_feed import walk_pulls
 from smeltery.streaming.polling import poll_once, start_polling
 from smeltery.streaming.runner import Schedule
-from tests.support import START, by_key, job_key, records
+from tests.support import START, by_key, frame, job_key, records
 
 URL, TOKEN = "https://feed.invalid/jobs", "made-up-token"
 
@@ -97,6 +101,32 @@ def test_a_pull_keeps_every_attempt_and_goes_on_past_a_lost_page(spark):
     assert len({row["response_id"] for row in pulled}) == 5
 
 
+def test_the_live_client_and_the_walk_of_recorded_pulls_agree(spark, awkward):
+    recorded = defaultdict(dict)
+    for row in sorted(awkward[s.RESPONSES.name], key=itemgetter(s.CYCLE, "response_id")):
+        recorded[row["pull_id"], row["page"]][row["response_id"]] = (row["http_status"], row["body"])
+    walked = records(walk_pulls(frame(spark, s.RESPONSES, awkward[s.RESPONSES.name]), PullOptions()))
+    assert {page["attempts"] for page in walked} == {0, 1, 2, 3}
+    for page in walked:
+        replies = list(recorded[page["pull_id"], page["page"]].values())
+        attempts = scripted_client({1: [*replies, (404, None)]}).fetch(1)
+        assert (page["attempts"], page["fetched"]) == (min(len(attempts), len(replies)), attempts[-1].is_answer)
+
+
+def test_a_poll_can_run_the_whole_cycle(warehouse):
+    report = poll_once(warehouse, scripted_client({1: [answer(1, job_key(1))]}), START, run_cycle)
+    assert report.gold_rows_written == warehouse.read(s.RUN_LOG).count() == 1
+
+
+def test_responses_are_kept_even_if_their_load_fails(warehouse):
+    def fail(*_):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        poll_once(warehouse, scripted_client({1: [answer(1)]}), START, fail)
+    assert warehouse.read(s.RESPONSES).count() == 1
+
+
 def test_a_poll_of_a_feed_that_is_down_lands_the_failures(warehouse):
     assert poll_once(warehouse, scripted_client({1: [(500, "")]}), START).accepted == 0
     assert warehouse.read(s.RESPONSES).count() == 3

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.operators import ordered
 from smeltery.operators.graphs import connected_components, find_roots
 from smeltery.operators.intervals import covering_intervals
-from smeltery.operators.skew import lookup_join
+from smeltery.operators.skew import colocate_unless_skewed, lookup_join
 from smeltery.schemas import Table
 from smeltery.session import materialize
 from tests.support import assert_same_records, by_key, frame, records
@@ -59,6 +59,15 @@ def test_large_groups_are_cut_and_small_ones_are_not(skewed):
     assert {row["team"] for row in sizes if row[ordered.SLICE]} == {"hot", None}
 
 
+def test_rows_are_shuffled_by_key_in_advance_only_if_no_key_is_hot(skewed):
+    assert colocate_unless_skewed(skewed, ["team"]) is skewed
+    assert ordered.Ordering(skewed, ["team"], ["id"]).colocate(skewed) is skewed
+    by_value = ordered.Ordering(skewed, ["value"], ["id"])
+    for rows in (colocate_unless_skewed(skewed, ["value"]), by_value.colocate(skewed)):
+        placed = rows.select("value", F.spark_partition_id())
+        assert placed.distinct().count() == skewed.select("value").distinct().count()
+
+
 def test_a_negative_limit_is_refused(skewed):
     with pytest.raises(ValueError):
         ordered.first_rows(skewed, ["id"], -1, "position")

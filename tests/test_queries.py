@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from smeltery.queries import catalogue
@@ -70,3 +73,9 @@ def test_estimates_on_empty_tables(spark, empty_dir, name):
 def test_only_approximate_and_learned_results_lack_sql():
     learned = {name for name, query in QUERIES.items() if query.__module__.endswith("models")}
     assert QUERIES.keys() - STATEMENTS.keys() == learned | {name for name in QUERIES if name.startswith("approx_")}
+
+
+def test_the_documentation_describes_every_query():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    documented = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", page, re.MULTILINE))
+    assert documented == {name: query.__doc__ for name, query in QUERIES.items()}

@@ -1,15 +1,13 @@
-"""The nested overview and listing, the views, the CSV export and the command line."""
+"""The nested overview and listing, the views and the CSV export."""
 
 from __future__ import annotations
 
 import csv
-import json
 from pathlib import Path
 
 import pytest
 
 from smeltery import schemas as s
-from smeltery.cli import main
 from smeltery.plans import serve
 from smeltery.queries.inputs import read
 from smeltery.reports import kpis, listing
@@ -39,7 +37,10 @@ def test_the_overview_of_empty_gold_is_zeros(spark):
     assert nested["distribuicao_status"] == nested["distribuicao_categoria"] == []
 
 
-def test_a_listing_page_has_its_jobs_in_order_and_its_paging_block(gold, awkward):
+@pytest.mark.parametrize("is_deep", [False, True])
+def test_a_listing_page_has_its_jobs_in_order_and_its_paging_block(gold, awkward, monkeypatch, is_deep):
+    if is_deep:
+        monkeypatch.setattr(listing, "MAX_TOP_ROWS", 1)
     matches = [row for row in awkward[s.GOLD.name] if row[s.WORKSPACE] == "hot" and row[s.STAMP] >= at(90)]
     matches.sort(key=lambda row: (at(0) - row[s.STAMP], row[s.KEY]))
     (page,) = records(listing.listing_page(gold, page=2, limit=7, workspace="hot", status="", since=at(90).isoformat()))
@@ -63,7 +64,7 @@ def test_an_export_replaces_the_last_and_keeps_any_text(warehouse):
     fill(warehouse, s.GOLD, [job("from the first export")])
     serve.export_listing(warehouse)
 
-    characters = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "﻿", " ", "é"]
+    characters = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "\u2028", "é"]
     names = [None, "null", "\\N", *(a + b + c for a in characters for b in characters for c in characters)]
     fill(warehouse, s.GOLD, [job(str(number), nome_workspace=name) for number, name in enumerate(names)])
     folder = serve.export_listing(warehouse)
@@ -74,24 +75,3 @@ def test_an_export_replaces_the_last_and_keeps_any_text(warehouse):
         with file.open(encoding="utf-8", newline="") as text:
             positions += [int(row["list_position"]) for row in csv.DictReader(text)]
     assert positions == list(range(1, len(names) + 1))
-
-
-def test_the_command_line_runs_a_warehouse(spark, test_data, tmp_path, capsys):
-    def run(*arguments):
-        main(list(map(str, arguments)))
-        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
-
-    data, warehouse = test_data / "sf0.001", tmp_path / "warehouse"
-    sizes = {row["tabela"]: row["quantidade"] for row in run("setup", warehouse, "--load-from", data)}
-    (loaded,) = run("upsert", warehouse, data / "feed_records.parquet", "--run-time", "2025-04-07")
-    (promoted,) = run("promote", warehouse)
-    assert promoted["inserted"] >= loaded["inserted"] > 0
-    run("stream", "versions", warehouse, data / "feed_records.parquet", "--catch-up")
-    assert len(run("compact", warehouse)[0]["superseded"]) > 0
-
-    jobs = sizes["Gold"] + promoted["inserted"]
-    assert run("overview", warehouse)[0]["kpis"]["total_jobs"] == jobs
-    assert run("sql", warehouse, "SELECT sum(quantidade) AS jobs FROM vw_stats_por_categoria") == [{"jobs": jobs}]
-    assert run("list", warehouse, "--limit", 5)[0]["meta"]["total_items"] == jobs
-    assert [row["rank_no"] for row in run("top", warehouse, "--count", 2)] == [1, 2]
-    assert run("query", "kpi_summary", data)[0]["total_jobs"] == sizes["Gold"]

@@ -15,7 +15,7 @@ from smeltery.queries.sql import statements
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming import bronze, cycles, events, gold, recovery
 from smeltery.streaming.runner import CATCH_UP, Schedule, follow_folder
-from tests.support import arrow_table, assert_matches_sql, at, by_key, frame, job, records
+from tests.support import arrow_table, assert_matches_sql, at, by_key, frame, job, records, run_side_by_side
 
 FILE_BY_FILE = Schedule(interval_seconds=None, files_per_batch=1)
 
