@@ -91,6 +91,7 @@ _ARGUMENTS = {
     "--page-size": {"type": int, "default": PullOptions.page_size},
     "--attempts": {"type": int, "default": PullOptions.attempts, "help": "tries per page"},
     "--count": {"type": int, "default": kpis.TOP_WORKSPACES},
+    "--by": {"choices": kpis.RANKING_MEASURES, "help": "rank by this measure first"},
     "--page": {"type": int, "default": 1},
     "--limit": {"help": f"jobs per page, at most {listing.MAX_PAGE_SIZE}"},
     "--workspace": {"help": "only this workspace id"},
@@ -137,7 +138,7 @@ def build_parser() -> ArgumentParser:
     pull_options = ["--last-page", "--page-size", "--attempts"]
     command("poll", _poll, "warehouse", "url", "--job", "--interval", "--once", *pull_options)
     command("overview", _overview, "warehouse", about=kpis.overview)
-    command("top", _top, "warehouse", "--count")
+    command("top", _top, "warehouse", "--count", "--by")
     command("list", _list, "warehouse", "--page", "--limit", "--workspace", "--status", "--since", "--until")
     command("report", _report, "report", "warehouse", "--input")
     command("sql", _sql, "warehouse", "statement")
@@ -201,7 +202,7 @@ def _overview(warehouse: Warehouse, _: Namespace) -> DataFrame:
 
 def _top(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """The workspaces with the most contacts."""
-    return kpis.top_workspaces(kpis.workspace_measures(warehouse.read(GOLD)), options.count)
+    return kpis.top_workspaces(kpis.workspace_measures(warehouse.read(GOLD)), options.count, options.by)
 
 
 def _list(warehouse: Warehouse, options: Namespace) -> DataFrame:

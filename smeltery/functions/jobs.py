@@ -44,10 +44,12 @@ def translate_status(status: Column) -> Column:
 
 
 def success_flag(untranslated_status: Column) -> Column:
+    """Whether the job completed; null for a null status."""
     return untranslated_status == COMPLETED
 
 
 def reprocess_flag(untranslated_status: Column) -> Column:
+    """Whether the job failed or was cancelled; null for a null status."""
     return untranslated_status.isin(FAILED, CANCELED)
 
 

@@ -29,9 +29,7 @@ def integer_quotient(units: Column, divisor: Column, precision: int, scale: int)
     """
     magnitude = F.call_function("div", F.abs(units) + F.shiftright(divisor, 1), divisor)
     steps = F.when(units < 0, -1).otherwise(1) * magnitude
-    return (steps.try_cast(f"decimal({precision},0)") * Decimal(1).scaleb(-scale)).cast(
-        f"decimal({precision},{scale})"
-    )
+    return (steps.try_cast(f"decimal({precision},0)") * Decimal(1).scaleb(-scale)).cast(f"decimal({precision},{scale})")
 
 
 def clip(value: Column, bound: float) -> Column:

@@ -38,14 +38,17 @@ def parse_time(text: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
+    """The exact seconds as decimal(20,6); negative if ``end`` is the earlier."""
     return (end - start).cast("decimal(20,6)")
 
 
 def micros_between(start: Column, end: Column) -> Column:
+    """The microseconds as a bigint; negative if ``end`` is the earlier."""
     return F.call_function("div", end - start, interval("1 microsecond"))
 
 
 def epoch() -> Column:
+    """A fixed origin from which to measure times."""
     return moment("1970-01-01")
 
 
@@ -55,6 +58,7 @@ def latest_first(time: Column) -> Column:
 
 
 def day_of(time: Column | str) -> Column:
+    """The calendar date of a time."""
     return (F.col(time) if isinstance(time, str) else time).cast("date")
 
 

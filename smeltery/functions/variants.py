@@ -10,6 +10,9 @@ from smeltery.functions.times import KEEP_MICROSECONDS
 # JSON kinds by the first letters of the type that Spark reports. Every other type is a number.
 _KINDS = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
 
+# What Spark reports for the JSON values that each SQL type may be read from.
+_REPORTED_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT"}
+
 
 def accept_repeated_members(spark: SparkSession) -> None:
     """JSON allows a member name twice and the last value counts. Spark rejects that by default."""
@@ -47,30 +50,19 @@ def json_kind(value: Column) -> Column:
     return F.coalesce(F.try_element_at(kinds, prefix), F.lit("number"))
 
 
-def integer_at(document: Column, path: str, sql_type: str = "bigint") -> Column:
-    """The member if it is a JSON integer that fits the type; ``"5"`` and ``5.0`` give null."""
-    return _if_type(member(document, path), "BIGINT", sql_type)
-
-
-def boolean_at(document: Column, path: str) -> Column:
-    """The member if it is JSON's ``true`` or ``false``."""
-    return _if_type(member(document, path), "BOOLEAN", "boolean")
-
+def scalar_at(document: Column, path: str, sql_type: str) -> Column:
+    """The member, ``strictly`` as the given type."""
+    return strictly(member(document, path), sql_type)
 
-def string_at(document: Column, path: str) -> Column:
-    """The member if it is a JSON string."""
-    return if_string(member(document, path))
 
+def strictly(value: Column, sql_type: str) -> Column:
+    """A variant as a string, boolean, int or bigint; null unless it is of that JSON kind and fits.
 
-def if_string(value: Column) -> Column:
-    """A variant's content if it is a JSON string."""
-    return _if_type(value, "STRING", "string")
+    So ``"5"`` and ``5.0`` are no integers, and ``5`` is no string.
+    """
+    return F.when(F.schema_of_variant(value) == _REPORTED_TYPES[sql_type], value.try_cast(sql_type))
 
 
 def array_at(document: Column, path: str) -> Column:
     """The member's elements if it is a JSON array."""
     return F.try_variant_get(document, path, "array<variant>")
-
-
-def _if_type(value: Column, reported_type: str, sql_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == reported_type, value.try_cast(sql_type))

@@ -20,11 +20,14 @@ logger = logging.getLogger(__name__)
 class JobModel(Protocol):
     """What the modules ``failure_risk`` and ``duration`` both offer."""
 
-    def train(self, jobs: DataFrame, folder: str, /) -> None: ...
+    def train(self, jobs: DataFrame, folder: str, /) -> None:
+        """Learn from the jobs and save the model in a new folder."""
 
-    def predict(self, jobs: DataFrame, folder: str, /) -> DataFrame: ...
+    def predict(self, jobs: DataFrame, folder: str, /) -> DataFrame:
+        """Add the saved model's prediction to each job."""
 
-    def quality(self, predictions: DataFrame, /) -> dict[str, float | None]: ...
+    def quality(self, predictions: DataFrame, /) -> dict[str, float | None]:
+        """Measure predictions against what happened."""
 
 
 def backtest(model: JobModel, jobs: DataFrame, cutoff: datetime, folder: str) -> DataFrame:

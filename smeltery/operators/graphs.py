@@ -6,6 +6,8 @@ costs part of one pass rather than all of them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,15 +49,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That node itself has no row. In each pass every node attaches to its least smaller neighbour and the
     resulting trees shrink to their roots, which at least halves the nodes every two passes.
     """
-    no_rows = components = edges.toDF("node", "root").limit(0)
+    attached: list[DataFrame] = []
     while (remaining := materialize(_distinct_pairs(edges), "edges")).count:
         links = remaining.rows.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = find_roots(materialize(links, "links"))
         edges = _to_roots(_to_roots(remaining.rows, "a", "b", roots), "b", "a", roots)
-        if components is not no_rows:
-            components = materialize(_to_roots(components, "root", "node", roots), "components").rows
-        components = components.union(roots.rows.select("node", "root"))
-    return components
+        if attached:
+            moved_up = _to_roots(reduce(DataFrame.union, attached), "root", "node", roots)
+            attached = [materialize(moved_up, "components").rows]
+        attached.append(roots.rows.select("node", "root"))
+    return reduce(DataFrame.union, attached, remaining.rows.toDF("node", "root"))
 
 
 def _distinct_pairs(edges: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def covering_intervals(points: DataFrame, intervals: DataFrame) -> DataFrame:
     instants = points.select("at").distinct().withColumn("opens", F.lit(0))
     events = materialize(bounds.unionByName(instants, allowMissingColumns=True), "events")
     counts = {"covering": sum_before(opens), "segment": sum_before(F.abs(opens))}
-    swept = materialize(with_running(events.rows, [], ["at", -opens, "id"], **counts), "segments").rows
+    swept = materialize(with_running(events, [], ["at", -opens, "id"], **counts), "segments").rows
     spans = (
         swept.where(opens != 0)
         .groupBy("id")

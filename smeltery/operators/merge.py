@@ -46,6 +46,7 @@ def taken_if(condition: Column, *columns: str) -> dict[str, Column]:
 
 
 def is_new_key() -> Column:
+    """Whether the table holds no row for the incoming key."""
     return stored(KEY).isNull()
 
 
@@ -86,6 +87,12 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: Sequence[str] = (K
     return untouched.select(target.columns).unionByName(changes.select(target.columns))
 
 
+def with_previous_only(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The change set with just some columns of the replaced rows. A cache would otherwise read and hold them all."""
+    previous = F.struct(*(F.col("previous")[column].alias(column) for column in columns))
+    return changes.withColumn("previous", previous)
+
+
 def change_images(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A change set as a feed: one image per insert, and a before and an after image per update."""
     after = [F.col(column) for column in columns]
@@ -105,9 +112,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, key, order, limit=1, rank="_rank").drop("_rank")
 
 
-def top_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
-) -> DataFrame:
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
     """Each key's first ``limit`` rows, numbered from 1 in the column ``rank``.
 
     Spark applies the limit before the shuffle as well, so a hot key sends only a few rows per task.

@@ -17,16 +17,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from smeltery.functions.barriers import evaluated_once
 from smeltery.functions.times import KEEP_MICROSECONDS
 from smeltery.operators.skew import join_null_safe
 from smeltery.session import shuffle_partitions
+from smeltery.sources.files import Written
 
 SLICE = "_slice"
 
-# A table is cut into enough slices to keep every task busy and each slice's sort small, up to a fixed most.
+# A table gets a few slices per task, as long as that makes them neither tiny nor too large to sort in memory.
 SLICES_PER_TASK = 4
-ROWS_PER_SLICE = 4_000_000
-MAX_SLICES = 16_384
+MIN_SLICE_ROWS, MAX_SLICE_ROWS = 10_000, 4_000_000
+MIN_SLICES, MAX_SLICES = 30, 16_384
 SAMPLES_PER_SLICE = 32
 
 
@@ -92,16 +94,21 @@ class Ordering:
 
     Creating one samples ``rows``. It can then be used on any frame with the same columns, so it pays to
     sample a plain scan rather than an aggregate of it. ``order`` must leave no ties within a group.
+    ``aim_for`` asks for more slices than the tasks need, for callers that go on to skip most of them.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], min_slices: int = 1):
+    def __init__(self, rows: DataFrame | Written, by: Sequence[str], order: Sequence[Column | str], aim_for: int = 0):
         self._by = list(by)
         self._order = [F.col(term) if isinstance(term, str) else term for term in order]
         self._group = F.struct(*by) if by else F.lit(0)
         self._position = F.struct(
             self._group.alias("group"), *(term.alias(f"term_{n}") for n, term in enumerate(self._order))
         )
-        self._cuts, cut_count, self._cut_groups = self._sample_cuts(rows, min_slices)
+        rows, total = (rows.rows, rows.count) if isinstance(rows, Written) else (rows, rows.count())
+        wanted = min(max(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), aim_for), total // MIN_SLICE_ROWS)
+        samples = SAMPLES_PER_SLICE * min(max(wanted, total // MAX_SLICE_ROWS, MIN_SLICES), MAX_SLICES)
+        sample = rows.select(self._position.alias("position")).sample(min(1.0, samples / max(total, 1)), seed=0)
+        self._cuts, cut_count, self._cut_groups = _choose_cuts(sample)
         self.slices: int = cut_count + 1
 
     def colocate(self, rows: DataFrame) -> DataFrame:
@@ -118,8 +125,7 @@ class Ordering:
         for bit in reversed(range((self.slices - 1).bit_length())):
             reached = position >= F.get(self._cuts, passed.bitwiseOR(2**bit - 1))
             rows = rows.withColumn(SLICE, passed.bitwiseOR(F.when(reached, 2**bit).otherwise(0)))
-        # The generator keeps Spark from inlining all those steps into a later filter.
-        return rows.withColumn(SLICE, F.explode(F.array(passed))).drop("_position")
+        return rows.withColumn(SLICE, evaluated_once(passed)).drop("_position")
 
     def running(self, sliced: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure to rows that went through ``slice``."""
@@ -146,40 +152,22 @@ class Ordering:
         gathered = [m.gather(F.col(name), in_group).alias(name) for name, m in measures.items()]
         return summaries.select(*self._by, SLICE, F.struct(*gathered).alias("_carried"))
 
-    def _sample_cuts(self, rows: DataFrame, min_slices: int) -> tuple[Column, int, list[int]]:
-        """The sorted cuts as an array constant, their number, and the hashes of their groups."""
-        positions = rows.select(self._position.alias("position"))
-        total = positions.count()
-        tasks = shuffle_partitions(rows.sparkSession)
-        slices = min(max(min_slices, SLICES_PER_TASK * tasks, total // ROWS_PER_SLICE), MAX_SLICES)
-        sample = positions.sample(fraction=min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1)), seed=0)
-
-        def ends_a_slice(position: Column, index: Column) -> Column:
-            slice_start = F.get("drawn", index - SAMPLES_PER_SLICE)
-            return (index % SAMPLES_PER_SLICE == 0) & slice_start["group"].eqNullSafe(position["group"])
-
-        cuts = sample.agg(F.sort_array(F.collect_list("position")).alias("drawn")).select(
-            F.array_distinct(F.filter("drawn", ends_a_slice)).alias("cuts")
-        )
-        text, count, groups = cuts.select(
-            F.to_json("cuts", KEEP_MICROSECONDS),
-            F.size("cuts"),
-            F.array_distinct(F.transform("cuts", lambda cut: F.xxhash64(cut["group"]))),
-        ).first()
-        constant = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, KEEP_MICROSECONDS)
-        return F.sort_array(constant), count, groups
-
 
 def with_running(
-    rows: DataFrame,
+    rows: DataFrame | Written,
     by: Sequence[str],
     order: Sequence[Column | str],
     sample: DataFrame | None = None,
     **measures: Measure,
 ) -> DataFrame:
-    """Add running measures in one step. ``sample`` is a cheaper frame to take the cuts from."""
+    """Add running measures in one step.
+
+    That reads the rows more than once. If they are costly to compute, pass them materialized, or name a
+    cheaper frame to ``sample`` the cuts from.
+    """
     ordering = Ordering(rows if sample is None else sample, by, order)
-    return ordering.running(ordering.slice(rows), **measures).drop(SLICE)
+    sliced = ordering.slice(rows.rows if isinstance(rows, Written) else rows)
+    return ordering.running(sliced, **measures).drop(SLICE)
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, position: str) -> DataFrame:
@@ -190,6 +178,24 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, posit
     return rows.orderBy(*order).limit(limit).select(number.alias(position), "*")
 
 
+def _choose_cuts(sample: DataFrame) -> tuple[Column, int, list[int]]:
+    """The sorted cuts as an array constant, their number, and the hashes of their groups.
+
+    Every so many positions of the sorted sample one becomes a cut, if its group has filled the whole stretch.
+    """
+
+    def ends_a_slice(position: Column, index: Column) -> Column:
+        slice_start = F.get("drawn", index - SAMPLES_PER_SLICE)
+        return (index % SAMPLES_PER_SLICE == 0) & slice_start["group"].eqNullSafe(position["group"])
+
+    drawn = sample.agg(F.sort_array(F.collect_list("position")).alias("drawn"))
+    cuts = drawn.select(F.array_distinct(F.filter("drawn", ends_a_slice)).alias("cuts"))
+    group_hashes = F.array_distinct(F.transform("cuts", lambda cut: F.xxhash64(cut["group"])))
+    text, count, groups = cuts.select(F.to_json("cuts", KEEP_MICROSECONDS), F.size("cuts"), group_hashes).first()
+    constant = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, KEEP_MICROSECONDS)
+    return F.sort_array(constant), count, groups
+
+
 def _over_earlier_rows(
     value: Column, aggregate: Callable[[Column], Column], combine: Callable[[Column, Column], Column]
 ) -> Measure:

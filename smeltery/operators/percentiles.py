@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.ordered import sum_after, sum_before, with_running
+from smeltery.session import materialize
 
 
 def exact_percentiles(
@@ -22,7 +23,7 @@ def exact_percentiles(
     known = rows.where(F.col(value).isNotNull())
     counts = known.groupBy(*by, value).agg((F.sum(weight) if weight else F.count("*")).alias("equal"))
     equal = F.col("equal")
-    ranked = with_running(counts, by, [value], sample=known, below=sum_before(equal), above=sum_after(equal))
+    ranked = with_running(materialize(counts, "values"), by, [value], below=sum_before(equal), above=sum_after(equal))
     reached = F.col("below") + equal
     total = reached + F.col("above")
     return ranked.groupBy(*by).agg(

@@ -11,9 +11,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.barriers import evaluated_once, fields_evaluated_once
 from smeltery.functions.text import labels_where, lower_ascii
 from smeltery.functions.times import parse_time
-from smeltery.functions.variants import if_string
+from smeltery.functions.variants import strictly
 from smeltery.operators.responses import flatten_pages
 from smeltery.schemas import CONTACTS, CREATED, JOB_FIELDS, KEY, NAME, STATUS, TYPE, UPDATED, WORKSPACE
 
@@ -58,11 +59,8 @@ def is_valid() -> Column:
 
 
 def members_as_text(json_object: Column, names: Iterable[str]) -> Column:
-    """One text column per member name.
-
-    This is a generator, which keeps Spark from copying the parse into every filter further on.
-    """
-    return F.inline(F.array(F.from_json(json_object, ", ".join(f"{name} string" for name in names))))
+    """One text column per member name."""
+    return fields_evaluated_once(F.from_json(json_object, ", ".join(f"{name} string" for name in names)))
 
 
 def contacts_or_zero(json_object: Column, contacts: Column) -> Column:
@@ -73,7 +71,7 @@ def contacts_or_zero(json_object: Column, contacts: Column) -> Column:
 
 def with_raw_id(records: DataFrame) -> DataFrame:
     """Add, before ``record_json``, the job id exactly as sent, if it was sent as a string."""
-    raw_id = if_string(F.col("typed")[KEY]).alias("raw_id")
+    raw_id = strictly(F.col("typed")[KEY], "string").alias("raw_id")
     typed = records.withColumn("typed", _typed_members([KEY]))
     return typed.select(*records.drop("record_json").columns, raw_id, "record_json")
 
@@ -137,7 +135,7 @@ def validate_records(texts: DataFrame) -> DataFrame:
     )
     converted = F.struct(*(value.alias(field) for field, value in conversions.items()))
     return (
-        texts.withColumn("typed", F.explode(F.array(converted)))
+        texts.withColumn("typed", evaluated_once(converted))
         .withColumns({**typed, "reasons": F.when(is_object(), faults).otherwise("not_object")})
         .drop("typed")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import is_true
 from smeltery.functions.variants import accept_repeated_members, array_at, json_kind, with_json_object
-from smeltery.schemas import CYCLE
+from smeltery.schemas import CYCLE, ENVELOPE_FIELDS
 
 HTTP_OK = 200
 HTTP_THROTTLED = 429
@@ -24,6 +24,7 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
+    """Each response once, however often it was landed."""
     return responses.dropDuplicates(["response_id"])
 
 
@@ -73,7 +74,8 @@ def _with_elements(responses: DataFrame) -> DataFrame:
     """
     seal = F.xxhash64("body").cast("string")
     sealed = F.concat(F.lit("["), "body", F.lit(',{"body_seal":'), seal, F.lit("}]"))
-    parsed = F.from_json(sealed, "array<struct<data: array<string>, body_seal: string>>", _STANDARD_JSON)
+    fields = ", ".join(f"{name}: {sql_type}" for name, sql_type in ENVELOPE_FIELDS.items())
+    parsed = F.from_json(sealed, f"array<struct<{fields}, body_seal: string>>", _STANDARD_JSON)
     elements = F.when(F.get("element", 1)["body_seal"] == seal, F.get("element", 0)["data"])
     return responses.withColumn("element", parsed).withColumn("element", elements)
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.session import shuffle_partitions
@@ -39,12 +40,15 @@ def lookup_join(
     """Join ``rows`` to a table with one row per key and at most ``lookup_bound`` rows. Null matches null.
 
     A small table is broadcast. Otherwise each key with more rows than an even task's share is spread
-    over salts by the column ``spread_by``, and only such a key's lookup row is copied.
+    by the column ``spread_by`` over salts in proportion, and only such a key's lookup row is copied.
     """
     if can_broadcast(lookup_bound):
         return join_null_safe(rows, F.broadcast(lookup), on, how)
-    is_hot = F.xxhash64(*on).isin(_hot_key_hashes(rows, on))
-    salts = F.when(is_hot, SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    if not (hot := _hot_keys(rows, on)):
+        return join_null_safe(rows, lookup, on, how)
+    key_hash, hashes = F.xxhash64(*on), list(hot)
+    salts_by_hash = F.map_from_arrays(F.lit(hashes), F.lit([SALTS_PER_TASK * shares for shares in hot.values()]))
+    salts = F.when(key_hash.isin(hashes), salts_by_hash[key_hash]).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(spread, copies, [*on, "_salt"], how).drop("_salt")
@@ -55,13 +59,16 @@ def colocate_unless_skewed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     With a hot key the rows stay as they are, and each grouping combines them before its own shuffle.
     """
-    return rows if _hot_key_hashes(rows, key) else rows.repartition(*key)
+    return rows if _hot_keys(rows, key) else rows.repartition(*key)
 
 
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """The hashes of the keys with more rows than an even task's share, from a sketch of fixed size."""
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """By hash, the keys with more than one task's even share of the rows, and about how many such shares.
+
+    They come from a sketch of fixed size, most frequent first.
+    """
     tasks = shuffle_partitions(rows.sparkSession)
     most = min(tasks, MAX_HOT_KEYS)
     sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(most), F.lit(50 * most))
     total, frequent = rows.agg(F.count("*"), sketch).first()
-    return [key_hash for key_hash, count in frequent if count * tasks > total]
+    return {key_hash: math.ceil(count * tasks / total) for key_hash, count in frequent if count * tasks > total}

@@ -15,6 +15,8 @@ from smeltery.functions.numbers import mean_of, percentage
 from smeltery.operators.merge import BEFORE_IMAGE, CHANGE_TYPE, change_images
 from smeltery.schemas import CONTACTS, DURATION, GOLD, SUCCESS, Table
 
+TOTALLED = (SUCCESS, CONTACTS, DURATION)
+
 # Each total's type and how Gold rows add up to it.
 _TOTALS = {
     "jobs": ("bigint", "count(*)"),
@@ -27,8 +29,9 @@ _TOTALS = {
 
 
 def totals_table(name: str, by: Sequence[str]) -> Table:
+    """The declaration of a table that stores ``totals_by`` the given Gold columns."""
     groups = {column: GOLD.columns[column] for column in by}
-    return Table(name, groups | {total: sql_type for total, (sql_type, _) in _TOTALS.items()})
+    return Table(name, groups | {total: sql_type for total, (sql_type, _) in _TOTALS.items()}, key=tuple(by))
 
 
 def job_totals() -> list[Column]:
@@ -38,19 +41,17 @@ def job_totals() -> list[Column]:
 
 def summed_totals(sign: str = "1") -> list[Column]:
     """Aggregates over rows of totals, each weighted by the SQL expression ``sign``."""
-    return [
-        F.expr(f"CAST(sum({sign} * {total}) AS {sql_type}) AS {total}")
-        for total, (sql_type, _) in _TOTALS.items()
-    ]
+    return [F.expr(f"sum({sign} * {total})").cast(sql_type).alias(total) for total, (sql_type, _) in _TOTALS.items()]
 
 
 def totals_by(gold: DataFrame, by: Sequence[Column | str]) -> DataFrame:
+    """One row of totals per group."""
     return gold.groupBy(*by).agg(*job_totals())
 
 
 def adjust_totals(totals: DataFrame, changes: DataFrame, by: Sequence[str]) -> DataFrame:
     """The totals after a change set, with ``jobs_change``. Groups that lost all their jobs vanish."""
-    images = change_images(changes, [*by, SUCCESS, CONTACTS, DURATION])
+    images = change_images(changes, [*by, *TOTALLED])
     sign = f"if({CHANGE_TYPE} = '{BEFORE_IMAGE}', -1, 1)"
     jobs_change = F.expr(f"sum(if({CHANGE_TYPE} IS NULL, 0, {sign} * jobs)) AS jobs_change")
     return (
@@ -73,4 +74,5 @@ def mean_minutes() -> Column:
 
 
 def success_rate() -> Column:
+    """The successful jobs as a percentage of all."""
     return percentage(F.col("successes"), F.col("jobs")).alias("taxa_sucesso")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.times import day_of
 from smeltery.operators.arrivals import delivery_arrivals
-from smeltery.operators.merge import BEFORE_IMAGE, CHANGE_TYPE, apply_changes, change_images
-from smeltery.operators.versions import TRACKED_GOLD, contenders, version_changes
+from smeltery.operators.merge import apply_changes, change_images, with_previous_only
+from smeltery.operators.versions import FIRST, NEWEST, TRACKED_GOLD, contenders, version_changes
 from smeltery.schemas import CREATED, GOLD
 from smeltery.session import cached
 from smeltery.sources.files import names_matching
@@ -49,10 +49,10 @@ def refresh_days(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     with warehouse.update() as update:
         before = update.read(replace(TRACKED_GOLD, name=GOLD_BY_DAY.name))
         changes = version_changes(before, contenders(delivery_arrivals(deliveries)))
-        with cached(change_images(changes, list(GOLD.columns))) as images:
-            touched = [row[0] for row in images.select(_day_label()).distinct().collect()]
-            new_rows = images.where(F.col(CHANGE_TYPE) != BEFORE_IMAGE)
-            rewritten = _write_days(update, apply_changes(read_days(update, touched), new_rows))
+        with cached(with_previous_only(changes.drop(FIRST, NEWEST), [CREATED])) as narrowed:
+            days = change_images(narrowed, [CREATED]).select(_day_label()).distinct()
+            touched = [day for (day,) in days.collect()]
+            rewritten = _write_days(update, apply_changes(read_days(update, touched), narrowed))
         untouched = [folder for day, folder in day_folders(update).items() if day not in touched]
         update.attach(GOLD_BY_DAY, untouched + rewritten)
 

@@ -5,16 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.variants import boolean_at, integer_at
-from smeltery.operators.responses import (
-    ENVELOPE,
-    HTTP_OK,
-    HTTP_THROTTLED,
-    describe_responses,
-    distinct_responses,
-)
+from smeltery.functions.variants import scalar_at
+from smeltery.operators.responses import ENVELOPE, HTTP_OK, HTTP_THROTTLED, describe_responses, distinct_responses
 from smeltery.plans.steps import replace_tables
-from smeltery.schemas import RESPONSES, Table
+from smeltery.schemas import META_FIELDS, RESPONSES, Table
 from smeltery.session import concurrently, materialize
 from smeltery.sources.http_feed import PullOptions
 from smeltery.sources.recorded_feed import walk_pulls
@@ -24,6 +18,9 @@ FETCHED_PAGES = Table("fetched_pages", RESPONSES.columns, key=("response_id",))
 MALFORMED_PAGES = Table("malformed_pages", RESPONSES.columns, key=("response_id",))
 FAILED_PULLS = Table("failed_pulls", {"pull_id": "bigint", "pages_unfetched": "bigint"})
 
+# Members of ``meta`` whose own names would be ambiguous as columns.
+_META_COLUMNS = {"page": "meta_page", "limit": "meta_limit"}
+
 
 def fetch_recorded_pulls(
     warehouse: Warehouse, responses: DataFrame, options: PullOptions = PullOptions()
@@ -47,14 +44,10 @@ def inspect_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Each response's outcome and paging members. Unreadable bodies are kept in ``MALFORMED_PAGES``."""
     status, envelope = F.col("http_status"), F.col(ENVELOPE)
     members = {
-        "meta_page": integer_at(envelope, "$.meta.page", "int"),
-        "meta_limit": integer_at(envelope, "$.meta.limit", "int"),
-        "total_items": integer_at(envelope, "$.meta.total_items"),
-        "total_pages": integer_at(envelope, "$.meta.total_pages", "int"),
-        "has_next": boolean_at(envelope, "$.meta.has_next"),
-        "has_previous": boolean_at(envelope, "$.meta.has_previous"),
-        "retry_after": integer_at(envelope, "$.retry_after", "int"),
+        _META_COLUMNS.get(name, name): scalar_at(envelope, f"$.meta.{name}", sql_type)
+        for name, sql_type in META_FIELDS.items()
     }
+    members["retry_after"] = scalar_at(envelope, "$.retry_after", "int")
     failure = (
         F.when(status.isNull(), "no_answer")
         .when(status == HTTP_THROTTLED, "throttled")

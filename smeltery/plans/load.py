@@ -13,13 +13,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from smeltery.operators import bronze
-from smeltery.operators.arrivals import delivery_arrivals, record_arrivals
+from smeltery.operators.arrivals import delivery_arrivals
 from smeltery.operators.gold import FORCE_COMPLETE
 from smeltery.operators.records import checked_as_sent, checked_with_aliases
 from smeltery.plans.promote import write_gold
-from smeltery.plans.steps import MergeReport, admit_records, merge_into, quarantine_deliveries, quarantine_records
+from smeltery.plans.steps import MergeReport, admit_records, merge_into, quarantine_deliveries
 from smeltery.schemas import BRONZE, CYCLE, JOB_FIELDS, Table
-from smeltery.session import cached, concurrently
+from smeltery.session import concurrently
 from smeltery.sources.warehouse import Update, Warehouse
 
 _RECORD_KEY = {"response_id": "bigint", "pos": "int"}
@@ -78,16 +78,16 @@ def upsert_deliveries(warehouse: Warehouse, deliveries: DataFrame, run_time: dat
 
 def land_records(warehouse: Warehouse, responses: DataFrame) -> dict[str, int]:
     """Store every valid record as a Bronze row of its own in ``LANDED_RECORDS``, loaded at its cycle."""
-    with warehouse.update() as update, cached(checked_as_sent(responses)) as checked:
-        accepted = update.upsert(LANDED_RECORDS, bronze.land(record_arrivals(checked))).count
-        return {"accepted": accepted, "rejected": quarantine_records(update, checked)}
+    with warehouse.update() as update, admit_records(update, checked_as_sent(responses)) as intake:
+        update.upsert(LANDED_RECORDS, bronze.land(intake.arrivals))
+    return {"accepted": intake.accepted, "rejected": intake.rejected}
 
 
 def sort_out_records(warehouse: Warehouse, responses: DataFrame) -> dict[str, int]:
     """Split the records, with aliases resolved, into ``ACCEPTED_RECORDS`` and the quarantine."""
-    with warehouse.update() as update, cached(checked_with_aliases(responses)) as checked:
-        accepted = update.upsert(ACCEPTED_RECORDS, record_arrivals(checked)).count
-        return {"accepted": accepted, "rejected": quarantine_records(update, checked)}
+    with warehouse.update() as update, admit_records(update, checked_with_aliases(responses)) as intake:
+        update.upsert(ACCEPTED_RECORDS, intake.arrivals)
+    return {"accepted": intake.accepted, "rejected": intake.rejected}
 
 
 def _first_wins(stored: DataFrame, arrivals: DataFrame, run_time: datetime) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.bronze import mark_promoted
 from smeltery.operators.gold import LOAD_TIME, REPAIR, SOURCE_TIME, GoldWriter
-from smeltery.operators.merge import change_images
-from smeltery.operators.totals import adjust_totals, mean_minutes, total_contacts, totals_by, totals_table
+from smeltery.operators.merge import change_images, with_previous_only
+from smeltery.operators.totals import TOTALLED, adjust_totals, mean_minutes, total_contacts, totals_by, totals_table
 from smeltery.plans.steps import MergeReport, merge_into, replace_tables, store_changes
 from smeltery.reports.audits import completeness_audit
 from smeltery.reports.listing import recent_bronze, recent_gold
-from smeltery.schemas import BRONZE, GOLD, PROMOTED, STATUS, WORKSPACE
+from smeltery.schemas import BRONZE, GOLD, PROMOTED, STATUS, WORKSPACE, Table
 from smeltery.session import cached, concurrently, meanwhile
 from smeltery.sources.files import Written
 from smeltery.sources.warehouse import Snapshot, Update, Warehouse
@@ -70,10 +70,13 @@ def process_loaded(warehouse: Warehouse, run_time: datetime) -> MergeReport:
     return report
 
 
-def repair(warehouse: Warehouse, run_time: datetime) -> RepairReport:
-    """Recompute incomplete Gold rows, insert missing ones, and audit the result."""
+def repair(warehouse: Warehouse, run_time: datetime, writer: GoldWriter = REPAIR) -> RepairReport:
+    """Recompute incomplete Gold rows, insert missing ones, and audit the result.
+
+    Another ``writer`` gives another idea of which rows need it.
+    """
     with warehouse.update() as update:
-        merged = write_gold(update, REPAIR, run_time)
+        merged = write_gold(update, writer, run_time)
         gold = update.read(GOLD)
         audit, latest = concurrently(update.spark, completeness_audit(gold).first, recent_gold(gold).collect)
         report = RepairReport(**asdict(merged), completeness=audit.asDict(), latest=[row.asDict() for row in latest])
@@ -94,6 +97,19 @@ def publish_change_feed(warehouse: Warehouse, run_time: datetime) -> DataFrame:
         return replace_tables(update, gold_changes=images)["gold_changes"]
 
 
+def merge_with_totals(update: Update, gold: Table, changes: DataFrame, totals: Table) -> DataFrame:
+    """Store changes to Gold, move a ``totals_table`` by them, and return it with each group's ``jobs_change``.
+
+    The totals start afresh if another job has changed Gold since they were stored.
+    """
+    before = update.read(totals) if update.is_current(totals, gold) else totals_by(update.read(gold), totals.key)
+    with cached(with_previous_only(changes, [*totals.key, *TOTALLED])) as narrowed:
+        store_changes(update, gold, narrowed)
+        after = update.replace(totals.plus(jobs_change="bigint"), adjust_totals(before, narrowed, totals.key))
+    update.note_derived(totals, gold)
+    return after.rows
+
+
 def summarize(warehouse: Warehouse) -> None:
     """Store Gold's totals per workspace and status."""
     with warehouse.update() as update:
@@ -108,11 +124,8 @@ def promote_with_summary(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """
     if not warehouse.snapshot().is_current(STATUS_SUMMARY, GOLD):
         summarize(warehouse)
-    with warehouse.update() as update, cached(pending(update, SOURCE_TIME, run_time)) as changes:
-        store_changes(update, GOLD, changes)
-        totals = adjust_totals(update.read(STATUS_SUMMARY), changes, SUMMARY_GROUPS)
-        summary = update.replace(STATUS_SUMMARY.plus(jobs_change="bigint"), totals).rows
-        update.note_derived(STATUS_SUMMARY, GOLD)
+    with warehouse.update() as update:
+        summary = merge_with_totals(update, GOLD, pending(update, SOURCE_TIME, run_time), STATUS_SUMMARY)
     jobs, change = summary["jobs"].alias("quantidade"), summary["jobs_change"].alias("quantidade_change")
     return summary.select(*SUMMARY_GROUPS, jobs, total_contacts(), mean_minutes(), change)
 

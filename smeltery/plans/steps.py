@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.arrivals import record_arrivals, rejected_deliveries, rejected_records
 from smeltery.operators.merge import ACTION, INSERTED, UNCHANGED
 from smeltery.operators.records import is_valid
-from smeltery.operators.skew import join_null_safe
-from smeltery.schemas import KEY, REJECTED_DELIVERIES, REJECTED_RECORDS, RUN_SUCCEEDED, Table
+from smeltery.schemas import JOB_FIELDS, KEY, REJECTED_DELIVERIES, REJECTED_RECORDS, RUN_SUCCEEDED, Table
 from smeltery.session import concurrently, meanwhile, staged
 from smeltery.sources.files import Written
 from smeltery.sources.warehouse import Snapshot, Update, Warehouse
@@ -31,6 +30,7 @@ class MergeReport:
 
     @property
     def written(self) -> int:
+        """The rows inserted or updated."""
         return self.inserted + self.updated
 
 
@@ -53,17 +53,13 @@ def admit_records(update: Update, checked: DataFrame) -> Iterator[Intake]:
 
     Parsing is the dearest part of a load, so its result is staged rather than computed for each use.
     """
-    with staged(checked, "records", accepted=F.count_if(is_valid())) as records:
+    needed = checked.select(*REJECTED_RECORDS.columns, *JOB_FIELDS)
+    with staged(needed, "records", accepted=F.count_if(is_valid())) as records:
         accepted = records.metrics["accepted"]
-        with meanwhile(update.spark, partial(quarantine_records, update, records.rows)):
+        with meanwhile(update.spark, partial(update.upsert, REJECTED_RECORDS, rejected_records(records.rows))):
             yield Intake(record_arrivals(records.rows), accepted, rejected=records.count - accepted)
 
 
-def quarantine_records(update: Update, checked: DataFrame) -> int:
-    """Set the invalid ones among validated records aside, and return their number."""
-    return update.upsert(REJECTED_RECORDS, rejected_records(checked)).count
-
-
 def quarantine_deliveries(update: Update, deliveries: DataFrame) -> int:
     """Set the unusable deliveries aside, and return their number."""
     return update.upsert(REJECTED_DELIVERIES, rejected_deliveries(deliveries)).count
@@ -86,8 +82,9 @@ def merge_into(update: Update, table: Table, changes: DataFrame) -> MergeReport:
 def append_unseen(update: Update, table: Table, rows: DataFrame, lookup: str, **metrics: Column) -> Written:
     """Append the distinct rows that the table lacks. The column ``lookup`` narrows the search for them."""
     offered = rows.select(*table.columns)
-    seen = update.read_matching(table, offered.select(lookup))
-    return update.append(table, join_null_safe(offered.distinct(), seen, list(table.columns), "left_anti"), **metrics)
+    seen = update.read_matching(table, offered.select(lookup)).withColumn("seen", F.lit(True))
+    compared = offered.unionByName(seen, allowMissingColumns=True).groupBy(*table.columns)
+    return update.append(table, compared.agg(F.count("seen").alias("seen")).where("seen = 0"), **metrics)
 
 
 def read_with_actions(warehouse: Warehouse, table: Table) -> DataFrame:

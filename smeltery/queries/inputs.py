@@ -16,10 +16,12 @@ RUN_TIME = datetime(2025, 4, 7)
 
 
 def location(data_dir: str, table: Table) -> str:
+    """Where a data folder keeps the table."""
     return f"{data_dir}/{table.name}.parquet"
 
 
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """The table's rows, with its declared schema."""
     return read_table(spark, table, location(data_dir, table))
 
 

@@ -56,9 +56,7 @@ def completeness_audit(gold: DataFrame) -> DataFrame:
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per label with its table's number of rows."""
-    sizes = [
-        rows.agg(F.lit(label).alias("tabela"), F.count("*").alias("quantidade")) for label, rows in tables.items()
-    ]
+    sizes = [rows.agg(F.lit(label).alias("tabela"), F.count("*").alias("quantidade")) for label, rows in tables.items()]
     return reduce(DataFrame.unionByName, sizes)
 
 

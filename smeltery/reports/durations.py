@@ -19,6 +19,7 @@ FENCE_RANGES = 3
 
 
 def slowest_jobs_per_workspace(gold: DataFrame, limit: int = 3) -> DataFrame:
+    """Each workspace's longest jobs of any status, with ties going to the least key."""
     timed = gold.where(F.col(DURATION).isNotNull())
     slowest = top_per_key(timed, [WORKSPACE], [F.col(DURATION).desc(), KEY], limit, "rank_no")
     return slowest.select(WORKSPACE, "rank_no", KEY, STATUS, CONTACTS, DURATION)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import is_true, sum_or_zero
 from smeltery.functions.times import day_of, floor_time, latest_first
-from smeltery.functions.variants import array_at, integer_at, json_kind
+from smeltery.functions.variants import array_at, json_kind, scalar_at
 from smeltery.operators.ordered import max_before, with_running
 from smeltery.operators.records import ALIASES
 from smeltery.operators.responses import (
@@ -30,7 +30,7 @@ def pull_completeness_audit(responses: DataFrame) -> DataFrame:
     """
     announced = {}
     for name in ("total_pages", "total_items"):
-        value = integer_at(F.col(ENVELOPE), f"$.meta.{name}")
+        value = scalar_at(F.col(ENVELOPE), f"$.meta.{name}", "bigint")
         announced[name] = F.when(value >= 0, value)
     first_good = F.min(F.when(F.col("good"), F.struct(CYCLE, "response_id", "record_count", *announced)))
     pages = materialize(

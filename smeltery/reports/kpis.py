@@ -12,14 +12,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.jobs import LARGE, MEDIUM, SMALL
 from smeltery.functions.numbers import percentage
 from smeltery.operators.ordered import count_before, first_rows, with_running
-from smeltery.operators.totals import (
-    job_totals,
-    mean_minutes,
-    success_rate,
-    summed_totals,
-    total_contacts,
-    totals_by,
-)
+from smeltery.operators.totals import job_totals, mean_minutes, success_rate, summed_totals, total_contacts, totals_by
 from smeltery.schemas import BAND, DURATION, NAME, STATUS, TYPE, WORKSPACE
 from smeltery.session import materialize
 
@@ -27,6 +20,7 @@ TOP_WORKSPACES = 10
 
 OVERVIEW_GROUPS = (STATUS, BAND)
 RANKING_GROUPS = (WORKSPACE, NAME)
+RANKING_MEASURES = ("quantidade_jobs", "total_contatos", "taxa_sucesso", "tempo_medio_minutos")
 
 
 def kpi_summary(gold: DataFrame) -> DataFrame:
@@ -98,13 +92,15 @@ def ranking_order() -> list[Column]:
     return [contacts.isNull(), -contacts, -F.col("quantidade_jobs"), F.col(WORKSPACE), name.isNull(), name]
 
 
-def top_workspaces(measures: DataFrame, limit: int = TOP_WORKSPACES) -> DataFrame:
-    return first_rows(measures, ranking_order(), limit, "rank_no")
+def top_workspaces(measures: DataFrame, limit: int = TOP_WORKSPACES, by: str | None = None) -> DataFrame:
+    """The first of the ``workspace_measures`` in ranking order, or those with the most of the measure ``by``."""
+    leading = [F.col(by).desc_nulls_last()] if by else []
+    return first_rows(measures, [*leading, *ranking_order()], limit, "rank_no")
 
 
 def workspace_ranking(gold: DataFrame) -> DataFrame:
     """Every workspace with its rank, numbered in parallel."""
-    measures = materialize(workspace_measures(gold), "ranking").rows
+    measures = materialize(workspace_measures(gold), "ranking")
     ranked = with_running(measures, [], ranking_order(), rank_no=count_before())
     return ranked.withColumn("rank_no", F.col("rank_no") + 1)
 
@@ -116,30 +112,16 @@ def kpi_cube(gold: DataFrame) -> DataFrame:
     workspace first, so that the cube multiplies those totals rather than the jobs.
     """
     dimensions = [TYPE, STATUS, BAND]
-    per_workspace = (
-        totals_by(gold, [*dimensions, WORKSPACE])
-        .groupingSets([[*subset, WORKSPACE] for subset in _subsets(dimensions)], WORKSPACE, *dimensions)
-        .agg(F.grouping_id().cast("int").alias("rollup_level"), *summed_totals())
-    )
+    level = F.grouping_id().cast("int").alias("rollup_level")
+    successes = F.col("successes").alias("jobs_sucesso")
     return (
-        per_workspace.groupBy("rollup_level", *dimensions)
-        .agg(F.count("*").alias("workspaces"), *summed_totals())
-        .select(
-            "rollup_level",
-            *dimensions,
-            "jobs",
-            "workspaces",
-            F.col("successes").alias("jobs_sucesso"),
-            total_contacts(),
-            mean_minutes(),
-        )
+        totals_by(gold, [*dimensions, WORKSPACE])
+        .cube(*dimensions)
+        .agg(level, F.count_distinct(WORKSPACE).alias("workspaces"), *summed_totals())
+        .select("rollup_level", *dimensions, "jobs", "workspaces", successes, total_contacts(), mean_minutes())
     )
 
 
-def _subsets(columns: list[str]) -> list[list[str]]:
-    return [[c for bit, c in enumerate(columns) if mask >> bit & 1] for mask in range(2 ** len(columns))]
-
-
 def _duration_extremes(longest: str, shortest: str) -> list[Column]:
     return [F.max(longest).alias("tempo_maximo_minutos"), F.min(shortest).alias("tempo_minimo_minutos")]
 

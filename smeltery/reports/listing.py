@@ -35,6 +35,7 @@ from smeltery.schemas import (
     TYPE,
     WORKSPACE,
 )
+from smeltery.session import concurrently, materialize
 
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 100
@@ -46,7 +47,7 @@ GOLD_PREVIEW_ROWS = 10
 POSITION = "list_position"
 
 _SCOPE = ["scope_workspace", "scope_status"]
-_MIN_PAGING_SLICES = 60
+_PAGING_SLICES = 1000
 
 # Up to this depth, a single page is cheapest found by having every task keep its own first rows.
 MAX_TOP_ROWS = 10_000
@@ -82,27 +83,29 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 def page_meta(gold: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's paging block: its matches, its pages, and whether there is a next and a previous one."""
-    parsed = parse_requests(requests)
-    matches = _count_matches(gold, parsed.where("NOT refused"), requests.count())
+    parsed = materialize(parse_requests(requests), "requests")
+    matches = _count_matches(gold, parsed.rows.where("NOT refused"), parsed.count)
     page, size = F.col("page_no"), F.col("page_size")
     block = {"page_no": page, "page_size": size, **_paging_block(page, size, F.zeroifnull("matches"))}
-    return parsed.join(matches.select("request_id", "matches"), "request_id", "left").select(
+    return parsed.rows.join(matches.select("request_id", "matches"), "request_id", "left").select(
         "request_id", "refused", *(F.when(~F.col("refused"), value).alias(name) for name, value in block.items())
     )
 
 
 def list_jobs(gold: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's page of jobs, numbered over all its matches. A refused request has no rows."""
-    request_count = requests.count()
-    accepted = parse_requests(requests).where("NOT refused")
-    ordering = Ordering(gold, [], _listing_order(), min_slices=_MIN_PAGING_SLICES)
+    accepted, ordering = concurrently(
+        gold.sparkSession,
+        lambda: materialize(parse_requests(requests).where("NOT refused"), "requests"),
+        lambda: Ordering(gold, [], _listing_order(), aim_for=_PAGING_SLICES),
+    )
     jobs = ordering.slice(gold)
 
     page_end = F.col("page_no").cast("bigint") * F.col("page_size")
     page_start = page_end - F.col("page_size") + 1
     through_slice = F.sum("matches").over(Window.partitionBy("request_id").orderBy(SLICE))
     wanted = (
-        _count_matches(jobs, accepted, request_count, SLICE)
+        _count_matches(jobs, accepted.rows, accepted.count, SLICE)
         .withColumn("ahead", through_slice - F.col("matches"))
         .where((F.col("ahead") < page_end) & (F.col("ahead") + F.col("matches") >= page_start))
     )
@@ -110,7 +113,7 @@ def list_jobs(gold: DataFrame, requests: DataFrame) -> DataFrame:
     # A wanted slice holds at least one row of its page, which bounds their number.
     return (
         _in_scopes(jobs)
-        .join(broadcast_if_within(wanted, request_count * MAX_PAGE_SIZE), [*_SCOPE, SLICE])
+        .join(broadcast_if_within(wanted, accepted.count * MAX_PAGE_SIZE), [*_SCOPE, SLICE])
         .where(_in_period())
         .withColumn(POSITION, F.col("ahead") + in_slice)
         .where(F.col(POSITION).between(page_start, page_end))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import sum_or_zero
 from smeltery.functions.times import day_of, floor_time, interval, latest_first, seconds_between
-from smeltery.functions.variants import integer_at, string_at, with_json_object
+from smeltery.functions.variants import scalar_at, with_json_object
 from smeltery.operators.intervals import covering_intervals
 from smeltery.operators.ordered import max_before, with_running
 from smeltery.schemas import (
@@ -21,6 +21,7 @@ from smeltery.schemas import (
     RUN_UNKNOWN,
     STAMP,
 )
+from smeltery.session import materialize
 
 
 def run_summary(run_log: DataFrame) -> DataFrame:
@@ -28,11 +29,11 @@ def run_summary(run_log: DataFrame) -> DataFrame:
     details = F.col("details")
 
     def status(step: str) -> Column:
-        text = F.nullif(string_at(details, f"$.{step}.status"), F.lit(""))
+        text = F.nullif(scalar_at(details, f"$.{step}.status", "string"), F.lit(""))
         return F.coalesce(text, F.lit(RUN_UNKNOWN)).alias(f"{step}_status")
 
     def rows(step: str, member: str) -> Column:
-        return F.zeroifnull(integer_at(details, f"$.{step}.{member}")).alias(f"{step}_registros")
+        return F.zeroifnull(scalar_at(details, f"$.{step}.{member}", "bigint")).alias(f"{step}_registros")
 
     return with_json_object(run_log, "detalhes", "details").select(
         "id",
@@ -67,12 +68,11 @@ def run_outages(run_log: DataFrame) -> DataFrame:
     """The stretches of cycles, between two served ones, in which no orchestrated run succeeded."""
     slot, served, cycle = F.col("slot"), F.col("served"), interval(f"{CYCLE_SECONDS} seconds")
     runs = run_log.where((F.col("workflow_name") == ORCHESTRATOR) & F.col(RUN_START).isNotNull())
-    runs = runs.withColumn("slot", floor_time(F.col(RUN_START), CYCLE_SECONDS // 60))
-    slots = runs.groupBy(slot).agg(
+    slots = runs.groupBy(floor_time(F.col(RUN_START), CYCLE_SECONDS // 60).alias("slot")).agg(
         F.bool_or(F.col("status").eqNullSafe(RUN_SUCCEEDED)).alias("served"), F.count("*").alias("runs")
     )
     stretches = (
-        with_running(slots, [], [slot], sample=runs, last_served=max_before(F.when(served, slot)))
+        with_running(materialize(slots, "slots"), [], [slot], last_served=max_before(F.when(served, slot)))
         .groupBy((F.col("last_served") + cycle).alias("outage_start"))
         .agg(
             F.max(F.when(served, slot)).alias("outage_end"),
@@ -80,9 +80,7 @@ def run_outages(run_log: DataFrame) -> DataFrame:
         )
     )
     missed = F.call_function("div", F.col("outage_end") - F.col("outage_start"), cycle)
-    return stretches.where(missed > 0).select(
-        "outage_start", "outage_end", missed.alias("missed_slots"), "attempts"
-    )
+    return stretches.where(missed > 0).select("outage_start", "outage_end", missed.alias("missed_slots"), "attempts")
 
 
 def gold_run_lineage(gold: DataFrame, run_log: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def workspace_identity_groups(deliveries: DataFrame, bronze: DataFrame) -> DataF
     homes = materialize(
         pairs.groupBy(KEY).agg(home.alias("home"), moved.alias("moved")), "homes", moved=F.count_if("moved")
     )
-    links = lookup_join(pairs.distinct(), homes.rows.where("moved"), [KEY], WORKSPACE, homes.metrics["moved"])
+    links = lookup_join(pairs, homes.rows.where("moved"), [KEY], WORKSPACE, homes.metrics["moved"])
     components = connected_components(links.select(WORKSPACE, "home").toDF("a", "b")).toDF(WORKSPACE, "root")
 
     # Every workspace is some job's least or is linked to a lesser one, and each job counts at its least.

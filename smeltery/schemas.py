@@ -54,6 +54,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
+        """The columns as Spark's readers take them."""
         return ", ".join(f"{column} {sql_type}" for column, sql_type in self.columns.items())
 
     def plus(self, **columns: str) -> Table:
@@ -72,6 +73,7 @@ JOB_FIELDS = {
     UPDATED: "timestamp_ntz",
 }
 
+# One row per job as last loaded, untranslated.
 BRONZE = Table(
     "bronze_enriquecimentos",
     {
@@ -85,6 +87,7 @@ BRONZE = Table(
     required=(WORKSPACE, FIRST_LOADED, LAST_LOADED),
 )
 
+# One row per job, translated, with its metrics, flags and size band. STAMP is when the row was written.
 GOLD = Table(
     "gold_enriquecimentos",
     {
@@ -100,6 +103,7 @@ GOLD = Table(
     required=(WORKSPACE, STAMP),
 )
 
+# One row per run of a workflow, with its details as JSON.
 RUN_LOG = Table(
     "workflow_logs",
     {
@@ -133,9 +137,21 @@ RESPONSES = Table(
     },
 )
 
+# The envelope in a response's body. Its parts stay JSON text at first, so that one mistyped value spoils no other.
+ENVELOPE_FIELDS = {"meta": "string", "data": "array<string>"}
+META_FIELDS = {
+    "page": "int",
+    "limit": "int",
+    "total_items": "bigint",
+    "total_pages": "int",
+    "has_next": "boolean",
+    "has_previous": "boolean",
+}
+
 # Job versions delivered already typed. Rows that share an arrival_id are copies.
 DELIVERIES = Table("feed_records", {"arrival_id": "bigint", CYCLE: "timestamp_ntz", **JOB_FIELDS})
 
+# The quarantine: what could not be loaded, with the reasons joined by commas.
 REJECTED_RECORDS = Table(
     "rejected_records",
     {
@@ -148,16 +164,16 @@ REJECTED_RECORDS = Table(
     key=("response_id", "pos"),
 )
 
-REJECTED_DELIVERIES = Table(
-    "rejected_deliveries", {**DELIVERIES.columns, "reasons": "string"}, key=("arrival_id",)
-)
+REJECTED_DELIVERIES = Table("rejected_deliveries", {**DELIVERIES.columns, "reasons": "string"}, key=("arrival_id",))
 
+# Jobs to erase, with their ids as someone typed them.
 DELETE_REQUESTS = Table(
     "delete_requests",
     {"delete_id": "bigint", KEY: "string", "requested_at": "timestamp_ntz"},
     key=("delete_id",),
 )
 
+# Saved calls of the job listing, with their parameters as the text of a URL.
 LISTING_REQUESTS = Table(
     "listing_requests",
     {

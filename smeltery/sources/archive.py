@@ -6,7 +6,6 @@ The feed has no cursor and cannot be asked again, so this is the only record of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smeltery.functions.times import KEEP_MICROSECONDS, day_of
 from smeltery.schemas import CYCLE, RESPONSES

@@ -71,10 +71,12 @@ class Response:
 
     @property
     def is_answer(self) -> bool:
+        """Whether the feed said yes and sent one whole JSON object."""
         return self.status == HTTP_OK and isinstance(self._document, dict)
 
     @property
     def is_worth_retrying(self) -> bool:
+        """Whether the request was throttled, or lost or broken on the way, rather than refused."""
         transient = self.status in (None, HTTP_OK, HTTP_THROTTLED) or self.status >= HTTP_SERVER_ERROR
         return transient and not self.is_answer
 
@@ -106,6 +108,7 @@ class FeedClient:
         return attempts
 
     def send(self, page: int) -> Response:
+        """Ask for a page once. A failure is returned, not raised."""
         query = urllib.parse.urlencode({"page": page, "limit": self.options.page_size})
         request = urllib.request.Request(f"{self.url}{'&' if '?' in self.url else '?'}{query}")
         # Unlike an ordinary header, this one is not sent on to wherever a redirect points.
@@ -117,6 +120,7 @@ class FeedClient:
             return Response(None, None)
 
     def wait(self, seconds: float) -> None:
+        """Pause before the next attempt."""
         time.sleep(seconds)
 
     def _open(self, request: urllib.request.Request):

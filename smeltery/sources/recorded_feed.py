@@ -10,15 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import is_true
-from smeltery.functions.variants import integer_at
+from smeltery.functions.variants import scalar_at
 from smeltery.operators.merge import top_per_key
-from smeltery.operators.responses import (
-    ENVELOPE,
-    HTTP_OK,
-    HTTP_SERVER_ERROR,
-    HTTP_THROTTLED,
-    describe_responses,
-)
+from smeltery.operators.responses import ENVELOPE, HTTP_OK, HTTP_SERVER_ERROR, HTTP_THROTTLED, describe_responses
 from smeltery.schemas import CYCLE
 from smeltery.session import materialize
 from smeltery.sources.http_feed import PullOptions
@@ -48,7 +42,7 @@ def _page_outcomes(responses: DataFrame, attempts: int) -> DataFrame:
     described = describe_responses(
         responses,
         is_answer=is_true((status == HTTP_OK) & envelope.isNotNull()),
-        total_pages=integer_at(envelope, "$.meta.total_pages", "int"),
+        total_pages=scalar_at(envelope, "$.meta.total_pages", "int"),
     )
     ends_page = F.col("is_answer") | (~status.isin(HTTP_OK, HTTP_THROTTLED) & (status < HTTP_SERVER_ERROR))
     response = F.struct("attempt", "is_answer", "response_id", "record_count", "total_pages")

@@ -10,15 +10,12 @@ from smeltery.schemas import Table
 def read_table(spark: SparkSession, table: Table, *locations: str) -> DataFrame:
     """The rows in the given Parquet files or folders; without any, an empty table."""
     if not locations:
-        return spark.range(0).selectExpr(
-            *(f"CAST(NULL AS {sql_type}) AS {column}" for column, sql_type in table.columns.items())
-        ).limit(0)
+        nulls = [f"CAST(NULL AS {sql_type}) AS {column}" for column, sql_type in table.columns.items()]
+        return spark.range(0).selectExpr(*nulls).limit(0)
     return spark.read.schema(table.ddl).parquet(*locations)
 
 
-def stream_table(
-    spark: SparkSession, table: Table, location: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, table: Table, location: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at ``location``, and those that land there later, as a stream."""
     reader = spark.readStream.schema(table.ddl)
     if files_per_batch:

@@ -10,7 +10,7 @@ from smeltery.operators.bronze import TRACKED_BRONZE
 from smeltery.operators.records import checked_as_sent
 from smeltery.plans.steps import admit_records, quarantine_deliveries, store_changes
 from smeltery.schemas import DELIVERIES, KEY, RESPONSES
-from smeltery.session import cached, meanwhile
+from smeltery.session import meanwhile
 from smeltery.sources.files import Written
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.runner import EVERY_CYCLE, Batch, Schedule, follow_folder
@@ -38,12 +38,10 @@ def insert_records(batch: Batch) -> dict[str, int]:
 def upsert_deliveries(batch: Batch) -> dict[str, int]:
     """One batch of deliveries, where the last arrival wins."""
     update = batch.update
-    with (
-        meanwhile(update.spark, lambda: quarantine_deliveries(update, batch.rows)) as rejected,
-        cached(bronze.merged_rows_per_job(delivery_arrivals(batch.rows))) as rows,
-    ):
-        known = update.read_matching(TRACKED_BRONZE, rows.select(KEY))
-        written = store_changes(update, TRACKED_BRONZE, bronze.upsert_in_any_order(known, rows))
+    with meanwhile(update.spark, lambda: quarantine_deliveries(update, batch.rows)) as rejected:
+        known = update.read_matching(TRACKED_BRONZE, batch.rows.select(KEY))
+        changes = bronze.upsert_in_any_order(known, bronze.merged_rows_per_job(delivery_arrivals(batch.rows)))
+        written = store_changes(update, TRACKED_BRONZE, changes)
     return {"rejected": rejected.result(), **key_counts(written)}
 
 

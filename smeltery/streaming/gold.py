@@ -6,22 +6,22 @@ totals by the difference between the Gold rows that it replaced and those that i
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.operators.arrivals import delivery_arrivals
-from smeltery.operators.totals import adjust_totals, totals_by, totals_table
+from smeltery.operators.totals import totals_table
 from smeltery.operators.versions import TRACKED_GOLD, contenders, version_changes
+from smeltery.plans.promote import merge_with_totals
 from smeltery.plans.steps import replace_tables, store_changes
 from smeltery.reports import kpis
-from smeltery.schemas import DELIVERIES, GOLD, KEY
-from smeltery.session import cached
+from smeltery.schemas import DELIVERIES, KEY
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.runner import EVERY_CYCLE, Batch, Schedule, follow_folder
 
+OVERVIEW_TOTALS = totals_table("overview_totals", kpis.OVERVIEW_GROUPS)
+WORKSPACE_TOTALS = totals_table("workspace_totals", kpis.RANKING_GROUPS)
+
 
 def start_gold_updates(
     warehouse: Warehouse, deliveries_folder: str, schedule: Schedule = EVERY_CYCLE
@@ -29,8 +29,7 @@ def start_gold_updates(
     """Apply landed deliveries to Gold, ignoring stale versions and accepting new jobs however late."""
 
     def step(batch: Batch) -> int:
-        with _changes(batch) as changes:
-            return store_changes(batch.update, TRACKED_GOLD, changes).count
+        return store_changes(batch.update, TRACKED_GOLD, _changes(batch)).count
 
     return follow_folder(warehouse, "gold_updates", DELIVERIES, deliveries_folder, step, schedule)
 
@@ -39,7 +38,7 @@ def start_overview(warehouse: Warehouse, deliveries_folder: str, schedule: Sched
     """Keep Gold current, and with it the KPIs and distributions in the table ``overview``."""
 
     def step(batch: Batch) -> None:
-        totals = _merge_with_totals(batch, "overview_totals", kpis.OVERVIEW_GROUPS)
+        totals = merge_with_totals(batch.update, TRACKED_GOLD, _changes(batch), OVERVIEW_TOTALS)
         replace_tables(batch.update, overview=kpis.overview_sections(totals))
 
     return follow_folder(warehouse, "gold_overview", DELIVERIES, deliveries_folder, step, schedule)
@@ -49,24 +48,13 @@ def start_ranking(warehouse: Warehouse, deliveries_folder: str, schedule: Schedu
     """Keep Gold current, and with it the tables ``workspace_measures`` and ``top_workspaces``."""
 
     def step(batch: Batch) -> None:
-        measures = kpis.ranking_measures(_merge_with_totals(batch, "workspace_totals", kpis.RANKING_GROUPS))
+        totals = merge_with_totals(batch.update, TRACKED_GOLD, _changes(batch), WORKSPACE_TOTALS)
+        measures = kpis.ranking_measures(totals)
         replace_tables(batch.update, workspace_measures=measures, top_workspaces=kpis.top_workspaces(measures))
 
     return follow_folder(warehouse, "gold_ranking", DELIVERIES, deliveries_folder, step, schedule)
 
 
-@contextmanager
-def _changes(batch: Batch) -> Iterator[DataFrame]:
-    with cached(contenders(delivery_arrivals(batch.rows))) as offered:
-        yield version_changes(batch.update.read_matching(TRACKED_GOLD, offered.select(KEY)), offered)
-
-
-def _merge_with_totals(batch: Batch, name: str, by: Sequence[str]) -> DataFrame:
-    """Merge the batch and return Gold's new totals. They start afresh if another job has changed Gold."""
-    update, table = batch.update, totals_table(name, by)
-    before = update.read(table) if update.is_current(table, GOLD) else totals_by(update.read(GOLD), by)
-    with _changes(batch) as changes, cached(changes):
-        store_changes(update, TRACKED_GOLD, changes)
-        after = update.replace(table, adjust_totals(before, changes, by)).rows
-    update.note_derived(table, GOLD)
-    return after
+def _changes(batch: Batch) -> DataFrame:
+    known = batch.update.read_matching(TRACKED_GOLD, batch.rows.select(KEY))
+    return version_changes(known, contenders(delivery_arrivals(batch.rows)))

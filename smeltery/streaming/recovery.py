@@ -61,7 +61,7 @@ def delivery_account(warehouse: Warehouse) -> DataFrame:
     """Per cycle, the stored arrivals that were accepted and rejected, and the jobs they first brought."""
     snapshot = warehouse.snapshot()
     jobs = snapshot.read(BRONZE).select(F.col(FIRST_LOADED).alias(CYCLE), F.lit(True).alias("is_job"))
-    cycles = materialize(
+    cycles = (
         snapshot.read(LEDGER)
         .unionByName(jobs, allowMissingColumns=True)
         .groupBy(CYCLE)
@@ -69,10 +69,9 @@ def delivery_account(warehouse: Warehouse) -> DataFrame:
             F.count_if("usable").alias("accepted"),
             F.count_if(~F.col("usable")).alias("rejected"),
             F.count("is_job").alias("new_keys"),
-        ),
-        "account",
-    ).rows
-    account = with_running(cycles, [], [CYCLE], keys_so_far=sum_before(F.col("new_keys")))
+        )
+    )
+    account = with_running(materialize(cycles, "account"), [], [CYCLE], keys_so_far=sum_before(F.col("new_keys")))
     return account.withColumn("keys_so_far", F.col("keys_so_far") + F.col("new_keys"))
 
 

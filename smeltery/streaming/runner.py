@@ -1,7 +1,7 @@
 """Running a stream into the warehouse exactly once.
 
 Spark may hand a micro-batch over twice after a stop. Each batch's tables are committed together with its
-number, so a batch that was committed is skipped and one that was not leaves no trace.
+name, so a batch that was committed is skipped and one that was not leaves no trace.
 
 No job here may drop a row for being late, which rules out watermarks, and without them a state store
 would grow for ever. What a job must remember is therefore kept in warehouse tables, where a batch reads
@@ -39,19 +39,14 @@ CATCH_UP = Schedule(interval_seconds=None)
 
 @dataclass(frozen=True)
 class Batch:
-    """A job's micro-batch and the commit that it writes to."""
+    """A micro-batch and the commit that it writes to. Its ``name`` is unique, and the same if it is retried."""
 
-    job: str
+    name: str
     number: int
     rows: DataFrame
     started: datetime
     update: Update
 
-    @property
-    def name(self) -> str:
-        """The same if the batch is retried."""
-        return f"{self.job}/{self.number}"
-
 
 def wall_clock() -> datetime:
     """The time in UTC, without a zone like every time in the warehouse."""
@@ -65,11 +60,14 @@ def follow_folder(
 
     def commit_once(rows: DataFrame, number: int) -> None:
         target = Warehouse(rows.sparkSession, warehouse.location)
-        if target.snapshot().notes.get(job, {}).get("batch") == number:
+        # Numbers start again from 0 if the saved progress is lost, but the stream then has a new id.
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        name = f"{job}/{stream_id}/{number}"
+        if target.snapshot().notes.get(job, {}).get("batch") == name:
             return
         with target.update() as update:
-            report = step(Batch(job, number, rows, wall_clock(), update))
-            update.note(job, {"batch": number, "report": report})
+            report = step(Batch(name, number, rows, wall_clock(), update))
+            update.note(job, {"batch": name, "report": report})
 
     landed = stream_table(warehouse.spark, table, folder, schedule.files_per_batch)
     return start_stream(warehouse, job, landed, commit_once, schedule)

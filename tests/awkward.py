@@ -42,9 +42,11 @@ BAD_TIME_TEXTS = [
     "2025-03-09T02:30",
     "2025-03-09T02:30:00.1234567",
 ]
-ODD_VALUES = [None, "", 0, "0", False, "false", True, 41.5, 41.0, "+07", " 7", 2**31, [], {"b": 1, "a": ["é"]}, "x" * 51]
+ODD_VALUES = [None, "", 0, "0", False, "false", True, 41.5, 41.0, "+07", " 7", 2**31, "x" * 51]
+ODD_VALUES += [[], {"b": 1, "a": ["é"]}]
 ODD_ELEMENTS = [None, 0, True, "gone", '{"id_workspace": "w"}', "null", [{"id": 1}], {}]
-ODD_BODIES = [None, "", "{}", "null", "[]", "<html></html>", '{"data": {}}', '{"data": null, "meta": 1}', '{"data": []}']
+ODD_BODIES = [None, "", "{}", "null", "[]", "<html></html>"]
+ODD_BODIES += ['{"data": {}}', '{"data": null, "meta": 1}', '{"data": []}']
 
 
 def awkward_tables(seed: int) -> dict[str, list[Record]]:
@@ -146,7 +148,8 @@ def _response(random: Random, number: int) -> Record:
     meta |= {"limit": random.choice([10, 2**31]), "has_next": random.choice([True, False, "true", 1])}
     envelope = {"meta": meta, "data": [_record(random) for _ in range(random.randrange(9))], "retry_after": 5}
     body = json.dumps(envelope, indent=random.choice([None, 1]), ensure_ascii=random.random() < 0.5)
-    bodies = [body, body[:-1], body[: len(body) // 2], body + body, f"{body}] x", f"[{body}]", random.choice(ODD_BODIES)]
+    broken = [body[:-1], body[: len(body) // 2], body + body, f"{body}] x", f"[{body}]"]
+    bodies = [body, *broken, random.choice(ODD_BODIES)]
     pull_id, page = random.choice([(0, 1), *((random.randrange(40), random.randrange(4)) for _ in range(2))])
     return response(
         number,

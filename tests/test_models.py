@@ -60,7 +60,8 @@ def test_a_saved_model_scores_odd_jobs_from_their_submission_alone(
 
 def test_a_single_past_job_is_enough_to_train(spark, tmp_path):
     done = {s.STATUS: "COMPLETED", s.CONTACTS: 5}
-    bronze = frame(spark, s.BRONZE, [job(str(n), data_criacao=at(n), data_atualizacao=at(n + 10), **done) for n in (0, 60)])
+    jobs = [job(str(n), data_criacao=at(n), data_atualizacao=at(n + 10), **done) for n in (0, 60)]
+    bronze = frame(spark, s.BRONZE, jobs)
     risks = backtest(failure_risk, failure_risk.finished_jobs(bronze), at(30), str(tmp_path / "risk"))
     minutes = backtest(duration, duration.completed_jobs(bronze), at(30), str(tmp_path / "duration"))
     assert 0 <= risks.first().failure_probability < 0.5
@@ -95,5 +96,6 @@ def test_the_forecast_continues_a_trend_and_ignores_strays_and_its_own_week(spar
     busy_hour = start + timedelta(days=2, hours=9)
     weeks_ago = [4] * 1 + [3] * 2 + [2] * 3 + [1] * 4 + [0] * 50 + [200] * 30
     jobs = [job("", data_criacao=busy_hour - timedelta(weeks=weeks)) for weeks in weeks_ago] + [job("")]
-    forecast = by_key(volume.hourly_volume_forecast(frame(spark, s.BRONZE, jobs), start), "forecast_jobs", key="hour_start")
+    week = volume.hourly_volume_forecast(frame(spark, s.BRONZE, jobs), start)
+    forecast = by_key(week, "forecast_jobs", key="hour_start")
     assert {hour: jobs for hour, jobs in forecast.items() if jobs} == {busy_hour: pytest.approx(5)}

@@ -54,7 +54,8 @@ def test_running_measures_equal_a_plain_window(skewed, by):
 
 
 def test_large_groups_are_cut_and_small_ones_are_not(skewed):
-    sizes = records(ordered.Ordering(skewed, ["team"], ["place", "id"]).slice(skewed).groupBy("team", ordered.SLICE).count())
+    sliced = ordered.Ordering(skewed, ["team"], ["place", "id"]).slice(skewed)
+    sizes = records(sliced.groupBy("team", ordered.SLICE).count())
     assert max(row["count"] for row in sizes) < ROWS / 10
     assert {row["team"] for row in sizes if row[ordered.SLICE]} == {"hot", None}
 
@@ -109,11 +110,14 @@ def test_components_equal_those_found_by_flooding(spark, either_size):
 def test_covering_intervals_equal_a_search_through_all_pairs(spark, either_size):
     random = Random(4)
     starts = [random.randrange(1000) for _ in range(200)]
-    intervals = [(n, start, start + random.choice([0, 1, 5, 40, 300]), random.randrange(999)) for n, start in enumerate(starts)]
+    lengths = [0, 1, 5, 40, 300]
+    intervals = [(n, start, start + random.choice(lengths), random.randrange(999)) for n, start in enumerate(starts)]
     points = [(n, random.choice([500, random.randrange(-20, 1400)])) for n in range(900)]
     expected = []
     for point, instant in points:
         choices = [choice for _, start, end, choice in intervals if start <= instant <= end]
         expected.append({"id": point, "at": instant, "covering": len(choices), "best": min(choices, default=None)})
-    found = covering_intervals(numbers(spark, ["id", "at"], points), numbers(spark, ["id", "start", "end", "choice"], intervals))
+    found = covering_intervals(
+        numbers(spark, ["id", "at"], points), numbers(spark, ["id", "start", "end", "choice"], intervals)
+    )
     assert_same_records(records(found), expected)

@@ -24,7 +24,9 @@ def plan_of(spark, awkward_dir, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", ["list_jobs", "list_jobs_meta", "gold_run_lineage", "status_as_of_daily", "layer_counts"])
+@pytest.mark.parametrize(
+    "name", ["list_jobs", "list_jobs_meta", "gold_run_lineage", "status_as_of_daily", "layer_counts"]
+)
 def test_range_and_total_questions_need_no_nested_loop(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan_of(name))
 

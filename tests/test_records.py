@@ -39,7 +39,8 @@ def test_only_standard_json_objects_have_records(spark):
     ]
     responses = frame(spark, s.RESPONSES, (response(number, body) for number, body in enumerate(good + bad)))
     assert by_key(flatten_pages(responses), "json_kind", key="response_id") == dict.fromkeys(range(len(good)), "number")
-    assert sorted(row.response_id for row in describe_responses(responses).where("good").collect()) == [*range(len(good))]
+    described_as_good = describe_responses(responses).where("good").collect()
+    assert sorted(row.response_id for row in described_as_good) == [*range(len(good))]
 
 
 def test_a_string_that_looks_like_an_object_stays_a_string(spark):

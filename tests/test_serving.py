@@ -60,6 +60,13 @@ def test_the_ranking_view_is_in_ranking_order(spark, gold):
     assert records(spark.sql("SELECT * FROM vw_ranking_workspaces LIMIT 5")) == records(top)
 
 
+@pytest.mark.parametrize("measure", kpis.RANKING_MEASURES)
+def test_workspaces_can_be_ranked_by_any_measure(gold, measure):
+    measures = kpis.workspace_measures(gold)
+    known = [row[measure] for row in records(measures) if row[measure] is not None]
+    assert [row[measure] for row in records(kpis.top_workspaces(measures, 5, measure))] == sorted(known)[::-1][:5]
+
+
 def test_an_export_replaces_the_last_and_keeps_any_text(warehouse):
     fill(warehouse, s.GOLD, [job("from the first export")])
     serve.export_listing(warehouse)

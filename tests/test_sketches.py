@@ -38,7 +38,8 @@ def test_distinct_counts(spark, data_dir):
     (between,) = records(sketches.distinct_between(daily, *middle))
     for name, column in {"jobs": s.KEY, "workspaces": s.WORKSPACE}.items():
         days, so_far = values_by_day(data_dir, column), []
-        assert [(row["cycle_day"], row["row_count"]) for row in estimates] == sorted((d, len(v)) for d, v in days.items())
+        row_counts = sorted((day, len(values)) for day, values in days.items())
+        assert [(row["cycle_day"], row["row_count"]) for row in estimates] == row_counts
         for row in estimates:
             so_far += days[row["cycle_day"]]
             assert (row[name], row[f"{name}_to_date"]) == (close_to(days[row["cycle_day"]]), close_to(so_far))

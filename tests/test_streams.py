@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -100,6 +101,16 @@ def test_a_batch_that_was_committed_but_not_acknowledged_is_skipped(warehouse, i
     assert warehouse.read(s.DELIVERIES).count() == 1
 
 
+def test_a_stream_that_lost_its_progress_skips_nothing(warehouse, inbox, tmp_path):
+    land(inbox, s.DELIVERIES, [job("a", arrival_id=1)])
+    events.start_distinct_versions(warehouse, str(inbox), CATCH_UP).awaitTermination()
+    restored = Warehouse(warehouse.spark, str(tmp_path / "restored"))
+    shutil.copytree(warehouse.location, restored.location, ignore=shutil.ignore_patterns("_streams"))
+    land(inbox, s.DELIVERIES, [job("b", arrival_id=2)])
+    events.start_distinct_versions(restored, str(inbox), CATCH_UP).awaitTermination()
+    assert by_key(restored.read(events.JOB_VERSIONS), s.WORKSPACE) == {"a": "w", "b": "w"}
+
+
 def test_the_drill_logs_each_batch_and_quarantines_each_arrival_once(spark, warehouse, awkward, tmp_path):
     rows = awkward[s.DELIVERIES.name]
     recovery.run_recovery_drill(warehouse, frame(spark, s.DELIVERIES, rows).coalesce(1), str(tmp_path / "landed"))
