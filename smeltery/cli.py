@@ -15,15 +15,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltery.functions.jobs import PROCESSING
 from smeltery.functions.variants import to_json_text
+from smeltery.models import duration, failure_risk, volume
+from smeltery.models.backtest import backtest, saved_quality
 from smeltery.operators.gold import SOURCE_TIME, WRITERS
-from smeltery.plans import erase, load, maintenance, orchestrate, promote, serve, setup, sync
+from smeltery.plans import by_day, erase, landing, load, maintenance, orchestrate, promote, run_log, serve, setup, sync
+from smeltery.plans.steps import publish
 from smeltery.queries import catalogue
 from smeltery.queries.inputs import existing_layers
 from smeltery.reports import kpis, listing
 from smeltery.reports.index import REPORTS
 from smeltery.reports.views import register_views
-from smeltery.schemas import BRONZE, CYCLE_SECONDS, DELETE_REQUESTS, DELIVERIES, GOLD, LAYERS, RESPONSES, Table
+from smeltery.schemas import (
+    BRONZE,
+    CYCLE_SECONDS,
+    DELETE_REQUESTS,
+    DELIVERIES,
+    GOLD,
+    JOB_FIELDS,
+    LAYERS,
+    RESPONSES,
+    STATUS,
+    Table,
+)
 from smeltery.session import build_session
 from smeltery.sources.http_feed import FeedClient, PullOptions
 from smeltery.sources.jdbc import Database
@@ -41,15 +56,20 @@ JOBS = {
     "loader": (load.run_loader, RESPONSES, ["--run-time", "--page"]),
     "ingest": (load.ingest_feed, RESPONSES, ["--run-time"]),
     "cycle": (orchestrate.run_cycle, RESPONSES, ["--run-time"]),
+    "inspect": (landing.inspect_responses, RESPONSES, []),
     "validate": (load.sort_out_records, RESPONSES, []),
     "insert": (load.insert_deliveries, DELIVERIES, ["--run-time"]),
     "upsert": (load.upsert_deliveries, DELIVERIES, ["--run-time"]),
     "replay": (orchestrate.replay_cycles, DELIVERIES, []),
+    "log-cycles": (run_log.log_cycles, DELIVERIES, []),
+    "by-day": (by_day.refresh_days, DELIVERIES, []),
     "erase": (erase.cascade_delete, DELETE_REQUESTS, []),
     "promote": (promote.promote, None, ["--run-time"]),
     "process": (promote.process_loaded, None, ["--run-time"]),
     "repair": (promote.repair, None, ["--run-time"]),
     "mark": (promote.mark_processed, None, ["--run-time"]),
+    "changes": (promote.publish_change_feed, None, ["--run-time"]),
+    "summary": (promote.promote_with_summary, None, ["--run-time"]),
     "export": (serve.export_listing, None, []),
     "bucket": (maintenance.bucket_layers, None, ["buckets"]),
 }
@@ -68,6 +88,9 @@ STREAMS = {
     "stall-alerts": events.start_stall_alerts,
 }
 
+# By name: the model, and the Bronze jobs that it can learn from.
+MODELS = {"failure-risk": (failure_risk, failure_risk.finished_jobs), "duration": (duration, duration.completed_jobs)}
+
 _ARGUMENTS = {
     "warehouse": {"help": "the warehouse's location"},
     "input": {"help": "a Parquet file or folder"},
@@ -75,10 +98,14 @@ _ARGUMENTS = {
     "stream": {"choices": STREAMS},
     "report": {"choices": REPORTS},
     "query": {"choices": sorted(catalogue())},
+    "model": {"choices": MODELS},
+    "model_dir": {"help": "the folder of the saved model"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "learn only from jobs created before this time"},
     "statement": {"help": "Spark SQL"},
     "buckets": {"type": int, "help": "how many buckets each layer gets"},
     "data_dir": {"help": "a folder with one <table>.parquet per table"},
     "--input": {"help": "a Parquet file or folder with the report's first table, if not the warehouse's"},
+    "--publish": {"action": "store_true", "help": "also store the rows in the warehouse, under the report's name"},
     "--load-from": {"help": "a folder with Bronze, Gold and the run log as <table>.parquet"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the time to stamp rows with; now, in UTC, by default"},
     "--writer": {"choices": WRITERS, "default": SOURCE_TIME.name},
@@ -140,7 +167,10 @@ def build_parser() -> ArgumentParser:
     command("overview", _overview, "warehouse", about=kpis.overview)
     command("top", _top, "warehouse", "--count", "--by")
     command("list", _list, "warehouse", "--page", "--limit", "--workspace", "--status", "--since", "--until")
-    command("report", _report, "report", "warehouse", "--input")
+    command("report", _report, "report", "warehouse", "--input", "--publish")
+    command("train", _train, "model", "warehouse", "model_dir", "cutoff")
+    command("score", _score, "model", "warehouse", "model_dir")
+    command("forecast", _forecast, "warehouse", "cutoff")
     command("sql", _sql, "warehouse", "statement")
     command("query", _query, "query", "data_dir")
     return parser
@@ -217,7 +247,25 @@ def _report(warehouse: Warehouse, options: Namespace) -> DataFrame:
     inputs = list(map(warehouse.snapshot().read, tables))
     if options.input:
         inputs[0] = read_table(warehouse.spark, tables[0], options.input)
-    return report(*inputs)
+    return publish(warehouse, options.report, report(*inputs)) if options.publish else report(*inputs)
+
+
+def _train(warehouse: Warehouse, options: Namespace) -> dict[str, float | None]:
+    """Learn from the jobs before a cutoff, save the model in a new folder, and show its quality on later jobs."""
+    model, examples = MODELS[options.model]
+    backtest(model, examples(warehouse.read(BRONZE)), options.cutoff, options.model_dir)
+    return saved_quality(warehouse.spark, options.model_dir)
+
+
+def _score(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """A saved model's prediction for each job that is still running."""
+    running = warehouse.read(BRONZE).where(F.col(STATUS) == PROCESSING).select(*JOB_FIELDS)
+    return MODELS[options.model][0].predict(running, options.model_dir)
+
+
+def _forecast(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Hourly job submissions for the week from a cutoff on."""
+    return volume.hourly_volume_forecast(warehouse.read(BRONZE), options.cutoff)
 
 
 def _sql(warehouse: Warehouse, options: Namespace) -> DataFrame:

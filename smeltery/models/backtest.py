@@ -7,12 +7,12 @@ import logging
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import moment
 from smeltery.schemas import CREATED
-from smeltery.sources.files import publish_text
+from smeltery.sources.files import publish_text, read_text
 
 logger = logging.getLogger(__name__)
 
@@ -42,3 +42,8 @@ def backtest(model: JobModel, jobs: DataFrame, cutoff: datetime, folder: str) ->
     publish_text(jobs.sparkSession, f"{folder}/quality.json", json.dumps(quality))
     logger.info("held-out quality of %s: %s", folder, quality)
     return predictions
+
+
+def saved_quality(spark: SparkSession, folder: str) -> dict[str, float | None]:
+    """What ``backtest`` measured of the model that it saved in ``folder``."""
+    return json.loads(read_text(spark, f"{folder}/quality.json"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.jobs import FAILED
 from smeltery.schemas import CONTACTS, STATUS, TYPE, WORKSPACE
-from smeltery.session import materialize
+from smeltery.session import concurrently, materialize
 
 MEASURES = ("mean_log_contacts", "company_share", "failure_share")
 MIN_JOBS = 5
@@ -51,7 +53,8 @@ def workspace_segments(bronze: DataFrame, segments: int = 4) -> DataFrame:
     if not standardised:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    fits = [KMeans(k=segments, seed=seed, tol=0.02, predictionCol="segment").fit(points) for seed in range(STARTS)]
+    starts = [KMeans(k=segments, seed=seed, tol=0.02, predictionCol="segment") for seed in range(STARTS)]
+    fits = concurrently(bronze.sparkSession, *(partial(start.fit, points) for start in starts))
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
 
 

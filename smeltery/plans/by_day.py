@@ -42,10 +42,13 @@ def read_days(snapshot: Snapshot, days: Iterable[str]) -> DataFrame:
 
 
 def refresh_days(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
-    """Apply deliveries by source time. Returns each day's rows before and after, and if it was rewritten.
+    """Apply deliveries by source time to Gold's copy in daily folders, which is made first if it is absent.
 
     A new version may move a job to another day, which rewrites both. A day left without jobs has no folder.
+    Returns each day's rows before and after, and whether it was rewritten.
     """
+    if GOLD_BY_DAY.name not in warehouse.snapshot().tables:
+        store_by_day(warehouse, warehouse.read(GOLD))
     with warehouse.update() as update:
         before = update.read(replace(TRACKED_GOLD, name=GOLD_BY_DAY.name))
         changes = version_changes(before, contenders(delivery_arrivals(deliveries)))

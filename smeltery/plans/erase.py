@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import lower_ascii
+from smeltery.operators.skew import broadcast_if_within, lookup_join
 from smeltery.schemas import BRONZE, DELETE_REQUESTS, GOLD, KEY, Table
 from smeltery.session import concurrently, materialize
+from smeltery.sources.files import Written
 from smeltery.sources.warehouse import Update, Warehouse
 
 UNMATCHED_REQUESTS = Table("unmatched_delete_requests", DELETE_REQUESTS.columns)
@@ -36,19 +38,21 @@ def cascade_delete(warehouse: Warehouse, requests: DataFrame) -> EraseReport:
     with warehouse.update() as update:
         candidates = update.read(BRONZE).select(KEY, folded)
         matched = candidates.join(asked.select("folded").distinct(), "folded", "left_semi")
-        erased = materialize(matched, "erased").rows
+        erased = materialize(matched, "erased")
+        unmatched = lookup_join(asked, erased.rows.select("folded"), ["folded"], "delete_id", erased.count, "left_anti")
         counts = concurrently(
             update.spark,
             lambda: _delete(update, BRONZE, erased),
             lambda: _delete(update, GOLD, erased),
-            lambda: update.replace(UNMATCHED_REQUESTS, asked.join(erased, "folded", "left_anti")).count,
+            lambda: update.replace(UNMATCHED_REQUESTS, unmatched).count,
         )
         report = EraseReport(*counts)
         update.note("cascade_delete", asdict(report))
     return report
 
 
-def _delete(update: Update, table: Table, erased: DataFrame) -> int:
+def _delete(update: Update, table: Table, erased: Written) -> int:
     table = update.as_stored(table)
     rows = update.read(table)
-    return rows.count() - update.replace(table, rows.join(erased.select(KEY), KEY, "left_anti")).count
+    remaining = rows.join(broadcast_if_within(erased.rows.select(KEY), erased.count), KEY, "left_anti")
+    return rows.count() - update.replace(table, remaining).count

@@ -154,9 +154,7 @@ def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_gold_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Gold by creation day, apply the deliveries, and show which days were rewritten."""
-    warehouse = trial_warehouse(spark, data_dir)
-    by_day.store_by_day(warehouse, read(spark, data_dir, GOLD))
-    return by_day.refresh_days(warehouse, read(spark, data_dir, DELIVERIES))
+    return by_day.refresh_days(trial_warehouse(spark, data_dir, GOLD), read(spark, data_dir, DELIVERIES))
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:

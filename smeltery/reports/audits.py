@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import jobs
+from smeltery.functions.barriers import evaluated_once
 from smeltery.functions.numbers import is_true, percentage
 from smeltery.functions.times import day_of, interval, seconds_between
 from smeltery.functions.variants import with_json_object
@@ -164,7 +165,7 @@ def gold_drift_audit(bronze: DataFrame, gold: DataFrame) -> DataFrame:
     )
     return (
         pair_by_key(bronze, gold, "inner")
-        .select(stored(KEY), drift().alias("drifted_columns"), direction.alias("direction"))
+        .select(stored(KEY), evaluated_once(drift()).alias("drifted_columns"), direction.alias("direction"))
         .where("drifted_columns <> ''")
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from smeltery.models import segments
 from smeltery.reports import (
     audits,
     delivery_quality,
@@ -57,8 +58,10 @@ REPORTS = {
     "run_health_daily": (runs.run_health_daily, RUN_LOG),
     "run_outages": (runs.run_outages, RUN_LOG),
     "run_summary": (runs.run_summary, RUN_LOG),
+    "workspace_segments": (segments.workspace_segments, BRONZE),
     "approx_duration_quantiles": (sketches.approx_duration_quantiles, GOLD),
     "approx_heavy_workspaces": (sketches.approx_heavy_workspaces, DELIVERIES),
+    "daily_sketches": (sketches.daily_sketches, DELIVERIES),
     "daily_kpi_trend": (usage.daily_kpi_trend, GOLD),
     "peak_concurrency": (usage.peak_concurrency, GOLD),
     "submission_sessions": (usage.submission_sessions, GOLD),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.times import latest_first
 from smeltery.operators.arrivals import is_usable
 from smeltery.operators.graphs import connected_components
-from smeltery.operators.skew import lookup_join
+from smeltery.operators.skew import can_broadcast, lookup_join
 from smeltery.schemas import KEY, NAME, UPDATED, WORKSPACE
 from smeltery.session import materialize
 
@@ -59,7 +59,10 @@ def workspace_identity_groups(deliveries: DataFrame, bronze: DataFrame) -> DataF
     homes = materialize(
         pairs.groupBy(KEY).agg(home.alias("home"), moved.alias("moved")), "homes", moved=F.count_if("moved")
     )
-    links = lookup_join(pairs, homes.rows.where("moved"), [KEY], WORKSPACE, homes.metrics["moved"])
+    moved_jobs = homes.metrics["moved"]
+    # Copies of a pair cost nothing in a broadcast join, but no salt could spread them in a shuffle.
+    sightings = pairs if can_broadcast(moved_jobs) else pairs.distinct()
+    links = lookup_join(sightings, homes.rows.where("moved"), [KEY], WORKSPACE, moved_jobs)
     components = connected_components(links.select(WORKSPACE, "home").toDF("a", "b")).toDF(WORKSPACE, "root")
 
     # Every workspace is some job's least or is linked to a lesser one, and each job counts at its least.

@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A cycle compiles more classes than the default of 100, and the next cycle needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM interprets any longer method, which is slower than not generating it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -60,6 +60,12 @@ def write_parquet(
     return Written(rows.sparkSession, folder, rows.schema, measured.pop("count"), measured)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location in a form that means the same from any working directory."""
+    file_system, path = _resolve(spark, location)
+    return location if path.isAbsolute() else file_system.makeQualified(path).toString()
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match a glob pattern."""
     return [status.getPath().getName() for status in _glob(spark, pattern)]

@@ -203,7 +203,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = files.absolute(spark, location).rstrip("/")
 
     def snapshot(self) -> Snapshot:
         """The present state, which later commits leave as it is."""

@@ -8,7 +8,8 @@ import json
 import pytest
 
 from smeltery import schemas as s
-from smeltery.cli import main
+from smeltery.cli import JOBS, main
+from smeltery.queries.inputs import trial_warehouse
 from smeltery.reports.index import REPORTS
 
 
@@ -50,6 +51,20 @@ def test_a_report_reads_given_input_and_writes_a_folder(spark, run, test_data, t
     assert spark.read.parquet(str(output)).count() == spark.read.parquet(str(log)).count()
 
 
+def test_a_trained_model_scores_the_running_jobs(spark, run, awkward, awkward_dir, tmp_path):
+    warehouse = trial_warehouse(spark, str(awkward_dir), s.BRONZE).location
+    assert run("train", "duration", warehouse, tmp_path / "model", "2025-03-10")[0]["jobs"] > 0
+    running = {row[s.KEY] for row in awkward[s.BRONZE.name] if row[s.STATUS] == "PROCESSING"}
+    scored = run("score", "duration", warehouse, tmp_path / "model")
+    assert {row[s.KEY] for row in scored if row["predicted_minutes"] > 0} == running
+
+
+def test_each_job_takes_what_its_command_passes():
+    for job, table, settings in JOBS.values():
+        names = [setting.removeprefix("--").replace("-", "_") for setting in settings]
+        inspect.signature(job).bind("warehouse", *(["input"] if table else []), **dict.fromkeys(names))
+
+
 def test_each_report_is_given_the_tables_that_it_asks_for():
     tables = {
         "bronze": s.BRONZE,

@@ -9,7 +9,7 @@ import pytest
 from smeltery.plans.maintenance import compact, compact_all, superseded_folders
 from smeltery.schemas import Table
 from smeltery.sources import warehouse as warehouse_module
-from smeltery.sources.warehouse import WriteConflict
+from smeltery.sources.warehouse import Warehouse, WriteConflict
 from tests.support import by_key, fill, frame
 
 STOCK = Table("stock", {"item": "int", "amount": "int"}, key=("item",))
@@ -34,6 +34,10 @@ def test_an_unused_location_has_empty_tables_with_their_schema(warehouse):
     assert amounts(warehouse) == {}
 
 
+def test_a_relative_location_is_made_absolute(spark):
+    assert Warehouse(spark, "some/where/").location.startswith("file:/")
+
+
 def test_the_latest_upsert_wins_also_after_change_folders_are_folded(warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_CHANGE_FOLDERS", 2)
     expected = {}
