@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.barriers import evaluated_once
 from smeltery.functions.times import KEEP_MICROSECONDS
-from smeltery.operators.skew import join_null_safe
+from smeltery.operators.skew import join_null_safe, limit_fan_in
 from smeltery.session import shuffle_partitions
 from smeltery.sources.files import Written
 
@@ -175,7 +175,7 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, posit
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
     number = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(limit).select(number.alias(position), "*")
+    return limit_fan_in(rows).orderBy(*order).limit(limit).select(number.alias(position), "*")
 
 
 def _choose_cuts(sample: DataFrame) -> tuple[Column, int, list[int]]:

@@ -13,8 +13,12 @@ from smeltery.session import shuffle_partitions
 # Rows of a few short columns: some tens of megabytes at most.
 MAX_BROADCAST_ROWS = 250_000
 
-MAX_HOT_KEYS = 10_000
+# A sketch that tracks this many keys finds every key with a thousandth of the rows or more.
+TRACKED_KEYS = 10_000
+MAX_HOT_KEYS = 1000
+
 SALTS_PER_TASK = 4
+TASKS_PER_CORE = 4
 
 
 def can_broadcast(row_bound: int) -> bool:
@@ -62,13 +66,22 @@ def colocate_unless_skewed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows if _hot_keys(rows, key) else rows.repartition(*key)
 
 
+def limit_fan_in(rows: DataFrame) -> DataFrame:
+    """The same rows in no more partitions than keep the cluster busy, without a shuffle.
+
+    Use this where every task sends a sizeable summary, such as a sketch or its top rows, to one final task.
+    What that task receives then grows with the cluster rather than with the number of input files.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+
+
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """By hash, the keys with more than one task's even share of the rows, and about how many such shares.
 
     They come from a sketch of fixed size, most frequent first.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    most = min(tasks, MAX_HOT_KEYS)
-    sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(most), F.lit(50 * most))
-    total, frequent = rows.agg(F.count("*"), sketch).first()
+    sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(min(tasks, MAX_HOT_KEYS)), F.lit(TRACKED_KEYS))
+    total, frequent = limit_fan_in(rows).agg(F.count("*"), sketch).first()
     return {key_hash: math.ceil(count * tasks / total) for key_hash, count in frequent if count * tasks > total}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.queries.inputs import read
 from smeltery.reports import audits, delivery_quality, runs
-from smeltery.schemas import BRONZE, DELIVERIES, GOLD, LAYERS, RUN_LOG
+from smeltery.schemas import BRONZE, DELETE_REQUESTS, DELIVERIES, GOLD, LAYERS, RUN_LOG
 
 
 def completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +29,12 @@ def layer_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.layer_key_audit(read(spark, data_dir, BRONZE), read(spark, data_dir, GOLD))
 
 
+def erasure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs whose erasure would not last, because the source still sends them or only Gold has them."""
+    tables = (DELETE_REQUESTS, DELIVERIES, BRONZE, GOLD)
+    return audits.erasure_audit(*(read(spark, data_dir, table) for table in tables))
+
+
 def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze rows that the next Gold merge would write."""
     return audits.pending_changes(read(spark, data_dir, BRONZE), read(spark, data_dir, GOLD))

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from smeltery.functions import jobs
 from smeltery.functions.barriers import evaluated_once
 from smeltery.functions.numbers import is_true, percentage
+from smeltery.functions.text import lower_ascii
 from smeltery.functions.times import day_of, interval, seconds_between
 from smeltery.functions.variants import with_json_object
+from smeltery.operators.arrivals import is_usable
 from smeltery.operators.gold import FORCE_COMPLETE, LOAD_TIME, REPAIR, SOURCE_TIME, GoldWriter, drift, gaps
 from smeltery.operators.merge import incoming, is_new_key, pair_by_key, stored
 from smeltery.operators.percentiles import exact_percentiles
@@ -25,6 +27,7 @@ from smeltery.schemas import (
     BAND,
     CONTACTS,
     CREATED,
+    CYCLE,
     CYCLE_SECONDS,
     DURATION,
     KEY,
@@ -91,6 +94,30 @@ def layer_key_audit(bronze: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
+def erasure_audit(requests: DataFrame, deliveries: DataFrame, bronze: DataFrame, gold: DataFrame) -> DataFrame:
+    """The requested jobs that erasing would not be rid of, by their key in lower case.
+
+    Either the source has delivered the job since it was first requested, so that a load would bring it back,
+    or Gold has a row for it that no Bronze row cascades to.
+    """
+    folded, delivered = lower_ascii(F.col(KEY)).alias(KEY), F.col("last_delivered_at")
+    requested = requests.dropna(subset=KEY).select(folded, "requested_at")
+    sent = deliveries.where(is_usable()).groupBy(KEY).agg(F.max(CYCLE).alias(CYCLE)).select(folded, CYCLE)
+    orphans = gold.join(bronze, KEY, "left_anti").select(folded, STAMP)
+    return (
+        requested.unionByName(sent, allowMissingColumns=True)
+        .unionByName(orphans, allowMissingColumns=True)
+        .groupBy(KEY)
+        .agg(
+            F.min("requested_at").alias("requested_at"),
+            F.max(CYCLE).alias("last_delivered_at"),
+            (F.count(STAMP) > 0).alias("orphan_in_gold"),
+        )
+        .withColumn("delivered_since", is_true(delivered > F.col("requested_at")))
+        .where("requested_at IS NOT NULL AND (orphan_in_gold OR delivered_since)")
+    )
+
+
 def pending_changes(bronze: DataFrame, gold: DataFrame) -> DataFrame:
     """The Bronze rows that the next merge by source time or by load time would write, and why."""
     return (

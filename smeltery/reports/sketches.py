@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import day_of
+from smeltery.operators.skew import limit_fan_in
 from smeltery.schemas import CYCLE, DURATION, KEY, WORKSPACE
 
 # 2**15 HyperLogLog buckets give a standard error of about 0.6%.
@@ -31,11 +32,13 @@ def daily_sketches(deliveries: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), HLL_BUCKET_BITS).alias(name)
         for name, column in _COUNTED.items()
     ]
-    return deliveries.groupBy(day_of(CYCLE).alias("cycle_day")).agg(F.count("*").alias("row_count"), *sketches)
+    days = limit_fan_in(deliveries).groupBy(day_of(CYCLE).alias("cycle_day"))
+    return days.agg(F.count("*").alias("row_count"), *sketches)
 
 
 def distinct_by_day(sketches: DataFrame) -> DataFrame:
     """Distinct jobs and workspaces of each day, and of all days up to it, from ``daily_sketches``."""
+    # This window has one row per calendar day.
     to_date = Window.orderBy("cycle_day")
     return sketches.select(
         "cycle_day",
@@ -55,7 +58,7 @@ def approx_duration_quantiles(gold: DataFrame) -> DataFrame:
     """Each workspace's median and tail durations. Every estimate is one of its durations."""
     quantiles = F.percentile_approx(DURATION, list(_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        gold.where(F.col(DURATION).isNotNull())
+        limit_fan_in(gold.where(F.col(DURATION).isNotNull()))
         .groupBy(WORKSPACE)
         .agg(F.count("*").alias("jobs"), *(quantiles[n].alias(name) for n, name in enumerate(_QUANTILES)))
     )
@@ -66,7 +69,7 @@ def approx_heavy_workspaces(deliveries: DataFrame) -> DataFrame:
     at_most = int(2 / HEAVY_SHARE)
     frequent = F.expr(f"approx_top_k({WORKSPACE}, {at_most}, {TRACKED_WORKSPACES})")
     return (
-        deliveries.where(F.col(WORKSPACE).isNotNull())
+        limit_fan_in(deliveries.where(F.col(WORKSPACE).isNotNull()))
         .groupBy(day_of(CYCLE).alias("cycle_day"))
         .agg(frequent.alias("frequent"), F.count("*").alias("day_rows"))
         .select("cycle_day", F.inline("frequent").alias(WORKSPACE, "estimated_rows"), "day_rows")

@@ -71,6 +71,11 @@ def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in _glob(spark, pattern)]
 
 
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """The number of ``names_matching``, without fetching them."""
+    return len(_glob(spark, pattern))
+
+
 def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
     """The last of ``names_matching``, without fetching the others."""
     matches = _glob(spark, pattern)

@@ -18,7 +18,7 @@ from smeltery.plans.run_log import log_entry
 from smeltery.plans.steps import append_unseen
 from smeltery.schemas import BRONZE, CYCLE, DELIVERIES, FIRST_LOADED, RUN_LOG, Table
 from smeltery.session import concurrently, materialize
-from smeltery.sources.files import names_matching
+from smeltery.sources.files import count_matching
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.bronze import upsert_deliveries
 from smeltery.streaming.runner import CATCH_UP, EVERY_CYCLE, Batch, Schedule, follow_folder, wall_clock
@@ -85,8 +85,8 @@ def run_recovery_drill(
     """
     rows_per_file = max(1, math.ceil(deliveries.count() / batches))
     deliveries.write.option("maxRecordsPerFile", rows_per_file).parquet(landing_folder)
-    files = names_matching(warehouse.spark, f"{landing_folder}/*.parquet")
-    schedule = replace(CATCH_UP, files_per_batch=math.ceil(len(files) / batches))
+    files = count_matching(warehouse.spark, f"{landing_folder}/*.parquet")
+    schedule = replace(CATCH_UP, files_per_batch=math.ceil(files / batches))
     stopped = threading.Event()
 
     def stop(batch: Batch) -> None:

@@ -11,6 +11,7 @@ from smeltery import schemas as s
 from smeltery.cli import JOBS, main
 from smeltery.queries.inputs import trial_warehouse
 from smeltery.reports.index import REPORTS
+from tests.support import at
 
 
 @pytest.fixture
@@ -53,7 +54,7 @@ def test_a_report_reads_given_input_and_writes_a_folder(spark, run, test_data, t
 
 def test_a_trained_model_scores_the_running_jobs(spark, run, awkward, awkward_dir, tmp_path):
     warehouse = trial_warehouse(spark, str(awkward_dir), s.BRONZE).location
-    assert run("train", "duration", warehouse, tmp_path / "model", "2025-03-10")[0]["jobs"] > 0
+    assert run("train", "duration", warehouse, tmp_path / "model", at(180))[0]["jobs"] > 0
     running = {row[s.KEY] for row in awkward[s.BRONZE.name] if row[s.STATUS] == "PROCESSING"}
     scored = run("score", "duration", warehouse, tmp_path / "model")
     assert {row[s.KEY] for row in scored if row["predicted_minutes"] > 0} == running

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.operators import ordered
 from smeltery.operators.graphs import connected_components, find_roots
 from smeltery.operators.intervals import covering_intervals
-from smeltery.operators.skew import colocate_unless_skewed, lookup_join
+from smeltery.operators.skew import colocate_unless_skewed, limit_fan_in, lookup_join
 from smeltery.schemas import Table
 from smeltery.session import materialize
 from tests.support import assert_same_records, by_key, frame, records
@@ -69,6 +69,12 @@ def test_rows_are_shuffled_by_key_in_advance_only_if_no_key_is_hot(skewed):
         assert placed.distinct().count() == skewed.select("value").distinct().count()
 
 
+def test_top_rows_come_from_a_bounded_number_of_tasks(spark):
+    many = spark.range(100_000, numPartitions=2000)
+    assert limit_fan_in(many).rdd.getNumPartitions() <= max(8, 4 * spark.sparkContext.defaultParallelism)
+    assert by_key(ordered.first_rows(many, [F.desc("id")], 2, "rank"), "id", key="rank") == {1: 99_999, 2: 99_998}
+
+
 def test_a_negative_limit_is_refused(skewed):
     with pytest.raises(ValueError):
         ordered.first_rows(skewed, ["id"], -1, "position")
