@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltery.errors import RefusedInput, WriteConflict
 from smeltery.functions.jobs import PROCESSING
 from smeltery.functions.variants import to_json_text
 from smeltery.models import duration, failure_risk, volume
@@ -135,7 +136,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("smeltery").setLevel(logging.INFO)
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
     subject = Warehouse(spark, options.warehouse) if "warehouse" in options else spark
-    _emit(options.run(subject, options), options.output)
+    try:
+        _emit(options.run(subject, options), options.output)
+    except (RefusedInput, WriteConflict) as refusal:
+        raise SystemExit(f"smeltery: {refusal}") from refusal
 
 
 def build_parser() -> ArgumentParser:
@@ -147,7 +151,7 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *arguments: str, about: Callable | None = None) -> None:
-        description = (about or run).__doc__
+        description = (about or run).__doc__.replace("``", "")
         subparser = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])

@@ -51,11 +51,9 @@ def is_new_key() -> Column:
 
 
 def change_details(update_label: str = UPDATED_ROW) -> list[Column]:
-    """What every change set says about a row: ``merge_action``, and the replaced row as ``previous``."""
-    return [
-        F.when(is_new_key(), INSERTED).otherwise(update_label).alias(ACTION),
-        F.when(~is_new_key(), F.struct("stored.*")).alias("previous"),
-    ]
+    """What every change set says about a row: ``merge_action``, and as ``previous`` the row that an update replaces."""
+    action = F.when(is_new_key(), INSERTED).otherwise(update_label)
+    return [action.alias(ACTION), F.struct("stored.*").alias("previous")]
 
 
 def merge_changes(

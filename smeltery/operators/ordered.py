@@ -107,7 +107,7 @@ class Ordering:
         rows, total = (rows.rows, rows.count) if isinstance(rows, Written) else (rows, rows.count())
         wanted = min(max(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), aim_for), total // MIN_SLICE_ROWS)
         samples = SAMPLES_PER_SLICE * min(max(wanted, total // MAX_SLICE_ROWS, MIN_SLICES), MAX_SLICES)
-        sample = rows.select(self._position.alias("position")).sample(min(1.0, samples / max(total, 1)), seed=0)
+        sample = rows.sample(min(1.0, samples / max(total, 1)), seed=0).select(self._position.alias("position"))
         self._cuts, cut_count, self._cut_groups = _choose_cuts(sample)
         self.slices: int = cut_count + 1
 

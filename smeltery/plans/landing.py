@@ -41,7 +41,7 @@ def fetch_recorded_pulls(
 
 
 def inspect_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Each response's outcome and paging members. Unreadable bodies are kept in ``MALFORMED_PAGES``."""
+    """Each response's outcome and paging members. Unreadable bodies are kept in ``malformed_pages``."""
     status, envelope = F.col("http_status"), F.col(ENVELOPE)
     members = {
         _META_COLUMNS.get(name, name): scalar_at(envelope, f"$.meta.{name}", sql_type)

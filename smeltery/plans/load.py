@@ -84,7 +84,7 @@ def land_records(warehouse: Warehouse, responses: DataFrame) -> dict[str, int]:
 
 
 def sort_out_records(warehouse: Warehouse, responses: DataFrame) -> dict[str, int]:
-    """Split the records, with aliases resolved, into ``ACCEPTED_RECORDS`` and the quarantine."""
+    """Split the records, with aliases resolved, into ``accepted_records`` and the quarantine."""
     with warehouse.update() as update, admit_records(update, checked_with_aliases(responses)) as intake:
         update.upsert(ACCEPTED_RECORDS, intake.arrivals)
     return {"accepted": intake.accepted, "rejected": intake.rejected}

@@ -32,13 +32,13 @@ def compact_all(warehouse: Warehouse) -> dict[str, str]:
     }
 
 
-def bucket_layers(warehouse: Warehouse, buckets: int) -> None:
-    """Bucket Bronze and Gold alike by job, for good.
+def bucket_layers(warehouse: Warehouse, buckets: int) -> list[str]:
+    """Bucket Bronze and Gold alike by job, and return their new folders.
 
     From then on a load shuffles only its own input, and promotions, repairs and audits join the two
     layers bucket by bucket. A bucket is read by one task, so aim for a few hundred megabytes in each.
     """
-    concurrently(warehouse.spark, *(partial(compact, warehouse, table, buckets) for table in (BRONZE, GOLD)))
+    return concurrently(warehouse.spark, *(partial(compact, warehouse, table, buckets) for table in (BRONZE, GOLD)))
 
 
 def superseded_folders(warehouse: Warehouse) -> list[str]:

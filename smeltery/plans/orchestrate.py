@@ -38,29 +38,20 @@ class RunReport:
 def run_cycle(warehouse: Warehouse, responses: DataFrame, run_time: datetime) -> RunReport:
     """Upsert all pages into Bronze, merge Bronze into Gold by load time, and log the run.
 
-    Bronze is committed first, then Gold together with the log row. A run that stopped in between is
-    finished, without ingesting again, by calling this with the same ``run_time``.
+    Bronze is committed first, then Gold together with the log row. A run that stopped in between is finished
+    first, without ingesting again. If it had this ``run_time``, that is all there is to do.
     """
+    if stopped := warehouse.snapshot().notes.get(_UNFINISHED_RUN):
+        its_time = datetime.fromisoformat(stopped["run_time"])
+        report = _finish_run(warehouse, its_time, LoadReport(**stopped["ingestion"]), stopped["seconds"])
+        if its_time == run_time:
+            return report
     began = time.monotonic()
-    ingestion = _ingest_once(warehouse, responses, run_time)
     with warehouse.update() as update:
-        gold_rows = store_changes(update, GOLD, pending(update, LOAD_TIME, run_time)).count
-        report = RunReport(ingestion, gold_rows, seconds=time.monotonic() - began)
-        entry = log_entry(
-            warehouse.spark,
-            name=str(run_time),
-            start=run_time,
-            end=run_time + timedelta(seconds=report.seconds),
-            accepted=ingestion.accepted,
-            rejected=ingestion.rejected,
-            keys_inserted=ingestion.inserted,
-            keys_updated=ingestion.updated,
-            gold_rows=gold_rows,
-        )
-        append_entries(update, entry)
-        update.note(_UNFINISHED_RUN, None)
-        update.note("run_cycle", asdict(report))
-    return report
+        ingestion = upsert_responses(update, responses, run_time)
+        seconds = time.monotonic() - began
+        update.note(_UNFINISHED_RUN, {"run_time": str(run_time), "ingestion": asdict(ingestion), "seconds": seconds})
+    return _finish_run(warehouse, run_time, ingestion, seconds)
 
 
 def replay_cycles(warehouse: Warehouse, deliveries: DataFrame) -> dict[str, int]:
@@ -82,11 +73,23 @@ def replay_cycles(warehouse: Warehouse, deliveries: DataFrame) -> dict[str, int]
     return report
 
 
-def _ingest_once(warehouse: Warehouse, responses: DataFrame, run_time: datetime) -> LoadReport:
-    unfinished = warehouse.snapshot().notes.get(_UNFINISHED_RUN)
-    if unfinished and unfinished["run_time"] == str(run_time):
-        return LoadReport(**unfinished["ingestion"])
+def _finish_run(warehouse: Warehouse, run_time: datetime, ingestion: LoadReport, seconds_so_far: float) -> RunReport:
+    began = time.monotonic()
     with warehouse.update() as update:
-        ingestion = upsert_responses(update, responses, run_time)
-        update.note(_UNFINISHED_RUN, {"run_time": str(run_time), "ingestion": asdict(ingestion)})
-    return ingestion
+        gold_rows = store_changes(update, GOLD, pending(update, LOAD_TIME, run_time)).count
+        report = RunReport(ingestion, gold_rows, seconds=round(seconds_so_far + time.monotonic() - began, 3))
+        entry = log_entry(
+            warehouse.spark,
+            name=str(run_time),
+            start=run_time,
+            end=run_time + timedelta(seconds=report.seconds),
+            accepted=ingestion.accepted,
+            rejected=ingestion.rejected,
+            keys_inserted=ingestion.inserted,
+            keys_updated=ingestion.updated,
+            gold_rows=gold_rows,
+        )
+        append_entries(update, entry)
+        update.note(_UNFINISHED_RUN, None)
+        update.note("run_cycle", asdict(report))
+    return report

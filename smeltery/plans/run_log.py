@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,18 +67,16 @@ def log_cycles(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
 def cycle_counts(deliveries: DataFrame, bronze: DataFrame) -> DataFrame:
     """One run per cycle. A key is inserted by the first cycle that brings it, unless Bronze has it."""
     usable = deliveries.where(is_usable())
+    arrivals = deliveries.select("arrival_id", CYCLE, is_usable().alias("usable")).distinct()
     first_seen = usable.groupBy(KEY).agg(F.min(CYCLE).alias(CYCLE))
-    verdict = F.when(is_usable(), "accepted").otherwise("rejected").alias("kind")
-    counted = [
-        deliveries.select(CYCLE, verdict, "arrival_id").distinct().drop("arrival_id"),
-        usable.select(CYCLE, KEY).distinct().select(CYCLE, F.lit("keys")),
-        first_seen.join(bronze.select(KEY), KEY, "left_anti").select(CYCLE, F.lit("keys_inserted")),
-    ]
-    kinds = ("accepted", "rejected", "keys", "keys_inserted")
+    keys = usable.groupBy(CYCLE).agg(F.count_distinct(KEY).alias("keys"))
+    new_keys = first_seen.join(bronze, KEY, "left_anti").groupBy(CYCLE).agg(F.count("*").alias("keys_inserted"))
     return (
-        reduce(DataFrame.union, counted)
-        .groupBy(CYCLE)
-        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
+        arrivals.groupBy(CYCLE)
+        .agg(F.count_if("usable").alias("accepted"), F.count_if(~F.col("usable")).alias("rejected"))
+        .join(keys, CYCLE, "left")
+        .join(new_keys, CYCLE, "left")
+        .fillna(0)
         .withColumns(dict.fromkeys(("name", "start", "end"), F.col(CYCLE)))
         .withColumns({"keys_updated": F.col("keys") - F.col("keys_inserted"), "gold_rows": F.lit(None).cast("bigint")})
     )

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.errors import RefusedInput
 from smeltery.reports.audits import table_sizes
 from smeltery.reports.views import register_views
 from smeltery.schemas import BRONZE, GOLD, LAYERS, Table
@@ -14,10 +15,6 @@ from smeltery.session import concurrently
 from smeltery.sources.warehouse import Update, Warehouse
 
 
-class RefusedInput(ValueError):
-    """Rows that break their table's declaration."""
-
-
 def set_up(warehouse: Warehouse, **existing: DataFrame) -> None:
     """Create Bronze, Gold and the run log where absent, load rows into them, and register the views.
 

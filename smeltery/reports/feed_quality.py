@@ -59,9 +59,8 @@ def feed_health_hourly(responses: DataFrame) -> DataFrame:
     """Good, throttled and failed requests per hour, and how many of the latter a later retry made good."""
     good = F.col("good")
     backwards = [latest_first(F.col(CYCLE)), F.bitwise_not("response_id")]
-    described = with_running(
-        describe_responses(responses), ["pull_id", "page"], backwards, responses, made_good=max_before(good)
-    )
+    parsed = materialize(describe_responses(responses), "responses")
+    described = with_running(parsed, ["pull_id", "page"], backwards, made_good=max_before(good))
     throttled = F.col("http_status").eqNullSafe(HTTP_THROTTLED)
     return described.groupBy(floor_time(F.col(CYCLE), 60).alias("hour_start")).agg(
         F.count("*").alias("responses"),

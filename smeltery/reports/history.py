@@ -10,6 +10,7 @@ from smeltery.functions.times import day_of, seconds_between
 from smeltery.operators.arrivals import ARRIVAL, delivery_arrivals
 from smeltery.operators.ordered import Ordering, count_before, next_row, previous_row
 from smeltery.schemas import CONTACTS, CYCLE, KEY, STATUS, UPDATED
+from smeltery.session import materialize
 
 
 def job_status_history(deliveries: DataFrame) -> DataFrame:
@@ -50,11 +51,12 @@ def status_as_of_daily(deliveries: DataFrame) -> DataFrame:
     """Jobs and contacts per status as the deliveries showed them at the end of each day.
 
     Jobs are not carried through the days one by one. A job's last delivery of a day adds it to one
-    status and takes it from its former one, and only these net movements are accumulated.
+    status and takes it from its former one, and only these net movements are accumulated. No window has
+    more than one row per calendar day.
     """
     arrivals = delivery_arrivals(deliveries).withColumn("as_of_day", day_of(CYCLE))
     state = F.struct(STATUS, F.zeroifnull(CONTACTS).cast("bigint").alias("contacts"))
-    movements = (
+    net_movements = (
         arrivals.groupBy(KEY, "as_of_day")
         .agg(F.max_by(state, ARRIVAL).alias("entered"))
         .withColumn("left", F.lag("entered").over(Window.partitionBy(KEY).orderBy("as_of_day")))
@@ -63,8 +65,8 @@ def status_as_of_daily(deliveries: DataFrame) -> DataFrame:
         .groupBy("as_of_day", F.col("state")[STATUS].alias(STATUS))
         .agg(F.sum("sign").alias("jobs"), F.expr("sum(sign * state.contacts)").alias(CONTACTS))
     )
-    # Every window here has at most one row per calendar day.
-    days = arrivals.select("as_of_day").distinct()
+    movements = materialize(net_movements, "movements").rows
+    days = movements.select("as_of_day").distinct()
     by_day = Window.partitionBy(STATUS).orderBy("as_of_day")
     last_day = F.coalesce(F.lead("as_of_day").over(by_day) - 1, days.agg(F.max("as_of_day")).scalar())
     levels = movements.withColumns(

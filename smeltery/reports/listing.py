@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.errors import RefusedInput
 from smeltery.functions.jobs import size_band_nullable
 from smeltery.functions.text import leading_integer, lower_unicode
 from smeltery.functions.times import day_of, latest_first, moment, parse_time
@@ -130,12 +131,12 @@ def listing_page(
     since: str | None = None,
     until: str | None = None,
 ) -> DataFrame:
-    """One request as one nested row ``(meta, data)``. Raises ``ValueError`` if the request is refused."""
+    """One request as one nested row ``(meta, data)``. Raises ``RefusedInput`` if the request is refused."""
     texts = [F.lit(value).cast("string") for value in (page, limit, workspace, status, since, until)]
     request = gold.sparkSession.range(1, numPartitions=1).select("id", *texts).toDF(*LISTING_REQUESTS.columns)
     parsed = parse_requests(request).first()
     if parsed.refused:
-        raise ValueError(f"invalid listing request: {page=}, {limit=}, {since=}, {until=}")
+        raise RefusedInput(f"invalid listing request: {page=}, {limit=}, {since=}, {until=}")
     matching = filter_jobs(gold, parsed.scope_workspace, parsed.scope_status, parsed.since, parsed.until)
     page_end = parsed.page_no * parsed.page_size
     if page_end <= MAX_TOP_ROWS:

@@ -67,10 +67,11 @@ def workspace_identity_groups(deliveries: DataFrame, bronze: DataFrame) -> DataF
 
     # Every workspace is some job's least or is linked to a lesser one, and each job counts at its least.
     members = materialize(
-        homes.rows.selectExpr(f"home AS {WORKSPACE}", "true AS is_job")
+        homes.rows.groupBy(F.col("home").alias(WORKSPACE))
+        .count()
         .unionByName(components, allowMissingColumns=True)
         .groupBy(WORKSPACE)
-        .agg(F.coalesce(F.min("root"), WORKSPACE).alias("group_id"), F.count("is_job").alias("jobs")),
+        .agg(F.coalesce(F.min("root"), WORKSPACE).alias("group_id"), F.sum("count").alias("jobs")),
         "members",
     )
     sizes = members.rows.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("jobs").alias("group_jobs"))

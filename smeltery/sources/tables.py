@@ -17,7 +17,8 @@ def read_table(spark: SparkSession, table: Table, *locations: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, table: Table, location: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at ``location``, and those that land there later, as a stream."""
-    reader = spark.readStream.schema(table.ddl)
+    # By default Spark would pass over a file that lands with a date a week older than the newest one's.
+    reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts a folder or a pattern, but no single file. A pattern covers both.

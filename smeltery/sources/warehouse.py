@@ -25,6 +25,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.errors import WriteConflict
 from smeltery.operators.merge import apply_changes, first_per_key
 from smeltery.operators.skew import can_broadcast
 from smeltery.schemas import Table
@@ -40,10 +41,6 @@ logger = logging.getLogger(__name__)
 _publishing = threading.Lock()
 
 
-class WriteConflict(FileExistsError):
-    """Another job has changed a table that this one changed too. Nothing was published; run it again."""
-
-
 @dataclass(frozen=True)
 class Layout:
     """A table's stored columns and its folders, oldest first. With ``buckets``, the base is one bucketed folder."""
@@ -189,7 +186,10 @@ class Update(Snapshot):
             version = latest.version + 1
             layouts = {name: asdict(layout) for name, layout in (latest.tables | tables).items()}
             state = json.dumps({"version": version, "tables": layouts, "notes": latest.notes | notes}, default=str)
-            files.publish_text(self.spark, f"{self.location}/_commits/{version:010d}.json", state)
+            try:
+                files.publish_text(self.spark, f"{self.location}/_commits/{version:010d}.json", state)
+            except FileExistsError as taken:
+                raise WriteConflict("another application committed at the same moment") from taken
 
     def _lay_out(self, table: Table, **where: Any) -> None:
         self.tables[table.name] = Layout(dict(table.columns), list(table.key), **where)

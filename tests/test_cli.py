@@ -60,6 +60,11 @@ def test_a_trained_model_scores_the_running_jobs(spark, run, awkward, awkward_di
     assert {row[s.KEY] for row in scored if row["predicted_minutes"] > 0} == running
 
 
+def test_a_refused_request_ends_with_a_message(run, tmp_path):
+    with pytest.raises(SystemExit, match="invalid listing request"):
+        run("list", tmp_path, "--page", -1)
+
+
 def test_each_job_takes_what_its_command_passes():
     for job, table, settings in JOBS.values():
         names = [setting.removeprefix("--").replace("-", "_") for setting in settings]

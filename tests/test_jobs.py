@@ -1,4 +1,7 @@
-"""What the batch jobs do besides their main table: reports, quarantine, reruns and restarts."""
+"""What the batch jobs do besides their main table: reports, quarantine, reruns and restarts.
+
+All rows are made up for these tests, including the deliberately corrupted response bodies.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from pathlib import Path
 import pytest
 
 from smeltery import schemas as s
+from smeltery.errors import RefusedInput
 from smeltery.operators.gold import BACKFILL
 from smeltery.plans import by_day, erase, landing, load, orchestrate, promote, run_log, setup
 from smeltery.plans.steps import MergeReport, read_published
@@ -89,13 +93,25 @@ def test_a_stored_summary_starts_afresh_after_another_job_changed_gold(filled):
     assert set(map(tuple, summary.collect())) == {("EM_PROCESSAMENTO", 2, 1), (None, 1, -1)}
 
 
-def test_a_stopped_run_is_finished_and_logged_once(filled, pages, monkeypatch):
+@pytest.fixture
+def stopped_run(filled, pages, monkeypatch):
+    """A run at ``NOW`` that stopped after writing Gold and before logging."""
+
     def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(orchestrate, "append_entries", stop)
         orchestrate.run_cycle(filled, pages, NOW)
+
+
+def test_the_next_run_first_finishes_a_stopped_one(spark, filled, stopped_run):
+    assert orchestrate.run_cycle(filled, frame(spark, s.RESPONSES, []), at(605)).gold_rows_written == 0
+    assert by_key(filled.read(s.RUN_LOG), "quantidade_processada", key=s.RUN_START) == {NOW: 3, at(605): 0}
+    assert by_key(filled.read(s.GOLD), s.STAMP)[D] == NOW
+
+
+def test_a_stopped_run_is_finished_and_logged_once(filled, pages, stopped_run):
     assert (filled.read(s.BRONZE).count(), filled.read(s.GOLD).count()) == (3, 2)
 
     report = orchestrate.run_cycle(filled, pages, NOW)
@@ -159,7 +175,7 @@ def test_setting_up_twice_stores_every_row_once(spark, warehouse, awkward):
     ],
 )
 def test_setup_refuses_bad_input(spark, warehouse, spoil, complaint):
-    with pytest.raises(setup.RefusedInput, match=complaint):
+    with pytest.raises(RefusedInput, match=complaint):
         setup.set_up(warehouse, gold_enriquecimentos=spoil(frame(spark, s.GOLD, [job(A)])))
     assert warehouse.snapshot().version == 0
 

@@ -52,6 +52,16 @@ def test_a_string_that_looks_like_an_object_stays_a_string(spark):
     }
 
 
+def test_extreme_json_stops_nothing(spark):
+    """These made-up values are well-formed, but the first two exceed the parser's limits."""
+    values = ["[" * 5000 + "]" * 5000, "1" * 2000, "[" * 300 + "]" * 300, "1e999", '"\\ud800"', '{"a": 1, "a": 2}']
+    record = json.dumps(VALID).removesuffix("}")
+    bodies = [f'{{"data": [{record}, "extra": {value}}}]}}' for value in values]
+    responses = frame(spark, s.RESPONSES, (response(number, body) for number, body in enumerate(bodies)))
+    assert by_key(checked_with_aliases(responses), "reasons", key="response_id") == dict.fromkeys(range(2, 6), "")
+    assert by_key(describe_responses(responses), "good", key="response_id") == {n: n >= 2 for n in range(6)}
+
+
 def test_missing_null_and_zero_counts(spark):
     counts = [{}, {s.CONTACTS: None}, {s.CONTACTS: 0}, {s.CONTACTS: 0, "total_contacts": 7}]
     counts += [{s.CONTACTS: "0", "total_contacts": 7}, {"total_contacts": 0}]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from functools import partial
 from pathlib import Path
@@ -111,6 +112,15 @@ def test_a_stream_that_lost_its_progress_skips_nothing(warehouse, inbox, tmp_pat
     assert by_key(restored.read(events.JOB_VERSIONS), s.WORKSPACE) == {"a": "w", "b": "w"}
 
 
+def test_a_file_that_lands_with_an_old_date_is_read(warehouse, inbox):
+    land(inbox, s.DELIVERIES, [job("a", arrival_id=1)])
+    events.start_distinct_versions(warehouse, str(inbox), CATCH_UP).awaitTermination()
+    land(inbox, s.DELIVERIES, [job("b", arrival_id=2)])
+    os.utime(inbox / "1.parquet", (0, 0))
+    events.start_distinct_versions(warehouse, str(inbox), CATCH_UP).awaitTermination()
+    assert warehouse.read(events.JOB_VERSIONS).count() == 2
+
+
 def test_the_drill_logs_each_batch_and_quarantines_each_arrival_once(spark, warehouse, awkward, tmp_path):
     rows = awkward[s.DELIVERIES.name]
     recovery.run_recovery_drill(warehouse, frame(spark, s.DELIVERIES, rows).coalesce(1), str(tmp_path / "landed"))

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from smeltery.errors import WriteConflict
 from smeltery.plans.maintenance import compact, compact_all, superseded_folders
 from smeltery.schemas import Table
 from smeltery.sources import warehouse as warehouse_module
-from smeltery.sources.warehouse import Warehouse, WriteConflict
+from smeltery.sources.warehouse import Warehouse
 from tests.support import by_key, fill, frame
 
 STOCK = Table("stock", {"item": "int", "amount": "int"}, key=("item",))
