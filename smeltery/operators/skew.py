@@ -26,6 +26,11 @@ def can_broadcast(row_bound: int) -> bool:
     return row_bound <= MAX_BROADCAST_ROWS
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows may be broadcast. Unlike a count, this stops reading once there are too many."""
+    return not rows.select().offset(MAX_BROADCAST_ROWS).take(1)
+
+
 def broadcast_if_within(rows: DataFrame, row_bound: int) -> DataFrame:
     """Broadcast rows whose proven bound is small, and leave any others to a shuffle join."""
     return F.broadcast(rows) if can_broadcast(row_bound) else rows

@@ -5,5 +5,5 @@ SELECT response_id, pos, pull_id, cycle_at, page,
             WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
             ELSE 'number' END AS json_kind,
        if(json_type(record, '$.id_enriquecimento') = 'VARCHAR', record ->> 'id_enriquecimento', NULL) AS raw_id,
-       coalesce(record::VARCHAR, 'null') AS record_json
+       record_json
 FROM records

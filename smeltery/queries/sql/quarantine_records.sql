@@ -1,6 +1,6 @@
 WITH
 -- include: fields_with_aliases
 -- include: valid_records
-SELECT response_id, pos, reasons, coalesce(record::VARCHAR, 'null') AS record_json
+SELECT response_id, pos, reasons, record_json
 FROM checked
 WHERE reasons <> ''

@@ -29,7 +29,7 @@ arrivals AS (
     SELECT lower(id_enriquecimento) AS id_enriquecimento, id_workspace, nome_workspace,
            contacts AS total_contatos, tipo_contato, status_processamento,
            created AS data_criacao, updated AS data_atualizacao,
-           record::VARCHAR AS payload_original, response_id, pos, page, cycle_at,
+           record_json AS payload_original, response_id, pos, page, cycle_at,
            row_number() OVER (ORDER BY cycle_at, response_id, pos) AS seq
     FROM checked
     WHERE reasons = ''

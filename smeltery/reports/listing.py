@@ -19,7 +19,7 @@ from smeltery.functions.text import leading_integer, lower_unicode
 from smeltery.functions.times import day_of, latest_first, moment, parse_time
 from smeltery.operators.gold import derived_columns
 from smeltery.operators.ordered import SLICE, Ordering, count_before, first_rows
-from smeltery.operators.skew import broadcast_if_within
+from smeltery.operators.skew import broadcast_if_within, lookup_join
 from smeltery.schemas import (
     BAND,
     CONTACTS,
@@ -105,16 +105,16 @@ def list_jobs(gold: DataFrame, requests: DataFrame) -> DataFrame:
     page_end = F.col("page_no").cast("bigint") * F.col("page_size")
     page_start = page_end - F.col("page_size") + 1
     through_slice = F.sum("matches").over(Window.partitionBy("request_id").orderBy(SLICE))
-    wanted = (
+    holding_pages = (
         _count_matches(jobs, accepted.rows, accepted.count, SLICE)
         .withColumn("ahead", through_slice - F.col("matches"))
         .where((F.col("ahead") < page_end) & (F.col("ahead") + F.col("matches") >= page_start))
     )
+    wanted = materialize(holding_pages, "slices")
     in_slice = F.row_number().over(Window.partitionBy("request_id", SLICE).orderBy(*_newest_first(STAMP)))
-    # A wanted slice holds at least one row of its page, which bounds their number.
     return (
-        _in_scopes(jobs)
-        .join(broadcast_if_within(wanted, accepted.count * MAX_PAGE_SIZE), [*_SCOPE, SLICE])
+        _in_scopes(lookup_join(jobs, wanted.rows.select(SLICE).distinct(), [SLICE], KEY, ordering.slices))
+        .join(broadcast_if_within(wanted.rows, wanted.count), [*_SCOPE, SLICE])
         .where(_in_period())
         .withColumn(POSITION, F.col("ahead") + in_slice)
         .where(F.col(POSITION).between(page_start, page_end))
@@ -258,20 +258,18 @@ def _in_period() -> Column:
 def _count_matches(jobs: DataFrame, accepted: DataFrame, request_count: int, *by: str) -> DataFrame:
     """The requests with their number of ``matches``, per value of the columns ``by``.
 
-    Jobs are counted per scope and day, and per exact stamp only on days in which some period ends.
+    Jobs are first counted in cells as coarse as the requests allow. Workspaces that no request names are
+    lumped together, and so are a day's stamps unless some period begins or ends on that day.
     """
 
-    def small(rows: DataFrame) -> DataFrame:
-        return broadcast_if_within(rows, 2 * request_count)
-
-    bound_days = accepted.select(*_SCOPE, F.explode(F.array(day_of("since"), day_of("until"))).alias("day"))
-    coarse_stamp = F.when(F.col("has_bound"), F.col(STAMP)).otherwise(F.col("day").cast("timestamp_ntz"))
-    cells = (
-        _in_scopes(jobs.withColumn("day", day_of(STAMP)))
-        .join(small(accepted.select(_SCOPE)), _SCOPE, "left_semi")
-        .join(small(bound_days.distinct().withColumn("has_bound", F.lit(True))), [*_SCOPE, "day"], "left")
-        .groupBy(*_SCOPE, *by, coarse_stamp.alias(STAMP))
-        .count()
-    )
-    matched = cells.join(small(accepted), _SCOPE).where(_in_period())
+    def flagged(rows: DataFrame, column: str, values: Column, flag: str) -> DataFrame:
+        listed = accepted.select(values.alias(column), F.lit(True).alias(flag)).distinct()
+        return lookup_join(rows, listed, [column], KEY, 2 * request_count, "left")
+
+    jobs = flagged(jobs.withColumn("day", day_of(STAMP)), WORKSPACE, F.col("scope_workspace"), "is_named")
+    jobs = flagged(jobs, "day", F.explode(F.array(day_of("since"), day_of("until"))), "has_bound")
+    workspace = F.when(F.col("is_named"), F.col(WORKSPACE))
+    stamp = F.when(F.col("has_bound"), F.col(STAMP)).otherwise(F.col("day").cast("timestamp_ntz"))
+    cells = jobs.groupBy(workspace.alias(WORKSPACE), STATUS, stamp.alias(STAMP), *by).count()
+    matched = _in_scopes(cells).join(broadcast_if_within(accepted, request_count), _SCOPE).where(_in_period())
     return matched.groupBy(*accepted.columns, *by).agg(F.sum("count").alias("matches"))

@@ -61,6 +61,10 @@ class Table:
         """The same table seen with extra columns, which are null in rows stored without them."""
         return replace(self, columns={**self.columns, **columns})
 
+    def only(self, *columns: str) -> Table:
+        """The same table seen with just some of its columns."""
+        return replace(self, columns={column: self.columns[column] for column in columns})
+
 
 JOB_FIELDS = {
     KEY: "string",

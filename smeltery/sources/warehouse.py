@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from smeltery.errors import WriteConflict
 from smeltery.operators.merge import apply_changes, first_per_key
-from smeltery.operators.skew import can_broadcast
+from smeltery.operators.skew import can_broadcast, is_small
 from smeltery.schemas import Table
 from smeltery.sources import files
 from smeltery.sources.buckets import read_bucketed, write_bucketed
@@ -89,10 +89,10 @@ class Snapshot:
     def read_matching(self, table: Table, keys: DataFrame, key_count: int | None = None) -> DataFrame:
         """At least the rows that match one of ``keys``, for a join with them.
 
-        Few keys are broadcast to the scans, so a small batch never shuffles or sorts a large table. They
-        are counted first, unless the caller knows their number.
+        Few keys are broadcast to the scans, so a small batch never shuffles or sorts a large table. Their
+        number is checked first, unless the caller knows it.
         """
-        few = self.folders(table) and can_broadcast(keys.count() if key_count is None else key_count)
+        few = self.folders(table) and (is_small(keys) if key_count is None else can_broadcast(key_count))
         return self._read(table, F.broadcast(keys) if few else None)
 
     def _read(self, table: Table, keys: DataFrame | None) -> DataFrame:

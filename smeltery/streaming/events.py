@@ -12,7 +12,7 @@ from smeltery.functions.times import interval
 from smeltery.operators.arrivals import is_usable
 from smeltery.operators.skew import lookup_join
 from smeltery.plans.steps import append_unseen
-from smeltery.schemas import CYCLE, DELIVERIES, JOB_FIELDS, KEY, STATUS, UPDATED, Table
+from smeltery.schemas import CYCLE, DELIVERIES, JOB_FIELDS, KEY, STATUS, UPDATED, WORKSPACE, Table
 from smeltery.session import meanwhile
 from smeltery.sources.files import Written
 from smeltery.sources.warehouse import Update, Warehouse
@@ -74,7 +74,8 @@ def start_failure_alerts(
         unseen = append_unseen(batch.update, _SEEN_OUTCOMES, outcomes, KEY).rows
         batch.update.replace(FAILURE_WINDOWS, _add_to_windows(batch.update.read(FAILURE_WINDOWS), unseen))
 
-    return follow_folder(warehouse, "failure_alerts", DELIVERIES, deliveries_folder, step, schedule)
+    needed = DELIVERIES.only(KEY, STATUS, UPDATED)
+    return follow_folder(warehouse, "failure_alerts", needed, deliveries_folder, step, schedule)
 
 
 def start_stall_alerts(
@@ -94,7 +95,8 @@ def start_stall_alerts(
         overdue = (deadline < clock.result()) & (finished.isNull() | (finished > deadline))
         return update.replace(STALLED_JOBS, update.read(_JOB_PROGRESS).where(overdue)).count
 
-    return follow_folder(warehouse, "stall_alerts", DELIVERIES, deliveries_folder, step, schedule)
+    needed = DELIVERIES.only(CYCLE, KEY, WORKSPACE, STATUS, UPDATED)
+    return follow_folder(warehouse, "stall_alerts", needed, deliveries_folder, step, schedule)
 
 
 def _add_to_windows(windows: DataFrame, outcomes: DataFrame) -> DataFrame:

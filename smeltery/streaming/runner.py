@@ -56,7 +56,10 @@ def wall_clock() -> datetime:
 def follow_folder(
     warehouse: Warehouse, job: str, table: Table, folder: str, step: Callable[[Batch], object], schedule: Schedule
 ) -> StreamingQuery:
-    """Apply ``step`` exactly once to each batch of the rows of ``table`` that land in a folder."""
+    """Apply ``step`` exactly once to each batch of the rows of ``table`` that land in a folder.
+
+    Spark reads all of the table's columns for each use of a batch, so declare no more than the step needs.
+    """
 
     def commit_once(rows: DataFrame, number: int) -> None:
         target = Warehouse(rows.sparkSession, warehouse.location)

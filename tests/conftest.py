@@ -59,7 +59,7 @@ def awkward_dir(awkward: dict[str, list[Record]], tmp_path_factory: pytest.TempP
 @pytest.fixture
 def nothing_is_small(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Take the paths that tables too large to broadcast take."""
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -46,7 +46,6 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_JSON_COLUMNS = {"record_json", schemas.PAYLOAD}
 
 
 def at(minutes: float) -> datetime:
@@ -112,14 +111,14 @@ def run_sql(sql: str, data_dir: Path) -> pa.Table:
 
 
 def assert_matches_sql(rows: DataFrame, sql: str, data_dir: Path) -> None:
-    """The same columns, types and rows, in any row order. JSON text is compared by value."""
+    """The same columns, types and rows, in any row order."""
     actual, expected = rows.toArrow(), run_sql(sql, data_dir)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_records(actual.to_pylist(), expected.to_pylist())
 
 
 def assert_same_records(actual: Iterable[Record], expected: Iterable[Record]) -> None:
-    found, wanted = Counter(map(_comparable, actual)), Counter(map(_comparable, expected))
+    found, wanted = (Counter(tuple(row.values()) for row in rows) for rows in (actual, expected))
     unexpected, missing = sorted(found - wanted, key=repr), sorted(wanted - found, key=repr)
     assert not unexpected and not missing, (
         f"{len(unexpected)} unexpected: {unexpected[:2]}\n{len(missing)} missing: {missing[:2]}"
@@ -136,14 +135,3 @@ def run_side_by_side(
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
     with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
         return {name: pool.submit(check, spark.newSession(), name) for name in names}
-
-
-def _comparable(row: Record) -> tuple:
-    return tuple(_canonical_json(value) if column in _JSON_COLUMNS else value for column, value in row.items())
-
-
-def _canonical_json(text: str | None) -> str | None:
-    try:
-        return text and json.dumps(json.loads(text), sort_keys=True)
-    except ValueError:
-        return text

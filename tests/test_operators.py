@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.operators import ordered
 from smeltery.operators.graphs import connected_components, find_roots
 from smeltery.operators.intervals import covering_intervals
-from smeltery.operators.skew import colocate_unless_skewed, limit_fan_in, lookup_join
+from smeltery.operators.skew import MAX_BROADCAST_ROWS, colocate_unless_skewed, is_small, limit_fan_in, lookup_join
 from smeltery.schemas import Table
 from smeltery.session import materialize
 from tests.support import assert_same_records, by_key, frame, records
@@ -75,6 +75,11 @@ def test_top_rows_come_from_a_bounded_number_of_tasks(spark):
     assert by_key(ordered.first_rows(many, [F.desc("id")], 2, "rank"), "id", key="rank") == {1: 99_999, 2: 99_998}
 
 
+def test_the_size_check_is_exact_and_stops_early(spark):
+    sizes = [0, MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS + 1, 10**15]
+    assert [is_small(spark.range(size).where("id >= 0")) for size in sizes] == [True, True, False, False]
+
+
 def test_a_negative_limit_is_refused(skewed):
     with pytest.raises(ValueError):
         ordered.first_rows(skewed, ["id"], -1, "position")

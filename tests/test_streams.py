@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from smeltery import schemas as s
+from smeltery.plans.maintenance import bucket_layers
 from smeltery.plans.steps import read_published
 from smeltery.queries.inputs import trial_warehouse
 from smeltery.queries.sql import statements
-from smeltery.sources.warehouse import Warehouse
+from smeltery.sources.warehouse import MAX_CHANGE_FOLDERS, Warehouse
 from smeltery.streaming import bronze, cycles, events, gold, recovery
 from smeltery.streaming.runner import CATCH_UP, Schedule, follow_folder
 from tests.support import arrow_table, assert_matches_sql, at, by_key, frame, job, records, run_side_by_side
@@ -85,6 +86,21 @@ def test_batches_too_large_to_broadcast(spark, awkward, awkward_dir, inbox, noth
     check_in_three_batches(spark, awkward, awkward_dir, inbox, name)
 
 
+@pytest.mark.thorough
+def test_several_streams_share_a_bucketed_warehouse_over_many_batches(spark, awkward, awkward_dir, inbox):
+    warehouse = trial_warehouse(spark, str(awkward_dir), s.BRONZE, s.GOLD)
+    bucket_layers(warehouse, 3)
+    batches = MAX_CHANGE_FOLDERS + 2
+    for number in range(batches):
+        land(inbox, s.DELIVERIES, awkward[s.DELIVERIES.name][number::batches])
+    names = ["stream_bronze_upsert", "stream_overview", "stream_stalled_jobs"]
+    for stream in [STREAMS[name][0](warehouse, str(inbox), FILE_BY_FILE) for name in names]:
+        stream.awaitTermination()
+    assert len(warehouse.snapshot().folders(s.BRONZE)) < batches, "change folders were combined"
+    for name in [*names, "stream_late_updates"]:
+        assert_matches_sql(STREAMS[name][-1](warehouse), statements()[name], awkward_dir)
+
+
 def test_a_batch_that_was_committed_but_not_acknowledged_is_skipped(warehouse, inbox):
     def run():
         def step(batch):
