@@ -104,10 +104,7 @@ class Ordering:
         self._position = F.struct(
             self._group.alias("group"), *(term.alias(f"term_{n}") for n, term in enumerate(self._order))
         )
-        rows, total = (rows.rows, rows.count) if isinstance(rows, Written) else (rows, rows.count())
-        wanted = min(max(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), aim_for), total // MIN_SLICE_ROWS)
-        samples = SAMPLES_PER_SLICE * min(max(wanted, total // MAX_SLICE_ROWS, MIN_SLICES), MAX_SLICES)
-        sample = rows.sample(min(1.0, samples / max(total, 1)), seed=0).select(self._position.alias("position"))
+        sample = _sample(rows, aim_for).select(self._position.alias("position"))
         self._cuts, cut_count, self._cut_groups = _choose_cuts(sample)
         self.slices: int = cut_count + 1
 
@@ -178,6 +175,14 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, posit
     return limit_fan_in(rows).orderBy(*order).limit(limit).select(number.alias(position), "*")
 
 
+def _sample(source: DataFrame | Written, aim_for: int) -> DataFrame:
+    """About ``SAMPLES_PER_SLICE`` rows for each slice that a table of this size should have."""
+    rows, total = (source.rows, source.count) if isinstance(source, Written) else (source, source.count())
+    wanted = min(max(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), aim_for), total // MIN_SLICE_ROWS)
+    slices = min(max(wanted, total // MAX_SLICE_ROWS, MIN_SLICES), MAX_SLICES)
+    return rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1)), seed=0)
+
+
 def _choose_cuts(sample: DataFrame) -> tuple[Column, int, list[int]]:
     """The sorted cuts as an array constant, their number, and the hashes of their groups.
 

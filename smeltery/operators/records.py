@@ -91,7 +91,7 @@ def normalize_aliases(records: DataFrame) -> DataFrame:
     # As text, 0 and "0" look alike, so the few records with such a value are read again with their types.
     in_doubt = F.arrays_overlap(F.array(*ALIASES), F.lit(_ZERO_OR_FALSE))
     unset = [
-        F.expr(f"({field} IS NULL OR {field} = '' OR to_json(typed.{field}) IN ('0', 'false')) <=> true AS {field}")
+        F.expr(f"(coalesce({field}, '') = '' OR to_json(typed.{field}) IN ('0', 'false')) IS TRUE").alias(field)
         for field in ALIASES
     ]
     resolved = {field: F.expr(f"if(unset.{field}, {alias}, {field})") for field, alias in ALIASES.items()}

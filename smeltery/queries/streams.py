@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans.steps import read_published
-from smeltery.queries.inputs import location, read, trial_warehouse
+from smeltery.queries.inputs import location, trial_warehouse
 from smeltery.schemas import BRONZE, DELIVERIES, GOLD, RESPONSES
-from smeltery.session import scratch_folder
 from smeltery.streaming import bronze, cycles, events, gold, recovery
 from smeltery.streaming.runner import CATCH_UP
 
@@ -35,8 +34,7 @@ def stream_orchestrated_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account of every delivery after a load that was stopped in mid-batch and restarted."""
-    landing = f"{scratch_folder(spark, 'drill')}/deliveries"
-    return recovery.run_recovery_drill(trial_warehouse(spark, data_dir), read(spark, data_dir, DELIVERIES), landing)
+    return recovery.run_recovery_drill(trial_warehouse(spark, data_dir), location(data_dir, DELIVERIES))
 
 
 def stream_late_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,8 +17,9 @@ from smeltery.operators.ordered import sum_before, with_running
 from smeltery.plans.run_log import log_entry
 from smeltery.plans.steps import append_unseen
 from smeltery.schemas import BRONZE, CYCLE, DELIVERIES, FIRST_LOADED, RUN_LOG, Table
-from smeltery.session import concurrently, materialize
+from smeltery.session import concurrently, materialize, scratch_folder
 from smeltery.sources.files import count_matching
+from smeltery.sources.tables import read_table
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.bronze import upsert_deliveries
 from smeltery.streaming.runner import CATCH_UP, EVERY_CYCLE, Batch, Schedule, follow_folder, wall_clock
@@ -75,18 +76,14 @@ def delivery_account(warehouse: Warehouse) -> DataFrame:
     return account.withColumn("keys_so_far", F.col("keys_so_far") + F.col("new_keys"))
 
 
-def run_recovery_drill(
-    warehouse: Warehouse, deliveries: DataFrame, landing_folder: str, batches: int = 3, stop_in: int = 1
-) -> DataFrame:
-    """Load deliveries in several batches, stopping once between a Bronze write and its log row.
+def run_recovery_drill(warehouse: Warehouse, deliveries_folder: str, batches: int = 3, stop_in: int = 1) -> DataFrame:
+    """Load deliveries in about so many batches, stopping once between a Bronze write and its log row.
 
-    The deliveries are landed in the new folder ``landing_folder``. The stream fails in the batch numbered
-    ``stop_in``, from 0, and is restarted from its saved progress. Returns the ``delivery_account``.
+    The stream fails in the batch numbered ``stop_in``, from 0, and is restarted from its saved progress.
+    Returns the ``delivery_account``.
     """
-    rows_per_file = max(1, math.ceil(deliveries.count() / batches))
-    deliveries.write.option("maxRecordsPerFile", rows_per_file).parquet(landing_folder)
-    files = count_matching(warehouse.spark, f"{landing_folder}/*.parquet")
-    schedule = replace(CATCH_UP, files_per_batch=math.ceil(files / batches))
+    folder = _in_several_files(warehouse.spark, deliveries_folder, batches)
+    schedule = replace(CATCH_UP, files_per_batch=math.ceil(_file_count(warehouse.spark, folder) / batches))
     stopped = threading.Event()
 
     def stop(batch: Batch) -> None:
@@ -95,9 +92,22 @@ def run_recovery_drill(
             raise DrillStop(f"stopped on purpose in batch {batch.name}")
 
     try:
-        start_accounted_load(warehouse, landing_folder, schedule, before_logging=stop).awaitTermination()
+        start_accounted_load(warehouse, folder, schedule, before_logging=stop).awaitTermination()
     except StreamingQueryException:
         if not stopped.is_set():
             raise
-    start_accounted_load(warehouse, landing_folder, schedule).awaitTermination()
+    start_accounted_load(warehouse, folder, schedule).awaitTermination()
     return delivery_account(warehouse)
+
+
+def _in_several_files(spark: SparkSession, location: str, files: int) -> str:
+    """A batch takes whole files, so deliveries in too few of them are copied into more, in scratch space."""
+    if _file_count(spark, location) >= files:
+        return location
+    deliveries, copy = read_table(spark, DELIVERIES, location), f"{scratch_folder(spark, 'drill')}/deliveries"
+    deliveries.write.option("maxRecordsPerFile", max(1, math.ceil(deliveries.count() / files))).parquet(copy)
+    return copy
+
+
+def _file_count(spark: SparkSession, folder: str) -> int:
+    return count_matching(spark, f"{folder}/[^_.]*")

@@ -18,7 +18,7 @@ from smeltery.queries.sql import statements
 from smeltery.sources.warehouse import MAX_CHANGE_FOLDERS, Warehouse
 from smeltery.streaming import bronze, cycles, events, gold, recovery
 from smeltery.streaming.runner import CATCH_UP, Schedule, follow_folder
-from tests.support import arrow_table, assert_matches_sql, at, by_key, frame, job, records, run_side_by_side
+from tests.support import arrow_table, assert_matches_sql, at, by_key, job, records, run_side_by_side
 
 FILE_BY_FILE = Schedule(interval_seconds=None, files_per_batch=1)
 
@@ -137,9 +137,12 @@ def test_a_file_that_lands_with_an_old_date_is_read(warehouse, inbox):
     assert warehouse.read(events.JOB_VERSIONS).count() == 2
 
 
-def test_the_drill_logs_each_batch_and_quarantines_each_arrival_once(spark, warehouse, awkward, tmp_path):
+@pytest.mark.parametrize("files", [1, 3])
+def test_the_drill_logs_each_batch_and_quarantines_each_arrival_once(warehouse, awkward, inbox, files):
     rows = awkward[s.DELIVERIES.name]
-    recovery.run_recovery_drill(warehouse, frame(spark, s.DELIVERIES, rows).coalesce(1), str(tmp_path / "landed"))
+    for number in range(files):
+        land(inbox, s.DELIVERIES, rows[number::files])
+    recovery.run_recovery_drill(warehouse, str(inbox))
     rejected = {row["arrival_id"] for row in rows if None in (row[s.KEY], row[s.WORKSPACE])}
     log = records(warehouse.read(s.RUN_LOG))
     assert len({entry["id"] for entry in log}) == len(log) == 3
