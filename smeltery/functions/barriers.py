@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,8 @@ def evaluated_once(value: Column) -> Column:
 def fields_evaluated_once(struct: Column) -> Column:
     """Like ``evaluated_once``, with a column for each field of the struct."""
     return F.inline(F.array(struct))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` within one expression, evaluating ``value`` once however often the body mentions it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

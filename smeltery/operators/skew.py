@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.columns import spare_name
 from smeltery.session import shuffle_partitions
 
 # Rows of a few short columns: some tens of megabytes at most.
@@ -38,7 +39,7 @@ def broadcast_if_within(rows: DataFrame, row_bound: int) -> DataFrame:
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left or anti join in which null matches null."""
-    twins = {column: f"_right_{column}" for column in on}
+    twins = {column: spare_name(f"right_{column}", left, right) for column in on}
     matches = [F.col(column).eqNullSafe(F.col(twin)) for column, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
@@ -58,9 +59,10 @@ def lookup_join(
     key_hash, hashes = F.xxhash64(*on), list(hot)
     salts_by_hash = F.map_from_arrays(F.lit(hashes), F.lit([SALTS_PER_TASK * shares for shares in hot.values()]))
     salts = F.when(key_hash.isin(hashes), salts_by_hash[key_hash]).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(spread, copies, [*on, "_salt"], how).drop("_salt")
+    salt = spare_name("salt", rows, lookup)
+    spread = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(spread, copies, [*on, salt], how).drop(salt)
 
 
 def colocate_unless_skewed(rows: DataFrame, key: Sequence[str]) -> DataFrame:

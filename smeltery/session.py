@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
+import os
+import threading
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from smeltery.sources import files
 
+# The environment variable through which a local run without ``spark.checkpoint.dir`` names its scratch folder.
+LOCAL_SCRATCH = "SMELTERY_LOCAL_SCRATCH"
+
+# Python workers hold several copies of a batch, outside the heap that the executor accounts for.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = "4m"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes wide plans several times slower to build.
@@ -21,8 +32,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM interprets any longer method, which is slower than not generating it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    ARROW_BATCH_SETTING: ARROW_BATCH_BYTES,
 }
 
+# Writes rows to scratch space under a purpose, measuring any aggregates that are given by name.
+Stage = Callable[..., files.Written]
+
+_PACKAGE_ARCHIVE = "smeltery-package.zip"
+_sharing = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Sizing and ``spark.checkpoint.dir`` are left to the cluster."""
@@ -30,6 +48,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the library's size of Arrow batches, unless it has chosen one."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that Python tasks can import it without an installation."""
+    with _sharing:
+        if any(file.endswith(_PACKAGE_ARCHIVE) for file in spark.sparkContext.listFiles):
+            return
+        package, content = Path(__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        location = f"{scratch_folder(spark, 'package')}/{_PACKAGE_ARCHIVE}"
+        files.publish(spark, location, content.getvalue())
+        spark.sparkContext.addPyFile(files.uri(spark, location))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share the output of a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -55,6 +93,13 @@ def staged(rows: DataFrame, purpose: str, **metrics: Column) -> Iterator[files.W
         folder.remove()
 
 
+@contextmanager
+def staging() -> Iterator[Stage]:
+    """A function like ``materialize`` whose tables all go away at the end of the block."""
+    with ExitStack() as tables:
+        yield lambda rows, purpose, **metrics: tables.enter_context(staged(rows, purpose, **metrics))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` and their partitioning for the actions in the block. Lost partitions are recomputed."""
@@ -87,6 +132,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def _shared_space(spark: SparkSession) -> str:
     if shared := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return shared
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return f"file://{tempfile.gettempdir()}"
+    if spark.sparkContext.master.partition("[")[0] == "local" and (folder := os.environ.get(LOCAL_SCRATCH)):
+        return folder
+    raise RuntimeError(f"Set spark.checkpoint.dir to a folder that all executors share, or locally {LOCAL_SCRATCH}.")

@@ -66,6 +66,12 @@ def absolute(spark: SparkSession, location: str) -> str:
     return location if path.isAbsolute() else file_system.makeQualified(path).toString()
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """The location with its scheme, so that it means the same to a process that lacks Spark's settings."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match a glob pattern."""
     return [status.getPath().getName() for status in _glob(spark, pattern)]
@@ -92,19 +98,24 @@ def read_text(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, file: str, text: str) -> None:
+def publish(spark: SparkSession, file: str, content: bytes) -> None:
     """Create a file that appears whole or not at all, and never in place of an existing one."""
     file_system, path = _resolve(spark, file)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):
         raise FileExistsError(file)
 
 
+def publish_text(spark: SparkSession, file: str, text: str) -> None:
+    """``publish`` a text in UTF-8."""
+    publish(spark, file, text.encode())
+
+
 def _glob(spark: SparkSession, pattern: str):
     file_system, path = _resolve(spark, pattern)
     return file_system.globStatus(path) or []
