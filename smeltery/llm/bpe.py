@@ -7,9 +7,9 @@ and only the pre-tokens that a worker has not seen lately are merged.
 from __future__ import annotations
 
 import base64
-from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.llm.rank_queue import RankQueue, merge_pairs
+from smeltery.llm.rank_queue import PairMerger
 from smeltery.llm.words import offsets_of, slices
 from smeltery.session import share_package
 from smeltery.sources.files import read_text
@@ -26,10 +26,13 @@ from smeltery.sources.files import read_text
 # The pre-tokens of the GPT-2 vocabularies: contractions, then runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers so many short pre-tokens, which takes some 60 MB.
-CACHED_PIECES = 1 << 18
+# A worker remembers about so many short pre-tokens, which takes some 80 MB.
+CACHED_PIECES = 1 << 19
 MAX_CACHED_LENGTH = 32
 
+# So many bytes of pre-tokens are merged together, which keeps their lists in the processor's cache.
+MERGED_BYTES = 32 << 10
+
 # The first bytes of all white space characters in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -56,7 +59,8 @@ class Vocabulary:
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``; a null or empty text has none.
 
-    There are no special tokens, so their spellings are ordinary text. Each row is encoded alone.
+    There are no special tokens, so their spellings are ordinary text. Each row is encoded alone. Letters and
+    digits are those that the ``regex`` package knows, which may include some too new for another library.
     """
 
     @F.arrow_udf("array<int>")
@@ -103,45 +107,63 @@ class _Encoder:
     """A worker's state for one vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._ranks = {token: rank for rank, token in enumerate(vocabulary.tokens) if token is not None}
-        self._queue = RankQueue(len(vocabulary.tokens))
+        ranks = {token: rank for rank, token in enumerate(vocabulary.tokens) if token is not None}
+        self._merger = PairMerger(ranks)
         self._pattern = regex.compile(vocabulary.pattern)
         self._splits_at_words = vocabulary.pattern == SPLIT_PATTERN
-        self._remembered = lru_cache(CACHED_PIECES)(self._encode_piece)
+        # A pre-token that is a token stays whole, whether or not merges would lead to it.
+        self._whole = {token: np.int32(rank).tobytes() for token, rank in ranks.items()}
+        self._known = dict(self._whole)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         stretches, firsts = self._stretches(texts.fill_null(""))
         distinct = stretches.dictionary_encode()
-        encoded = [self._encode_stretch(stretch) for stretch in distinct.dictionary.to_numpy(zero_copy_only=False)]
-        offsets = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4).astype(np.int32)
-        ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32)).take(distinct.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
+        split = pa.array(map(self._split, distinct.dictionary.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
+        pieces = split.values.cast(pa.binary()).dictionary_encode()
+        by_stretch = _joined(self._ids(pieces.dictionary).take(pieces.indices), split.offsets)
+        return _joined(by_stretch.take(distinct.indices), firsts)
 
     def _stretches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts cut where a pre-token is sure to start, and the offset of each text's first stretch.
 
-        The standard pattern starts one at every space that is not followed by more white space.
+        The standard pattern starts one at every space that is not followed by more white space, and at any other
+        ASCII character that follows a letter without being one.
         """
         raw = b"".join(texts.cast(pa.large_binary()).to_pylist())
         data, text_offsets = np.frombuffer(raw, np.uint8), offsets_of(pc.binary_length(texts).to_numpy())
         is_cut = np.zeros(len(data) + 1, bool)
         if self._splits_at_words:
+            is_letter = (data | 0x20) - ord("a") < 26
             is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]]
+            is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(raw)]
         return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers), np.searchsorted(cuts, text_offsets)
 
-    def _encode_stretch(self, stretch: str) -> bytes:
-        pattern, short, long = self._pattern, self._remembered, self._encode_piece
-        pieces = [match[0] for match in pattern.finditer(stretch)] if pattern.groups else pattern.findall(stretch)
-        return b"".join([short(piece) if len(piece) <= MAX_CACHED_LENGTH else long(piece) for piece in pieces])
+    def _split(self, stretch: str) -> tuple[str, ...]:
+        if self._splits_at_words and stretch.removeprefix(" ").isalpha():
+            return (stretch,)
+        return tuple([match[0] for match in self._pattern.finditer(stretch)])
+
+    def _ids(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of some distinct pre-tokens."""
+        if len(self._known) > CACHED_PIECES:
+            self._known = dict(self._whole)
+        known, spellings = self._known, pieces.to_numpy(zero_copy_only=False)
+        is_new = np.array([piece not in known for piece in spellings], bool)
+        new = spellings[is_new]
+        for rows in slices(pieces.filter(is_new), MERGED_BYTES):
+            tokens, offsets = self._merger.merge(new[rows])
+            packed = tokens.tobytes()
+            known.update(zip(new[rows], [packed[start:stop] for start, stop in pairwise((offsets * 4).tolist())]))
+        encoded = [known[piece] if len(piece) <= MAX_CACHED_LENGTH else self._forget(piece) for piece in spellings]
+        offsets = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
 
-    def _encode_piece(self, piece: str) -> bytes:
-        spelling = piece.encode()
-        whole = self._ranks.get(spelling)
-        return array("i", merge_pairs(spelling, self._ranks, self._queue) if whole is None else [whole]).tobytes()
+    def _forget(self, piece: bytes) -> bytes:
+        return self._whole.get(piece) or self._known.pop(piece)
 
 
 @lru_cache(maxsize=2)
@@ -149,5 +171,10 @@ def _encoder(vocabulary: Vocabulary) -> _Encoder:
     return _Encoder(vocabulary)
 
 
+def _joined(lists: pa.ListArray, offsets: np.ndarray | pa.Array) -> pa.ListArray:
+    """One list for each run of lists between two offsets."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
 def _offsets(lists: pa.Array) -> np.ndarray:
     return offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)

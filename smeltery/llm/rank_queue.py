@@ -1,95 +1,124 @@
-"""The byte-pair merge of one pre-token, in time nearly proportional to its length.
+"""The byte-pair merges of pre-tokens, in time nearly proportional to their length.
 
 Rescanning for the best pair after each merge is quadratic, which a run of a million letters makes felt. Here the
 parts form a linked list, each mergeable pair waits in the bucket of its rank, and a hierarchy of bitmaps finds the
 lowest occupied bucket in three steps. An entry that a later merge has made stale is skipped when its turn comes.
+
+Many pre-tokens share one list and one queue, so short ones share the cost of finding a bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+# This byte is never part of UTF-8, so it can keep pre-tokens apart.
+_SEPARATOR = b"\xff"
+
+_NO_TOKEN = -1
 
 
 class RankQueue:
     """Positions by rank. A bit at each level says that some of the 64 below it are set; the top grows as needed."""
 
-    __slots__ = ("_buckets", "_leaves", "_branches", "_top", "_unsorted")
-
     def __init__(self, n_ranks: int):
         self._buckets: dict[int, list[int]] = {}
         self._leaves = [0] * ((n_ranks >> 6) + 1)
         self._branches = [0] * ((n_ranks >> 12) + 1)
         self._top = 0
-        self._unsorted: set[int] = set()
-
-    def push(self, rank: int, position: int) -> None:
-        """Add an entry, also while the queue is being drained."""
-        if rank in self._buckets:
-            self._buckets[rank].append(position)
-            self._unsorted.add(rank)
-            return
-        self._buckets[rank] = [position]
-        self._leaves[rank >> 6] |= 1 << (rank & 63)
-        self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
-        self._top |= 1 << (rank >> 12)
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Remove and yield ``(rank, position)``, always the lowest rank and its leftmost position, until empty."""
-        buckets, leaves, branches, unsorted = self._buckets, self._leaves, self._branches, self._unsorted
-        while top := self._top:
-            top_bit = top & -top
-            branch = top_bit.bit_length() - 1
-            branch_bit = branches[branch] & -branches[branch]
-            leaf = branch << 6 | branch_bit.bit_length() - 1
-            leaf_bit = leaves[leaf] & -leaves[leaf]
-            rank = leaf << 6 | leaf_bit.bit_length() - 1
-
-            bucket = buckets[rank]
-            if rank in unsorted:
-                bucket.sort(reverse=True)
-                unsorted.remove(rank)
-            position = bucket.pop()
-            if not bucket:
-                del buckets[rank]
-                leaves[leaf] ^= leaf_bit
-                if not leaves[leaf]:
-                    branches[branch] ^= branch_bit
-                    if not branches[branch]:
-                        self._top = top ^ top_bit
-            yield rank, position
-
-
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The tokens left when the adjacent parts of lowest rank, leftmost first, have been joined until none can be.
-
-    A part is known by the position of its first byte. ``queue`` must be empty, and is left so.
+
+    def bucket(self, rank: int) -> list[int]:
+        """The positions that wait at a rank, for the caller to add to, also while the queue is being drained."""
+        if rank not in self._buckets:
+            self._buckets[rank] = []
+            self._leaves[rank >> 6] |= 1 << (rank & 63)
+            self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
+            self._top |= 1 << (rank >> 12)
+        return self._buckets[rank]
+
+    def drain(self, below: int) -> Iterator[tuple[int, list[int]]]:
+        """Remove and yield the lowest rank with its positions from left to right, as long as one is ``below``."""
+        leaves, branches = self._leaves, self._branches
+        while self._top:
+            branch = _first_set(self._top)
+            leaf = branch << 6 | _first_set(branches[branch])
+            rank = leaf << 6 | _first_set(leaves[leaf])
+            if rank >= below:
+                return
+            leaves[leaf] &= leaves[leaf] - 1
+            if not leaves[leaf]:
+                branches[branch] &= branches[branch] - 1
+                if not branches[branch]:
+                    self._top &= self._top - 1
+            yield rank, sorted(self._buckets.pop(rank))
+
+
+class _Parts(NamedTuple):
+    """A linked list of the parts of some bytes, each known by the position of its first byte.
+
+    A part has its own rank as a token, and that of the pair which it makes with the next part.
     """
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    pair_ranks: list[int | None] = [None] * size
-    for start in range(size - 1):
-        if (rank := rank_of(piece[start : start + 2])) is not None:
-            pair_ranks[start] = rank
-            push(rank, start)
-
-    for queued_rank, start in queue.drain():
-        if pair_ranks[start] != queued_rank:
-            continue
-        absorbed = following[start]
-        end = following[start] = following[absorbed]
-        preceding[end] = start
-        pair_ranks[absorbed] = None
-        rank = pair_ranks[start] = rank_of(piece[start : following[end]]) if end < size else None
-        if rank is not None:
-            push(rank, start)
-        if start:
-            before = preceding[start]
-            rank = pair_ranks[before] = rank_of(piece[before:end])
-            if rank is not None:
-                push(rank, before)
-
-    tokens, start = [], 0
-    while start < size:
-        tokens.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return tokens
+
+    joined: bytes
+    tokens: list[int]
+    pair_ranks: list[int]
+    preceding: list[int]
+    following: list[int]
+
+
+class PairMerger:
+    """Joins the adjacent parts of lowest rank, leftmost first, until no two make a token."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._ranks = {token: rank for token, rank in ranks.items() if _SEPARATOR not in token}
+        self._unranked = max(self._ranks.values()) + 1
+        self._byte_ranks, self._pair_ranks = np.full(1 << 8, _NO_TOKEN), np.full(1 << 16, self._unranked)
+        for token, rank in self._ranks.items():
+            if len(token) <= 2:
+                (self._pair_ranks if len(token) == 2 else self._byte_ranks)[int.from_bytes(token)] = rank
+
+    def merge(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of some pieces of UTF-8, each merged by itself, and the offsets of each piece's tokens."""
+        joined = _SEPARATOR.join([b"", *pieces, b""])
+        data = np.frombuffer(joined, np.uint8).astype(np.intp)
+        first_ranks = self._pair_ranks[data[:-1] << 8 | data[1:]]
+        positions = list(range(-1, len(joined) + 1))
+        parts = _Parts(joined, self._byte_ranks[data].tolist(), first_ranks.tolist(), positions, positions[2:])
+        self._merge_below(self._unranked, parts, self._queue_of(first_ranks))
+        tokens = np.array(parts.tokens, np.int32)
+        is_token = tokens != _NO_TOKEN
+        return tokens[is_token], np.cumsum(is_token)[data == _SEPARATOR[0]]
+
+    def _merge_below(self, limit: int, parts: _Parts, queue: RankQueue) -> None:
+        joined, tokens, pair_ranks, preceding, following = parts
+        rank_of, unranked = self._ranks.get, self._unranked
+        for rank, starts in queue.drain(limit):
+            for start in starts:
+                if pair_ranks[start] != rank:
+                    continue
+                before, absorbed = preceding[start], following[start]
+                after = following[start] = following[absorbed]
+                preceding[after] = start
+                tokens[start], tokens[absorbed], pair_ranks[absorbed] = rank, _NO_TOKEN, unranked
+                left = pair_ranks[before] = rank_of(joined[before:after], unranked)
+                right = pair_ranks[start] = rank_of(joined[start : following[after]], unranked)
+                if left < unranked:
+                    queue.bucket(left).append(before)
+                if right < unranked:
+                    queue.bucket(right).append(start)
+                if left < rank or right < rank:
+                    self._merge_below(rank, parts, queue)
+
+    def _queue_of(self, pair_ranks: np.ndarray) -> RankQueue:
+        queue, order = RankQueue(self._unranked), np.argsort(pair_ranks, kind="stable")
+        ranks, firsts = np.unique(pair_ranks[order], return_index=True)
+        for rank, positions in zip(ranks.tolist(), np.split(order, firsts[1:])):
+            if rank < self._unranked:
+                queue.bucket(rank).extend(positions.tolist())
+        return queue
+
+
+def _first_set(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1

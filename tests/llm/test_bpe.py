@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import struct
+from itertools import pairwise
 
 import pytest
 import tiktoken
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm import bpe
 from smeltery.llm.queries import standard_vocabulary
-from smeltery.llm.rank_queue import RankQueue, merge_pairs
+from smeltery.llm.rank_queue import PairMerger
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, executed_plan, prose, table
 from tests.support import records
 
@@ -32,7 +33,7 @@ def library_encoder(vocabulary):
 
 def merge_by_rescanning(piece, ranks):
     parts = [bytes([byte]) for byte in piece]
-    while pairs := [(ranks[a + b], place) for place, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+    while pairs := [(ranks[a + b], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
         place = min(pairs)[1]
         parts[place : place + 2] = [parts[place] + parts[place + 1]]
     return [ranks[part] for part in parts]
@@ -86,12 +87,12 @@ def test_a_vocabulary_needs_every_byte():
 
 @settings(deadline=None, max_examples=300)
 @given(
-    st.text("ab", max_size=40),
+    st.lists(st.text("ab", max_size=40).map(str.encode), min_size=1, max_size=4),
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),
     st.integers(1, 9000),
 )
-def test_the_queue_merges_like_a_rescan_even_if_ranks_are_out_of_order(piece, tokens, stride):
+def test_the_queue_merges_like_a_rescan_even_if_ranks_are_out_of_order(pieces, tokens, stride):
     ranks = {token.encode(): rank * stride for rank, token in enumerate(["a", "b", *tokens])}
-    queue = RankQueue(max(ranks.values()) + 1)
-    assert merge_pairs(piece.encode(), ranks, queue) == merge_by_rescanning(piece.encode(), ranks)
-    assert list(queue.drain()) == []
+    merged, offsets = PairMerger(ranks).merge(pieces)
+    by_piece = [merged[start:stop].tolist() for start, stop in pairwise(offsets)]
+    assert by_piece == [merge_by_rescanning(piece, ranks) for piece in pieces]
