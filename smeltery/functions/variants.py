@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import KEEP_MICROSECONDS
@@ -14,18 +14,13 @@ _KINDS = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "V
 _REPORTED_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT"}
 
 
-def accept_repeated_members(spark: SparkSession) -> None:
-    """JSON allows a member name twice and the last value counts. Spark rejects that by default."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def with_json_object(rows: DataFrame, source: str, target: str) -> DataFrame:
     """Add the text column ``source`` as a variant, null unless it is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the
-    first element of an array whose second element must turn out to be the text's own hash.
+    first element of an array whose second element must turn out to be the text's own hash. An object that
+    repeats a member name is read only in a session that ``accept_repeated_members`` or ``build_session`` set up.
     """
-    accept_repeated_members(rows.sparkSession)
     text, pair = F.col(source), F.col(target)
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
@@ -61,8 +56,3 @@ def strictly(value: Column, sql_type: str) -> Column:
     So ``"5"`` and ``5.0`` are no integers, and ``5`` is no string.
     """
     return F.when(F.schema_of_variant(value) == _REPORTED_TYPES[sql_type], value.try_cast(sql_type))
-
-
-def array_at(document: Column, path: str) -> Column:
-    """The member's elements if it is a JSON array."""
-    return F.try_variant_get(document, path, "array<variant>")

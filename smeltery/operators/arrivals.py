@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import labels_where
 from smeltery.operators.records import is_valid
-from smeltery.schemas import CYCLE, KEY, PAYLOAD, WORKSPACE
+from smeltery.schemas import CYCLE, KEY, PAYLOAD, REJECTED_RECORDS, WORKSPACE
 
 ARRIVAL = "arrival"
 ARRIVAL_TYPE = "struct<cycle_at: timestamp_ntz, source_id: bigint, pos: int>"
@@ -41,8 +41,8 @@ def record_arrivals(checked: DataFrame) -> DataFrame:
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
-    """The invalid ones among validated feed records."""
-    return checked.where(~is_valid())
+    """Each invalid one among validated feed records, once."""
+    return checked.where(~is_valid()).select(*REJECTED_RECORDS.columns).distinct()
 
 
 def _arrival(source_id: Column, pos: Column) -> Column:

@@ -15,19 +15,8 @@ from smeltery.functions.barriers import evaluated_once, fields_evaluated_once
 from smeltery.functions.text import labels_where, lower_ascii
 from smeltery.functions.times import parse_time
 from smeltery.functions.variants import strictly
-from smeltery.operators.responses import flatten_pages
-from smeltery.schemas import CONTACTS, CREATED, JOB_FIELDS, KEY, NAME, STATUS, TYPE, UPDATED, WORKSPACE
-
-# The English names under which the feed may send a job field. The workspace id has none.
-ALIASES = {
-    KEY: "id",
-    NAME: "workspace_name",
-    CONTACTS: "total_contacts",
-    TYPE: "contact_type",
-    STATUS: "status",
-    CREATED: "created_at",
-    UPDATED: "updated_at",
-}
+from smeltery.operators.responses import EXACT, RECORD_MEMBERS, flatten_pages
+from smeltery.schemas import ALIASES, CONTACTS, CREATED, KEY, NAME, STATUS, TYPE, UPDATED, WORKSPACE
 
 # The most code points that Bronze's text columns hold.
 MAX_LENGTHS = {WORKSPACE: 255, NAME: 500, TYPE: 50, STATUS: 50}
@@ -60,7 +49,7 @@ def is_valid() -> Column:
 
 def members_as_text(json_object: Column, names: Iterable[str]) -> Column:
     """One text column per member name."""
-    return fields_evaluated_once(F.from_json(json_object, ", ".join(f"{name} string" for name in names)))
+    return fields_evaluated_once(_members(json_object, names, "string"))
 
 
 def contacts_or_zero(json_object: Column, contacts: Column) -> Column:
@@ -71,14 +60,15 @@ def contacts_or_zero(json_object: Column, contacts: Column) -> Column:
 
 def with_raw_id(records: DataFrame) -> DataFrame:
     """Add, before ``record_json``, the job id exactly as sent, if it was sent as a string."""
-    raw_id = strictly(F.col("typed")[KEY], "string").alias("raw_id")
+    sent = strictly(F.col("typed")[KEY], "string")
+    raw_id = F.when(sent.isNotNull(), F.coalesce(F.col(EXACT)["texts"][KEY], sent)).alias("raw_id")
     typed = records.withColumn("typed", _typed_members([KEY]))
-    return typed.select(*records.drop("record_json").columns, raw_id, "record_json")
+    return typed.select(*records.drop("record_json", EXACT).columns, raw_id, "record_json")
 
 
 def fields_as_sent(records: DataFrame) -> DataFrame:
     """Add the eight job fields as text, ignoring aliases."""
-    texts = records.select("*", members_as_text(_object_json(), JOB_FIELDS))
+    texts = _with_member_texts(records).drop(*ALIASES.values())
     return texts.withColumn(CONTACTS, contacts_or_zero(_object_json(), F.col(CONTACTS)))
 
 
@@ -87,7 +77,7 @@ def normalize_aliases(records: DataFrame) -> DataFrame:
 
     A field that is missing, null, empty, the number 0 or false gives way to its alias, whatever that holds.
     """
-    texts = records.select("*", members_as_text(_object_json(), [*JOB_FIELDS, *ALIASES.values()]))
+    texts = _with_member_texts(records)
     # As text, 0 and "0" look alike, so the few records with such a value are read again with their types.
     in_doubt = F.arrays_overlap(F.array(*ALIASES), F.lit(_ZERO_OR_FALSE))
     unset = [
@@ -141,9 +131,19 @@ def validate_records(texts: DataFrame) -> DataFrame:
     )
 
 
+def _with_member_texts(records: DataFrame) -> DataFrame:
+    texts = F.coalesce(F.col(EXACT)["texts"], _members(F.col("record_json"), RECORD_MEMBERS, "string"))
+    return records.select("*", fields_evaluated_once(texts))
+
+
 def _object_json() -> Column:
-    return F.when(is_object(), F.col("record_json"))
+    """JSON from which Spark can tell which job fields a record has, and of what kind."""
+    return F.coalesce(F.col(EXACT)["outline"], F.col("record_json"))
 
 
 def _typed_members(names: Iterable[str]) -> Column:
-    return F.from_json(_object_json(), ", ".join(f"{name} variant" for name in names))
+    return _members(_object_json(), names, "variant")
+
+
+def _members(json_object: Column, names: Iterable[str], sql_type: str) -> Column:
+    return F.from_json(json_object, ", ".join(f"{name} {sql_type}" for name in names))

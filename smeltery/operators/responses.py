@@ -3,39 +3,80 @@
 A body is normally ``{"meta": {...}, "data": [...]}``. A response is *good* if its status is 200 and its
 body is exactly one JSON object whose ``data`` is an array. The *records* are the elements of the good
 responses' arrays.
+
+Spark parses every body once, in the scan. The few *unusual* ones, which it refuses or might alter, are read again
+exactly in Python. So no record, however extreme, costs its page or changes its value.
 """
 
 from __future__ import annotations
 
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from smeltery.functions.barriers import evaluated_once
+from smeltery.functions.exact_json import JsonValue, object_of
 from smeltery.functions.numbers import is_true
-from smeltery.functions.variants import accept_repeated_members, array_at, json_kind, with_json_object
-from smeltery.schemas import CYCLE, ENVELOPE_FIELDS
+from smeltery.operators.skew import can_broadcast
+from smeltery.schemas import ALIASES, CYCLE, JOB_FIELDS, META_FIELDS
+from smeltery.session import materialize, share_package
 
 HTTP_OK = 200
 HTTP_THROTTLED = 429
 HTTP_SERVER_ERROR = 500
 
+# A struct of ``meta`` with its members as variants, ``retry_after`` as a variant, and ``data`` as the JSON text of
+# each element. A part is null if it is missing or of another kind.
 ENVELOPE = "envelope"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# For a record of an unusual body, what Spark might fail to read from its JSON: the ``texts`` of the job fields and
+# their aliases, an ``outline`` object with a short stand-in for each of those, and the ``kinds`` of all members.
+EXACT = "exact"
+
+RECORD_MEMBERS = (*JOB_FIELDS, *ALIASES.values())
+
+_PAGING = f"meta: struct<{', '.join(f'{name}: variant' for name in META_FIELDS)}>, retry_after: variant"
+_EXACT_TYPE = (
+    f"struct<kind: string, texts: struct<{', '.join(f'{name}: string' for name in RECORD_MEMBERS)}>, "
+    "outline: string, kinds: map<string, string>>"
+)
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+
+# A number with an exponent, or a fraction with more digits than a double is sure to hold.
+_MAY_BE_ROUNDED = r"[:,\[]\s*+-?+(?=[0-9])(?:[0-9.]++[eE]|(?=[0-9.]{17})[0-9]++\.)"
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each response once, however often it was landed."""
-    return responses.dropDuplicates(["response_id"])
+    """Each response once, however often it was landed. Unless very many were, only those are shuffled."""
+    repeated = materialize(responses.groupBy("response_id").count().where("count > 1").drop("count"), "repeated")
+    if not can_broadcast(repeated.count):
+        return responses.dropDuplicates(["response_id"])
+    single, copied = (responses.join(F.broadcast(repeated.rows), "response_id", how) for how in ("anti", "semi"))
+    return single.union(copied.dropDuplicates(["response_id"]))
 
 
 def with_envelope(responses: DataFrame) -> DataFrame:
-    """Add the body as the variant ``ENVELOPE``, null unless it is one well-formed JSON object."""
-    return with_json_object(responses, "body", ENVELOPE)
+    """Add the ``ENVELOPE``, null unless the body is one well-formed JSON object, and its records' ``EXACT`` parts."""
+    share_package(responses.sparkSession)
+    body, usual, reread = F.col("body"), F.col("usual"), F.col("reread")
+    exact_envelope = F.col("paging").withField("data", reread["data"])
+    return (
+        responses.withColumn("sealed", evaluated_once(_sealed_parse(body)))
+        .withColumn("usual", evaluated_once(_if_faithful(F.col("sealed"), body)))
+        .withColumn("reread", _reread(F.when(usual.isNull(), body)))
+        .withColumn("paging", F.from_json(reread["paging"], f"struct<{_PAGING}>"))
+        .withColumns({ENVELOPE: F.coalesce(usual, exact_envelope), EXACT: reread["records"]})
+        .drop("sealed", "usual", "reread", "paging")
+    )
 
 
-def data_length() -> Column:
-    """The number of elements in the envelope's ``data``; null if that is no array."""
-    return F.array_size(array_at(F.col(ENVELOPE), "$.data"))
+def is_answer() -> Column:
+    """Whether the feed said yes and sent one whole JSON object. It needs the ``ENVELOPE``."""
+    return is_true(F.col("http_status") == HTTP_OK) & F.col(ENVELOPE).isNotNull()
 
 
 def describe_responses(responses: DataFrame, **from_envelope: Column) -> DataFrame:
@@ -43,51 +84,103 @@ def describe_responses(responses: DataFrame, **from_envelope: Column) -> DataFra
 
     Copies are removed after parsing, so that no body is shuffled.
     """
-    records = F.when(F.col("http_status") == HTTP_OK, data_length())
+    records = F.when(F.col("http_status") == HTTP_OK, F.array_size(F.col(ENVELOPE)["data"]))
     described = with_envelope(responses).withColumns({"record_count": records, **from_envelope})
-    return distinct_responses(described.drop("body", ENVELOPE)).withColumns(
-        {"good": F.col("record_count").isNotNull(), "record_count": F.zeroifnull("record_count")}
+    return (
+        described.drop("body", ENVELOPE, EXACT)
+        .dropDuplicates(["response_id"])
+        .withColumns({"good": F.col("record_count").isNotNull(), "record_count": F.zeroifnull("record_count")})
     )
 
 
 def flatten_pages(responses: DataFrame) -> DataFrame:
-    """One row per record, with its position in the page, its JSON kind and its JSON text.
+    """One row per record, with its position in the page, its JSON kind, its JSON text and its ``EXACT`` parts.
 
-    A response that was landed twice counts once. Equal records in different places all stay.
+    Nothing is shuffled, so a response that was landed twice gives its records twice. The loaders do not mind that;
+    others pass ``distinct_responses``.
     """
-    accept_repeated_members(responses.sparkSession)
-    pages = _with_elements(distinct_responses(responses.where(F.col("http_status") == HTTP_OK)))
+    pages = with_envelope(responses.where(F.col("http_status") == HTTP_OK))
     request = ["pull_id", CYCLE, "page"]
-    records = pages.withColumn("kind", _element_kinds()).select(
-        "response_id", *request, F.posexplode(F.arrays_zip("element", "kind")).alias("pos", "record")
+    elements = F.arrays_zip(F.col(ENVELOPE)["data"].alias("json"), F.coalesce(EXACT, F.array()).alias(EXACT))
+    return pages.select("response_id", *request, F.posexplode(elements).alias("pos", "record")).select(
+        "response_id",
+        "pos",
+        *request,
+        F.coalesce(f"record.{EXACT}.kind", F.lit("object")).alias("json_kind"),
+        F.col("record.json").alias("record_json"),
+        f"record.{EXACT}",
     )
-    kind, text = F.coalesce("record.kind", F.lit("object")), F.col("record.element")
-    quoted = F.regexp_replace(F.to_json(F.array(text)), r"\A\[|\]\z", "")
-    as_json = F.when(kind == "string", quoted).otherwise(F.coalesce(text, F.lit("null")))
-    return records.select("response_id", "pos", *request, kind.alias("json_kind"), as_json.alias("record_json"))
 
 
-def _with_elements(responses: DataFrame) -> DataFrame:
-    """Add ``element``: the body's ``data`` as text, with strings unquoted and other values as compact JSON.
+def without_records(body: Column, positions: Column) -> Column:
+    """A good body as the same JSON value, less the elements of ``data`` at the positions. A null stays null."""
 
-    As in ``with_json_object``, a seal after the body exposes bodies with text after their object.
-    """
-    seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit("["), "body", F.lit(',{"body_seal":'), seal, F.lit("}]"))
-    fields = ", ".join(f"{name}: {sql_type}" for name, sql_type in ENVELOPE_FIELDS.items())
-    parsed = F.from_json(sealed, f"array<struct<{fields}, body_seal: string>>", _STANDARD_JSON)
-    elements = F.when(F.get("element", 1)["body_seal"] == seal, F.get("element", 0)["data"])
-    return responses.withColumn("element", parsed).withColumn("element", elements)
+    def purged(text: str | None, erased: list[int] | None) -> str | None:
+        if text is None:
+            return None
+        members, gone = JsonValue.parse_object(text).members(), set(erased)
+        kept = (element.compact for place, element in enumerate(members["data"].elements()) if place not in gone)
+        return object_of({name: value.compact for name, value in members.items()} | {"data": f"[{','.join(kept)}]"})
+
+    @F.arrow_udf("string")
+    def purge(bodies: pa.Array, places: pa.Array) -> pa.Array:
+        return pa.array(map(purged, bodies.to_pylist(), places.to_pylist()), pa.string())
+
+    return purge(body, positions)
+
+
+def _sealed_parse(body: Column) -> Column:
+    """Spark ignores text after a value, so the body is parsed in a list whose next element must be its own hash."""
+    seal = F.xxhash64(body).cast("string")
+    sealed = F.concat(F.lit('{"sealed_body":['), body, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    schema = f"sealed_body array<struct<{_PAGING}, data: array<string>, seal: bigint>>, fault string"
+    return F.from_json(sealed, schema, _STANDARD_JSON)
 
 
-def _element_kinds() -> Column:
-    """The JSON kind of each element, or an empty array if they are certainly all objects.
+def _if_faithful(sealed: Column, body: Column) -> Column:
+    """The envelope, if Spark read all of the body, rounded nothing, and every element is certainly an object.
 
-    An element whose text opens with a brace is an object unless some string in the body opens with
-    one too. Only the few pages that leave a doubt pay for a second, typed parse.
+    An element whose text opens with a brace is an object unless some string in the body opens with one too.
     """
-    body = F.col("body")
-    all_braced = F.forall("element", lambda text: is_true(text.startswith("{")))
-    braced_string = body.contains('"{') | body.contains('"\\u007')
-    kinds = F.transform(array_at(F.try_parse_json(body), "$.data"), json_kind)
-    return F.coalesce(F.when(~all_braced | braced_string, kinds), F.array())
+    envelope, seal = (F.get(sealed["sealed_body"], place) for place in (0, 1))
+    is_whole = sealed["fault"].isNull() & (seal["seal"] == F.xxhash64(body)) & ~body.contains("sealed_body")
+    all_braced = F.forall(F.coalesce(envelope["data"], F.array()), lambda text: is_true(text.startswith("{")))
+    in_doubt = body.contains('"{') | body.contains('"\\u007') | body.rlike(_MAY_BE_ROUNDED)
+    return F.when(is_whole & all_braced & ~in_doubt, envelope.dropFields("seal"))
+
+
+def _reread(body: Column) -> Column:
+    result_type = DataType.fromDDL(f"paging string, data array<string>, records array<{_EXACT_TYPE}>")
+    arrow_type = to_arrow_type(result_type)
+
+    @F.arrow_udf(result_type)
+    def reread(bodies: pa.Array) -> pa.Array:
+        documents = map(JsonValue.parse_object, bodies.to_pylist())
+        return pa.array([document and _exact_envelope(document.members()) for document in documents], arrow_type)
+
+    return reread(body)
+
+
+def _exact_envelope(members: dict[str, JsonValue]) -> dict[str, Any]:
+    meta = members["meta"].members() if "meta" in members else {}
+    paging = {"meta": object_of(_stand_ins(meta, *META_FIELDS)), **_stand_ins(members, "retry_after")}
+    elements = members["data"].elements() if "data" in members else None
+    return {
+        "paging": object_of(paging),
+        "data": elements and [element.compact for element in elements],
+        "records": elements and list(map(_exact_record, elements)),
+    }
+
+
+def _exact_record(record: JsonValue) -> dict[str, Any]:
+    members = record.members()
+    return {
+        "kind": record.kind,
+        "texts": {name: members[name].text for name in RECORD_MEMBERS if name in members},
+        "outline": object_of(_stand_ins(members, *RECORD_MEMBERS)),
+        "kinds": [(name, value.kind) for name, value in members.items()],
+    }
+
+
+def _stand_ins(members: dict[str, JsonValue], *names: str) -> dict[str, str]:
+    return {name: members[name].stand_in for name in names if name in members}

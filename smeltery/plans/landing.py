@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.variants import scalar_at
+from smeltery.functions.variants import strictly
 from smeltery.operators.responses import ENVELOPE, HTTP_OK, HTTP_THROTTLED, describe_responses, distinct_responses
 from smeltery.plans.steps import replace_tables
 from smeltery.schemas import META_FIELDS, RESPONSES, Table
@@ -44,10 +44,10 @@ def inspect_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Each response's outcome and paging members. Unreadable bodies are kept in ``malformed_pages``."""
     status, envelope = F.col("http_status"), F.col(ENVELOPE)
     members = {
-        _META_COLUMNS.get(name, name): scalar_at(envelope, f"$.meta.{name}", sql_type)
+        _META_COLUMNS.get(name, name): strictly(envelope["meta"][name], sql_type)
         for name, sql_type in META_FIELDS.items()
     }
-    members["retry_after"] = scalar_at(envelope, "$.retry_after", "int")
+    members["retry_after"] = strictly(envelope["retry_after"], "int")
     failure = (
         F.when(status.isNull(), "no_answer")
         .when(status == HTTP_THROTTLED, "throttled")

@@ -16,6 +16,7 @@ from smeltery.operators import bronze
 from smeltery.operators.arrivals import delivery_arrivals
 from smeltery.operators.gold import FORCE_COMPLETE
 from smeltery.operators.records import checked_as_sent, checked_with_aliases
+from smeltery.operators.responses import distinct_responses
 from smeltery.plans.promote import write_gold
 from smeltery.plans.steps import MergeReport, admit_records, merge_into, quarantine_deliveries
 from smeltery.schemas import BRONZE, CYCLE, JOB_FIELDS, Table
@@ -78,14 +79,16 @@ def upsert_deliveries(warehouse: Warehouse, deliveries: DataFrame, run_time: dat
 
 def land_records(warehouse: Warehouse, responses: DataFrame) -> dict[str, int]:
     """Store every valid record as a Bronze row of its own in ``LANDED_RECORDS``, loaded at its cycle."""
-    with warehouse.update() as update, admit_records(update, checked_as_sent(responses)) as intake:
+    checked = checked_as_sent(distinct_responses(responses))
+    with warehouse.update() as update, admit_records(update, checked) as intake:
         update.upsert(LANDED_RECORDS, bronze.land(intake.arrivals))
     return {"accepted": intake.accepted, "rejected": intake.rejected}
 
 
 def sort_out_records(warehouse: Warehouse, responses: DataFrame) -> dict[str, int]:
     """Split the records, with aliases resolved, into ``accepted_records`` and the quarantine."""
-    with warehouse.update() as update, admit_records(update, checked_with_aliases(responses)) as intake:
+    checked = checked_with_aliases(distinct_responses(responses))
+    with warehouse.update() as update, admit_records(update, checked) as intake:
         update.upsert(ACCEPTED_RECORDS, intake.arrivals)
     return {"accepted": intake.accepted, "rejected": intake.rejected}
 

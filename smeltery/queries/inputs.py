@@ -1,4 +1,4 @@
-"""How queries reach the tables of a data folder."""
+"""How queries reach the tables of a data folder. Being their way in, this also prepares a foreign session."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.schemas import LAYERS, Table
-from smeltery.session import scratch_folder
+from smeltery.session import accept_repeated_members, scratch_folder
 from smeltery.sources.tables import read_table
 from smeltery.sources.warehouse import Warehouse
 
@@ -22,6 +22,7 @@ def location(data_dir: str, table: Table) -> str:
 
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The table's rows, with its declared schema."""
+    accept_repeated_members(spark)
     return read_table(spark, table, location(data_dir, table))
 
 
@@ -32,6 +33,7 @@ def existing_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A new warehouse in scratch space that starts from the given tables, without copying them."""
+    accept_repeated_members(spark)
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     if tables:
         with warehouse.update() as update:

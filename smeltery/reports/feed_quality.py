@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import is_true, sum_or_zero
 from smeltery.functions.times import day_of, floor_time, latest_first
-from smeltery.functions.variants import array_at, json_kind, scalar_at
+from smeltery.functions.variants import json_kind, strictly
 from smeltery.operators.ordered import max_before, with_running
-from smeltery.operators.records import ALIASES
 from smeltery.operators.responses import (
     ENVELOPE,
-    HTTP_OK,
+    EXACT,
     HTTP_THROTTLED,
     describe_responses,
     distinct_responses,
-    with_envelope,
+    flatten_pages,
 )
 from smeltery.operators.skew import lookup_join
-from smeltery.schemas import CYCLE, JOB_FIELDS
+from smeltery.schemas import ALIASES, CYCLE, JOB_FIELDS
 from smeltery.session import materialize
 
 
@@ -30,7 +29,7 @@ def pull_completeness_audit(responses: DataFrame) -> DataFrame:
     """
     announced = {}
     for name in ("total_pages", "total_items"):
-        value = scalar_at(F.col(ENVELOPE), f"$.meta.{name}", "bigint")
+        value = strictly(F.col(ENVELOPE)["meta"][name], "bigint")
         announced[name] = F.when(value >= 0, value)
     first_good = F.min(F.when(F.col("good"), F.struct(CYCLE, "response_id", "record_count", *announced)))
     pages = materialize(
@@ -74,14 +73,14 @@ def feed_health_hourly(responses: DataFrame) -> DataFrame:
 
 def feed_schema_drift(responses: DataFrame) -> DataFrame:
     """Every top-level field and JSON kind that records have had, how often, and from when to when."""
-    pages = with_envelope(distinct_responses(responses.where(F.col("http_status") == HTTP_OK)))
-    records = pages.select(CYCLE, F.explode(array_at(F.col(ENVELOPE), "$.data")).alias("record"))
-    members = F.explode(F.col("record").try_cast("map<string, variant>")).alias("field_name", "value")
+    values = F.try_parse_json("record_json").try_cast("map<string, variant>")
+    kinds = F.coalesce(F.col(EXACT)["kinds"], F.transform_values(values, lambda _, value: json_kind(value)))
     name = F.col("field_name")
     role = F.when(name.isin(*JOB_FIELDS), "job_field").when(name.isin(*ALIASES.values()), "alias")
     return (
-        records.select(CYCLE, members)
-        .groupBy(name, json_kind(F.col("value")).alias("json_kind"))
+        flatten_pages(distinct_responses(responses))
+        .select(CYCLE, F.explode(kinds).alias("field_name", "json_kind"))
+        .groupBy(name, "json_kind")
         .agg(
             role.otherwise("unknown").alias("field_role"),
             F.count("*").alias("record_count"),

@@ -45,12 +45,16 @@ RUN_UNKNOWN = "DESCONHECIDO"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their SQL types, its primary key and its other non-null columns."""
+    """A table's name, its columns with their SQL types, its primary key and its other non-null columns.
+
+    When it is written whole, its files are ``sorted_by`` some columns, so that filters on those skip most of them.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -77,6 +81,17 @@ JOB_FIELDS = {
     UPDATED: "timestamp_ntz",
 }
 
+# The English names under which the feed may send a job field. The workspace id has none.
+ALIASES = {
+    KEY: "id",
+    NAME: "workspace_name",
+    CONTACTS: "total_contacts",
+    TYPE: "contact_type",
+    STATUS: "status",
+    CREATED: "created_at",
+    UPDATED: "updated_at",
+}
+
 # One row per job as last loaded, untranslated.
 BRONZE = Table(
     "bronze_enriquecimentos",
@@ -105,6 +120,7 @@ GOLD = Table(
     },
     key=(KEY,),
     required=(WORKSPACE, STAMP),
+    sorted_by=(STAMP,),
 )
 
 # One row per run of a workflow, with its details as JSON.
@@ -141,8 +157,7 @@ RESPONSES = Table(
     },
 )
 
-# The envelope in a response's body. Its parts stay JSON text at first, so that one mistyped value spoils no other.
-ENVELOPE_FIELDS = {"meta": "string", "data": "array<string>"}
+# The paging members of a response's ``meta``.
 META_FIELDS = {
     "page": "int",
     "limit": "int",

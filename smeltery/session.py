@@ -24,6 +24,9 @@ LOCAL_SCRATCH = "SMELTERY_LOCAL_SCRATCH"
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = "4m"
 
+# JSON allows a member name twice and the last value counts. Spark's variants reject that by default.
+REPEATED_MEMBERS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes wide plans several times slower to build.
@@ -33,6 +36,7 @@ DEFAULT_SETTINGS = {
     # The JVM interprets any longer method, which is slower than not generating it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     ARROW_BATCH_SETTING: ARROW_BATCH_BYTES,
+    REPEATED_MEMBERS_SETTING: "true",
 }
 
 # Writes rows to scratch space under a purpose, measuring any aggregates that are given by name.
@@ -48,6 +52,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let a session that was built elsewhere read JSON as the library's own do. Only entry points call this."""
+    spark.conf.set(REPEATED_MEMBERS_SETTING, "true")
+
+
 def bound_arrow_batches(spark: SparkSession) -> None:
     """Give a session that was built elsewhere the library's size of Arrow batches, unless it has chosen one."""
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:

@@ -1,23 +1,34 @@
 """An archive of the feed's raw responses: JSON lines in one folder per day, with bodies unchanged.
 
-The feed has no cursor and cannot be asked again, so this is the only record of what it said.
+The feed has no cursor and cannot be asked again, so this is the only record of what it said. Spark reads no JSON
+string of more than 20 million characters, so a very long ``body`` goes on in the pieces of ``body_rest``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery.functions.times import KEEP_MICROSECONDS, day_of
-from smeltery.schemas import CYCLE, RESPONSES
+from smeltery.schemas import CYCLE, RESPONSES, Table
 
+PIECE_LENGTH = 5_000_000
 
-def archive_responses(responses: DataFrame, folder: str) -> None:
+
+def archive_responses(responses: DataFrame, folder: str, table: Table = RESPONSES) -> None:
     """Add responses to the archive. Archiving one twice is harmless, since readers count it once."""
-    by_day = responses.select(*RESPONSES.columns, day_of(CYCLE).alias("cycle_day"))
-    by_day.write.mode("append").partitionBy("cycle_day").options(**KEEP_MICROSECONDS).json(folder)
+    body, length = F.col("body"), F.lit(PIECE_LENGTH)
+    later_pieces = F.transform(F.sequence(length + 1, F.length(body), length), lambda start: body.substr(start, length))
+    lines = (
+        responses.select(*table.columns, day_of(CYCLE).alias("cycle_day"))
+        .withColumn("body_rest", F.when(F.length(body) > length, later_pieces))
+        .withColumn("body", body.substr(1, PIECE_LENGTH))
+    )
+    lines.write.mode("append").partitionBy("cycle_day").options(**KEEP_MICROSECONDS).json(folder)
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+def read_archive(spark: SparkSession, folder: str, table: Table = RESPONSES) -> DataFrame:
     """The archived responses. A filter on ``cycle_day`` skips the other days' folders."""
-    reader = spark.read.schema(RESPONSES.plus(cycle_day="date").ddl)
-    return reader.options(mode="FAILFAST", **KEEP_MICROSECONDS).json(folder)
+    reader = spark.read.schema(table.plus(body_rest="array<string>", cycle_day="date").ddl)
+    lines = reader.options(mode="FAILFAST", **KEEP_MICROSECONDS).json(folder)
+    return lines.withColumn("body", F.concat("body", F.concat_ws("", "body_rest"))).drop("body_rest")

@@ -6,65 +6,86 @@ at once. Recorded pages keep the size they had, whatever ``page_size`` the optio
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.numbers import is_true
-from smeltery.functions.variants import scalar_at
+from smeltery.functions.variants import strictly
 from smeltery.operators.merge import top_per_key
-from smeltery.operators.responses import ENVELOPE, HTTP_OK, HTTP_SERVER_ERROR, HTTP_THROTTLED, describe_responses
+from smeltery.operators.responses import (
+    ENVELOPE,
+    HTTP_OK,
+    HTTP_SERVER_ERROR,
+    HTTP_THROTTLED,
+    describe_responses,
+    is_answer,
+)
 from smeltery.schemas import CYCLE
-from smeltery.session import materialize
+from smeltery.session import Stage, materialize
 from smeltery.sources.http_feed import PullOptions
 
 _PAGE = ["pull_id", "page"]
 _PAGES_PER_BLOCK = 10_000
 
 
+@dataclass(frozen=True)
+class Walk:
+    """The ``attempts`` that asking for each recorded page would use up, and the pages that are ``requested``."""
+
+    attempts: DataFrame
+    requested: DataFrame
+
+    @classmethod
+    def of(cls, responses: DataFrame, options: PullOptions, stage: Stage = materialize) -> Walk:
+        """Parse the responses once, keeping what was learned with ``stage``."""
+        attempts = stage(_attempts(responses, options.attempts), "attempts").rows
+        return cls(attempts, _requested_pages(attempts, options))
+
+    def received(self) -> DataFrame:
+        """The responses that the pulls receive, without their bodies."""
+        return self.attempts.join(self.requested, _PAGE, "left_semi")
+
+    def pages(self) -> DataFrame:
+        """One row per requested page: its attempts, any answer, and the last ``http_status``."""
+        answered = F.col("is_answer")
+        return (
+            self.requested.join(self.attempts, _PAGE, "left")
+            .groupBy(*_PAGE)
+            .agg(
+                F.count("attempt").cast("int").alias("attempts"),
+                (F.count_if(answered) > 0).alias("fetched"),
+                F.max(F.when(answered, F.col("response_id"))).alias("response_id"),
+                F.zeroifnull(F.max("record_count")).alias("record_count"),
+                F.max_by("http_status", "attempt").alias("http_status"),
+            )
+        )
+
+
 def walk_pulls(responses: DataFrame, options: PullOptions) -> DataFrame:
     """One row per page that a pull asks for: its attempts and, if it was fetched, the answer."""
-    outcomes = materialize(_page_outcomes(responses, options.attempts), "pages").rows
-    return (
-        _requested_pages(outcomes, options)
-        .join(outcomes, _PAGE, "left")
-        .select(
-            *_PAGE,
-            F.zeroifnull("attempts").alias("attempts"),
-            F.col("answer").isNotNull().alias("fetched"),
-            "answer.response_id",
-            F.zeroifnull("answer.record_count").alias("record_count"),
-        )
-    )
+    return Walk.of(responses, options).pages().drop("http_status")
 
 
-def _page_outcomes(responses: DataFrame, attempts: int) -> DataFrame:
-    status, envelope = F.col("http_status"), F.col(ENVELOPE)
-    described = describe_responses(
-        responses,
-        is_answer=is_true((status == HTTP_OK) & envelope.isNotNull()),
-        total_pages=scalar_at(envelope, "$.meta.total_pages", "int"),
-    )
+def _attempts(responses: DataFrame, limit: int) -> DataFrame:
+    """Each page's responses up to the first that is an answer or a refusal."""
+    status = F.col("http_status")
+    announced = F.when(is_answer(), strictly(F.col(ENVELOPE)["meta"]["total_pages"], "int"))
+    described = describe_responses(responses, is_answer=is_answer(), total_pages=announced)
     ends_page = F.col("is_answer") | (~status.isin(HTTP_OK, HTTP_THROTTLED) & (status < HTTP_SERVER_ERROR))
-    response = F.struct("attempt", "is_answer", "response_id", "record_count", "total_pages")
-    final = F.min(F.when(ends_page, response))
-    return (
-        top_per_key(described, _PAGE, [CYCLE, "response_id"], attempts, "attempt")
-        .groupBy(*_PAGE)
-        .agg(
-            F.coalesce(final["attempt"], F.max("attempt")).alias("attempts"),
-            F.when(final["is_answer"], final).alias("answer"),
-        )
-    )
+    final = F.min(F.when(ends_page, F.col("attempt")).otherwise(limit)).over(Window.partitionBy(*_PAGE))
+    numbered = top_per_key(described, _PAGE, [CYCLE, "response_id"], limit, "attempt")
+    return numbered.withColumn("final", final).where("attempt <= final").drop("final")
 
 
-def _requested_pages(outcomes: DataFrame, options: PullOptions) -> DataFrame:
+def _requested_pages(attempts: DataFrame, options: PullOptions) -> DataFrame:
     """Pages are counted out in blocks, so a pull of any length is shared among tasks."""
     first = F.lit(options.first_page)
-    announced = F.max(F.when(F.col("page") == first, F.col("answer.total_pages")))
+    announced = F.max(F.when(F.col("page") == first, F.col("total_pages")))
     last = F.least(F.greatest(announced, first), F.lit(options.last_page))
     block_end = F.col("block") + F.least(F.col("last") - F.col("block"), F.lit(_PAGES_PER_BLOCK - 1))
     return (
-        outcomes.groupBy("pull_id")
+        attempts.groupBy("pull_id")
         .agg(last.alias("last"))
         .withColumn("block", F.explode(F.sequence(first, "last", F.lit(_PAGES_PER_BLOCK))))
         .repartition("pull_id", "block")

@@ -14,7 +14,6 @@ from random import Random
 from typing import Any
 
 from smeltery import schemas as s
-from smeltery.operators.records import ALIASES
 from tests.support import START, Record, at, job_key, response
 
 NAMES = [None, "", "  ", "Café", "Café", " CAFÉ ", "null", 'a,"b"\\\r\nc\n', "📇", "￮", "Zeta", "zeta"]
@@ -136,7 +135,7 @@ def _record(random: Random) -> Any:
         fields[column] = random.choice(BAD_TIME_TEXTS if random.random() < 0.05 else TIME_TEXTS)
     record = {"extra": {"status": "inner"}} if random.random() < 0.1 else {}
     for column, value in fields.items():
-        alias, odd = ALIASES.get(column, column.upper()), random.choice([*ODD_VALUES, "📇" * 500, "é" * 501])
+        alias, odd = s.ALIASES.get(column, column.upper()), random.choice([*ODD_VALUES, "📇" * 500, "é" * 501])
         forms = [{column: value}, {alias: value}, {column: odd, alias: value}, {column: odd}, {alias: odd}, {}]
         record |= random.choices(forms, [40, 2, 2, 1, 1, 1])[0]
     return record

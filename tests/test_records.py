@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from smeltery import schemas as s
+from smeltery.functions.exact_json import JsonValue
 from smeltery.operators.records import checked_as_sent, checked_with_aliases
-from smeltery.operators.responses import describe_responses, flatten_pages
+from smeltery.operators.responses import ENVELOPE, describe_responses, flatten_pages
+from smeltery.plans.landing import inspect_responses
+from smeltery.reports.feed_quality import feed_schema_drift
 from smeltery.sources.archive import archive_responses, read_archive
 from tests.support import assert_same_records, by_key, frame, job_key, records, response
 
@@ -36,7 +44,12 @@ def test_only_standard_json_objects_have_records(spark):
         '[{"data": [1]}]',
         '{"Data": [1]}',
         '{"data": "[1]"}',
+        '{"data": [{}], "data": 5}',
+        '{"data": [{}], "data": null}',
+        '{"retry_after": "\\x, "data": [{}]}',
+        '{"data": [{}]}], "sealed_body": [{"data": [{}]}',
     ]
+    bad += [body.replace("[1", "[{}") for body in bad]
     responses = frame(spark, s.RESPONSES, (response(number, body) for number, body in enumerate(good + bad)))
     assert by_key(flatten_pages(responses), "json_kind", key="response_id") == dict.fromkeys(range(len(good)), "number")
     described_as_good = describe_responses(responses).where("good").collect()
@@ -52,14 +65,37 @@ def test_a_string_that_looks_like_an_object_stays_a_string(spark):
     }
 
 
-def test_extreme_json_stops_nothing(spark):
-    """These made-up values are well-formed, but the first two exceed the parser's limits."""
-    values = ["[" * 5000 + "]" * 5000, "1" * 2000, "[" * 300 + "]" * 300, "1e999", '"\\ud800"', '{"a": 1, "a": 2}']
-    record = json.dumps(VALID).removesuffix("}")
-    bodies = [f'{{"data": [{record}, "extra": {value}}}]}}' for value in values]
+def test_an_extreme_record_costs_neither_itself_nor_its_page(spark):
+    """These made-up members are well-formed, but Spark's parser would refuse or round them."""
+    values = ["[" * 50_000 + "]" * 50_000, "1" * 9000, "12345678901234567890.5", "-1e400", '"\\uD800"', '{"a":1,"a":2}']
+    members = [*(f'"extra":{value}' for value in values), f'"{"n" * 50_001}":1', f'"extra":"{"s" * 20_000_001}"']
+    plain = json.dumps(VALID, separators=(",", ":"))
+    pages = [[plain, f"{plain[:-1]},{member}}}", '{"total_contatos":1.5}'] for member in members]
+    bodies = (f'{{"meta": {{"total_pages": 7}}, "data": [{", ".join(page)}]}}' for page in pages)
     responses = frame(spark, s.RESPONSES, (response(number, body) for number, body in enumerate(bodies)))
-    assert by_key(checked_with_aliases(responses), "reasons", key="response_id") == dict.fromkeys(range(2, 6), "")
-    assert by_key(describe_responses(responses), "good", key="response_id") == {n: n >= 2 for n in range(6)}
+
+    checked = sorted(records(checked_as_sent(responses)), key=lambda row: (row["response_id"], row["pos"]))
+    assert [row["reasons"] for row in checked] == ["", "", "bad_id,bad_workspace,bad_count"] * len(pages)
+    assert all(row["record_json"] == pages[row["response_id"]][row["pos"]] for row in checked)
+    described = describe_responses(responses, pages=F.col(ENVELOPE)["meta"]["total_pages"].cast("int"))
+    assert [(row.record_count, row.pages) for row in described.collect()] == [(3, 7)] * len(pages)
+    drift = feed_schema_drift(responses).where("field_name = 'extra'")
+    assert by_key(drift, "record_count", key="json_kind") == {"array": 1, "number": 3, "string": 2, "object": 1}
+
+
+@given(st.lists(st.sampled_from([*"{}[]:,\\\"\n 01.e-", '"a"', '"a":', "{}", "true", "null", "NaN"]), max_size=9))
+@settings(max_examples=3000, deadline=None)
+def test_the_exact_reader_accepts_what_the_standard_does(pieces):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    for text in ('{"a":' + "".join(pieces) + "}", "{" + "".join(pieces)):
+        try:
+            expected = json.loads(text, parse_float=Decimal, parse_constant=refuse)
+        except ValueError:
+            expected = None
+        value = JsonValue.parse_object(text)
+        assert (value and json.loads(value.compact, parse_float=Decimal)) == expected
 
 
 def test_missing_null_and_zero_counts(spark):
@@ -88,3 +124,12 @@ def test_the_archive_returns_responses_unchanged(spark, awkward, tmp_path):
     days = {f"cycle_day={row[s.CYCLE]:%Y-%m-%d}" for row in awkward[s.RESPONSES.name]}
     assert {folder.name for folder in tmp_path.glob("cycle_day=*")} == days
     assert_same_records(records(read_archive(spark, str(tmp_path)).drop("cycle_day")), records(responses))
+
+
+def test_the_archive_takes_bodies_of_any_length(spark, warehouse, tmp_path):
+    error_page, data_page = "<html>" + "é" * 20_000_001, json.dumps({"data": [VALID, "x" * 20_000_001]})
+    landed = [response(1, error_page, http_status=502), response(2, data_page)]
+    archive_responses(frame(spark, s.RESPONSES, landed), str(tmp_path / "archive"))
+    archived = read_archive(spark, str(tmp_path / "archive"))
+    assert all(row["body"] == landed[row["response_id"] - 1]["body"] for row in records(archived))
+    assert by_key(inspect_responses(warehouse, archived), "outcome", key="response_id") == {1: "http_error", 2: "ok"}

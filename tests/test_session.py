@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from smeltery.session import concurrently, materialize, scratch_folder, staged
+from smeltery.session import LOCAL_SCRATCH, concurrently, materialize, scratch_folder, staged
 
 
 @pytest.fixture
@@ -26,8 +26,10 @@ def test_staged_rows_go_away_and_nothing_else_in_the_shared_folder_does(with_sha
     assert set(tmp_path.iterdir()) == before and kept.rows.count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize(("master", "local_folder"), [("yarn", "/a"), ("local-cluster[2,1,512]", "/a"), ("local", "")])
+def test_no_folder_is_assumed_and_a_local_one_never_serves_a_cluster(monkeypatch, master, local_folder):
+    monkeypatch.setenv(LOCAL_SCRATCH, local_folder)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
 
