@@ -18,8 +18,7 @@ def compact(warehouse: Warehouse, table: Table | str, buckets: int | None = None
     Columns that merges and streams stored beside the declared ones are kept.
     """
     with warehouse.update() as update:
-        stored = update.as_stored(table)
-        return update.replace(stored, update.read(stored), buckets).folder
+        return update.rewrite(table, buckets).folder
 
 
 def compact_all(warehouse: Warehouse) -> dict[str, str]:

@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from smeltery.errors import RefusedInput
 from smeltery.reports.audits import table_sizes
 from smeltery.reports.views import register_views
-from smeltery.schemas import BRONZE, GOLD, LAYERS, Table
-from smeltery.session import concurrently
+from smeltery.schemas import BRONZE, GOLD, LAYERS, RUN_LOG, Table
+from smeltery.session import concurrently, shuffle_partitions
 from smeltery.sources.warehouse import Update, Warehouse
 
 
-def set_up(warehouse: Warehouse, **existing: DataFrame) -> None:
+def set_up(warehouse: Warehouse, buckets: int | None = None, **existing: DataFrame) -> None:
     """Create Bronze, Gold and the run log where absent, load rows into them, and register the views.
 
     ``existing`` gives rows by table name. Keys that are already stored are left alone, so setting up
     twice repeats nothing. If any table's rows are refused, none are loaded.
+
+    New Bronze and Gold tables are bucketed alike by job, by default into one bucket per shuffle partition, so that
+    no cycle has to shuffle either.
     """
     tables = {table.name: table for table in LAYERS.values()}
     if unknown := existing.keys() - tables.keys():
@@ -27,7 +30,7 @@ def set_up(warehouse: Warehouse, **existing: DataFrame) -> None:
     with warehouse.update() as update:
         for table in tables.values():
             if table.name not in update.tables:
-                update.attach(table, [])
+                update.attach(table, [], None if table is RUN_LOG else buckets or shuffle_partitions(update.spark))
         concurrently(update.spark, *(partial(_load, update, tables[name], rows) for name, rows in existing.items()))
     register_views(update.read(BRONZE), update.read(GOLD))
 

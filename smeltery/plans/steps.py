@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -12,21 +13,24 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.arrivals import record_arrivals, rejected_deliveries, rejected_records
 from smeltery.operators.merge import ACTION, INSERTED, UNCHANGED
-from smeltery.operators.records import is_valid
+from smeltery.operators.responses import describe_responses, is_answer
+from smeltery.operators.skew import broadcast_if_within
 from smeltery.schemas import JOB_FIELDS, KEY, REJECTED_DELIVERIES, REJECTED_RECORDS, RUN_SUCCEEDED, Table
 from smeltery.session import concurrently, meanwhile, staged
 from smeltery.sources.files import Written
+from smeltery.sources.tables import read_table
 from smeltery.sources.warehouse import Snapshot, Update, Warehouse
 
 
 @dataclass(frozen=True, kw_only=True)
 class MergeReport:
-    """What a merge did to its table's rows."""
+    """What a merge did to its table's rows. The folder ``change_set`` has each written row's ``merge_action``."""
 
     status: str = RUN_SUCCEEDED
     inserted: int
     updated: int
     unchanged: int
+    change_set: str = field(default="", compare=False)
 
     @property
     def written(self) -> int:
@@ -36,28 +40,56 @@ class MergeReport:
 
 @dataclass(frozen=True)
 class Intake:
-    """The valid records of some responses as arrivals, with their number and that of the invalid ones."""
+    """The valid records of some responses as at most ``bound`` arrivals, copies included.
+
+    The invalid records are being ``quarantined``, and all distinct ones ``counted``, while the arrivals are loaded.
+    """
 
     arrivals: DataFrame
-    accepted: int
-    rejected: int
+    bound: int
+    quarantined: Future[Written]
+    counted: Future[int]
+
+    @property
+    def accepted(self) -> int:
+        """The number of distinct valid records."""
+        return self.counted.result() - self.rejected
+
+    @property
+    def rejected(self) -> int:
+        """The number of distinct invalid records."""
+        return self.quarantined.result().count
 
     def stored_rows(self, snapshot: Snapshot, table: Table) -> DataFrame:
         """At least the rows that the table holds for these jobs."""
-        return snapshot.read_matching(table, self.arrivals.select(KEY), self.accepted)
+        return snapshot.read_matching(table, self.arrivals.select(KEY), self.bound)
 
 
 @contextmanager
 def admit_records(update: Update, checked: DataFrame) -> Iterator[Intake]:
     """Yield the valid ones among validated records, and quarantine the others while the block runs.
 
-    Parsing is the dearest part of a load, so its result is staged rather than computed for each use.
+    Parsing is the dearest part of a load, so its result is staged rather than computed for each use. Copies of
+    a response matter only to the quarantine and the counts, so only those remove them.
     """
-    needed = checked.select(*REJECTED_RECORDS.columns, *JOB_FIELDS)
-    with staged(needed, "records", accepted=F.count_if(is_valid())) as records:
-        accepted = records.metrics["accepted"]
-        with meanwhile(update.spark, partial(update.upsert, REJECTED_RECORDS, rejected_records(records.rows))):
-            yield Intake(record_arrivals(records.rows), accepted, rejected=records.count - accepted)
+    with staged(checked.select(*REJECTED_RECORDS.columns, *JOB_FIELDS), "records") as records:
+        page_lengths = records.rows.groupBy("response_id").agg((F.max("pos") + 1).alias("length"))
+        with (
+            meanwhile(update.spark, partial(update.upsert, REJECTED_RECORDS, rejected_records(records.rows))) as aside,
+            meanwhile(update.spark, lambda: page_lengths.agg(F.sum("length")).first()[0] or 0) as counted,
+        ):
+            yield Intake(record_arrivals(records.rows), records.count, aside, counted)
+
+
+def fetch_failure(responses: DataFrame, records: int) -> str | None:
+    """What to log as a run's error if the feed was asked but never answered. Any record proves that it did."""
+    if records:
+        return None
+    described = describe_responses(responses, is_answer=is_answer())
+    asked, answered, status = described.agg(F.count("*"), F.count_if("is_answer"), F.max("http_status")).first()
+    if answered or not asked:
+        return None
+    return f"none of {asked} requests was answered" + (f"; highest status: HTTP {status}" if status else "")
 
 
 def quarantine_deliveries(update: Update, deliveries: DataFrame) -> int:
@@ -66,8 +98,8 @@ def quarantine_deliveries(update: Update, deliveries: DataFrame) -> int:
 
 
 def store_changes(update: Update, table: Table, changes: DataFrame) -> Written:
-    """Upsert a change set, keeping each row's ``merge_action`` and counting the ``inserted`` ones."""
-    return update.upsert(_with_action(table), changes, inserted=F.count_if(F.col(ACTION) == INSERTED))
+    """Upsert a change set and count its ``inserted`` rows. Their ``merge_action`` does not join the table."""
+    return update.upsert(table, changes, [ACTION], inserted=F.count_if(F.col(ACTION) == INSERTED))
 
 
 def merge_into(update: Update, table: Table, changes: DataFrame) -> MergeReport:
@@ -76,7 +108,8 @@ def merge_into(update: Update, table: Table, changes: DataFrame) -> MergeReport:
         written = store_changes(update, table, changes)
     inserted = written.metrics["inserted"]
     updated = written.count - inserted
-    return MergeReport(inserted=inserted, updated=updated, unchanged=rows_before.result() - updated)
+    unchanged = rows_before.result() - updated
+    return MergeReport(inserted=inserted, updated=updated, unchanged=unchanged, change_set=written.folder)
 
 
 def append_unseen(update: Update, table: Table, rows: DataFrame, lookup: str, **metrics: Column) -> Written:
@@ -87,9 +120,11 @@ def append_unseen(update: Update, table: Table, rows: DataFrame, lookup: str, **
     return update.append(table, compared.agg(F.count("seen").alias("seen")).where("seen = 0"), **metrics)
 
 
-def read_with_actions(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The table with what the last merge to touch each row did to it, since the table was last rewritten."""
-    return warehouse.read(_with_action(table)).fillna({ACTION: UNCHANGED})
+def read_with_actions(warehouse: Warehouse, table: Table, merge: MergeReport) -> DataFrame:
+    """The table with what one merge did to each row."""
+    labels = table.only(*table.key).plus(**{ACTION: "string"})
+    actions = broadcast_if_within(read_table(warehouse.spark, labels, merge.change_set), merge.written)
+    return warehouse.read(table).join(actions, list(table.key), "left").fillna({ACTION: UNCHANGED})
 
 
 def replace_tables(update: Update, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -108,7 +143,3 @@ def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Store one derived table in a commit of its own, and return it as stored."""
     with warehouse.update() as update:
         return replace_tables(update, **{name: rows})[name]
-
-
-def _with_action(table: Table) -> Table:
-    return table.plus(**{ACTION: "string"})

@@ -17,11 +17,12 @@ from smeltery.sources.files import Written, write_parquet
 
 
 def write_bucketed(rows: DataFrame, table: Table, folder: str, buckets: int, **metrics: Column) -> Written:
-    """Write a new folder with one file per bucket, sorted by the key."""
+    """Write a new folder with one file per bucket, in the table's sort order or else by the key."""
 
     def save(writer: DataFrameWriter, path: str) -> None:
         with _passing_name(rows.sparkSession) as name:
-            writer.bucketBy(buckets, *table.key).sortBy(*table.key).saveAsTable(name, "parquet", path=path)
+            laid_out = writer.bucketBy(buckets, *table.key).sortBy(*table.sorted_by, *table.key)
+            laid_out.saveAsTable(name, "parquet", path=path)
 
     return write_parquet(rows.repartition(buckets, *table.key), folder, save, **metrics)
 

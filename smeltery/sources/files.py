@@ -82,10 +82,16 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
     return len(_glob(spark, pattern))
 
 
-def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
-    """The last of ``names_matching``, without fetching the others."""
-    matches = _glob(spark, pattern)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
 
 
 def read_text(spark: SparkSession, file: str) -> str:

@@ -7,19 +7,22 @@ a job that stops half-way leaves nothing to undo. Nothing is ever deleted here.
 
 A merge writes just the rows it changes, which take precedence over older rows with the same key.
 A five-minute cycle therefore writes in proportion to its input, not to the warehouse. Where the bulk of a
-table is bucketed by its key, it also shuffles in proportion to its input.
+table is bucketed by its key, it also shuffles in proportion to its input. Once folders pile up, a write combines
+the newest ones of similar size, and now and then the whole table, so a row is rewritten a logarithmic number of times.
 """
 
 from __future__ import annotations
 
+import bisect
 import json
 import logging
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,9 +36,12 @@ from smeltery.sources import files
 from smeltery.sources.buckets import read_bucketed, write_bucketed
 from smeltery.sources.tables import read_table
 
-# At this many, a table's change folders are combined into one, so that reading it does not get ever slower.
+# Beyond this many appended or changed folders some are combined, so that reading does not get ever slower.
 MAX_CHANGE_FOLDERS = 12
 
+# A folder is combined with all newer ones once they hold this share of its bytes.
+COMBINED_AT_SHARE = 0.5
+
 logger = logging.getLogger(__name__)
 
 _publishing = threading.Lock()
@@ -58,9 +64,8 @@ class Snapshot:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        newest = files.last_name_matching(spark, f"{location}/_commits/*.json")
-        state = json.loads(files.read_text(spark, f"{location}/_commits/{newest}")) if newest else {}
-        self.version: int = state.get("version", 0)
+        self.version = _newest_version(spark, location)
+        state = json.loads(files.read_text(spark, _commit_file(location, self.version))) if self.version else {}
         self.tables = {name: Layout(**layout) for name, layout in state.get("tables", {}).items()}
         self.notes: dict[str, Any] = state.get("notes", {})
 
@@ -97,7 +102,7 @@ class Snapshot:
 
     def _read(self, table: Table, keys: DataFrame | None) -> DataFrame:
         layout = self.layout(table)
-        if layout.buckets:
+        if layout.buckets and layout.base:
             base = read_bucketed(self.spark, table, layout.base[0], layout.buckets)
         else:
             base = read_table(self.spark, table, *layout.base)
@@ -130,41 +135,50 @@ class Update(Snapshot):
         """An unused location for rows of the table."""
         return f"{self.location}/{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
-    def attach(self, table: Table, folders: Iterable[str]) -> None:
-        """Make existing folders the table's content, without copying them."""
-        self._lay_out(table, base=list(folders))
+    def attach(self, table: Table, folders: Iterable[str], buckets: int | None = None) -> None:
+        """Make existing folders the table's content, without copying them. An empty table may be given buckets."""
+        self._lay_out(table, base=list(folders), buckets=buckets)
 
     def replace(self, table: Table, rows: DataFrame, buckets: int | None = None, **metrics: Column) -> files.Written:
         """Write the whole table anew. It keeps the buckets it has, unless ``buckets`` gives another number."""
-        buckets = buckets or self.layout(table).buckets
-        if buckets:
-            written = write_bucketed(rows.select(*table.columns), table, self.new_folder(table), buckets, **metrics)
-        else:
-            written = self._write(table, rows, **metrics)
-        self._lay_out(table, base=[written.folder], buckets=buckets)
-        return written
+        return self._write_base(table, rows.select(*table.columns), buckets or self.layout(table).buckets, **metrics)
+
+    def rewrite(self, table: Table | str, buckets: int | None = None) -> files.Written:
+        """Write the table's present rows, with every stored column, as one folder."""
+        stored = self.as_stored(table)
+        return self.replace(stored, self.read(stored), buckets)
 
     def append(self, table: Table, rows: DataFrame, **metrics: Column) -> files.Written:
         """Add rows whose keys, if the table has a key, are not stored yet."""
-        layout = self.layout(table)
+        layout, stored = self.layout(table), self.as_stored(table)
         if layout.buckets:
             return self.upsert(table, rows, **metrics)
         written = self._write(table, rows, **metrics)
         if written.count:
-            self._lay_out(self.as_stored(table), base=[*layout.base, written.folder], changes=layout.changes)
+            kept, combined = self._divide([[folder] for folder in layout.base])
+            if combined:
+                kept.append(self._write(stored, read_table(self.spark, stored, *combined)).folder)
+            self._lay_out(stored, base=[*kept, written.folder], changes=layout.changes)
         return written
 
-    def upsert(self, table: Table, rows: DataFrame, **metrics: Column) -> files.Written:
-        """Add rows with distinct keys, each in place of a stored row with its key."""
-        layout = self.layout(table)
+    def upsert(self, table: Table, rows: DataFrame, remarks: Sequence[str] = (), **metrics: Column) -> files.Written:
+        """Add rows with distinct keys, each in place of a stored row with its key.
+
+        The columns ``remarks`` are written along, but belong to this write only and not to the table.
+        """
+        layout, selected = self.layout(table), rows.select(*table.columns, *remarks)
         if not layout.base:
-            return self.append(table, rows, **metrics)
-        written = self._write(table, rows, **metrics)
+            return self._write_base(self.as_stored(table), selected, layout.buckets, **metrics)
+        written = files.write_parquet(selected, self.new_folder(table), **metrics)
         if written.count:
-            stored, earlier = self.as_stored(table), layout.changes
-            if len(earlier) >= MAX_CHANGE_FOLDERS:
-                earlier = [self._write(stored, self._newest(stored, earlier, keys=None)).folder]
-            self._lay_out(stored, base=layout.base, changes=[*earlier, written.folder], buckets=layout.buckets)
+            stored = self.as_stored(table)
+            kept, combined = self._divide([layout.base, *([folder] for folder in layout.changes)])
+            base, changes = layout.base, kept[len(layout.base) :]
+            if not kept:
+                base = [self.rewrite(stored).folder]
+            elif combined:
+                changes.append(self._write(stored, self._newest(stored, combined, keys=None)).folder)
+            self._lay_out(stored, base=base, changes=[*changes, written.folder], buckets=layout.buckets)
         return written
 
     def note(self, job: str, value: Any) -> None:
@@ -187,10 +201,28 @@ class Update(Snapshot):
             layouts = {name: asdict(layout) for name, layout in (latest.tables | tables).items()}
             state = json.dumps({"version": version, "tables": layouts, "notes": latest.notes | notes}, default=str)
             try:
-                files.publish_text(self.spark, f"{self.location}/_commits/{version:010d}.json", state)
+                files.publish_text(self.spark, _commit_file(self.location, version), state)
             except FileExistsError as taken:
                 raise WriteConflict("another application committed at the same moment") from taken
 
+    def _divide(self, layers: list[list[str]]) -> tuple[list[str], list[str]]:
+        """The folders of some layers, oldest first, as those that stay and those that are due to be combined."""
+        first = len(layers)
+        if len(layers) > MAX_CHANGE_FOLDERS:
+            sizes = [sum(files.size_of(self.spark, folder) for folder in layer) for layer in layers]
+            due = (place for place, size in enumerate(sizes) if sum(sizes[place + 1 :]) >= COMBINED_AT_SHARE * size)
+            first = next(due, len(layers) - 2)
+        return list(chain(*layers[:first])), list(chain(*layers[first:]))
+
+    def _write_base(self, table: Table, rows: DataFrame, buckets: int | None, **metrics: Column) -> files.Written:
+        if buckets:
+            written = write_bucketed(rows, table, self.new_folder(table), buckets, **metrics)
+        else:
+            in_order = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
+            written = files.write_parquet(in_order, self.new_folder(table), **metrics)
+        self._lay_out(table, base=[written.folder], buckets=buckets)
+        return written
+
     def _lay_out(self, table: Table, **where: Any) -> None:
         self.tables[table.name] = Layout(dict(table.columns), list(table.key), **where)
 
@@ -221,6 +253,22 @@ class Warehouse:
         update.commit()
 
 
+def _commit_file(location: str, version: int) -> str:
+    return f"{location}/_commits/{version:010d}.json"
+
+
+def _newest_version(spark: SparkSession, location: str) -> int:
+    """Commits are numbered from 1 without gaps, so the last is found by bisection and none are listed."""
+
+    def is_absent(version: int) -> bool:
+        return not files.exists(spark, _commit_file(location, version))
+
+    absent = 1
+    while not is_absent(absent):
+        absent *= 2
+    return bisect.bisect_left(range(absent), True, lo=absent // 2 + 1, key=is_absent) - 1
+
+
 def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 

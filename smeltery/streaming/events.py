@@ -10,6 +10,7 @@ from smeltery.functions.jobs import CANCELED, COMPLETED, FAILED, PROCESSING
 from smeltery.functions.numbers import percentage
 from smeltery.functions.times import interval
 from smeltery.operators.arrivals import is_usable
+from smeltery.operators.merge import apply_changes
 from smeltery.operators.skew import lookup_join
 from smeltery.plans.steps import append_unseen
 from smeltery.schemas import CYCLE, DELIVERIES, JOB_FIELDS, KEY, STATUS, UPDATED, WORKSPACE, Table
@@ -43,7 +44,9 @@ FAILURE_WINDOWS = Table(
 
 _PROGRESS = {KEY: "string", "started_at": "timestamp_ntz", "deadline": "timestamp_ntz", "finished_at": "timestamp_ntz"}
 STALLED_JOBS = Table("stalled_jobs", _PROGRESS)
-_JOB_PROGRESS = Table("job_progress", _PROGRESS, key=(KEY,))
+
+# The started jobs without an outcome in time. All others are settled, and no batch looks at them again unprompted.
+OPEN_JOBS = Table("open_jobs", _PROGRESS, key=(KEY,))
 
 # A milestone is a time at which a job was reported either as running or as ended.
 _MILESTONES = Table("job_milestones", {KEY: "string", "running_at": "timestamp_ntz", "ended_at": "timestamp_ntz"})
@@ -91,9 +94,9 @@ def start_stall_alerts(
         update, deadline, finished = batch.update, F.col("deadline"), F.col("finished_at")
         with meanwhile(update.spark, lambda: _advance_clock(update, batch.rows)) as clock:
             unseen = append_unseen(update, _MILESTONES, _milestones(batch.rows), KEY)
-            update.upsert(_JOB_PROGRESS, _progress(update, unseen))
-        overdue = (deadline < clock.result()) & (finished.isNull() | (finished > deadline))
-        return update.replace(STALLED_JOBS, update.read(_JOB_PROGRESS).where(overdue)).count
+            watched = apply_changes(update.read(OPEN_JOBS), _progress(update, unseen))
+            still_open = update.replace(OPEN_JOBS, watched.where(finished.isNull() | (finished > deadline)))
+        return update.replace(STALLED_JOBS, still_open.rows.where(deadline < clock.result())).count
 
     needed = DELIVERIES.only(CYCLE, KEY, WORKSPACE, STATUS, UPDATED)
     return follow_folder(warehouse, "stall_alerts", needed, deliveries_folder, step, schedule)

@@ -161,3 +161,5 @@ def test_a_silent_job_becomes_overdue_and_a_late_outcome_withdraws_the_alert(war
     assert deliver("a", "PROCESSING", 0, 360) == {}
     assert deliver(None, None, 0, 365) == {"a": at(360)}
     assert deliver("a", "FAILED", 360, 900) == {}
+    assert warehouse.read(events.OPEN_JOBS).count() == 0, "later batches do not scan a settled job"
+    assert deliver("a", "PROCESSING", -1, 905) == {"a": at(359)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from smeltery.errors import WriteConflict
 from smeltery.plans.maintenance import compact, compact_all, superseded_folders
 from smeltery.schemas import Table
+from smeltery.session import concurrently
 from smeltery.sources import warehouse as warehouse_module
 from smeltery.sources.warehouse import Warehouse
 from tests.support import by_key, fill, frame
@@ -49,6 +51,32 @@ def test_the_latest_upsert_wins_also_after_change_folders_are_folded(warehouse,
     assert len(warehouse.snapshot().folders(STOCK)) == 3
 
 
+def test_many_batches_leave_few_folders_and_rewrite_each_row_few_times(spark, warehouse):
+    for batch in range(40):
+        new_rows = spark.range(2000 * batch, 2000 * (batch + 1), numPartitions=1)
+        new_rows = new_rows.selectExpr("int(id) AS item", "hash(id) AS amount")
+        with warehouse.update() as update:
+            concurrently(spark, partial(update.upsert, STOCK, new_rows), partial(update.append, PRICES, new_rows))
+        assert all(len(update.folders(table)) <= warehouse_module.MAX_CHANGE_FOLDERS + 1 for table in (STOCK, PRICES))
+
+    snapshot = warehouse.snapshot()
+    assert (snapshot.version, snapshot.read(STOCK).count(), snapshot.read(PRICES).count()) == (40, 80_000, 80_000)
+    assert spark.read.parquet(*snapshot.layout(STOCK).changes).count() < 40_000
+    assert max(file.stat().st_size for file in Path(warehouse.location).glob("_commits/*.json")) < 6000
+    for table in (STOCK, PRICES):
+        assert spark.read.parquet(f"{warehouse.location}/{table.name}/*").count() < 3 * 80_000
+
+
+def test_a_large_table_is_not_rewritten_for_small_changes(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_CHANGE_FOLDERS", 2)
+    fill(warehouse, STOCK, rows({item: -item for item in range(10_000)}))
+    base = warehouse.snapshot().layout(STOCK).base
+    for amount in range(4):
+        upsert(warehouse, {0: amount, amount + 1: amount})
+    assert (warehouse.snapshot().layout(STOCK).base, len(warehouse.snapshot().folders(STOCK))) == (base, 3)
+    assert {0: 3, 1: 0, 2: 1, 3: 2, 4: 3, 5: -5}.items() <= amounts(warehouse).items()
+
+
 def test_a_failed_job_changes_no_table(spark, warehouse):
     upsert(warehouse, {1: 1})
     with pytest.raises(InterruptedError), warehouse.update() as update:
