@@ -21,7 +21,20 @@ from smeltery.functions.variants import to_json_text
 from smeltery.models import duration, failure_risk, volume
 from smeltery.models.backtest import backtest, saved_quality
 from smeltery.operators.gold import SOURCE_TIME, WRITERS
-from smeltery.plans import by_day, erase, landing, load, maintenance, orchestrate, promote, run_log, serve, setup, sync
+from smeltery.plans import (
+    by_day,
+    erase,
+    landing,
+    load,
+    maintenance,
+    orchestrate,
+    polls,
+    promote,
+    run_log,
+    serve,
+    setup,
+    sync,
+)
 from smeltery.plans.steps import publish
 from smeltery.queries import catalogue
 from smeltery.queries.inputs import existing_layers
@@ -52,11 +65,16 @@ from smeltery.streaming.runner import Schedule, wall_clock
 FEED_TOKEN_VARIABLE = "SMELTERY_FEED_TOKEN"
 DATABASE_VARIABLES = {"user": "SMELTERY_DB_USER", "password": "SMELTERY_DB_PASSWORD"}
 
+# Printing passes rows through one machine, so a larger result has to be written.
+MAX_PRINTED_ROWS = 100_000
+
 # By command: the job, the table that its input holds, and the options that it takes as keyword arguments.
 JOBS = {
     "loader": (load.run_loader, RESPONSES, ["--run-time", "--page"]),
     "ingest": (load.ingest_feed, RESPONSES, ["--run-time"]),
     "cycle": (orchestrate.run_cycle, RESPONSES, ["--run-time"]),
+    "replay-polls": (polls.ingest_polls, RESPONSES, ["--land"]),
+    "replay-loader": (polls.loader_polls, RESPONSES, []),
     "inspect": (landing.inspect_responses, RESPONSES, []),
     "validate": (load.sort_out_records, RESPONSES, []),
     "insert": (load.insert_deliveries, DELIVERIES, ["--run-time"]),
@@ -74,7 +92,6 @@ JOBS = {
     "export": (serve.export_listing, None, []),
     "bucket": (maintenance.bucket_layers, None, ["buckets"]),
 }
-POLLED_JOBS = ("ingest", "cycle", "loader")
 
 STREAMS = {
     "loader": bronze.start_loader,
@@ -95,6 +112,8 @@ MODELS = {"failure-risk": (failure_risk, failure_risk.finished_jobs), "duration"
 _ARGUMENTS = {
     "warehouse": {"help": "the warehouse's location"},
     "input": {"help": "a Parquet file or folder"},
+    "archive": {"help": "the folder of archived responses, which is only read"},
+    "purged": {"help": "the folder of the purged copy"},
     "url": {"help": "where to connect"},
     "stream": {"choices": STREAMS},
     "report": {"choices": REPORTS},
@@ -107,12 +126,14 @@ _ARGUMENTS = {
     "data_dir": {"help": "a folder with one <table>.parquet per table"},
     "--input": {"help": "a Parquet file or folder with the report's first table, if not the warehouse's"},
     "--publish": {"action": "store_true", "help": "also store the rows in the warehouse, under the report's name"},
+    "--buckets": {"type": int, "help": "buckets of a new Bronze and Gold; one per shuffle partition by default"},
     "--load-from": {"help": "a folder with Bronze, Gold and the run log as <table>.parquet"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the time to stamp rows with; now, in UTC, by default"},
     "--writer": {"choices": WRITERS, "default": SOURCE_TIME.name},
-    "--job": {"choices": POLLED_JOBS, "default": POLLED_JOBS[0], "help": "what to run on each pull"},
+    "--job": {"choices": polling.POLLED_JOBS, "default": "ingest", "help": "what to run on each pull"},
     "--interval": {"type": int, "default": CYCLE_SECONDS, "help": "seconds between batches"},
     "--catch-up": {"action": "store_true", "help": "work through what has landed, then end"},
+    "--land": {"action": "store_true", "help": "also keep the received responses in the warehouse"},
     "--once": {"action": "store_true", "help": "pull once, then end"},
     "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
     "--last-page": {"type": int, "help": "stop at this page even if the feed has more"},
@@ -157,7 +178,7 @@ def build_parser() -> ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
         subparser.set_defaults(run=run, run_time=wall_clock())
 
-    command("setup", _set_up, "warehouse", "--load-from")
+    command("setup", _set_up, "warehouse", "--load-from", "--buckets")
     for name, (job, table, settings) in JOBS.items():
         inputs = ["input"] if table else []
         command(name, partial(_run_job, job, table, settings), "warehouse", *inputs, *settings, about=job)
@@ -168,6 +189,7 @@ def build_parser() -> ArgumentParser:
     command("stream", _stream, "stream", "warehouse", "input", "--interval", "--catch-up", "--files-per-batch")
     pull_options = ["--last-page", "--page-size", "--attempts"]
     command("poll", _poll, "warehouse", "url", "--job", "--interval", "--once", *pull_options)
+    command("purge", _purge, "archive", "input", "purged")
     command("overview", _overview, "warehouse", about=kpis.overview)
     command("top", _top, "warehouse", "--count", "--by")
     command("list", _list, "warehouse", "--page", "--limit", "--workspace", "--status", "--since", "--until")
@@ -190,7 +212,8 @@ def _run_job(
 
 def _set_up(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Create the warehouse's tables where absent, load existing rows, and show their sizes."""
-    setup.set_up(warehouse, **(existing_layers(warehouse.spark, options.load_from) if options.load_from else {}))
+    existing = existing_layers(warehouse.spark, options.load_from) if options.load_from else {}
+    setup.set_up(warehouse, options.buckets, **existing)
     return setup.layer_sizes(warehouse)
 
 
@@ -224,10 +247,18 @@ def _stream(warehouse: Warehouse, options: Namespace) -> StreamingQuery:
 def _poll(warehouse: Warehouse, options: Namespace) -> object:
     """Poll the live feed and load what it sends, with the bearer token in SMELTERY_FEED_TOKEN."""
     pull = PullOptions(last_page=options.last_page, page_size=options.page_size, attempts=options.attempts)
-    client, job = FeedClient(options.url, os.environ[FEED_TOKEN_VARIABLE], pull), JOBS[options.job][0]
+    client = FeedClient(options.url, os.environ[FEED_TOKEN_VARIABLE], pull)
     if options.once:
-        return polling.poll_once(warehouse, client, options.run_time, job)
-    return polling.start_polling(warehouse, client, Schedule(options.interval), job)
+        return polling.poll_once(warehouse, client, options.run_time, options.job)
+    return polling.start_polling(warehouse, client, Schedule(options.interval), options.job)
+
+
+def _purge(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy an archive of responses without the records of the requested jobs, and count what was erased."""
+    requests = read_table(spark, DELETE_REQUESTS, options.input)
+    purged = erase.purge_archive(spark, options.archive, requests, options.purged)
+    totals = [F.sum(count).alias(count) for count in ("records_erased", "records_kept")]
+    return purged.agg(F.count("*").alias("responses"), *totals)
 
 
 def _overview(warehouse: Warehouse, _: Namespace) -> DataFrame:
@@ -295,5 +326,8 @@ def _emit(result: object, output: str | None) -> None:
     elif output:
         result.write.parquet(output)
     else:
-        for (line,) in result.select(to_json_text(F.struct("*"))).toLocalIterator():
+        lines = result.select(to_json_text(F.struct("*"))).take(MAX_PRINTED_ROWS + 1)
+        if len(lines) > MAX_PRINTED_ROWS:
+            raise RefusedInput(f"the result has more than {MAX_PRINTED_ROWS} rows; write it with --output")
+        for (line,) in lines:
             print(line)

@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import jobs
-from smeltery.functions.numbers import is_true
 from smeltery.functions.text import labels_where
 from smeltery.functions.times import micros_between, moment
 from smeltery.operators.merge import REPAIRED, UPDATED_ROW, incoming, kept, merge_changes, stored
@@ -113,7 +112,7 @@ class GoldWriter:
         """Whether the rule looks at a Bronze row at all."""
         return job(STATUS) == self.only_status if self.only_status else F.lit(True)
 
-    def changes(self, bronze: DataFrame, gold: DataFrame, run_time: datetime) -> DataFrame:
+    def changes(self, bronze: DataFrame, gold: DataFrame, run_time: datetime | Column) -> DataFrame:
         """The Gold rows that this rule writes. They are derived after the join, so no others are."""
         return merge_changes(
             gold,
@@ -165,6 +164,11 @@ REPAIR = GoldWriter(
 
 BACKFILL = GoldWriter("backfill", _derived_with_nullable_band, lambda: F.lit(False))
 
-RESYNC = GoldWriter("resync", derived_columns, lambda: ~is_true(stored(UPDATED) > incoming(UPDATED)) & (drift() != ""))
+# A row with a known source time is never replaced by one without, which no merge by source time could update again.
+RESYNC = GoldWriter(
+    "resync",
+    derived_columns,
+    lambda: (stored(UPDATED).isNull() | (incoming(UPDATED) >= stored(UPDATED))) & (drift() != ""),
+)
 
 WRITERS = {writer.name: writer for writer in (SOURCE_TIME, LOAD_TIME, FORCE_COMPLETE, REPAIR, BACKFILL, RESYNC)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,7 @@ def store_by_day(warehouse: Warehouse, gold: DataFrame) -> None:
     """Write ``GOLD_BY_DAY`` anew from the given Gold rows."""
     with warehouse.update() as update:
         update.attach(GOLD_BY_DAY, _write_days(update, gold))
+        update.note_derived(GOLD_BY_DAY, GOLD)
 
 
 def day_folders(snapshot: Snapshot) -> dict[str, str]:
@@ -42,22 +43,22 @@ def read_days(snapshot: Snapshot, days: Iterable[str]) -> DataFrame:
 
 
 def refresh_days(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
-    """Apply deliveries by source time to Gold's copy in daily folders, which is made first if it is absent.
+    """Apply deliveries by source time to Gold and to its copy in daily folders.
 
-    A new version may move a job to another day, which rewrites both. A day left without jobs has no folder.
-    Returns each day's rows before and after, and whether it was rewritten.
+    The copy is made anew first if it is absent or another job has changed Gold since. A new version may move a job
+    to another day, which rewrites both. A day left without jobs has no folder. Returns each day's rows before and
+    after, and whether it was rewritten.
     """
-    if GOLD_BY_DAY.name not in warehouse.snapshot().tables:
+    if not warehouse.snapshot().is_current(GOLD_BY_DAY, GOLD):
         store_by_day(warehouse, warehouse.read(GOLD))
     with warehouse.update() as update:
         before = update.read(replace(TRACKED_GOLD, name=GOLD_BY_DAY.name))
         changes = version_changes(before, contenders(delivery_arrivals(deliveries)))
         with cached(with_previous_only(changes.drop(FIRST, NEWEST), [CREATED])) as narrowed:
-            days = change_images(narrowed, [CREATED]).select(_day_label()).distinct()
-            touched = [day for (day,) in days.collect()]
-            rewritten = _write_days(update, apply_changes(read_days(update, touched), narrowed))
-        untouched = [folder for day, folder in day_folders(update).items() if day not in touched]
-        update.attach(GOLD_BY_DAY, untouched + rewritten)
+            moved = change_images(narrowed, [CREATED])
+            touched = rewrite_days(update, moved, lambda rows: apply_changes(rows, narrowed))
+            update.upsert(GOLD, narrowed)
+        update.note_derived(GOLD_BY_DAY, GOLD)
 
     states = before.selectExpr(CREATED, "true AS old").union(update.read(GOLD_BY_DAY).selectExpr(CREATED, "false"))
     return states.groupBy(day_of(CREATED).alias(DAY)).agg(
@@ -67,6 +68,14 @@ def refresh_days(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def rewrite_days(update: Update, jobs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> list[str]:
+    """Pass the rows of the days on which some jobs were created through ``change``, and return those days."""
+    touched = [day for (day,) in jobs.select(_day_label()).distinct().collect()]
+    untouched = [folder for day, folder in day_folders(update).items() if day not in touched]
+    update.attach(GOLD_BY_DAY, untouched + _write_days(update, change(read_days(update, touched))))
+    return touched
+
+
 def _day_label() -> Column:
     return F.coalesce(day_of(CREATED).cast("string"), F.lit(UNDATED))
 

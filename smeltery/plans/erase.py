@@ -7,15 +7,22 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.errors import RefusedInput
 from smeltery.functions.text import lower_ascii
+from smeltery.operators.records import normalize_aliases
+from smeltery.operators.responses import distinct_responses, flatten_pages, without_records
 from smeltery.operators.skew import broadcast_if_within, lookup_join
-from smeltery.schemas import BRONZE, DELETE_REQUESTS, GOLD, KEY, Table
-from smeltery.session import concurrently, materialize
-from smeltery.sources.files import Written
+from smeltery.plans.by_day import GOLD_BY_DAY, rewrite_days
+from smeltery.schemas import BRONZE, DELETE_REQUESTS, GOLD, KEY, RESPONSES, Table
+from smeltery.session import concurrently, materialize, staging
+from smeltery.sources.archive import archive_responses, read_archive
+from smeltery.sources.files import Written, exists, uri
 from smeltery.sources.warehouse import Update, Warehouse
 
 UNMATCHED_REQUESTS = Table("unmatched_delete_requests", DELETE_REQUESTS.columns)
 
+PURGED_RESPONSES = RESPONSES.plus(records_erased="int", records_kept="int")
+
 
 @dataclass(frozen=True)
 class EraseReport:
@@ -30,8 +37,9 @@ def cascade_delete(warehouse: Warehouse, requests: DataFrame) -> EraseReport:
     """Delete the requested jobs from Bronze, and the Gold rows of exactly those, in one commit.
 
     A request matches whatever the case of its ASCII letters; those that match nothing are stored in
-    ``UNMATCHED_REQUESTS``. Both tables are written anew, so no current file holds an erased row. The
-    earlier files remain until they are expired; ``maintenance.superseded_folders`` lists them.
+    ``UNMATCHED_REQUESTS``. Both tables are written anew, and so are the affected days of Gold's daily copy,
+    so no current file of theirs holds an erased row. The earlier files remain until they are expired;
+    ``maintenance.superseded_folders`` lists them.
     """
     folded = lower_ascii(F.col(KEY)).alias("folded")
     asked = requests.select("*", folded)
@@ -40,17 +48,54 @@ def cascade_delete(warehouse: Warehouse, requests: DataFrame) -> EraseReport:
         matched = candidates.join(asked.select("folded").distinct(), "folded", "left_semi")
         erased = materialize(matched, "erased")
         unmatched = lookup_join(asked, erased.rows.select("folded"), ["folded"], "delete_id", erased.count, "left_anti")
+        copy_was_current = update.is_current(GOLD_BY_DAY, GOLD)
         counts = concurrently(
             update.spark,
             lambda: _delete(update, BRONZE, erased),
             lambda: _delete(update, GOLD, erased),
             lambda: update.replace(UNMATCHED_REQUESTS, unmatched).count,
         )
+        if update.folders(GOLD_BY_DAY):
+            jobs = broadcast_if_within(erased.rows.select(KEY), erased.count)
+            held = update.read(GOLD_BY_DAY).join(jobs, KEY, "left_semi")
+            rewrite_days(update, held, lambda rows: rows.join(jobs, KEY, "left_anti"))
+        if copy_was_current:
+            update.note_derived(GOLD_BY_DAY, GOLD)
         report = EraseReport(*counts)
         update.note("cascade_delete", asdict(report))
     return report
 
 
+def purge_archive(spark: SparkSession, archive: str, requests: DataFrame, purged: str) -> DataFrame:
+    """Copy an archive of responses without the records of the requested jobs, and return the copy.
+
+    A record is erased, valid or not, if its key with aliases resolved matches a request whatever the case of its
+    ASCII letters. Other bodies stay exactly as they were, and each response says how many records it lost and kept.
+    The given archive is only read, so a stop loses nothing; retire it once the copy is complete. Running the same
+    purge again adds just the responses that the copy lacks. New requests need a new copy.
+    """
+    if uri(spark, archive) == uri(spark, purged):
+        raise RefusedInput("the purged archive needs a location of its own")
+    responses = read_archive(spark, archive)
+    if exists(spark, purged):
+        responses = responses.join(read_archive(spark, purged).select("response_id"), "response_id", "left_anti")
+    folded, is_erased = lower_ascii(F.col(KEY)).alias("folded"), F.col("requested").isNotNull()
+    with staging() as stage:
+        waiting = stage(distinct_responses(responses), "responses").rows
+        asked = stage(requests.dropna(subset=KEY).select(folded, F.lit(True).alias("requested")).distinct(), "asked")
+        keys = normalize_aliases(flatten_pages(waiting)).select("response_id", "pos", folded)
+        pages = (
+            lookup_join(keys, asked.rows, ["folded"], "response_id", asked.count, "left")
+            .groupBy("response_id")
+            .agg(F.collect_list(F.when(is_erased, F.col("pos"))).alias("erased"), F.count_if(~is_erased).alias("kept"))
+        )
+        erased = F.zeroifnull(F.array_size("erased"))
+        body = F.coalesce(without_records(F.when(erased > 0, F.col("body")), F.col("erased")), "body")
+        outcomes = {"body": body, "records_erased": erased, "records_kept": F.zeroifnull("kept")}
+        archive_responses(waiting.join(pages, "response_id", "left").withColumns(outcomes), purged, PURGED_RESPONSES)
+    return read_archive(spark, purged, PURGED_RESPONSES).drop("cycle_day")
+
+
 def _delete(update: Update, table: Table, erased: Written) -> int:
     table = update.as_stored(table)
     rows = update.read(table)

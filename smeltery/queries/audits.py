@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.queries.inputs import read
 from smeltery.reports import audits, delivery_quality, runs
-from smeltery.schemas import BRONZE, DELETE_REQUESTS, DELIVERIES, GOLD, LAYERS, RUN_LOG
+from smeltery.schemas import BRONZE, DELETE_REQUESTS, DELIVERIES, GOLD, LAYERS, RESPONSES, RUN_LOG
 
 
 def completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def layer_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erasure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs whose erasure would not last, because the source still sends them or only Gold has them."""
-    tables = (DELETE_REQUESTS, DELIVERIES, BRONZE, GOLD)
+    tables = (DELETE_REQUESTS, DELIVERIES, RESPONSES, BRONZE, GOLD)
     return audits.erasure_audit(*(read(spark, data_dir, table) for table in tables))
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators import arrivals, records, responses
-from smeltery.plans import landing, load
+from smeltery.plans import erase, landing, load
 from smeltery.queries.inputs import read, trial_warehouse
 from smeltery.reports import feed_quality
-from smeltery.schemas import CYCLE, JOB_FIELDS, REJECTED_RECORDS, RESPONSES
+from smeltery.schemas import CYCLE, DELETE_REQUESTS, JOB_FIELDS, REJECTED_RECORDS, RESPONSES
 from smeltery.session import scratch_folder
 from smeltery.sources.archive import archive_responses, read_archive
 
@@ -25,14 +25,21 @@ def read_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.inspect_responses(trial_warehouse(spark, data_dir), read_archive(spark, archive))
 
 
+def purge_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the responses, purge the archive of the jobs to erase, and read it back."""
+    archive, purged = scratch_folder(spark, "archive"), scratch_folder(spark, "purged")
+    archive_responses(read(spark, data_dir, RESPONSES), archive)
+    return erase.purge_archive(spark, archive, read(spark, data_dir, DELETE_REQUESTS), purged)
+
+
 def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every page, with its place in the feed and its id as sent."""
-    return records.with_raw_id(responses.flatten_pages(read(spark, data_dir, RESPONSES)))
+    return records.with_raw_id(_distinct_records(spark, data_dir))
 
 
 def normalize_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job fields of every object record as text, with English field names resolved."""
-    resolved = records.normalize_aliases(responses.flatten_pages(read(spark, data_dir, RESPONSES)))
+    resolved = records.normalize_aliases(_distinct_records(spark, data_dir))
     return resolved.where(records.is_object()).select("response_id", "pos", *JOB_FIELDS, "aliases_used")
 
 
@@ -69,3 +76,7 @@ def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON kinds that the feed really sends, and since when."""
     return feed_quality.feed_schema_drift(read(spark, data_dir, RESPONSES))
+
+
+def _distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.flatten_pages(responses.distinct_responses(read(spark, data_dir, RESPONSES)))

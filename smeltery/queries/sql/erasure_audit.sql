@@ -1,4 +1,6 @@
 WITH
+-- include: fields_with_aliases
+-- include: valid_records
 letters AS (SELECT 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS capitals, 'abcdefghijklmnopqrstuvwxyz' AS small),
 requested AS (
     SELECT translate(id_enriquecimento, capitals, small) AS job, min(requested_at) AS requested_at
@@ -7,7 +9,7 @@ requested AS (
 ),
 delivered AS (
     SELECT translate(id_enriquecimento, capitals, small) AS job, max(cycle_at) AS last_delivered_at
-    FROM feed_records, letters
+    FROM (FROM feed_records UNION ALL BY NAME FROM arrivals), letters
     WHERE id_workspace IS NOT NULL
     GROUP BY ALL
 ),

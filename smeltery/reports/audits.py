@@ -22,7 +22,7 @@ from smeltery.operators.arrivals import is_usable
 from smeltery.operators.gold import FORCE_COMPLETE, LOAD_TIME, REPAIR, SOURCE_TIME, GoldWriter, drift, gaps
 from smeltery.operators.merge import incoming, is_new_key, pair_by_key, stored
 from smeltery.operators.percentiles import exact_percentiles
-from smeltery.operators.records import contacts_or_zero, members_as_text
+from smeltery.operators.records import checked_with_aliases, contacts_or_zero, is_valid, members_as_text
 from smeltery.schemas import (
     BAND,
     CONTACTS,
@@ -94,15 +94,19 @@ def layer_key_audit(bronze: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
-def erasure_audit(requests: DataFrame, deliveries: DataFrame, bronze: DataFrame, gold: DataFrame) -> DataFrame:
+def erasure_audit(
+    requests: DataFrame, deliveries: DataFrame, responses: DataFrame, bronze: DataFrame, gold: DataFrame
+) -> DataFrame:
     """The requested jobs that erasing would not be rid of, by their key in lower case.
 
-    Either the source has delivered the job since it was first requested, so that a load would bring it back,
-    or Gold has a row for it that no Bronze row cascades to.
+    Either the source has delivered the job since it was first requested, typed or as a valid record of a page, so
+    that a load would bring it back, or Gold has a row for it that no Bronze row cascades to.
     """
     folded, delivered = lower_ascii(F.col(KEY)).alias(KEY), F.col("last_delivered_at")
     requested = requests.dropna(subset=KEY).select(folded, "requested_at")
-    sent = deliveries.where(is_usable()).groupBy(KEY).agg(F.max(CYCLE).alias(CYCLE)).select(folded, CYCLE)
+    paged = checked_with_aliases(responses).where(is_valid())
+    loadable = deliveries.where(is_usable()).select(KEY, CYCLE).union(paged.select(KEY, CYCLE))
+    sent = loadable.groupBy(KEY).agg(F.max(CYCLE).alias(CYCLE)).select(folded, CYCLE)
     orphans = gold.join(bronze, KEY, "left_anti").select(folded, STAMP)
     return (
         requested.unionByName(sent, allowMissingColumns=True)

@@ -5,6 +5,7 @@ All rows are made up for these tests, including the deliberately corrupted respo
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,12 +13,26 @@ import pytest
 
 from smeltery import schemas as s
 from smeltery.errors import RefusedInput
-from smeltery.operators.gold import BACKFILL
-from smeltery.plans import by_day, erase, landing, load, orchestrate, promote, run_log, setup
-from smeltery.plans.steps import MergeReport, read_published
+from smeltery.operators.gold import BACKFILL, RESYNC
+from smeltery.plans import by_day, erase, landing, load, orchestrate, polls, promote, run_log, setup
+from smeltery.plans.steps import MergeReport, read_published, read_with_actions
+from smeltery.queries.inputs import read, trial_warehouse
+from smeltery.queries.sql import statements
 from smeltery.reports.runs import run_summary
+from smeltery.sources.archive import archive_responses
 from smeltery.sources.http_feed import PullOptions
-from tests.support import assert_same_records, at, by_key, fill, frame, job, job_key, records, response
+from tests.support import (
+    assert_matches_sql,
+    assert_same_records,
+    at,
+    by_key,
+    fill,
+    frame,
+    job,
+    job_key,
+    records,
+    response,
+)
 
 A, B, C, D = map(job_key, range(4))
 NOW = at(600)
@@ -71,7 +86,17 @@ def test_a_promotion_marks_all_of_bronze_in_the_same_commit(filled):
     assert promote.promote(filled, NOW) == MergeReport(inserted=1, updated=1, unchanged=1)
     assert filled.snapshot().version == version + 1
     assert {(row[s.PROMOTED], row[s.LAST_LOADED]) for row in records(filled.read(s.BRONZE))} == {(True, NOW)}
-    assert promote.promote(filled, at(700)).written == 0
+    again = promote.promote(filled, at(700))
+    assert again.written == 0 and filled.snapshot().layout(s.GOLD).columns == s.GOLD.columns
+    assert by_key(read_with_actions(filled, s.GOLD, again), "merge_action") == dict.fromkeys((A, B, C), "unchanged")
+
+
+def test_a_resync_never_replaces_a_known_source_time_with_null(spark):
+    times = {A: (None, at(5)), B: (at(5), None), C: (at(5), at(5)), D: (at(4), at(5)), "untimed": (None, None)}
+    bronze = [job(key, data_atualizacao=time, total_contatos=1) for key, (time, _) in times.items()]
+    gold = [job(key, data_atualizacao=time) for key, (_, time) in times.items()]
+    changes = RESYNC.changes(frame(spark, s.BRONZE, bronze), frame(spark, s.GOLD, gold), NOW)
+    assert by_key(changes, s.UPDATED) == {B: at(5), C: at(5), "untimed": None}
 
 
 def test_processing_stores_its_preview(filled):
@@ -122,6 +147,31 @@ def test_a_stopped_run_is_finished_and_logged_once(filled, pages, stopped_run):
     assert tuple(logged)[1:6] == (s.ORCHESTRATOR, "SUCESSO", 3, "SUCESSO", 3)
 
 
+def test_a_run_that_the_feed_never_answered_is_an_error_and_leaves_gold_alone(spark, filled):
+    report = orchestrate.run_cycle(filled, frame(spark, s.RESPONSES, [response(1, {}, http_status=401)]), NOW)
+    (logged,) = filled.read(s.RUN_LOG).collect()
+    assert (report.status, logged.status, filled.read(s.GOLD).count()) == ("ERRO", "ERRO", 2)
+    assert "HTTP 401" in logged.mensagem_erro
+
+
+def test_counts_beyond_an_int_are_logged_in_full_and_never_as_null(spark):
+    entry = run_log.log_entry(spark, "big", NOW, NOW, accepted=2**40, rejected=2**31, gold_rows=None).first()
+    assert (entry.quantidade_processada, entry.quantidade_erros) == (2**31 - 1, 2**31 - 1)
+    counts = {"status": "SUCESSO", "registros_processados": 2**40, "registros_rejeitados": 2**31}
+    assert json.loads(entry.detalhes)["ingestao"] == counts
+
+
+def test_recorded_polls_are_loaded_and_logged_once_in_any_batches(spark, awkward, awkward_dir):
+    warehouse, recorded = trial_warehouse(spark, str(awkward_dir), s.BRONZE), read(spark, str(awkward_dir), s.RESPONSES)
+    for batch in (recorded.where("pull_id >= 20"), recorded):
+        polls.ingest_polls(warehouse, batch, land=True)
+    assert_matches_sql(warehouse.read(s.BRONZE), statements()["poll_live_feed"], awkward_dir)
+    statuses = by_key(warehouse.read(s.RUN_LOG), "status", key="id")
+    assert len(statuses) == len({row["pull_id"] for row in awkward[s.RESPONSES.name]})
+    assert set(statuses.values()) == {"SUCESSO", "ERRO"}
+    assert {200, 429, 404} <= {row.http_status for row in warehouse.read(s.RESPONSES).collect()}
+
+
 def test_a_replay_leaves_bronze_at_the_last_arrival_and_gold_at_the_newest(filled, deliveries):
     assert orchestrate.replay_cycles(filled, deliveries) == {"bronze": 2, "gold": 2, "rejected": 1}
     assert by_key(filled.read(s.BRONZE), s.UPDATED) == {A: at(20), B: at(10), D: at(25)}
@@ -156,12 +206,51 @@ def test_only_touched_days_are_rewritten(spark, warehouse):
     assert by_key(by_day.read_days(warehouse.snapshot(), ["2025-03-09", by_day.UNDATED]), s.STAMP) == {A: NOW, C: at(0)}
 
 
+def test_merges_and_erasures_reach_the_daily_copy(spark, filled):
+    nothing = frame(spark, s.DELIVERIES, [])
+    by_day.refresh_days(filled, nothing)
+    promote.promote(filled, NOW)
+    by_day.refresh_days(filled, nothing)
+    assert by_key(filled.read(by_day.GOLD_BY_DAY), s.STAMP) == {A: NOW, B: NOW, C: at(0)}
+    undated = by_day.day_folders(filled.snapshot())[by_day.UNDATED]
+
+    erase.cascade_delete(filled, frame(spark, s.DELETE_REQUESTS, [{"delete_id": 1, s.KEY: A}]))
+    assert by_key(filled.read(by_day.GOLD_BY_DAY), s.STAMP) == {B: NOW, C: at(0)}
+    assert by_day.day_folders(filled.snapshot())[by_day.UNDATED] == undated
+    assert filled.snapshot().is_current(by_day.GOLD_BY_DAY, s.GOLD)
+
+
+def test_a_purge_erases_just_the_requested_records_and_can_be_finished_later(spark, tmp_path):
+    erased, kept = [{s.KEY: A.upper()}, {s.KEY: "", "id": A}, {"id": 7}], [{s.KEY: B, "id": A}, {"id": f" {A}"}, A, {}]
+    page = response(1, {"meta": {"page": 1.5}, "data": [*kept[:2], *erased, *kept[2:]], "more": None})
+    untouched = [
+        response(2, '{ "data" : [ {"id": "other"} ] }'),
+        response(3, page["body"][:-1]),
+        response(4, page["body"], http_status=500),
+        response(5, None, cycle_at=at(DAY)),
+    ]
+    requests = frame(spark, s.DELETE_REQUESTS, ({s.KEY: key} for key in (A, A, "7", None)))
+    archive, purged = str(tmp_path / "archive"), str(tmp_path / "purged")
+    for responses in ([page, page], untouched):
+        archive_responses(frame(spark, s.RESPONSES, responses), archive)
+        first, *others = records(erase.purge_archive(spark, archive, requests, purged).orderBy("response_id"))
+
+    assert json.loads(first["body"]) == json.loads(page["body"]) | {"data": kept}
+    assert (first["records_erased"], first["records_kept"]) == (3, 4)
+    assert others == [row | {"records_erased": 0, "records_kept": row["response_id"] == 2} for row in untouched]
+    second = erase.purge_archive(spark, purged, requests, str(tmp_path / "second"))
+    assert by_key(second, "records_erased", key="response_id") == dict.fromkeys(range(1, 6), 0)
+    with pytest.raises(RefusedInput, match="location of its own"):
+        erase.purge_archive(spark, archive, requests, f"{archive}/")
+
+
 def test_setting_up_twice_stores_every_row_once(spark, warehouse, awkward):
     given = {table.name: frame(spark, table, awkward[table.name]) for table in s.LAYERS.values()}
     setup.set_up(warehouse, **given)
     setup.set_up(warehouse, **given)
     for table in s.LAYERS.values():
         assert_same_records(records(warehouse.read(table)), records(given[table.name]))
+    assert [warehouse.snapshot().layout(table).buckets for table in s.LAYERS.values()] == [8, 8, None]
     assert spark.table("vw_kpis_resumo").first().total_jobs == len(awkward[s.GOLD.name])
 
 
