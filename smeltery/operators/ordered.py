@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.barriers import evaluated_once
 from smeltery.functions.times import KEEP_MICROSECONDS
-from smeltery.operators.skew import join_null_safe, limit_fan_in
+from smeltery.operators.merge import top_per_key
+from smeltery.operators.skew import LANE, estimated_tasks, join_null_safe, lane
 from smeltery.session import shuffle_partitions
 from smeltery.sources.files import Written
 
@@ -31,6 +32,8 @@ MIN_SLICE_ROWS, MAX_SLICE_ROWS = 10_000, 4_000_000
 MIN_SLICES, MAX_SLICES = 30, 16_384
 SAMPLES_PER_SLICE = 32
 
+MAX_MERGED_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -168,11 +171,17 @@ def with_running(
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, position: str) -> DataFrame:
-    """The first ``limit`` rows, numbered from 1. Each task keeps only that many, so nothing is fully sorted."""
+    """The first ``limit`` rows, numbered from 1.
+
+    Each task keeps only that many. If those are too many for one task to merge, they are merged by lane first.
+    """
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
+    if limit * estimated_tasks(rows) > MAX_MERGED_ROWS:
+        in_lanes = rows.select("*", lane(rows.sparkSession))
+        rows = top_per_key(in_lanes, [LANE], order, limit, position).drop(LANE, position)
     number = F.row_number().over(Window.orderBy(*order))
-    return limit_fan_in(rows).orderBy(*order).limit(limit).select(number.alias(position), "*")
+    return rows.orderBy(*order).limit(limit).select(number.alias(position), "*")
 
 
 def _sample(source: DataFrame | Written, aim_for: int) -> DataFrame:

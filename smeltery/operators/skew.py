@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.columns import spare_name
@@ -19,7 +19,9 @@ TRACKED_KEYS = 10_000
 MAX_HOT_KEYS = 1000
 
 SALTS_PER_TASK = 4
-TASKS_PER_CORE = 4
+BYTES_PER_TASK = 128 << 20
+
+LANE = "_lane"
 
 
 def can_broadcast(row_bound: int) -> bool:
@@ -73,22 +75,35 @@ def colocate_unless_skewed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows if _hot_keys(rows, key) else rows.repartition(*key)
 
 
-def limit_fan_in(rows: DataFrame) -> DataFrame:
-    """The same rows in no more partitions than keep the cluster busy, without a shuffle.
+def lane(spark: SparkSession) -> Column:
+    """A number that all rows of a task share, of which there are as many as shuffle partitions.
 
-    Use this where every task sends a sizeable summary, such as a sketch or its top rows, to one final task.
-    What that task receives then grows with the cluster rather than with the number of input files.
+    Where every task sends a sizeable summary, such as a sketch or its top rows, group by this first. Summaries are
+    then merged in two levels, and the last task receives one per lane however many input files there are.
     """
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    return (F.spark_partition_id() % shuffle_partitions(spark)).alias(LANE)
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """By hash, the keys with more than one task's even share of the rows, and about how many such shares.
+def estimated_tasks(rows: DataFrame) -> int:
+    """Roughly how many tasks compute the rows, from the optimizer's estimate of their size. No job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) // BYTES_PER_TASK + 1
+
+
+def frequent_items(rows: DataFrame, by: Sequence[str], item: Column, tracked: int) -> DataFrame:
+    """``(*by, item, count)`` for each group's frequent non-null items, and with a null item its number of rows.
 
-    They come from a sketch of fixed size, most frequent first.
+    Counts come from sketches of ``tracked`` items, and are off by less than ten in that many of the group's rows.
     """
+    sketch = F.call_function("approx_top_k", item, F.lit(tracked // 3), F.lit(tracked))
+    lanes = rows.groupBy(*by, lane(rows.sparkSession)).agg(sketch.alias("frequent"), F.count("*").alias("count"))
+    counts = F.concat("frequent", F.array(F.struct(F.lit(None).alias("item"), "count")))
+    return lanes.select(*by, F.inline(counts)).groupBy(*by, "item").agg(F.sum("count").alias("count"))
+
+
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """By hash, the keys with more than one task's even share of the rows, and about how many such shares."""
     tasks = shuffle_partitions(rows.sparkSession)
-    sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(min(tasks, MAX_HOT_KEYS)), F.lit(TRACKED_KEYS))
-    total, frequent = limit_fan_in(rows).agg(F.count("*"), sketch).first()
-    return {key_hash: math.ceil(count * tasks / total) for key_hash, count in frequent if count * tasks > total}
+    frequent = frequent_items(rows, [], F.xxhash64(*key), TRACKED_KEYS)
+    counts = dict(frequent.orderBy(F.desc("count"), "item").take(min(tasks, MAX_HOT_KEYS) + 1))
+    total = counts.pop(None, 0)
+    return {key_hash: math.ceil(count * tasks / total) for key_hash, count in counts.items() if count * tasks > total}

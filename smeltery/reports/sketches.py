@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import day_of
-from smeltery.operators.skew import limit_fan_in
+from smeltery.operators.skew import frequent_items, lane
 from smeltery.schemas import CYCLE, DURATION, KEY, WORKSPACE
 
 # 2**15 HyperLogLog buckets give a standard error of about 0.6%.
@@ -17,7 +17,7 @@ HLL_BUCKET_BITS = 15
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
-# Tracking this many workspaces keeps a count within 0.1% of the day's rows.
+# Tracking this many workspaces keeps a count within 0.3% of the day's rows.
 TRACKED_WORKSPACES = 3000
 HEAVY_SHARE = 0.015
 
@@ -32,8 +32,12 @@ def daily_sketches(deliveries: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), HLL_BUCKET_BITS).alias(name)
         for name, column in _COUNTED.items()
     ]
-    days = limit_fan_in(deliveries).groupBy(day_of(CYCLE).alias("cycle_day"))
-    return days.agg(F.count("*").alias("row_count"), *sketches)
+    lanes = deliveries.groupBy(day_of(CYCLE).alias("cycle_day"), lane(deliveries.sparkSession))
+    return (
+        lanes.agg(F.count("*").alias("row_count"), *sketches)
+        .groupBy("cycle_day")
+        .agg(F.sum("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in _COUNTED))
+    )
 
 
 def distinct_by_day(sketches: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def approx_duration_quantiles(gold: DataFrame) -> DataFrame:
     """Each workspace's median and tail durations. Every estimate is one of its durations."""
     quantiles = F.percentile_approx(DURATION, list(_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        limit_fan_in(gold.where(F.col(DURATION).isNotNull()))
+        gold.where(F.col(DURATION).isNotNull())
         .groupBy(WORKSPACE)
         .agg(F.count("*").alias("jobs"), *(quantiles[n].alias(name) for n, name in enumerate(_QUANTILES)))
     )
@@ -66,12 +70,12 @@ def approx_duration_quantiles(gold: DataFrame) -> DataFrame:
 
 def approx_heavy_workspaces(deliveries: DataFrame) -> DataFrame:
     """The workspaces with about ``HEAVY_SHARE`` of a day's rows or more, from a frequent-items sketch."""
-    at_most = int(2 / HEAVY_SHARE)
-    frequent = F.expr(f"approx_top_k({WORKSPACE}, {at_most}, {TRACKED_WORKSPACES})")
+    traffic = deliveries.dropna(subset=WORKSPACE).withColumn("cycle_day", day_of(CYCLE))
+    # This window has one row per workspace that some lane's sketch found frequent.
+    day_rows = F.max("estimated_rows").over(Window.partitionBy("cycle_day"))
     return (
-        limit_fan_in(deliveries.where(F.col(WORKSPACE).isNotNull()))
-        .groupBy(day_of(CYCLE).alias("cycle_day"))
-        .agg(frequent.alias("frequent"), F.count("*").alias("day_rows"))
-        .select("cycle_day", F.inline("frequent").alias(WORKSPACE, "estimated_rows"), "day_rows")
-        .where(F.col("estimated_rows") >= F.col("day_rows") * HEAVY_SHARE)
+        frequent_items(traffic, ["cycle_day"], F.col(WORKSPACE), TRACKED_WORKSPACES)
+        .toDF("cycle_day", WORKSPACE, "estimated_rows")
+        .withColumn("day_rows", day_rows)
+        .where(F.col(WORKSPACE).isNotNull() & (F.col("estimated_rows") >= F.col("day_rows") * HEAVY_SHARE))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.operators import ordered
 from smeltery.operators.graphs import connected_components, find_roots
 from smeltery.operators.intervals import covering_intervals
-from smeltery.operators.skew import MAX_BROADCAST_ROWS, colocate_unless_skewed, is_small, limit_fan_in, lookup_join
+from smeltery.operators.skew import MAX_BROADCAST_ROWS, colocate_unless_skewed, is_small, lookup_join
 from smeltery.schemas import Table
 from smeltery.session import materialize
 from tests.support import assert_same_records, by_key, frame, records
@@ -69,10 +69,15 @@ def test_rows_are_shuffled_by_key_in_advance_only_if_no_key_is_hot(skewed):
         assert placed.distinct().count() == skewed.select("value").distinct().count()
 
 
-def test_top_rows_come_from_a_bounded_number_of_tasks(spark):
-    many = spark.range(100_000, numPartitions=2000)
-    assert limit_fan_in(many).rdd.getNumPartitions() <= max(8, 4 * spark.sparkContext.defaultParallelism)
-    assert by_key(ordered.first_rows(many, [F.desc("id")], 2, "rank"), "id", key="rank") == {1: 99_999, 2: 99_998}
+@pytest.mark.parametrize("in_two_levels", [False, True])
+def test_top_rows_of_very_many_tasks_are_merged_by_lane(spark, monkeypatch, capsys, in_two_levels):
+    if in_two_levels:
+        monkeypatch.setattr(ordered, "MAX_MERGED_ROWS", 1)
+    top = ordered.first_rows(spark.range(100_000, numPartitions=200), [F.desc("id")], 2, "rank")
+    top.explain()
+    plan = capsys.readouterr().out
+    assert ("hashpartitioning(_lane" in plan) == in_two_levels and "Coalesce" not in plan
+    assert by_key(top, "id", key="rank") == {1: 99_999, 2: 99_998}
 
 
 def test_the_size_check_is_exact_and_stops_early(spark):
