@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.operators.totals import totals_by
 from smeltery.plans import serve
 from smeltery.queries.inputs import read, trial_warehouse
 from smeltery.reports import kpis, listing, views
@@ -27,8 +26,8 @@ def stats_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPIs and both distributions from a single scan, one row per section and group."""
-    return kpis.overview_sections(totals_by(read(spark, data_dir, GOLD), kpis.OVERVIEW_GROUPS))
+    """The seven KPIs and both distributions as one nested row, from a single scan; zeros for empty Gold."""
+    return kpis.overview(read(spark, data_dir, GOLD))
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +55,11 @@ def list_jobs_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.page_meta(read(spark, data_dir, GOLD), read(spark, data_dir, LISTING_REQUESTS))
 
 
+def listing_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to one listing request, the first five completed jobs, each with the paging block."""
+    return listing.page_rows(listing.listing_page(read(spark, data_dir, GOLD), page=1, limit=5, status="CONCLUIDO"))
+
+
 def recent_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thousand most recently loaded Bronze jobs, with metrics and band."""
     return listing.recent_bronze(read(spark, data_dir, BRONZE))

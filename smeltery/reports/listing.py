@@ -3,12 +3,16 @@
 Saved requests are answered together, without pairing each with all the jobs it matches. A request's
 *scope* is its workspace and status filter, with the empty string for a filter that is off, so a job lies
 in four scopes at most. Jobs are counted per scope, and only the slices of the listing order that hold a
-requested page are ever sorted. A page deep into the listing costs no more than the first.
+requested page are read in full and sorted. A page deep into the listing costs no more than the first.
 """
 
 from __future__ import annotations
 
+import heapq
+import operator
 from datetime import datetime
+from functools import reduce
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +23,7 @@ from smeltery.functions.text import leading_integer, lower_unicode
 from smeltery.functions.times import day_of, latest_first, moment, parse_time
 from smeltery.operators.gold import derived_columns
 from smeltery.operators.ordered import SLICE, Ordering, count_before, first_rows
-from smeltery.operators.skew import broadcast_if_within, lookup_join
+from smeltery.operators.skew import broadcast_if_within, can_broadcast, lookup_join
 from smeltery.schemas import (
     BAND,
     CONTACTS,
@@ -36,11 +40,16 @@ from smeltery.schemas import (
     TYPE,
     WORKSPACE,
 )
-from smeltery.session import concurrently, materialize
+from smeltery.session import concurrently, materialize, shuffle_partitions
 
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 100
-MAX_PAGE_NUMBER = 2**31 - 1
+
+# The paging block of saved requests shows the page as an int, and refuses a request whose page is none.
+MAX_SHOWN_PAGE = 2**31 - 1
+
+# No table reaches this page, so any later one is read as this one, whose positions still fit a bigint.
+_PAGE_PAST_ANY_END = 2**53
 
 BRONZE_PREVIEW_ROWS = 1000
 GOLD_PREVIEW_ROWS = 10
@@ -50,6 +59,9 @@ POSITION = "list_position"
 _SCOPE = ["scope_workspace", "scope_status"]
 _PAGING_SLICES = 1000
 
+# So many stamp ranges at most are pushed to the scan. More are joined across their narrowest gaps.
+MAX_STAMP_RANGES = 32
+
 # Up to this depth, a single page is cheapest found by having every task keep its own first rows.
 MAX_TOP_ROWS = 10_000
 
@@ -67,13 +79,13 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     def unreadable(column: str) -> Column:
         return (F.coalesce(column, F.lit("")) != "") & parse_time(F.col(column)).isNull()
 
-    page = number("page_text", 1)
+    page = F.least(number("page_text", 1), F.lit(_PAGE_PAST_ANY_END))
     size = F.least(number("limit_text", DEFAULT_PAGE_SIZE), F.lit(MAX_PAGE_SIZE))
-    refused = ~page.between(1, MAX_PAGE_NUMBER) | (size < 0) | unreadable("data_inicio") | unreadable("data_fim")
+    refused = (page < 0) | (size < 0) | unreadable("data_inicio") | unreadable("data_fim")
     return requests.select(
         "request_id",
         refused.alias("refused"),
-        page.try_cast("int").alias("page_no"),
+        page.try_cast("bigint").alias("page_no"),
         size.try_cast("int").alias("page_size"),
         F.coalesce(WORKSPACE, F.lit("")).alias("scope_workspace"),
         F.coalesce(STATUS, F.lit("")).alias("scope_status"),
@@ -84,10 +96,11 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 def page_meta(gold: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's paging block: its matches, its pages, and whether there is a next and a previous one."""
-    parsed = materialize(parse_requests(requests), "requests")
+    refused = F.col("refused") | (F.col("page_no") > MAX_SHOWN_PAGE)
+    parsed = materialize(parse_requests(requests).withColumn("refused", refused), "requests")
     matches = _count_matches(gold, parsed.rows.where("NOT refused"), parsed.count)
     page, size = F.col("page_no"), F.col("page_size")
-    block = {"page_no": page, "page_size": size, **_paging_block(page, size, F.zeroifnull("matches"))}
+    block = {"page_no": page.try_cast("int"), "page_size": size, **_paging_block(page, size, F.zeroifnull("matches"))}
     return parsed.rows.join(matches.select("request_id", "matches"), "request_id", "left").select(
         "request_id", "refused", *(F.when(~F.col("refused"), value).alias(name) for name, value in block.items())
     )
@@ -102,7 +115,7 @@ def list_jobs(gold: DataFrame, requests: DataFrame) -> DataFrame:
     )
     jobs = ordering.slice(gold)
 
-    page_end = F.col("page_no").cast("bigint") * F.col("page_size")
+    page_end = F.col("page_no") * F.col("page_size")
     page_start = page_end - F.col("page_size") + 1
     through_slice = F.sum("matches").over(Window.partitionBy("request_id").orderBy(SLICE))
     holding_pages = (
@@ -112,8 +125,9 @@ def list_jobs(gold: DataFrame, requests: DataFrame) -> DataFrame:
     )
     wanted = materialize(holding_pages, "slices")
     in_slice = F.row_number().over(Window.partitionBy("request_id", SLICE).orderBy(*_newest_first(STAMP)))
+    nearby = ordering.slice(gold.where(_in_stamp_ranges(wanted.rows)))
     return (
-        _in_scopes(lookup_join(jobs, wanted.rows.select(SLICE).distinct(), [SLICE], KEY, ordering.slices))
+        _in_scopes(lookup_join(nearby, wanted.rows.select(SLICE).distinct(), [SLICE], KEY, ordering.slices))
         .join(broadcast_if_within(wanted.rows, wanted.count), [*_SCOPE, SLICE])
         .where(_in_period())
         .withColumn(POSITION, F.col("ahead") + in_slice)
@@ -151,6 +165,18 @@ def listing_page(
     return counted.withColumn("data", data.scalar())
 
 
+def page_rows(answer: DataFrame) -> DataFrame:
+    """A ``listing_page`` as one row per job, each with the paging block; an empty page is that block alone."""
+    meta, position = F.col("meta"), (F.col("meta.page").cast("bigint") - 1) * F.col("meta.limit") + F.col("pos") + 1
+    return answer.select("meta", F.posexplode_outer("data").alias("pos", "job")).select(
+        meta["page"].alias("page_no"),
+        meta["limit"].alias("page_size"),
+        *(f"meta.{name}" for name in ("total_items", "total_pages", "has_next", "has_previous")),
+        position.alias(POSITION),
+        "job.*",
+    )
+
+
 def filter_jobs(
     gold: DataFrame,
     workspace: str | None = None,
@@ -255,8 +281,20 @@ def _in_period() -> Column:
     return F.expr(f"(since IS NULL OR {STAMP} >= since) AND (until IS NULL OR {STAMP} <= until)")
 
 
+def _in_stamp_ranges(wanted: DataFrame) -> Column:
+    """A filter that Parquet can apply and that keeps the matches in the wanted slices, of which there are few."""
+    slices = wanted.groupBy(SLICE).agg(F.min("earliest"), F.max("latest")).collect()
+    ranges = sorted((earliest, latest) for _, earliest, latest in slices)
+    if not ranges:
+        return F.lit(False)
+    gaps = [(start - end, end, start) for (_, end), (start, _) in pairwise(ranges) if end < start]
+    inner_edges = sorted(edge for _, *gap in heapq.nlargest(MAX_STAMP_RANGES - 1, gaps) for edge in gap)
+    edges = batched([ranges[0][0], *inner_edges, ranges[-1][1]], 2)
+    return reduce(operator.or_, (F.col(STAMP).between(moment(start), moment(end)) for start, end in edges))
+
+
 def _count_matches(jobs: DataFrame, accepted: DataFrame, request_count: int, *by: str) -> DataFrame:
-    """The requests with their number of ``matches``, per value of the columns ``by``.
+    """The requests with their ``matches`` and the ``earliest`` and ``latest`` stamp of those, per value of ``by``.
 
     Jobs are first counted in cells as coarse as the requests allow. Workspaces that no request names are
     lumped together, and so are a day's stamps unless some period begins or ends on that day.
@@ -270,6 +308,17 @@ def _count_matches(jobs: DataFrame, accepted: DataFrame, request_count: int, *by
     jobs = flagged(jobs, "day", F.explode(F.array(day_of("since"), day_of("until"))), "has_bound")
     workspace = F.when(F.col("is_named"), F.col(WORKSPACE))
     stamp = F.when(F.col("has_bound"), F.col(STAMP)).otherwise(F.col("day").cast("timestamp_ntz"))
-    cells = jobs.groupBy(workspace.alias(WORKSPACE), STATUS, stamp.alias(STAMP), *by).count()
-    matched = _in_scopes(cells).join(broadcast_if_within(accepted, request_count), _SCOPE).where(_in_period())
-    return matched.groupBy(*accepted.columns, *by).agg(F.sum("count").alias("matches"))
+    cells = jobs.groupBy(workspace.alias(WORKSPACE), STATUS, stamp.alias(STAMP), *by).agg(
+        F.count("*").alias("count"), F.min(STAMP).alias("earliest"), F.max(STAMP).alias("latest")
+    )
+    scoped = _in_scopes(cells)
+    if can_broadcast(request_count):
+        matched = scoped.join(F.broadcast(accepted), _SCOPE)
+    else:
+        # The scope without filters holds every cell, so cells are spread over salts and requests copied to each.
+        salts = shuffle_partitions(jobs.sparkSession)
+        salted = scoped.withColumn("salt", F.pmod(F.hash(WORKSPACE, STATUS, STAMP, *by), F.lit(salts)))
+        copies = accepted.join(salted.select(*_SCOPE, "salt").distinct(), _SCOPE)
+        matched = salted.join(copies, [*_SCOPE, "salt"])
+    spans = [F.min("earliest").alias("earliest"), F.max("latest").alias("latest")]
+    return matched.where(_in_period()).groupBy(*accepted.columns, *by).agg(F.sum("count").alias("matches"), *spans)

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from smeltery import schemas
 from smeltery.schemas import Table
@@ -113,12 +114,15 @@ def run_sql(sql: str, data_dir: Path) -> pa.Table:
 def assert_matches_sql(rows: DataFrame, sql: str, data_dir: Path) -> None:
     """The same columns, types and rows, in any row order."""
     actual, expected = rows.toArrow(), run_sql(sql, data_dir)
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert rows.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert_same_records(actual.to_pylist(), expected.to_pylist())
 
 
 def assert_same_records(actual: Iterable[Record], expected: Iterable[Record]) -> None:
-    found, wanted = (Counter(tuple(row.values()) for row in rows) for rows in (actual, expected))
+    def hashable(row: Record) -> tuple:
+        return tuple(repr(value) if isinstance(value, list | dict) else value for value in row.values())
+
+    found, wanted = (Counter(map(hashable, rows)) for rows in (actual, expected))
     unexpected, missing = sorted(found - wanted, key=repr), sorted(wanted - found, key=repr)
     assert not unexpected and not missing, (
         f"{len(unexpected)} unexpected: {unexpected[:2]}\n{len(missing)} missing: {missing[:2]}"

@@ -9,6 +9,7 @@ import pytest
 from smeltery import schemas as s
 from smeltery.operators.arrivals import record_arrivals
 from smeltery.operators.records import checked_as_sent
+from smeltery.operators.responses import distinct_responses
 from smeltery.queries import catalogue
 from smeltery.queries.inputs import read
 from smeltery.reports.listing import filter_jobs
@@ -53,4 +54,24 @@ def test_listing_filters_reach_the_scan(spark, awkward_dir, plan_of):
 
 def test_filtering_valid_records_does_not_repeat_their_parsing(spark, awkward_dir, plan_of):
     arrivals = record_arrivals(checked_as_sent(read(spark, str(awkward_dir), s.RESPONSES)))
-    assert plan_of(arrivals).count("from_json(") == 2, "once per page and once per record"
+    plan = plan_of(arrivals)
+    assert plan.count("from_json(") == 3, "once per page, once for an unusual page's paging, and once per record"
+    assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1 and "Exchange" not in plan
+
+
+def test_only_repeated_responses_are_shuffled_to_remove_copies(spark, awkward_dir, capsys):
+    distinct_responses(read(spark, str(awkward_dir), s.RESPONSES)).explain()
+    before_shuffle, _, below_shuffle = capsys.readouterr().out.partition("Exchange hashpartitioning")
+    assert "LeftAnti" in before_shuffle and "LeftSemi" in below_shuffle and "hashpartitioning" not in below_shuffle
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed"), [("list_jobs", f"GreaterThanOrEqual({s.STAMP},"), ("listing_page", f"EqualTo({s.STATUS},")]
+)
+def test_pages_of_jobs_are_fetched_with_a_pushed_filter(plan_of, name, pushed):
+    assert any(pushed in filters for filters in re.findall("PushedFilters: .*", plan_of(name)))
+
+
+@pytest.mark.parametrize("name", ["approx_duration_quantiles", "approx_distinct_daily", "approx_heavy_workspaces"])
+def test_sketches_leave_the_scan_all_its_tasks(plan_of, name):
+    assert "Coalesce" not in plan_of(name)

@@ -70,9 +70,10 @@ def test_estimates_on_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, str(empty_dir)).count() == (168 if name == "hourly_volume_forecast" else 0)
 
 
-def test_only_approximate_and_learned_results_lack_sql():
+def test_only_results_without_one_right_spelling_lack_sql():
     learned = {name for name, query in QUERIES.items() if query.__module__.endswith("models")}
-    assert QUERIES.keys() - STATEMENTS.keys() == learned | {name for name in QUERIES if name.startswith("approx_")}
+    approximate = {name for name in QUERIES if name.startswith("approx_")}
+    assert QUERIES.keys() - STATEMENTS.keys() == learned | approximate | {"purge_landed_pages"}
 
 
 def test_the_documentation_describes_every_query():
