@@ -30,7 +30,9 @@ _SIZE_KNOTS = (4.0, 6.0)
 _SIZE_STEP = 0.25
 
 _RIDGE = 1e-4
-_MAX_ITERATIONS = 8
+
+# Only a guard: the fit stops when it has converged, which takes a handful of iterations.
+_MAX_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,7 @@ def _fit_traits(jobs: DataFrame, label: Column, target: Target) -> dict[str, flo
     if not cells.count:
         return {}
     regression = GeneralizedLinearRegression(
-        family=target.family, weightCol="jobs", regParam=_RIDGE, maxIter=_MAX_ITERATIONS, tol=1e-2
+        family=target.family, weightCol="jobs", regParam=_RIDGE, maxIter=_MAX_ITERATIONS
     )
     fitted = regression.fit(cells.rows.withColumn("features", array_to_vector("features")))
     return {"intercept": fitted.intercept, **dict(zip(features, fitted.coefficients.toArray().tolist()))}

@@ -19,6 +19,9 @@ MIN_JOBS = 5
 # K-means can settle in a poor local optimum, so the best of a few seeded starts is kept.
 STARTS = 3
 
+# Only a guard: a start ends when its centres have stopped moving.
+_MAX_ITERATIONS = 300
+
 # Sums of doubles differ in their last bits with the order and number of their terms. Logarithms are averaged
 # as decimals instead, so that workspaces with the same mix of sizes are exactly the same point.
 _EXACT_LOGARITHM = "decimal(15,13)"
@@ -53,7 +56,7 @@ def workspace_segments(bronze: DataFrame, segments: int = 4) -> DataFrame:
     if not standardised:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    starts = [KMeans(k=segments, seed=seed, tol=0.02, predictionCol="segment") for seed in range(STARTS)]
+    starts = [KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="segment") for seed in range(STARTS)]
     fits = concurrently(bronze.sparkSession, *(partial(start.fit, points) for start in starts))
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
 

@@ -1,7 +1,7 @@
 """A forecast of hourly job submissions, for capacity planning.
 
 An hour's forecast is a weekly level times its weekday's share times its hour's share. The level continues
-the trend of recent weeks. Only those weeks are read, which also keeps stray creation years out.
+the trend of all earlier weeks, each weighted less the older it is, so that stray creation years cannot bend it.
 """
 
 from __future__ import annotations
@@ -12,33 +12,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import sum_or_zero
-from smeltery.functions.times import interval, moment
+from smeltery.functions.times import MICROS_PER_MINUTE, interval, micros_between, moment
 from smeltery.schemas import CREATED
 from smeltery.session import materialize
 
-HISTORY_WEEKS = 8
 HOURS_PER_WEEK = 168
 
-# With fewer weeks than this, a trend is mostly noise and their mean serves better.
-MIN_WEEKS_FOR_TREND = 4
+# A week counts half as much as the one that is so many weeks younger.
+HALF_LIFE_WEEKS = 4
+
+# With less weight than this, which the last four weeks have, a trend is mostly noise and the mean serves better.
+MIN_WEIGHT_FOR_TREND = 2.5
 
 
 def hourly_volume_forecast(bronze: DataFrame, start: datetime) -> DataFrame:
     """For each hour of the week from ``start``: the jobs forecast from earlier ones, and those created."""
-    origin = start - timedelta(weeks=HISTORY_WEEKS)
     created, jobs, week, hour = F.col(CREATED), F.col("jobs"), F.col("week"), F.col("hour")
-    elapsed_hours = F.call_function("div", created - moment(origin), interval("1 hour"))
+    micros, micros_per_hour = micros_between(moment(start), created), F.lit(60 * MICROS_PER_MINUTE)
+    hours = F.call_function("div", micros - F.pmod(micros, micros_per_hour), micros_per_hour)
     counts = materialize(
-        bronze.where((created >= moment(origin)) & (created < moment(start + timedelta(weeks=1))))
-        .groupBy(F.floor(elapsed_hours / HOURS_PER_WEEK).alias("week"), (elapsed_hours % HOURS_PER_WEEK).alias("hour"))
+        bronze.where(created < moment(start + timedelta(weeks=1)))
+        .groupBy(F.floor(hours / HOURS_PER_WEEK).alias("week"), F.pmod(hours, F.lit(HOURS_PER_WEEK)).alias("hour"))
         .agg(F.count("*").alias("jobs")),
         "hourly",
     ).rows
-    is_past = week < HISTORY_WEEKS
-
-    trend = F.regr_intercept(jobs, week) + F.regr_slope(jobs, week) * HISTORY_WEEKS
-    level = F.when(F.count("*") >= MIN_WEEKS_FOR_TREND, F.greatest(trend, F.lit(0.0))).otherwise(F.avg(jobs))
-    next_level = counts.where(is_past).groupBy(week).agg(F.sum(jobs).alias("jobs")).agg(level).scalar()
+    is_past = week < 0
+    next_level = counts.where(is_past).groupBy(week).agg(F.sum(jobs).alias("jobs")).agg(_level(week, jobs)).scalar()
 
     past = F.sum("past_jobs")
 
@@ -56,3 +55,15 @@ def hourly_volume_forecast(bronze: DataFrame, start: datetime) -> DataFrame:
             F.zeroifnull(next_level * share(F.floor(hour / 24)) * share(hour % 24)).alias("forecast_jobs"),
         )
     )
+
+
+def _level(week: Column, jobs: Column) -> Column:
+    """The jobs at week 0 by weighted least squares over earlier weeks."""
+    weight = F.pow(2, week / HALF_LIFE_WEEKS)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    slope = F.try_divide(mean(week * jobs) - mean(week) * mean(jobs), mean(week * week) - mean(week) * mean(week))
+    trend = F.greatest(mean(jobs) - slope * mean(week), F.lit(0.0))
+    return F.when(F.sum(weight) >= MIN_WEIGHT_FOR_TREND, trend).otherwise(mean(jobs))
