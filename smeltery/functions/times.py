@@ -22,9 +22,9 @@ _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _LOCAL_PART = rf"\A{_DATE}(?:\z|[T ]{_CLOCK}(?={_ZONE}?\z))"
 
 
-def moment(value: datetime | str) -> Column:
-    """A zone-less literal."""
-    return F.lit(str(value)).cast("timestamp_ntz")
+def moment(value: datetime | str | Column) -> Column:
+    """A zone-less literal. A column is taken to hold such times already."""
+    return value if isinstance(value, Column) else F.lit(str(value)).cast("timestamp_ntz")
 
 
 def interval(length: str) -> Column:

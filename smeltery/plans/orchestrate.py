@@ -17,10 +17,10 @@ from smeltery.operators.versions import TRACKED_GOLD, contenders, version_change
 from smeltery.plans.load import LoadReport, upsert_responses
 from smeltery.plans.promote import pending
 from smeltery.plans.run_log import append_entries, log_entry
-from smeltery.plans.steps import quarantine_deliveries, store_changes
-from smeltery.schemas import BRONZE, CYCLE, GOLD, KEY, RUN_SUCCEEDED
+from smeltery.plans.steps import fetch_failure, quarantine_deliveries, store_changes
+from smeltery.schemas import BRONZE, CYCLE, GOLD, KEY, RUN_FAILED, RUN_SUCCEEDED
 from smeltery.session import meanwhile
-from smeltery.sources.warehouse import Warehouse
+from smeltery.sources.warehouse import Update, Warehouse
 
 _UNFINISHED_RUN = "unfinished_run"
 
@@ -33,6 +33,7 @@ class RunReport:
     gold_rows_written: int
     seconds: float
     status: str = RUN_SUCCEEDED
+    error: str | None = None
 
 
 def run_cycle(warehouse: Warehouse, responses: DataFrame, run_time: datetime) -> RunReport:
@@ -40,6 +41,8 @@ def run_cycle(warehouse: Warehouse, responses: DataFrame, run_time: datetime) ->
 
     Bronze is committed first, then Gold together with the log row. A run that stopped in between is finished
     first, without ingesting again. If it had this ``run_time``, that is all there is to do.
+
+    If no response is an answer, the run is logged as an error and Gold is left alone.
     """
     if stopped := warehouse.snapshot().notes.get(_UNFINISHED_RUN):
         its_time = datetime.fromisoformat(stopped["run_time"])
@@ -50,6 +53,8 @@ def run_cycle(warehouse: Warehouse, responses: DataFrame, run_time: datetime) ->
     with warehouse.update() as update:
         ingestion = upsert_responses(update, responses, run_time)
         seconds = time.monotonic() - began
+        if error := fetch_failure(responses, ingestion.accepted + ingestion.rejected):
+            return _log_run(update, run_time, RunReport(ingestion, 0, round(seconds, 3), RUN_FAILED, error))
         update.note(_UNFINISHED_RUN, {"run_time": str(run_time), "ingestion": asdict(ingestion), "seconds": seconds})
     return _finish_run(warehouse, run_time, ingestion, seconds)
 
@@ -77,19 +82,25 @@ def _finish_run(warehouse: Warehouse, run_time: datetime, ingestion: LoadReport,
     began = time.monotonic()
     with warehouse.update() as update:
         gold_rows = store_changes(update, GOLD, pending(update, LOAD_TIME, run_time)).count
-        report = RunReport(ingestion, gold_rows, seconds=round(seconds_so_far + time.monotonic() - began, 3))
-        entry = log_entry(
-            warehouse.spark,
-            name=str(run_time),
-            start=run_time,
-            end=run_time + timedelta(seconds=report.seconds),
-            accepted=ingestion.accepted,
-            rejected=ingestion.rejected,
-            keys_inserted=ingestion.inserted,
-            keys_updated=ingestion.updated,
-            gold_rows=gold_rows,
-        )
-        append_entries(update, entry)
         update.note(_UNFINISHED_RUN, None)
-        update.note("run_cycle", asdict(report))
+        seconds = round(seconds_so_far + time.monotonic() - began, 3)
+        return _log_run(update, run_time, RunReport(ingestion, gold_rows, seconds))
+
+
+def _log_run(update: Update, run_time: datetime, report: RunReport) -> RunReport:
+    """A failed run has a name of its own, so that trying its ``run_time`` again can log a success."""
+    entry = log_entry(
+        update.spark,
+        name=f"{run_time}/failed" if report.error else str(run_time),
+        start=run_time,
+        end=run_time + timedelta(seconds=report.seconds),
+        error=report.error,
+        accepted=report.ingestion.accepted,
+        rejected=report.ingestion.rejected,
+        keys_inserted=report.ingestion.inserted,
+        keys_updated=report.ingestion.updated,
+        gold_rows=None if report.error else report.gold_rows_written,
+    )
+    append_entries(update, entry)
+    update.note("run_cycle", asdict(report))
     return report

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.bronze import mark_promoted
@@ -33,7 +33,7 @@ class RepairReport(MergeReport):
     latest: list[dict[str, Any]]
 
 
-def pending(snapshot: Snapshot, writer: GoldWriter, run_time: datetime) -> DataFrame:
+def pending(snapshot: Snapshot, writer: GoldWriter, run_time: datetime | Column) -> DataFrame:
     """The changes that the writer would make to Gold."""
     return writer.changes(snapshot.read(BRONZE), snapshot.read(GOLD), run_time)
 

@@ -4,46 +4,57 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import name_uuid
 from smeltery.functions.times import KEEP_MICROSECONDS, moment
 from smeltery.operators.arrivals import is_usable
-from smeltery.schemas import BRONZE, CYCLE, KEY, ORCHESTRATOR, RUN_END, RUN_LOG, RUN_START, RUN_SUCCEEDED
+from smeltery.schemas import BRONZE, CYCLE, KEY, ORCHESTRATOR, RUN_END, RUN_FAILED, RUN_LOG, RUN_START, RUN_SUCCEEDED
 from smeltery.sources.warehouse import Update, Warehouse
 
+MAX_LOGGED_COUNT = 2**31 - 1
+
+
+def run_id(name: Column) -> Column:
+    """The id under which the run of that name is logged."""
+    return name_uuid(F.lit(ORCHESTRATOR), name)
+
 
 def log_entries(runs: DataFrame) -> DataFrame:
     """Run-log rows for finished runs.
 
-    A run has a distinctive ``name``, its ``start`` and ``end``, and the counts ``accepted``, ``rejected``,
-    ``keys_inserted``, ``keys_updated`` and ``gold_rows``.
+    A run has a distinctive ``name``, its ``start`` and ``end``, and the counts ``accepted``, ``rejected`` and
+    ``gold_rows``. It may have ``keys_inserted`` and ``keys_updated``, and it failed if it has an ``error``.
+    The log's own count columns stop at ``MAX_LOGGED_COUNT``; the details always hold the true counts.
     """
-    workflow, succeeded = F.lit(ORCHESTRATOR), F.lit(RUN_SUCCEEDED).alias("status")
-    start, end, accepted = F.col("start").alias(RUN_START), F.col("end").alias(RUN_END), F.col("accepted")
-    ingestion = F.struct(succeeded, accepted.alias("registros_processados"), "keys_inserted", "keys_updated")
-    promotion = F.struct(succeeded, F.col("gold_rows").alias("registros_gold"))
-    promotion = F.when(F.col("gold_rows").isNotNull(), promotion)
+    error = F.col("error") if "error" in runs.columns else F.lit(None).cast("string")
+    status = F.when(error.isNull(), RUN_SUCCEEDED).otherwise(RUN_FAILED).alias("status")
+    start, end = F.col("start").alias(RUN_START), F.col("end").alias(RUN_END)
+    accepted, rejected, gold_rows = F.zeroifnull("accepted"), F.zeroifnull("rejected"), F.col("gold_rows")
+    keys = [count for count in ("keys_inserted", "keys_updated") if count in runs.columns]
+    ingestion = F.struct(status, accepted.alias("registros_processados"), rejected.alias("registros_rejeitados"), *keys)
+    promotion = F.struct(F.lit(RUN_SUCCEEDED).alias("status"), gold_rows.alias("registros_gold"))
+    steps = [ingestion.alias("ingestao"), F.when(gold_rows.isNotNull(), promotion).alias("processamento")]
     return runs.select(
-        name_uuid(workflow, F.col("name")).alias("id"),
-        workflow.alias("workflow_name"),
-        succeeded,
+        run_id(F.col("name")).alias("id"),
+        F.lit(ORCHESTRATOR).alias("workflow_name"),
+        status,
         start,
         end,
-        accepted.try_cast("int").alias("quantidade_processada"),
-        F.col("rejected").try_cast("int").alias("quantidade_erros"),
-        F.lit(None).cast("string").alias("mensagem_erro"),
-        F.to_json(
-            F.struct(start, ingestion.alias("ingestao"), promotion.alias("processamento"), end), KEEP_MICROSECONDS
-        ).alias("detalhes"),
+        F.least(accepted, F.lit(MAX_LOGGED_COUNT)).cast("int").alias("quantidade_processada"),
+        F.least(rejected, F.lit(MAX_LOGGED_COUNT)).cast("int").alias("quantidade_erros"),
+        error.alias("mensagem_erro"),
+        F.to_json(F.struct(start, *steps, end), KEEP_MICROSECONDS).alias("detalhes"),
     )
 
 
-def log_entry(spark: SparkSession, name: str, start: datetime, end: datetime, **counts: int | None) -> DataFrame:
+def log_entry(
+    spark: SparkSession, name: str, start: datetime, end: datetime, error: str | None = None, **counts: int | None
+) -> DataFrame:
     """``log_entries`` for a single run."""
     values = {count: F.lit(value).cast("bigint") for count, value in counts.items()}
-    values |= {"name": F.lit(name), "start": moment(start), "end": moment(end)}
+    values |= {"name": F.lit(name), "start": moment(start), "end": moment(end), "error": F.lit(error).cast("string")}
     return log_entries(spark.range(1, numPartitions=1).withColumns(values))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators import gold
-from smeltery.plans import by_day, erase, load, maintenance, orchestrate, promote, run_log, setup
+from smeltery.plans import by_day, erase, load, maintenance, orchestrate, polls, promote, run_log, setup
 from smeltery.plans.steps import read_with_actions
 from smeltery.queries.inputs import RUN_TIME, existing_layers, read, trial_warehouse
 from smeltery.schemas import (
@@ -39,6 +39,18 @@ def loader_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(GOLD)
 
 
+def loader_poll_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each poll of the insert-only loader did to Bronze and Gold, or that its fetch failed."""
+    return polls.loader_polls(trial_warehouse(spark, data_dir, BRONZE, GOLD), read(spark, data_dir, RESPONSES))
+
+
+def poll_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after the polling job has been played the recorded pulls, errors included, in place of the live feed."""
+    warehouse = trial_warehouse(spark, data_dir, BRONZE)
+    polls.ingest_polls(warehouse, read(spark, data_dir, RESPONSES), land=True)
+    return warehouse.read(BRONZE)
+
+
 def ingest_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after upserting the valid records of all pages."""
     warehouse = trial_warehouse(spark, data_dir, BRONZE)
@@ -49,15 +61,15 @@ def ingest_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after inserting each unseen job's first delivery."""
     warehouse = trial_warehouse(spark, data_dir, BRONZE)
-    load.insert_deliveries(warehouse, read(spark, data_dir, DELIVERIES), RUN_TIME)
-    return read_with_actions(warehouse, BRONZE)
+    merge = load.insert_deliveries(warehouse, read(spark, data_dir, DELIVERIES), RUN_TIME)
+    return read_with_actions(warehouse, BRONZE, merge)
 
 
 def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after upserting the deliveries."""
     warehouse = trial_warehouse(spark, data_dir, BRONZE)
-    load.upsert_deliveries(warehouse, read(spark, data_dir, DELIVERIES), RUN_TIME)
-    return read_with_actions(warehouse, BRONZE)
+    merge = load.upsert_deliveries(warehouse, read(spark, data_dir, DELIVERIES), RUN_TIME)
+    return read_with_actions(warehouse, BRONZE, merge)
 
 
 def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,51 +80,51 @@ def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a promotion by source time."""
     warehouse = trial_warehouse(spark, data_dir, BRONZE, GOLD)
-    promote.promote(warehouse, RUN_TIME)
-    return read_with_actions(warehouse, GOLD)
+    merge = promote.promote(warehouse, RUN_TIME)
+    return read_with_actions(warehouse, GOLD, merge)
 
 
 def merge_gold_by_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after merging the Bronze rows that are new or were loaded since Gold wrote them."""
     warehouse = trial_warehouse(spark, data_dir, BRONZE, GOLD)
-    promote.process_loaded(warehouse, RUN_TIME)
-    return read_with_actions(warehouse, GOLD)
+    merge = promote.process_loaded(warehouse, RUN_TIME)
+    return read_with_actions(warehouse, GOLD, merge)
 
 
 def repair_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after recomputing its incomplete rows and inserting the missing ones."""
     warehouse = trial_warehouse(spark, data_dir, BRONZE, GOLD)
-    promote.repair(warehouse, RUN_TIME)
-    return read_with_actions(warehouse, GOLD)
+    merge = promote.repair(warehouse, RUN_TIME)
+    return read_with_actions(warehouse, GOLD, merge)
 
 
 def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after inserting the jobs it lacks, with no stored row touched."""
     warehouse = trial_warehouse(spark, data_dir, BRONZE, GOLD)
-    promote.merge_gold(warehouse, gold.BACKFILL, RUN_TIME)
-    return read_with_actions(warehouse, GOLD)
+    merge = promote.merge_gold(warehouse, gold.BACKFILL, RUN_TIME)
+    return read_with_actions(warehouse, GOLD, merge)
 
 
 def gold_force_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after showing every job that Bronze has as running as completed."""
     warehouse = trial_warehouse(spark, data_dir, BRONZE, GOLD)
-    promote.merge_gold(warehouse, gold.FORCE_COMPLETE, RUN_TIME)
-    return read_with_actions(warehouse, GOLD)
+    merge = promote.merge_gold(warehouse, gold.FORCE_COMPLETE, RUN_TIME)
+    return read_with_actions(warehouse, GOLD, merge)
 
 
 def gold_resync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after rewriting every row that has drifted from Bronze without being ahead of it."""
     warehouse = trial_warehouse(spark, data_dir, BRONZE, GOLD)
-    promote.merge_gold(warehouse, gold.RESYNC, RUN_TIME)
-    return read_with_actions(warehouse, GOLD)
+    merge = promote.merge_gold(warehouse, gold.RESYNC, RUN_TIME)
+    return read_with_actions(warehouse, GOLD, merge)
 
 
 def promote_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after bucketing both layers by job and merging by source time, which then shuffles neither."""
     warehouse = trial_warehouse(spark, data_dir, BRONZE, GOLD)
     maintenance.bucket_layers(warehouse, shuffle_partitions(spark))
-    promote.merge_gold(warehouse, gold.SOURCE_TIME, RUN_TIME)
-    return read_with_actions(warehouse, GOLD)
+    merge = promote.merge_gold(warehouse, gold.SOURCE_TIME, RUN_TIME)
+    return read_with_actions(warehouse, GOLD, merge)
 
 
 def bronze_mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,7 @@
 WITH
 -- include: responses
-tries AS (
-    SELECT *, row_number() OVER (PARTITION BY pull_id, page ORDER BY cycle_at, response_id) AS attempt,
-           coalesce(http_status = 200 AND doc IS NOT NULL, false) AS answered,
-           coalesce(answered OR (http_status NOT IN (200, 429) AND http_status < 500), false) AS ends
-    FROM responses
-),
-last_tries AS (
-    SELECT * FROM tries WHERE attempt <= 3
-    WINDOW page AS (PARTITION BY pull_id, page)
-    QUALIFY attempt = coalesce(min(attempt) FILTER (ends) OVER page, max(attempt) OVER page)
-),
-announced AS (
-    SELECT pull_id, try_cast(doc ->> '$.meta.total_pages' AS INTEGER) AS pages
-    FROM last_tries
-    WHERE page = 1 AND answered AND json_type(doc, '$.meta.total_pages') IN ('BIGINT', 'UBIGINT')
-),
-asked AS (
-    SELECT pull_id, unnest(generate_series(1, greatest(pages, 1)))::INTEGER AS page
-    FROM (SELECT DISTINCT pull_id FROM responses) LEFT JOIN announced USING (pull_id)
-)
+-- include: pulls
+walked AS (SELECT * FROM asked LEFT JOIN last_tries USING (pull_id, page))
 SELECT pull_id, page, coalesce(attempt, 0)::INTEGER AS attempts, coalesce(answered, false) AS fetched,
        if(answered, response_id, NULL) AS response_id, coalesce(record_count, 0) AS record_count
-FROM asked LEFT JOIN last_tries USING (pull_id, page)
+FROM walked

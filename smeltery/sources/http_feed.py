@@ -7,7 +7,7 @@ rest. Every attempt is returned as a response, failed ones too, so the feed's he
 from __future__ import annotations
 
 import http.client
-import json
+import re
 import sys
 import time
 import urllib.error
@@ -17,24 +17,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import cached_property
-from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.exact_json import JsonValue
 from smeltery.functions.times import moment
 from smeltery.operators.responses import HTTP_OK, HTTP_SERVER_ERROR, HTTP_THROTTLED
 from smeltery.schemas import CYCLE, RESPONSES
+from smeltery.session import share_package
 
 MAX_PAGE_SIZE = 100
 MAX_ATTEMPTS = 10
 MAX_PAGES = 10**8 - 1
-MAX_WAIT_SECONDS = 60
-
-# Tasks receive the client's code with their work, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
@@ -63,16 +59,13 @@ class Response:
     body: str | None
 
     @cached_property
-    def _document(self) -> Any:
-        try:
-            return json.loads(self.body or "")
-        except ValueError:
-            return None
+    def _document(self) -> JsonValue | None:
+        return JsonValue.parse_object(self.body)
 
     @property
     def is_answer(self) -> bool:
         """Whether the feed said yes and sent one whole JSON object."""
-        return self.status == HTTP_OK and isinstance(self._document, dict)
+        return self.status == HTTP_OK and self._document is not None
 
     @property
     def is_worth_retrying(self) -> bool:
@@ -81,11 +74,12 @@ class Response:
         return transient and not self.is_answer
 
     def count_at(self, *path: str) -> int | None:
-        """The body's member at ``path`` if that is a JSON integer of 0 or more."""
+        """The body's member at ``path`` if that is a JSON integer of 0 or more that fits 32 bits."""
         value = self._document
         for name in path:
-            value = value.get(name) if isinstance(value, dict) else None
-        return value if type(value) is int and value >= 0 else None
+            value = value and value.members().get(name)
+        is_count = value and re.fullmatch(r"\d{1,10}", value.compact) and int(value.compact) < 2**31
+        return int(value.compact) if is_count else None
 
 
 @dataclass(frozen=True)
@@ -103,7 +97,7 @@ class FeedClient:
         attempts = [self.send(page)]
         while attempts[-1].is_worth_retrying and len(attempts) < self.options.attempts:
             asked = attempts[-1].count_at("retry_after")
-            self.wait(min(2 ** (len(attempts) - 1) if asked is None else asked, MAX_WAIT_SECONDS))
+            self.wait(2 ** (len(attempts) - 1) if asked is None else asked)
             attempts.append(self.send(page))
         return attempts
 
@@ -135,6 +129,7 @@ def pull_feed(spark: SparkSession, client: FeedClient, cycle_at: datetime) -> Da
 
     The pull's id is its cycle in seconds since 1970; a response's id appends the page and attempt to it.
     """
+    share_package(spark)
     first_page = client.options.first_page
     opening = client.fetch(first_page)
     announced = opening[-1].count_at("meta", "total_pages") if opening[-1].is_answer else None

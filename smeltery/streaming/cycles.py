@@ -18,7 +18,7 @@ from smeltery.operators.gold import LOAD_TIME
 from smeltery.operators.merge import incoming, kept, merge_changes, stored
 from smeltery.operators.records import checked_with_aliases
 from smeltery.plans.run_log import log_entry
-from smeltery.plans.steps import admit_records, store_changes
+from smeltery.plans.steps import admit_records, fetch_failure, store_changes
 from smeltery.schemas import CYCLE, GOLD, KEY, LAST_LOADED, NAME, RESPONSES, RUN_LOG, STAMP, WORKSPACE
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.bronze import key_counts
@@ -51,7 +51,8 @@ def run_batch(batch: Batch) -> dict[str, int]:
     gold = update.read_matching(_GOLD, loaded.rows.select(KEY), loaded.count)
     gold_rows = store_changes(update, _GOLD, _gold_changes(gold, loaded.rows)).count
     counts = {"accepted": intake.accepted, "rejected": intake.rejected, "gold_rows": gold_rows, **key_counts(loaded)}
-    update.append(RUN_LOG, log_entry(update.spark, batch.name, batch.started, wall_clock(), **counts))
+    error = fetch_failure(batch.rows, intake.bound)
+    update.append(RUN_LOG, log_entry(update.spark, batch.name, batch.started, wall_clock(), error, **counts))
     return counts
 
 

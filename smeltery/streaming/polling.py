@@ -1,28 +1,35 @@
-"""Polling the live feed: pull its pages, land the raw responses, and run a load job on them."""
+"""Polling the live feed: pull its pages, land the raw responses, and load and log the poll."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.plans.load import ingest_feed
+from smeltery.plans.polls import LOADER_OPTIONS, ingest_polls, loader_polls
 from smeltery.schemas import RESPONSES
-from smeltery.sources.http_feed import FeedClient, pull_feed
+from smeltery.sources.http_feed import FeedClient, PullOptions, pull_feed
+from smeltery.sources.tables import read_table
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.runner import EVERY_CYCLE, Schedule, start_stream, wall_clock
 
-# A job on responses at a run time: ``ingest_feed``, ``run_loader`` or ``run_cycle``.
-FeedJob = Callable[[Warehouse, DataFrame, datetime], Any]
+# What can be done with a poll: upsert Bronze, do that and merge into Gold, or run the insert-only loader.
+POLLED_JOBS: dict[str, Callable[[Warehouse, DataFrame, PullOptions], DataFrame]] = {
+    "ingest": ingest_polls,
+    "cycle": lambda warehouse, responses, options: ingest_polls(warehouse, responses, options, promote=True),
+    "loader": lambda warehouse, responses, _: loader_polls(warehouse, responses),
+}
+
+_UNFINISHED_POLL = "unfinished_poll"
 
 
 def start_polling(
-    warehouse: Warehouse, client: FeedClient, schedule: Schedule = EVERY_CYCLE, job: FeedJob = ingest_feed
+    warehouse: Warehouse, client: FeedClient, schedule: Schedule = EVERY_CYCLE, job: str = "ingest"
 ) -> StreamingQuery:
-    """Poll once per interval. When the feed is down, the failed attempts land and polling goes on."""
+    """Poll once per interval. When the feed is down, the poll is logged as an error and polling goes on."""
 
     def poll(tick: DataFrame, _: int) -> None:
         poll_once(Warehouse(tick.sparkSession, warehouse.location), client, wall_clock().replace(microsecond=0), job)
@@ -31,11 +38,20 @@ def start_polling(
     return start_stream(warehouse, "polling", ticks, poll, schedule)
 
 
-def poll_once(warehouse: Warehouse, client: FeedClient, cycle_at: datetime, job: FeedJob = ingest_feed) -> Any:
-    """Pull the feed and return the job's report on that pull.
+def poll_once(warehouse: Warehouse, client: FeedClient, cycle_at: datetime, job: str = "ingest") -> DataFrame:
+    """Pull the feed, run one of the ``POLLED_JOBS`` on the pull, and return its account of it.
 
-    The feed cannot be asked for the same answers again, so they are committed before the job starts.
+    The feed cannot be asked for the same answers again, so they are committed before the job starts. A poll that
+    was landed but not finished is finished first.
     """
+    if job == "loader":
+        client = replace(client, options=LOADER_OPTIONS)
+    if folder := warehouse.snapshot().notes.get(_UNFINISHED_POLL):
+        POLLED_JOBS[job](warehouse, read_table(warehouse.spark, RESPONSES, folder), client.options)
     with warehouse.update() as update:
         landed = update.append(RESPONSES, pull_feed(update.spark, client, cycle_at))
-    return job(warehouse, landed.rows, cycle_at)
+        update.note(_UNFINISHED_POLL, landed.folder)
+    account = POLLED_JOBS[job](warehouse, landed.rows, client.options)
+    with warehouse.update() as update:
+        update.note(_UNFINISHED_POLL, None)
+    return account

@@ -14,18 +14,19 @@ from operator import itemgetter
 import pytest
 
 from smeltery import schemas as s
-from smeltery.plans.orchestrate import run_cycle
+from smeltery.plans import polls
+from smeltery.reports.runs import run_outages, run_summary
 from smeltery.sources.http_feed import FeedClient, PullOptions, Response, pull_feed
 from smeltery.sources.recorded_feed import walk_pulls
 from smeltery.streaming.polling import poll_once, start_polling
 from smeltery.streaming.runner import Schedule
-from tests.support import START, by_key, frame, job_key, records
+from tests.support import START, at, by_key, fill, frame, job, job_key, records
 
 URL, TOKEN = "https://feed.invalid/jobs", "made-up-token"
 
 
 def answer(total_pages, *keys):
-    data = [{"id": key, s.WORKSPACE: "w"} for key in keys]
+    data = [{s.KEY: key, s.WORKSPACE: "w"} for key in keys]
     return 200, json.dumps({"meta": {"total_pages": total_pages}, "data": data})
 
 
@@ -76,7 +77,8 @@ def test_a_failed_request_is_a_response_too(monkeypatch, error, expected):
     ("replies", "statuses", "waits"),
     [
         ([(429, '{"retry_after": 5}'), answer(1)], [429, 200], [5]),
-        ([(429, '{"retry_after": 86400}'), answer(1)], [429, 200], [60]),
+        ([(429, '{"retry_after": 86400}'), answer(1)], [429, 200], [86400]),
+        ([(200, '{"a": NaN}'), (200, '{"a": %s}' % ("1" * 5000))], [200, 200], [1]),
         ([(None, None), (200, '{"data": ['), (503, ""), answer(1)], [None, 200, 503], [1, 2]),
         ([(401, "{}"), answer(1)], [401], []),
     ],
@@ -114,22 +116,48 @@ def test_the_live_client_and_the_walk_of_recorded_pulls_agree(spark, awkward):
 
 
 def test_a_poll_can_run_the_whole_cycle(warehouse):
-    report = poll_once(warehouse, scripted_client({1: [answer(1, job_key(1))]}), START, run_cycle)
-    assert report.gold_rows_written == warehouse.read(s.RUN_LOG).count() == 1
+    poll_once(warehouse, scripted_client({1: [answer(1, job_key(1), "no uuid")]}), START, "cycle")
+    assert by_key(warehouse.read(s.GOLD), s.STAMP) == {job_key(1): START}
+    (logged,) = run_summary(warehouse.read(s.RUN_LOG).where("quantidade_erros = 1")).collect()
+    assert tuple(logged)[2:6] == ("SUCESSO", 1, "SUCESSO", 1)
 
 
-def test_responses_are_kept_even_if_their_load_fails(warehouse):
-    def fail(*_):
+def test_a_poll_whose_load_stopped_is_finished_by_the_next(warehouse, monkeypatch):
+    def stop(*_):
         raise InterruptedError
 
-    with pytest.raises(InterruptedError):
-        poll_once(warehouse, scripted_client({1: [answer(1)]}), START, fail)
-    assert warehouse.read(s.RESPONSES).count() == 1
-
-
-def test_a_poll_of_a_feed_that_is_down_lands_the_failures(warehouse):
-    assert poll_once(warehouse, scripted_client({1: [(500, "")]}), START).accepted == 0
-    assert warehouse.read(s.RESPONSES).count() == 3
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(polls, "staging", stop)
+        poll_once(warehouse, scripted_client({1: [answer(1, job_key(1))]}), START)
+    assert (warehouse.read(s.RESPONSES).count(), warehouse.read(s.BRONZE).count()) == (1, 0)
+    poll_once(warehouse, scripted_client({1: [(500, "")]}), at(5))
+    assert by_key(warehouse.read(s.BRONZE), s.LAST_LOADED) == {job_key(1): START}
+    assert by_key(warehouse.read(s.RUN_LOG), "status", key=s.RUN_START) == {START: "SUCESSO", at(5): "ERRO"}
+    assert warehouse.read(s.RESPONSES).count() == 4
+
+
+def test_a_refused_token_and_a_lost_page_are_errors_that_show_as_an_outage(warehouse):
+    scripts = [{1: [answer(1)]}, {1: [(401, "{}")]}, {1: [answer(2, job_key(1))], 2: [(None, None)]}, {1: [answer(1)]}]
+    for number, script in enumerate(scripts):
+        poll_once(warehouse, scripted_client(script), at(5 * number))
+    assert by_key(warehouse.read(s.RUN_LOG).where("status = 'ERRO'"), "mensagem_erro", key=s.RUN_START) == {
+        at(5): "1 of 1 pages unanswered; page 1: HTTP 401",
+        at(10): "1 of 2 pages unanswered; page 2: no answer",
+    }
+    assert [tuple(row) for row in run_outages(warehouse.read(s.RUN_LOG)).collect()] == [(at(5), at(15), 2, 2)]
+    assert warehouse.read(s.BRONZE).count() == 0
+
+
+def test_the_polled_loader_asks_once_for_page_one_and_skips_gold_after_a_failure(warehouse):
+    fill(warehouse, s.BRONZE, [job("running", status_processamento="PROCESSING")])
+    client = scripted_client({1: [(429, '{"retry_after": 5}'), answer(9, job_key(1), job_key(1), "no uuid")]})
+    assert tuple(poll_once(warehouse, client, START, "loader").first())[2:] == (429, "ERRO", 0, 0, 0, 0, 0)
+    assert warehouse.read(s.GOLD).count() == 0
+    assert tuple(poll_once(warehouse, client, at(5), "loader").first())[2:] == (200, "SUCESSO", 1, 1, 1, 1, 0)
+    assert by_key(warehouse.read(s.GOLD), s.STAMP) == {"running": at(5)}
+    assert [row.page for row in warehouse.read(s.RESPONSES).collect()] == [1, 1]
+    messages = by_key(warehouse.read(s.RUN_LOG), "mensagem_erro", key=s.RUN_START)
+    assert messages == {START: "page 1: HTTP 429", at(5): None}
 
 
 def test_polling_repeats_and_loads_bronze(warehouse):
