@@ -15,7 +15,7 @@ WITH texts AS (
 ), items AS (
     SELECT id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE kind = 'item'
 )
-SELECT shingles.id AS doc_id, items.id AS item_id, size AS item_shingles, count(*) AS shared_shingles,
+SELECT shingles.id AS doc_id, items.id AS item_id, size::INTEGER AS item_shingles, count(*)::INTEGER AS shared_shingles,
     count(*) / size AS containment
 FROM shingles JOIN items USING (shingle) WHERE kind = 'document'
 GROUP BY 1, 2, 3 HAVING 5 * count(*) >= 4 * size
