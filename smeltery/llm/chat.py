@@ -1,7 +1,8 @@
 """Conversations as training text: a template marks the turns, and a state machine over roles checks their order.
 
-A conversation is never gathered in one task. Its turns are handled in chunks of consecutive turn numbers, and the
-machine's state passes from chunk to chunk through one summary row for each.
+Texts are shuffled once, by *chunk*. A chunk is normally a whole conversation. A very long one is never gathered in
+one task: it is split into ranges of turn numbers, and the machine's state passes between them through one summary
+row for each.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from smeltery.operators.skew import join_null_safe
-from smeltery.session import share_package
+from smeltery.operators.skew import lookup_join
+from smeltery.session import materialize, share_package
 
 START = "start"
 
@@ -117,23 +118,19 @@ def format_turns(
 
     It has the ``conv_id``, the turn's ``position`` from 0, its ``role``, the ``state`` it leads to, whether the
     state before ``allowed`` it, and its ``segments``: structs of ``text`` and a ``loss`` flag. Turns that are not
-    allowed are formatted like any other; ``check_conversations`` sums them up.
+    allowed are formatted like any other; ``check_conversations`` sums them up. ``chunk`` is what the rows are
+    partitioned by, and tells whether the conversation has more than ``turns_per_chunk`` turns and ``is_split``.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text, and repeated rows are repeated turns.
     A null text or role is empty, a role that the template lacks is never allowed or trained on, and the rows
     with a null ``conv_id`` form one conversation. Texts of any length are kept whole.
     """
-    chunked = turns.select(
-        "conv_id",
-        F.call_function("div", F.col("turn"), F.lit(turns_per_chunk)).alias("chunk"),
-        "turn",
-        *(F.coalesce(column, F.lit("")).alias(column) for column in ("role", "text")),
-    )
-    chunked = chunked.withColumn("state", _by_role(template, "enters", F.lit(LOST)))
-    order = F.struct(F.col("turn"), F.col("role"), F.col("text"))
-    in_chunk = Window.partitionBy("conv_id", "chunk").orderBy(order)
-    stepped = chunked.withColumns({"step": F.row_number().over(in_chunk), "before": F.lag("state").over(in_chunk)})
-    placed = join_null_safe(stepped, _chunk_entries(chunked), ["conv_id", "chunk"])
+    filled = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
+    chunked = _in_chunks(filled, turns_per_chunk).withColumn("state", _by_role(template, "enters", F.lit(LOST)))
+    in_chunk = Window.partitionBy("chunk").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    stepped = chunked.withColumns({"step": F.row_number().over(in_chunk) - 1, "before": F.lag("state").over(in_chunk)})
+    placed = stepped.join(_chunk_entries(chunked.where("chunk.is_split")), "chunk", "left")
+    state_before = F.coalesce("before", "entry_state", F.lit(START))
 
     loss = _by_role(template, "loss", F.lit(False))
     header = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator))
@@ -144,10 +141,11 @@ def format_turns(
     ]
     return placed.select(
         "conv_id",
-        (F.col("turns_before") + F.col("step") - 1).alias("position"),
+        "chunk",
+        (F.zeroifnull("turns_before") + F.col("step")).alias("position"),
         "role",
         "state",
-        F.array_contains(_by_role(template, "after", F.array()), F.coalesce("before", "entry_state")).alias("allowed"),
+        F.array_contains(_by_role(template, "after", F.array()), state_before).alias("allowed"),
         F.array(*(F.struct(text.alias("text"), flag.alias("loss")) for text, flag in segments)).alias("segments"),
     )
 
@@ -167,14 +165,18 @@ def check_conversations(formatted: DataFrame, template: ChatTemplate = ASSISTANT
 
 
 def training_examples(formatted: DataFrame, turns_per_part: int = TURNS_PER_CHUNK) -> DataFrame:
-    """``conv_id``, ``part`` and the ``segments`` of its turns in order, with the number of ``violations``.
+    """Per conversation, the ``segments`` of its turns in order and its number of ``violations``, with no shuffle.
 
-    A conversation of more than ``turns_per_part`` turns goes on in further parts, so no row is unbounded.
+    So that no row is unbounded, a conversation that ``is_split`` comes in parts of at most ``turns_per_part`` turns.
+    ``first_position`` is that of a row's first turn.
     """
-    turns = F.sort_array(F.collect_list(F.struct("position", "segments")))
-    return formatted.groupBy("conv_id", F.floor(F.col("position") / turns_per_part).alias("part")).agg(
-        F.flatten(turns["segments"]).alias("segments"), F.count_if(~F.col("allowed")).alias("violations")
+    turns, is_split = F.sort_array(F.collect_list(F.struct("position", "segments"))), F.col("chunk.is_split")
+    parts = formatted.groupBy("chunk", F.when(is_split, F.floor(F.col("position") / turns_per_part))).agg(
+        F.min("position").alias("first_position"),
+        F.flatten(turns["segments"]).alias("segments"),
+        F.count_if(~F.col("allowed")).alias("violations"),
     )
+    return parts.select("chunk.conv_id", is_split, "first_position", "segments", "violations")
 
 
 def audit_examples(examples: DataFrame, template: ChatTemplate = ASSISTANT_TEMPLATE) -> DataFrame:
@@ -182,7 +184,7 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ASSISTANT_TEMPL
 
     ``n_turns`` and ``turns_sha256`` (role, line feed, text, line feed per turn) come from parsing the formatted
     text. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss flags. ``formatted_chars`` and
-    ``violations`` follow. A digest is sequential, so one task streams a conversation, a part at a time.
+    ``violations`` follow. A digest is sequential, so the parts of a split conversation stream through one task.
     """
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,20 +194,27 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ASSISTANT_TEMPL
             yield pa.record_batch(list(zip(*rows)), schema=_AUDIT)
 
     share_package(examples.sparkSession)
-    in_order = examples.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(audit, from_arrow_schema(_AUDIT))
+    split = examples.where("is_split").repartition("conv_id").sortWithinPartitions("conv_id", "first_position")
+    return examples.where("NOT is_split").union(split).mapInArrow(audit, from_arrow_schema(_AUDIT))
+
+
+def _in_chunks(turns: DataFrame, turns_per_chunk: int) -> DataFrame:
+    long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_chunk), "long-conversations")
+    is_split = F.col("count").isNotNull()
+    number = F.when(is_split, F.call_function("div", F.col("turn"), F.lit(turns_per_chunk)))
+    chunk = F.struct("conv_id", is_split.alias("is_split"), number.alias("number"))
+    return lookup_join(turns, long.rows, ["conv_id"], "turn", long.count, "left").withColumn("chunk", chunk)
 
 
 def _chunk_entries(chunked: DataFrame) -> DataFrame:
-    """The state in which the machine enters each chunk, and how many turns came before it."""
-    summaries = chunked.groupBy("conv_id", "chunk").agg(
+    """The state in which the machine enters each chunk but the first, and how many turns came before it."""
+    summaries = chunked.groupBy("chunk").agg(
         F.count("*").alias("turns"), F.max_by("state", F.struct("turn", "role")).alias("exit_state")
     )
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("chunk"))
+    in_order = Window.partitionBy("chunk.conv_id").orderBy(F.asc_nulls_last("chunk.number"))
     return summaries.select(
-        "conv_id",
         "chunk",
-        F.lag("exit_state", default=START).over(in_order).alias("entry_state"),
+        F.lag("exit_state").over(in_order).alias("entry_state"),
         (F.sum("turns").over(in_order) - F.col("turns")).alias("turns_before"),
     )
 

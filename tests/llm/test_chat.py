@@ -9,7 +9,7 @@ from hashlib import sha256
 import pytest
 
 from smeltery.llm.chat import ASSISTANT_TEMPLATE, audit_examples, check_conversations, format_turns, training_examples
-from tests.llm.support import ODD_TEXTS, prose, table, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, executed_plan, prose, table, with_clashing_columns
 from tests.support import records
 
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "n": "narrator", "?": None}
@@ -63,7 +63,7 @@ def test_odd_and_hostile_turns_survive_the_round_trip(spark):
     roles = [*ROLES.values(), "assistant", "<|message|>\\"]
     conv_ids, numbers = [None, -7, 1, 1, 1, 2], [None, *range(-9, 60)]
     rows = [(draw.choice(conv_ids), draw.choice(numbers), draw.choice(roles), text) for text in texts]
-    rows += [rows[-1], (3, 0, "assistant", prose(200_000, 1))]
+    rows += [rows[-1], (3, None, "user", "last"), (3, 10**12, "assistant", prose(200_000, 1)), (3, 0, "user", None)]
 
     def expected(conv_id):
         own = sorted((turn is None, turn, role or "", text or "") for key, turn, role, text in rows if key == conv_id)
@@ -78,6 +78,11 @@ def test_odd_and_hostile_turns_survive_the_round_trip(spark):
         assert len(said) <= 16 and not any(control in text for text in said for control in ASSISTANT_TEMPLATE.controls)
 
 
+def test_texts_are_shuffled_once(spark):
+    rows = turns(spark, [(key, turn, "user", "hi") for key in range(5) for turn in range(3)])
+    assert executed_plan(training_examples(format_turns(rows))).count("Exchange hashpartitioning") == 1
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert audit_examples(training_examples(format_turns(turns(spark, [])))).count() == 0
 
