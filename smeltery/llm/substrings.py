@@ -32,6 +32,7 @@ from smeltery.llm.count_min import CountMinSketch
 from smeltery.llm.words import Words, offsets_of
 from smeltery.session import share_package
 
+BLOCK_BYTES = (4 << 20, 64 << 20)
 BLOCKS_PER_SLICE = 4
 
 # What a row counts towards its block besides its text, so that blocks of empty texts are bounded too.
@@ -48,7 +49,7 @@ _LAST_ID = np.iinfo(np.int64).max
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window: int = 50, block_bytes: int = 4 << 20, counters_per_window: float = 3
+    documents: DataFrame, window: int = 50, block_bytes: int | None = None, counters_per_window: float = 3
 ) -> DataFrame:
     """Remove each word inside a ``window`` of words that also occurs in a document with a smaller ``doc_id``.
 
@@ -60,14 +61,16 @@ def remove_repeated_passages(
     document, or between rows with the same id, stay. A null id comes after all others.
 
     ``block_bytes`` and ``counters_per_window`` never change the result. A task needs some thirty times
-    ``block_bytes`` of memory; larger blocks mean fewer and larger messages, which pays off from terabytes on.
+    ``block_bytes`` of memory. By default blocks grow with the square root of the corpus, within ``BLOCK_BYTES``,
+    which keeps the messages between blocks and slices worth their overhead.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     spark = documents.sparkSession
     share_package(spark)
-    (size,) = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES)).first()
-    n_blocks = max(math.ceil((size or 0) / block_bytes), spark.sparkContext.defaultParallelism)
+    size = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES)).first()[0] or 0
+    block_bytes = block_bytes or int(np.clip(10 * math.sqrt(size), *BLOCK_BYTES))
+    n_blocks = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
     layout = _Layout(window, math.ceil(n_blocks / BLOCKS_PER_SLICE))
 
     dealt = documents.select(
