@@ -30,7 +30,8 @@ class Threshold:
         return statistics[self.measure].between(self.least, self.most)
 
 
-# After the rules of Rae et al. (2021), with room for languages whose words are longer than those of English.
+# After the rules of Rae et al. (2021), with room for languages whose words are longer than those of English, and
+# for a text of three lines whose heading returns as its footer.
 PROSE_THRESHOLDS = (
     Threshold("n_words", least=50),
     Threshold("mean_word_length", least=3, most=12),
@@ -39,7 +40,7 @@ PROSE_THRESHOLDS = (
     Threshold("capital_ratio", most=0.3),
     Threshold("stop_word_ratio", least=0.04),
     Threshold("repeat_word_ratio", most=0.5),
-    Threshold("dup_line_ratio", most=0.3),
+    Threshold("dup_line_ratio", most=0.4),
     Threshold("bullet_line_ratio", most=0.9),
     Threshold("ellipsis_line_ratio", most=0.3),
 )

@@ -62,6 +62,7 @@ def test_each_rule_catches_its_own_fault(spark):
         clean.replace("w", "WWWW"): ["capital_ratio"],
         clean.replace("The", "Teh"): ["stop_word_ratio"],
         f"{clean} {clean}": ["repeat_word_ratio"],
+        f"menu\n{clean}\nmenu": [],
         "".join(f"{line}\nmenu\n" for line in sentences(10)): ["dup_line_ratio"],
         "\n".join(sentences(10, start="- ")): ["bullet_line_ratio"],
         "\n".join(sentences(10, end="...")): ["ellipsis_line_ratio"],
