@@ -95,10 +95,10 @@ class Snapshot:
         """At least the rows that match one of ``keys``, for a join with them.
 
         Few keys are broadcast to the scans, so a small batch never shuffles or sorts a large table. Their
-        number is checked first, unless the caller knows it.
+        number is checked first, unless the caller knows it, and they travel as hashes, however long they are.
         """
         few = self.folders(table) and (is_small(keys) if key_count is None else can_broadcast(key_count))
-        return self._read(table, F.broadcast(keys) if few else None)
+        return self._read(table, keys if few else None)
 
     def _read(self, table: Table, keys: DataFrame | None) -> DataFrame:
         layout = self.layout(table)
@@ -270,7 +270,10 @@ def _newest_version(spark: SparkSession, location: str) -> int:
 
 
 def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+    if keys is None:
+        return rows
+    key_hash = F.xxhash64(*keys.columns)
+    return rows.join(F.broadcast(keys.select(key_hash.alias("_key_hash"))), key_hash == F.col("_key_hash"), "left_semi")
 
 
 def _changed(now: Mapping[str, Any], before: Mapping[str, Any]) -> dict[str, Any]:
