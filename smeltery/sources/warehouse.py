@@ -141,7 +141,10 @@ class Update(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, buckets: int | None = None, **metrics: Column) -> files.Written:
         """Write the whole table anew. It keeps the buckets it has, unless ``buckets`` gives another number."""
-        return self._write_base(table, rows.select(*table.columns), buckets or self.layout(table).buckets, **metrics)
+        buckets = buckets or self.layout(table).buckets
+        written = self._write_base(table, rows.select(*table.columns), buckets, **metrics)
+        self._lay_out(table, base=[written.folder], buckets=buckets)
+        return written
 
     def rewrite(self, table: Table | str, buckets: int | None = None) -> files.Written:
         """Write the table's present rows, with every stored column, as one folder."""
@@ -166,12 +169,14 @@ class Update(Snapshot):
 
         The columns ``remarks`` are written along, but belong to this write only and not to the table.
         """
-        layout, selected = self.layout(table), rows.select(*table.columns, *remarks)
+        layout, stored, selected = self.layout(table), self.as_stored(table), rows.select(*table.columns, *remarks)
         if not layout.base:
-            return self._write_base(self.as_stored(table), selected, layout.buckets, **metrics)
+            written = self._write_base(table, selected, layout.buckets, **metrics)
+            if written.count:
+                self._lay_out(stored, base=[written.folder], buckets=layout.buckets)
+            return written
         written = files.write_parquet(selected, self.new_folder(table), **metrics)
         if written.count:
-            stored = self.as_stored(table)
             kept, combined = self._divide([layout.base, *([folder] for folder in layout.changes)])
             base, changes = layout.base, kept[len(layout.base) :]
             if not kept:
@@ -216,12 +221,9 @@ class Update(Snapshot):
 
     def _write_base(self, table: Table, rows: DataFrame, buckets: int | None, **metrics: Column) -> files.Written:
         if buckets:
-            written = write_bucketed(rows, table, self.new_folder(table), buckets, **metrics)
-        else:
-            in_order = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
-            written = files.write_parquet(in_order, self.new_folder(table), **metrics)
-        self._lay_out(table, base=[written.folder], buckets=buckets)
-        return written
+            return write_bucketed(rows, table, self.new_folder(table), buckets, **metrics)
+        in_order = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
+        return files.write_parquet(in_order, self.new_folder(table), **metrics)
 
     def _lay_out(self, table: Table, **where: Any) -> None:
         self.tables[table.name] = Layout(dict(table.columns), list(table.key), **where)
@@ -258,12 +260,18 @@ def _commit_file(location: str, version: int) -> str:
 
 
 def _newest_version(spark: SparkSession, location: str) -> int:
-    """Commits are numbered from 1 without gaps, so the last is found by bisection and none are listed."""
+    """Commits are numbered from 1 without gaps, so the last is found by bisection.
+
+    They are listed only if the oldest have been expired, which keeps that list short.
+    """
 
     def is_absent(version: int) -> bool:
         return not files.exists(spark, _commit_file(location, version))
 
-    absent = 1
+    if is_absent(1):
+        names = files.names_matching(spark, f"{location}/_commits/*.json")
+        return int(names[-1].removesuffix(".json")) if names else 0
+    absent = 2
     while not is_absent(absent):
         absent *= 2
     return bisect.bisect_left(range(absent), True, lo=absent // 2 + 1, key=is_absent) - 1

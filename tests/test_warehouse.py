@@ -94,6 +94,14 @@ def test_a_snapshot_does_not_see_later_commits(warehouse):
     assert (amounts(snapshot), amounts(warehouse)) == ({1: 1}, {2: 2})
 
 
+def test_the_newest_commit_is_found_after_the_oldest_were_expired(warehouse):
+    for amount in range(3):
+        upsert(warehouse, {1: amount})
+    for file in sorted(Path(warehouse.location).glob("_commits/*.json"))[:2]:
+        file.unlink()
+    assert (warehouse.snapshot().version, amounts(warehouse)) == (3, {1: 2})
+
+
 def test_of_two_overlapping_jobs_the_later_is_refused(spark, warehouse):
     with pytest.raises(WriteConflict), warehouse.update() as update:
         update.upsert(STOCK, frame(spark, STOCK, rows({1: 2})))
