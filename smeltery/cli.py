@@ -90,6 +90,7 @@ JOBS = {
     "changes": (promote.publish_change_feed, None, ["--run-time"]),
     "summary": (promote.promote_with_summary, None, ["--run-time"]),
     "export": (serve.export_listing, None, []),
+    "superseded": (maintenance.superseded_folders, None, []),
     "bucket": (maintenance.bucket_layers, None, ["buckets"]),
 }
 
