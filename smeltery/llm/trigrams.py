@@ -21,6 +21,9 @@ MAX_LANGUAGES = 256
 # The share of any text, such as names and code, that its language is not expected to explain.
 FOREIGN_SHARE = 0.05
 
+# There is a trigram per byte, and only the arrays of so little text stay in the processor's cache.
+_SLICE_BYTES = 64 << 10
+
 _BUCKETS = 1 << BUCKET_BITS
 _TRIGRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -49,7 +52,7 @@ class TrigramModel:
             for batch in batches:
                 texts, labels = batch.columns
                 first_cells = pc.index_in(labels, pa.array(languages)).to_numpy() * _BUCKETS
-                for rows in slices(texts):
+                for rows in slices(texts, _SLICE_BYTES):
                     buckets, offsets = _trigrams(texts[rows])
                     np.add.at(totals, np.repeat(first_cells[rows], np.diff(offsets)) + buckets, 1)
             cells = np.flatnonzero(totals)
@@ -67,7 +70,7 @@ class TrigramModel:
 
         @F.arrow_udf("array<double>")
         def likelihoods(texts: pa.Array) -> pa.Array:
-            sums = np.concatenate([self._sums(texts[rows]) for rows in slices(texts)])
+            sums = np.concatenate([self._sums(texts[rows]) for rows in slices(texts, _SLICE_BYTES)])
             offsets = pa.array(np.arange(len(texts) + 1) * len(self.languages), pa.int32())
             # Trigrams overlap, so they count every byte three times.
             return pa.ListArray.from_arrays(offsets, sums.ravel() / 3)
