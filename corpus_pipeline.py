@@ -1,8 +1,8 @@
 """From raw documents to training tokens: languages, near copies, repeated passages, benchmark leaks, encoding.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns of ``documents``. Null, empty and very long texts, repeated rows, empty tables and further
-columns are treated as the stage's operator states.
+return the columns of ``documents``. Every stage takes texts of any length whole, accepts a null in any column,
+leaves out further columns whatever their names, and returns no rows for none.
 
 Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
@@ -28,31 +28,46 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in a language of the folder's labelled ones, and set ``lang`` to it."""
+    """Keep the documents that are clearly in a language of the folder's labelled ones, and set ``lang`` to it.
+
+    Null and letterless texts go, and so do texts that two languages fit about equally. Repeated rows fare alike.
+    """
     model = TrigramModel.fit(open_table(spark, sf_dir, "documents"))
     accepted = identify_language(docs, model, Evidence.of_documents()).where("accepted")
     return accepted.withColumn("lang", F.col("language")).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose five-word shingles have a similarity of 0.8 or more."""
+    """Keep the first of each group of documents whose five-word shingles have a similarity of 0.8 or more.
+
+    Null and blank texts resemble nothing and stay, as do rows without an id. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), similarity=0.8, shingle_words=5)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each passage of 50 words or more that an earlier document has. A document that loses every word goes."""
+    """Cut each passage of 50 words or more that an earlier document has. A document that loses every word goes.
+
+    Null and short texts stay as they are. Rows with the same id cut nothing from each other, and a null id is last.
+    """
     cut = remove_repeated_passages(docs.select(DOCUMENT_COLUMNS), window=50)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.where("n_removed = 0 OR n_removed < n_words").withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have 80% or more of the five-word shingles of an item in the folder's benchmark."""
+    """Drop the documents that have 80% or more of the five-word shingles of an item in the folder's benchmark.
+
+    Each row is judged by its own text, so null and empty texts stay and repeated rows fare alike.
+    """
     return drop_contaminated(docs.select(DOCUMENT_COLUMNS), open_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether decoding them gives its text back."""
+    """Each document's token ids, and whether decoding them gives its text back.
+
+    There is one row per input row, and a null or empty text has no tokens.
+    """
     vocabulary = standard_vocabulary(spark)
     return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",
