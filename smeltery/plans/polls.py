@@ -17,12 +17,12 @@ from smeltery.operators.merge import first_per_key, incoming
 from smeltery.operators.ordered import sum_before, with_running
 from smeltery.operators.records import checked_as_sent, checked_with_aliases
 from smeltery.operators.responses import HTTP_OK, describe_responses, is_answer
-from smeltery.operators.skew import broadcast_if_within
+from smeltery.operators.skew import broadcast_if_within, lookup_join
 from smeltery.plans.promote import pending
 from smeltery.plans.run_log import log_entries, run_id
 from smeltery.plans.steps import admit_records, store_changes
 from smeltery.schemas import BRONZE, CYCLE, GOLD, KEY, LAST_LOADED, RESPONSES, RUN_FAILED, RUN_LOG, RUN_SUCCEEDED
-from smeltery.session import materialize, meanwhile, staging
+from smeltery.session import Stage, materialize, staging
 from smeltery.sources.files import Written
 from smeltery.sources.http_feed import PullOptions
 from smeltery.sources.recorded_feed import Walk
@@ -48,8 +48,7 @@ def ingest_polls(
     too, are added to the warehouse's; a live poll has done that already.
     """
     with warehouse.update() as update, staging() as stage:
-        unlogged = _unlogged(update, responses)
-        walk = Walk.of(unlogged, options, stage)
+        walk = Walk.of(_unlogged(update, responses, stage), options, stage)
         polls = stage(_outcomes(walk), "polls", latest=F.max(F.when(F.col("error").isNull(), _start_text())))
         received = stage(walk.received().join(polls.rows.select("pull_id", "error"), "pull_id"), "received")
 
@@ -57,10 +56,9 @@ def ingest_polls(
             chosen = broadcast_if_within(received.rows.where(condition).select("response_id"), received.count)
             return responses.join(chosen, "response_id", "left_semi")
 
-        with (
-            meanwhile(update.spark, lambda: land and update.append(RESPONSES, responses_where("true"))),
-            admit_records(update, checked_with_aliases(responses_where("is_answer AND error IS NULL"))) as intake,
-        ):
+        if land:
+            update.append(RESPONSES, responses_where("true"))
+        with admit_records(update, checked_with_aliases(responses_where("is_answer AND error IS NULL"))) as intake:
             merged = bronze.merged_rows_per_job(intake.arrivals)
             changes = bronze.upsert_in_any_order(intake.stored_rows(update, TRACKED_BRONZE), merged)
             store_changes(update, TRACKED_BRONZE, changes)
@@ -82,7 +80,7 @@ def loader_polls(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     unseen jobs into Bronze, and then every running job of Bronze is shown as completed in Gold.
     """
     with warehouse.update() as update, staging() as stage:
-        first_pages = _unlogged(update, responses.where("page = 1"))
+        first_pages = _unlogged(update, responses.where("page = 1"), stage)
         described = describe_responses(first_pages, fetched=is_answer() & ~F.col("body").rlike(r"\A\s*\{\s*\}\s*\z"))
         polls = stage(first_per_key(described, ["pull_id"], _ORDER), "polls")
         fetched = polls.rows.where("fetched")
@@ -103,9 +101,10 @@ def loader_polls(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     return account
 
 
-def _unlogged(update: Update, responses: DataFrame) -> DataFrame:
-    logged = update.read(RUN_LOG).select("id")
-    return responses.join(broadcast_if_within(logged, logged.count()), run_id(_poll_name()) == logged["id"], "anti")
+def _unlogged(update: Update, responses: DataFrame, stage: Stage) -> DataFrame:
+    pulls = responses.select("pull_id").distinct().withColumn("id", run_id(_poll_name()))
+    logged = stage(pulls.join(update.read(RUN_LOG), "id", "left_semi").select("pull_id"), "logged")
+    return lookup_join(responses, logged.rows, ["pull_id"], "response_id", logged.count, "left_anti")
 
 
 def _outcomes(walk: Walk) -> DataFrame:

@@ -63,7 +63,7 @@ _PAGING_SLICES = 1000
 MAX_STAMP_RANGES = 32
 
 # Up to this depth, a single page is cheapest found by having every task keep its own first rows.
-MAX_TOP_ROWS = 10_000
+MAX_TOP_ROWS = 1000
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
