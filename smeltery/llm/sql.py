@@ -18,7 +18,7 @@ WITH texts AS (
 SELECT shingles.id AS doc_id, items.id AS item_id, size::INTEGER AS item_shingles, count(*)::INTEGER AS shared_shingles,
     count(*) / size AS containment
 FROM shingles JOIN items USING (shingle) WHERE kind = 'document'
-GROUP BY 1, 2, 3 HAVING 5 * count(*) >= 4 * size
+GROUP BY 1, 2, size HAVING 5 * count(*) >= 4 * size
 """
 
 NEAR_DUPLICATES = f"""
