@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding and decoding as column functions, with the ids that the tiktoken library gives.
+"""Byte-level BPE encoding and decoding, with the ids that the tiktoken library gives.
 
 Both work row by row with no shuffle. A batch is cut into words with Arrow, only its distinct words reach Python,
 and only the pre-tokens that a worker has not seen lately are merged.
@@ -9,15 +9,15 @@ from __future__ import annotations
 import base64
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.columns import with_fields
 from smeltery.llm.rank_queue import PairMerger
 from smeltery.llm.words import offsets_of, slices
 from smeltery.session import share_package
@@ -26,7 +26,7 @@ from smeltery.sources.files import read_text
 # The pre-tokens of the GPT-2 vocabularies: contractions, then runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers about so many short pre-tokens, which takes some 80 MB.
+# A worker remembers about so many short pre-tokens, which takes some 20 MB.
 CACHED_PIECES = 1 << 19
 MAX_CACHED_LENGTH = 32
 
@@ -56,54 +56,48 @@ class Vocabulary:
         return cls(tuple(map(by_rank.get, range(max(by_rank, default=0) + 1))), pattern)
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``token_ids`` of each whole ``text``; a null or empty text has none.
+def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False, and_decode: bool = False) -> DataFrame:
+    """Add ``n_tokens`` and the ``token_ids`` of each whole ``text``; a null or empty text has none.
+
+    ``packed`` gives the ids as the bytes of little-endian unsigned 32-bit integers, which training loaders map into
+    memory. ``and_decode`` also does what ``decode`` does, without a second Python worker per task.
 
     There are no special tokens, so their spellings are ordinary text. Each row is encoded alone. Letters and
     digits are those that the ``regex`` package knows, which may include some too new for another library.
     """
 
-    @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary)
-        return pa.concat_arrays([encoder.encode(texts[rows]) for rows in slices(texts)])
+    def tokenize(texts: pa.Array) -> pa.StructArray:
+        codec = _codec(vocabulary)
+        ids = codec.encode(texts)
+        fields = {"n_tokens": ids.value_lengths().cast(pa.int64()), "token_ids": _packed(ids) if packed else ids}
+        if and_decode:
+            fields["decoded"] = codec.decode(ids)
+        return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+    @F.arrow_udf(f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}{', decoded binary' * and_decode}")
+    def tokens(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([tokenize(texts[rows]) for rows in slices(texts)])
 
     share_package(documents.sparkSession)
     # Marked so that Spark encodes a text once, however many expressions use its ids.
-    return documents.withColumn("token_ids", token_ids.asNondeterministic()("text"))
+    return with_fields(documents, tokens.asNondeterministic()("text"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` stand for; null if they or one of them is null or unknown.
+    """Add ``decoded``, the bytes that an array ``token_ids`` stands for; null if it or an id is null or unknown.
 
     They are bytes because a run of tokens may start or end inside a character.
     """
-    tokens = pa.array(vocabulary.tokens, pa.binary())
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-        pieces = pa.ListArray.from_arrays(_offsets(lists), tokens.take(known), mask=lists.is_null())
-        return pc.binary_join(pieces, b"")
+        return _codec(vocabulary).decode(lists)
 
     share_package(encoded.sparkSession)
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
-def pack_ids(token_ids: Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the layout that training loaders map into memory."""
-
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        data = pa.py_buffer(lists.flatten().to_numpy().astype("<u4"))
-        rows = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(_offsets(lists) * 4), data])
-        return pc.if_else(lists.is_valid(), rows, None)
-
-    return packed(token_ids)
-
-
-class _Encoder:
+class _Codec:
     """A worker's state for one vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
@@ -111,9 +105,10 @@ class _Encoder:
         self._merger = PairMerger(ranks)
         self._pattern = regex.compile(vocabulary.pattern)
         self._splits_at_words = vocabulary.pattern == SPLIT_PATTERN
-        # A pre-token that is a token stays whole, whether or not merges would lead to it.
-        self._whole = {token: np.int32(rank).tobytes() for token, rank in ranks.items()}
-        self._known = dict(self._whole)
+        self._tokens = pa.array(vocabulary.tokens, pa.binary())
+        # Known from the start are the tokens themselves, which stay whole whether or not merges would lead to them.
+        self._known = self._tokens
+        self._known_ids = pa.array(([rank] for rank in range(len(self._tokens))), pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -124,6 +119,13 @@ class _Encoder:
         by_stretch = _joined(self._ids(pieces.dictionary).take(pieces.indices), split.offsets)
         return _joined(by_stretch.take(distinct.indices), firsts)
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        ids = lists.flatten()
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens))), ids, None)
+        pieces = pa.ListArray.from_arrays(_offsets(lists), self._tokens.take(known), mask=lists.is_null())
+        return pc.binary_join(pieces, b"")
+
     def _stretches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts cut where a pre-token is sure to start, and the offset of each text's first stretch.
 
@@ -149,26 +151,30 @@ class _Encoder:
 
     def _ids(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of some distinct pre-tokens."""
-        if len(self._known) > CACHED_PIECES:
-            self._known = dict(self._whole)
-        known, spellings = self._known, pieces.to_numpy(zero_copy_only=False)
-        is_new = np.array([piece not in known for piece in spellings], bool)
-        new = spellings[is_new]
-        for rows in slices(pieces.filter(is_new), MERGED_BYTES):
-            tokens, offsets = self._merger.merge(new[rows])
-            packed = tokens.tobytes()
-            known.update(zip(new[rows], [packed[start:stop] for start, stop in pairwise((offsets * 4).tolist())]))
-        encoded = [known[piece] if len(piece) <= MAX_CACHED_LENGTH else self._forget(piece) for piece in spellings]
-        offsets = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
-
-    def _forget(self, piece: bytes) -> bytes:
-        return self._whole.get(piece) or self._known.pop(piece)
+        places = pc.index_in(self._known, pieces)
+        is_new = np.ones(len(pieces), bool)
+        is_new[places.drop_null()] = False
+        new = pieces.filter(is_new)
+        merged = pa.concat_arrays([self._merge(new[rows]) for rows in slices(new, MERGED_BYTES)])
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), merged])
+        self._remember(new, merged)
+        return ids.take(np.argsort(np.concatenate([places.drop_null(), np.flatnonzero(is_new)])))
+
+    def _merge(self, pieces: pa.Array) -> pa.ListArray:
+        tokens, offsets = self._merger.merge(pieces.to_numpy(zero_copy_only=False))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), tokens)
+
+    def _remember(self, pieces: pa.Array, ids: pa.ListArray) -> None:
+        """Frequent pre-tokens are met early, so when there are too many it is the later half that goes."""
+        kept = len(self._known) if len(self._known) < CACHED_PIECES else max(CACHED_PIECES // 2, len(self._tokens))
+        is_short = pc.less_equal(pc.binary_length(pieces), MAX_CACHED_LENGTH)
+        self._known = pa.concat_arrays([self._known[:kept], pieces.filter(is_short)])
+        self._known_ids = pa.concat_arrays([self._known_ids[:kept], ids.filter(is_short)])
 
 
 @lru_cache(maxsize=2)
-def _encoder(vocabulary: Vocabulary) -> _Encoder:
-    return _Encoder(vocabulary)
+def _codec(vocabulary: Vocabulary) -> _Codec:
+    return _Codec(vocabulary)
 
 
 def _joined(lists: pa.ListArray, offsets: np.ndarray | pa.Array) -> pa.ListArray:
@@ -176,5 +182,10 @@ def _joined(lists: pa.ListArray, offsets: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
 
 
+def _packed(lists: pa.ListArray) -> pa.Array:
+    data = pa.py_buffer(lists.flatten().to_numpy().astype("<u4"))
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(_offsets(lists) * 4), data])
+
+
 def _offsets(lists: pa.Array) -> np.ndarray:
     return offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)

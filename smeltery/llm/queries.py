@@ -81,10 +81,10 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     documents, vocabulary = open_table(spark, data_dir, "documents"), standard_vocabulary(spark)
-    return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).select(
+    return bpe.encode(documents, vocabulary, packed=True, and_decode=True).select(
         "doc_id",
-        F.array_size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.pack_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -6,11 +6,11 @@ import random
 import struct
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from smeltery.llm import bpe
 from smeltery.llm.queries import standard_vocabulary
@@ -46,14 +46,16 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary):
     long = ["a" * 100_001, "".join(draw.choices("acgt", k=100_000)), " " * 5000 + "x", prose(30_000, 1)]
     rows = [*enumerate([*ODD_TEXTS, *mixed, *long, "<|endoftext|>"]), (None, "twice"), (None, "twice")]
 
-    decoded = bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary)
-    found = records(decoded.withColumn("packed", bpe.pack_ids(F.col("token_ids"))))
+    encoded = bpe.encode(documents(spark, rows), vocabulary, packed=True, and_decode=True)
+    encoded = encoded.withColumnsRenamed({"token_ids": "packed", "decoded": "decoded_at_once"})
+    found = records(bpe.decode(bpe.encode(encoded, vocabulary), vocabulary))
     library = library_encoder(vocabulary)
     assert len(found) == len(rows)
     for row in found:
         text, ids = row["text"] or "", row["token_ids"]
         assert ids == library.encode_ordinary(text), repr(text[:80])
         assert (row["decoded"], row["packed"]) == (text.encode(), struct.pack(f"<{len(ids)}I", *ids))
+        assert (row["decoded_at_once"], row["n_tokens"]) == (text.encode(), len(ids))
     assert_clashing_columns_kept(found)
 
 
@@ -71,9 +73,16 @@ def test_unknown_ids_decode_to_null_and_half_a_character_to_its_bytes(spark):
 
 
 def test_a_text_is_encoded_once_and_never_shuffled(spark, vocabulary):
-    decoded = bpe.decode(bpe.encode(documents(spark, [(1, "text")]), vocabulary), vocabulary)
-    plan = executed_plan(decoded.select(F.size("token_ids"), bpe.pack_ids(F.col("token_ids")), "decoded"))
-    assert plan.count("token_ids(text") == 1 and "Exchange" not in plan
+    plan = executed_plan(bpe.encode(documents(spark, [(1, "text")]), vocabulary, and_decode=True).where("n_tokens > 0"))
+    assert plan.count("tokens(text") == plan.count("EvalPython") == 1 and "Exchange" not in plan
+
+
+def test_ids_stay_right_while_a_worker_forgets_and_relearns_words(vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_PIECES", len(vocabulary.tokens) + 300)
+    codec, library = bpe._Codec(vocabulary), library_encoder(vocabulary)
+    for seed in [1, 2, 1, 3, 3, 4, 1]:
+        texts = [prose(200, seed), "the end", ""]
+        assert codec.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
 
 
 def test_an_empty_table_stays_empty(spark, vocabulary):
