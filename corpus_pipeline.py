@@ -68,15 +68,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     There is one row per input row, and a null or empty text has no tokens.
     """
-    vocabulary = standard_vocabulary(spark)
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
-        "doc_id",
-        "lang",
-        "source",
-        F.array_size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trips"),
-    )
+    encoded = bpe.encode(docs, standard_vocabulary(spark), and_decode=True)
+    round_trips = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trips.alias("round_trips"))
 
 
 STAGES = [
