@@ -9,27 +9,36 @@ import numpy as np
 # One odd multiplier per row of counters.
 _ROW_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
+# Counters stop here. Keys are added in steps of this many too, so that 16 bits never overflow.
+MAX_COUNT = 2**15 - 1
+
 
 class CountMinSketch:
-    """Counters that may overestimate how often a key was added, but never underestimate it.
+    """Counters that may overestimate how often a key was added, but up to ``MAX_COUNT`` never underestimate it.
 
     With three counters per key in each row, about 2% of the keys that were added once seem to be repeated.
     """
 
     def __init__(self, width: int):
         self._width = max(width, 1)
-        self._counters = np.zeros((len(_ROW_MULTIPLIERS), self._width), np.uint32)
+        self._counters = np.zeros((len(_ROW_MULTIPLIERS), self._width), np.uint16)
 
     def merge(self, keys: np.ndarray) -> None:
         """Add sketches in sparse form: each key stands for a count of one in its counter of every row."""
-        for row, cells in zip(self._counters, self._cells(keys)):
-            np.add.at(row, cells, np.uint32(1))
+        for _, row, cells in self._cells(keys):
+            np.add.at(row, cells, np.uint16(1))
+            row[cells] = np.minimum(row[cells], MAX_COUNT)
 
     def estimate(self, keys: np.ndarray) -> np.ndarray:
         """The least of each key's counters."""
-        return np.minimum.reduce([row[cells] for row, cells in zip(self._counters, self._cells(keys))])
-
-    def _cells(self, keys: np.ndarray) -> Iterator[np.ndarray]:
-        wide = keys.astype(np.uint64)
-        for multiplier in _ROW_MULTIPLIERS:
-            yield (((wide * multiplier) >> 32) * self._width >> 32).view(np.int64)
+        least = np.full(len(keys), MAX_COUNT, np.uint16)
+        for step, row, cells in self._cells(keys):
+            least[step] = np.minimum(least[step], row[cells])
+        return least
+
+    def _cells(self, keys: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For each row of counters and each step through the keys, where in the row those keys count."""
+        for row, multiplier in zip(self._counters, _ROW_MULTIPLIERS):
+            for start in range(0, len(keys), MAX_COUNT):
+                step = slice(start, start + MAX_COUNT)
+                yield step, row, ((keys[step] * multiplier >> 32) * self._width >> 32).view(np.int64)

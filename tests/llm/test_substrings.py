@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from smeltery.llm.count_min import CountMinSketch
+from smeltery.llm.count_min import MAX_COUNT, CountMinSketch
 from smeltery.llm.substrings import remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, executed_plan, prose, words
 from tests.support import records
@@ -76,3 +76,5 @@ def test_the_merged_sketch_never_underestimates_and_seldom_overestimates():
     sketch.merge(keys[19_000:])
     assert (sketch.estimate(keys[19_000:20_000]) >= 2).all()
     assert (sketch.estimate(keys[:19_000]) > 1).mean() < 0.04
+    sketch.merge(np.repeat(keys[:1], 2**16 - 1))
+    assert sketch.estimate(keys[:1]) == MAX_COUNT
