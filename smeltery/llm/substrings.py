@@ -54,8 +54,8 @@ def remove_repeated_passages(
     """Remove each word inside a ``window`` of words that also occurs in a document with a smaller ``doc_id``.
 
     Every row is returned with what is left of its ``text``, its ``n_words`` before, ``n_removed``, and the
-    ``removed_spans`` as half-open ranges of word positions. Windows are judged on the input. A span takes
-    the white space after it along, or at the end of the text that before it; all other white space stays.
+    ``removed_spans`` as half-open ranges of word positions. Windows are judged on the input. The white space
+    after a span goes with it, and so does that before a span which ends the text; all other white space stays.
 
     Null, empty and short texts come back unchanged, and a text of any length is taken whole. Repeats within one
     document, or between rows with the same id, stay. A null id comes after all others.
@@ -128,11 +128,6 @@ class _Block:
         return [self._bounds[number] + np.flatnonzero(_bits(flags)) for number, flags in numbered]
 
 
-window: int
-n_slices: int
-counters_per_window: float
-
-
 def _sketch(layout: _Layout, documents: pa.Table) -> pa.Table:
     """A block's sketch, in sparse form and cut into slices."""
     block = _Block(documents, layout)
