@@ -16,12 +16,14 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.barriers import let
+from smeltery.llm.lasso import fit_lasso
 from smeltery.llm.statistics import MEASURES, text_statistics
 from smeltery.operators.skew import broadcast_if_within
 from smeltery.session import Stage, staging
@@ -30,8 +32,6 @@ from smeltery.sources.files import Written
 # A branch in the description that MLlib gives of a tree; the indentation tells its depth.
 _BRANCH = re.compile(r"^  ( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
-_MAX_LASSO_ITERATIONS = 500
-
 
 class Condition(NamedTuple):
     """A measure is ``above`` a bound, or else at most that bound."""
@@ -103,7 +103,7 @@ def fit_rule_ensemble(
         rules = _candidate_rules(examples.rows, trees, depth, seed) if 0 < positives < examples.count else []
         if not rules:
             return RuleEnsemble(math.log((positives + 1) / (examples.count - positives + 1)), {})
-        return _weigh(rules, examples.rows, penalty, stage)
+        return _weigh(rules, examples.rows, penalty)
 
 
 def score_quality(documents: DataFrame, model: RuleEnsemble) -> DataFrame:
@@ -127,7 +127,8 @@ def _candidate_rules(examples: DataFrame, trees: int, depth: int, seed: int) ->
     features = array_to_vector(F.array(*(F.col("statistics")[measure].cast("double") for measure in MEASURES)))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=3, seed=seed)
     grown = forest.fit(examples.coalesce(1).select("label", features.alias("features")))
-    return sorted({rule for tree in grown.trees for rule in _paths(tree.toDebugString)})
+    paths = {rule for tree in grown.trees for rule in _paths(tree.toDebugString)}
+    return sorted(paths, key=lambda rule: (len(rule), rule))
 
 
 def _paths(tree: str) -> Iterator[Rule]:
@@ -138,17 +139,15 @@ def _paths(tree: str) -> Iterator[Rule]:
         yield tuple(sorted({(step.measure, step.above): step for step in path}.values()))
 
 
-def _weigh(rules: Sequence[Rule], examples: DataFrame, penalty: float, stage: Stage) -> RuleEnsemble:
-    """Fit the lasso. Examples on which the same rules hold are one weighted row."""
+def _weigh(rules: Sequence[Rule], examples: DataFrame, penalty: float) -> RuleEnsemble:
+    """Examples on which the same rules hold are one weighted row, which leaves a few hundred for the lasso."""
     holding = F.array(*(_holds(rule, F.col("statistics")) for rule in rules))
-    patterns = examples.groupBy("label", holding.alias("holding")).count().coalesce(1)
-    ordered = stage(patterns.sortWithinPartitions("label", "holding"), "patterns").rows.coalesce(1)
-    lasso = LogisticRegression(
-        weightCol="count", regParam=penalty, elasticNetParam=1, standardization=False, maxIter=_MAX_LASSO_ITERATIONS
-    )
-    fitted = lasso.fit(ordered.withColumn("features", array_to_vector(F.col("holding").cast("array<double>"))))
-    weighted = zip(rules, fitted.coefficients.toArray().tolist())
-    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weighted if weight})
+    patterns = sorted(examples.groupBy("label", holding).count().collect())
+    labels, holds, counts = (np.array(column, float) for column in zip(*patterns))
+    # Of rules that hold on the same examples, only the first and so the shortest takes part.
+    distinct = np.sort(np.unique(holds, axis=1, return_index=True)[1])
+    intercept, weights = fit_lasso(holds[:, distinct], labels, counts, penalty)
+    return RuleEnsemble(intercept, {rules[n]: weight for n, weight in zip(distinct, weights.tolist()) if weight})
 
 
 def _holds(rule: Rule, statistics: Column) -> Column:

@@ -7,9 +7,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.llm.lasso import fit_lasso
 from smeltery.llm.quality_rules import Threshold, apply_quality_rules
 from smeltery.llm.rule_ensemble import Condition, RuleEnsemble, fit_rule_ensemble, score_quality
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, executed_plan, prose, table, words
@@ -111,6 +113,18 @@ def test_the_ensemble_learns_a_conjunction_with_few_rules(spark):
     assert sum(row.predicted == (row.doc_id % 4 != 3) for row in held_out) >= 97
 
 
+def test_the_lasso_reaches_a_sparse_optimum():
+    draw = np.random.default_rng(1)
+    features, counts = draw.integers(2, size=(400, 30)).astype(float), draw.integers(1, 50, size=400)
+    labels = draw.random(400) < 1 / (1 + np.exp(1 - 4 * features[:, 0] + 3 * features[:, 1]))
+    intercept, weights = fit_lasso(features, labels, counts, penalty=0.02)
+    errors = (1 / (1 + np.exp(-intercept - features @ weights)) - labels) * counts / counts.sum()
+    slopes, used = features.T @ errors, weights != 0
+    assert weights[0] > 1 and weights[1] < -1 and used.sum() < 10
+    assert errors.sum() == pytest.approx(0, abs=1e-5) and abs(slopes[~used]).max() <= 0.02 + 1e-5
+    assert slopes[used] == pytest.approx(-0.02 * np.sign(weights[used]), abs=1e-5)
+
+
 def test_without_both_labels_the_score_is_their_smoothed_share(spark):
     nothing, corpus = documents(spark, []), documents(spark, [(1, "a"), (2, "b")])
     labels = table(spark, [(1, 1), (2, 1)], "doc_id long, label int")
