@@ -68,7 +68,7 @@ def with_envelope(responses: DataFrame) -> DataFrame:
         responses.withColumn("sealed", evaluated_once(_sealed_parse(body)))
         .withColumn("usual", evaluated_once(_if_faithful(F.col("sealed"), body)))
         .withColumn("reread", _reread(F.when(usual.isNull(), body)))
-        .withColumn("paging", F.from_json(reread["paging"], f"struct<{_PAGING}>"))
+        .withColumn("paging", evaluated_once(F.from_json(reread["paging"], f"struct<{_PAGING}>")))
         .withColumns({ENVELOPE: F.coalesce(usual, exact_envelope), EXACT: reread["records"]})
         .drop("sealed", "usual", "reread", "paging")
     )
