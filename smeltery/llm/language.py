@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.barriers import let
 from smeltery.functions.columns import spare_name, with_fields
+from smeltery.llm.rows import row_hash
 from smeltery.llm.trigrams import TrigramModel
 from smeltery.llm.web import declared_language, domain_of, host_of, suffix_of, visible_text
 from smeltery.operators.skew import lookup_join
@@ -94,25 +95,27 @@ def identify_language(
     get the same answer, and the rows without a host count as one host.
 
     Texts are scored twice, to vote and to decide, so they are never stored. Votes are summed before any shuffle,
-    and the hosts' priors are broadcast or, if there are too many, joined with hot hosts salted.
+    and the hosts' priors are broadcast or, if there are too many, joined with hot hosts salted by the whole row,
+    which also spreads a host that serves one text under many addresses.
     """
     if not model.languages:
         return rows.withColumns({"language": F.lit(UNDETERMINED), "confidence": F.lit(0.0), "accepted": F.lit(False)})
     share_package(rows.sparkSession)
-    host, fit, own, prior = (spare_name(stem, rows) for stem in ("host", "fit", "own", "prior"))
-    scored = rows.withColumns({host: F.xxhash64(evidence.host), fit: model.log_likelihoods(evidence.text)})
+    host, spread, fit, own, prior = (spare_name(stem, rows) for stem in ("host", "spread", "fit", "own", "prior"))
+    keyed = rows.withColumns({host: F.xxhash64(evidence.host), spread: row_hash()})
+    scored = keyed.withColumn(fit, model.log_likelihoods(evidence.text))
     scored = scored.withColumn(own, _add(F.col(fit), _hints(evidence, model.languages, trust)))
     vote = _scale(_softmax(F.col(own)), (F.array_max(fit) > 0).cast("double"))
 
     votes = scored.select(F.col(host), F.xxhash64(domain_of(evidence.host)), vote).toDF("host", "domain", "votes")
     priors = _host_priors(votes, len(model.languages), trust.smoothing)
     bound = priors.count * math.ceil(len(model.languages) / _LANGUAGES_PER_NARROW_ROW)
-    joined = lookup_join(scored, priors.rows.toDF(host, prior), [host], fit, bound)
+    joined = lookup_join(scored, priors.rows.toDF(host, prior), [host], spread, bound)
 
     log_prior = F.zip_with(prior, vote, lambda total, mine: F.log(F.greatest(total - mine, F.lit(1e-12))))
     posterior = _softmax(_add(F.col(own), log_prior))
     verdict = let(posterior, lambda shares: _verdict(shares, F.col(fit), model.languages, min_confidence))
-    return with_fields(joined, verdict).drop(host, fit, own, prior)
+    return with_fields(joined, verdict).drop(host, spread, fit, own, prior)
 
 
 def _hints(evidence: Evidence, languages: Sequence[str], trust: Trust) -> Column:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.llm.rows import row_hash
 from smeltery.operators.skew import broadcast_if_within
 from smeltery.session import materialize, shuffle_partitions
 
@@ -39,7 +40,7 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order_by: Sequence
     keys = [F.col(column).alias(f"key_{number}") for number, column in enumerate(order_by)]
     keyed = rows.select(
         F.struct("*").alias("row"),
-        F.struct(*keys, F.xxhash64(F.struct("*").cast("string")).alias("tie")).alias("key"),
+        F.struct(*keys, row_hash().alias("tie")).alias("key"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
     )
     # Ranges come from a sample, so they are fixed by writing them out before anything is counted.
