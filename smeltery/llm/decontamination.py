@@ -17,12 +17,12 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.barriers import evaluated_once, let
 from smeltery.functions.columns import spare_name
-from smeltery.operators.skew import broadcast_if_within
+from smeltery.operators.skew import broadcast_if_within, lookup_join
 from smeltery.session import Stage, materialize, staging
 from smeltery.sources.files import Written
 
@@ -33,6 +33,9 @@ PARTITIONS_PER_VOTE = 4
 # The filter of indexed hashes has at most this many 64-bit words, however large the benchmark is.
 FILTER_WORDS = 1 << 20
 
+# A document that is a candidate for more items, such as a copy of the benchmark, is verified in several rows.
+ITEMS_PER_ROW = 256
+
 _NOT_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
 
@@ -66,9 +69,10 @@ def _matches(documents: DataFrame, benchmark: DataFrame, containment: float, wid
         raise ValueError("the containment must be above 0 and at most 1, and a shingle has at least one word")
     texts = documents.select(_row_key("doc_id").alias("document"), "doc_id", "text")
     with staging() as stage:
-        items = stage(_item_sets(benchmark, Fraction(containment).limit_denominator(10**6), width), "items").rows
-        index = stage(_signature_index(items), "index").rows
-        candidates = stage(_candidates(_document_signatures(texts, index, width, stage), index), "candidates")
+        sets = _item_sets(benchmark, Fraction(containment).limit_denominator(10**6), width)
+        items = stage(sets, "items", n_shingles=F.sum(F.array_size("shingles")))
+        index = stage(_signature_index(items.rows), "index")
+        candidates = stage(_candidates(_document_signatures(texts, index.rows, width, stage), index), "candidates")
         return materialize(_verified(texts, items, candidates, width), "contamination")
 
 
@@ -113,11 +117,11 @@ def _document_signatures(texts: DataFrame, index: DataFrame, width: int, stage:
     )
 
 
-def _candidates(signatures: DataFrame, index: DataFrame) -> DataFrame:
+def _candidates(signatures: DataFrame, index: Written) -> DataFrame:
     """The ``(document, item)`` pairs with as many matching hashes as the document's partition asks for."""
     votes = F.least(1 + F.floor(F.col("partition") / PARTITIONS_PER_VOTE), "needs")
     return (
-        signatures.join(index, "hash")
+        signatures.join(broadcast_if_within(index.rows, index.count), "hash")
         .where("first_partition <= partition")
         .groupBy("document", "partition", "item", "needs")
         .count()
@@ -126,12 +130,17 @@ def _candidates(signatures: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def _verified(texts: DataFrame, items: DataFrame, candidates: Written, width: int) -> DataFrame:
-    """The candidates that hold. Only their documents are shuffled, and each is cut into shingles once."""
+def _verified(texts: DataFrame, items: Written, candidates: Written, width: int) -> DataFrame:
+    """The candidates that hold. Only their documents are shuffled, and each is cut into shingles once per row of items.
+
+    Items are broadcast if their shingles are few. Otherwise an item that has leaked everywhere is salted.
+    """
+    place = F.row_number().over(Window.partitionBy("document").orderBy("item")) - 1
     suspects = texts.join(broadcast_if_within(candidates.rows.select("document"), candidates.count), "document", "semi")
     sought = (
-        candidates.rows.join(items, "item")
-        .groupBy("document")
+        lookup_join(candidates.rows, items.rows, ["item"], "document", items.metrics["n_shingles"] or 0)
+        .withColumn("part", F.floor(place / ITEMS_PER_ROW))
+        .groupBy("document", "part")
         .agg(F.collect_list(F.struct("item_id", "shingles", "needs")).alias("items"))
     )
 

@@ -8,7 +8,7 @@ from fractions import Fraction
 
 import pytest
 
-from smeltery.llm.decontamination import drop_contaminated, find_contamination
+from smeltery.llm.decontamination import ITEMS_PER_ROW, drop_contaminated, find_contamination
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, edited, prose, shingles, table
 from tests.support import records
 
@@ -49,6 +49,15 @@ def test_items_are_found_in_documents_of_every_size(spark, containment):
     assert (7, 3, 10, 8) in expected, "a tie with the threshold counts"
 
 
+def test_a_copy_of_the_benchmark_and_an_item_that_is_everywhere_lose_no_match(spark, either_size):
+    items = [(number, prose(12, number)) for number in range(2 * ITEMS_PER_ROW + 1)]
+    rows = [(doc_id, f"{prose(20, doc_id)} {items[0][1]}") for doc_id in range(1000, 1400)]
+    rows.append((1, "\n".join(text for _, text in items)))
+    found = find_contamination(documents(spark, rows), benchmark(spark, items)).collect()
+    assert len(found) == 400 + len(items)
+    assert {tuple(row[:4]) for row in found} == compare_all(rows, items, Fraction(4, 5))
+
+
 def test_only_the_rows_that_leak_are_dropped(spark):
     rows = [(1, f"{prose(50, 1)} {ITEM}"), (1, "clean"), (2, None), (2, None), (None, ITEM), (None, "")]
     kept = records(drop_contaminated(documents(spark, rows), benchmark(spark, [(1, ITEM)])))
