@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from smeltery.functions.barriers import evaluated_once, let
 from smeltery.functions.text import name_uuid
 from smeltery.llm.byte_ranges import read_members, write_members
-from smeltery.operators.skew import lookup_join
-from smeltery.session import staged
+from smeltery.operators.skew import can_broadcast, lookup_join
+from smeltery.session import materialize, staged
 
 RESPONSE, REVISIT = "response", "revisit"
 
@@ -26,6 +26,9 @@ INDEX_SCHEMA = (
     "payload_bytes long, payload_digest string, file string, offset long, length long"
 )
 
+# So many bytes of payload count as one of the narrow rows that the broadcast limit is meant for.
+_BYTES_PER_NARROW_ROW = 64
+
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CRLF, _BLANK_LINE = "\r\n", b"\r\n\r\n"
 
@@ -104,19 +107,30 @@ def read_pages(selection: DataFrame, folder: str) -> DataFrame:
     """The selected records' ``page_id``, ``url``, ``record_type``, ``refers_to`` and full ``payload``.
 
     A revisit gets the payload and, as ``refers_to``, the page id of its response, selected or not. However many
-    revisits a response has, it is fetched for them once.
+    revisits a response has, it is fetched for them once, and very many are spread over tasks. Those payloads are
+    broadcast only if the index shows that they are small.
     """
     is_revisit = F.col("record_type") == REVISIT
     referred = selection.where(is_revisit).select(F.col("refers_to_record").alias("record_id")).distinct()
     targets = read_index(selection.sparkSession, folder).join(referred, "record_id", "left_semi")
-    originals = read_records(targets.dropDuplicates(["record_id"]), folder).select("record_id", "page_id", "payload")
     revisits = read_records(selection.where(is_revisit), folder).drop("payload")
-    restored = revisits.join(originals.toDF("refers_to_record", "refers_to", "payload"), "refers_to_record", "left")
     responses = read_records(selection.where(~is_revisit), folder)
-    pages = responses.unionByName(restored, allowMissingColumns=True)
+    pages = responses.unionByName(_with_payloads(revisits, targets, folder), allowMissingColumns=True)
     return pages.select("page_id", "url", "record_type", "refers_to", "payload")
 
 
+def _with_payloads(revisits: DataFrame, targets: DataFrame, folder: str) -> DataFrame:
+    """Add ``refers_to`` and ``payload`` from the responses that the index rows ``targets`` name."""
+    wanted = materialize(targets.dropDuplicates(["record_id"]), "targets", bytes=F.sum("payload_bytes"))
+    bound = wanted.count + (wanted.metrics["bytes"] or 0) // _BYTES_PER_NARROW_ROW
+    originals = read_records(wanted.rows, folder).select(
+        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), "payload"
+    )
+    # Spark would estimate the payloads by the size of their index rows, and broadcast far too much.
+    lookup = originals if can_broadcast(bound) else originals.hint("merge")
+    return lookup_join(revisits, lookup, ["refers_to_record"], "page_id", bound, "left")
+
+
 def _records(pages: DataFrame, captured_at: datetime) -> DataFrame:
     """The index columns and the ``content`` of each page's record."""
     is_revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))

@@ -11,10 +11,12 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from smeltery.llm import warc
 from smeltery.llm.byte_ranges import coalesce_ranges
-from tests.llm.support import prose, table, with_clashing_columns
+from smeltery.operators import skew
+from tests.llm.support import executed_plan, prose, table, with_clashing_columns
 from tests.support import records
 
 # Made-up pages; one imitates a record's headers, and one address tries to add a header.
@@ -59,7 +61,7 @@ def index(spark, folder):
     return write(spark, folder, PAGES, file_bytes=3000)
 
 
-def test_every_page_comes_back_with_its_payload(index, folder):
+def test_every_page_comes_back_with_its_payload(index, folder, either_size):
     found = [(row["page_id"], row["refers_to"], row["payload"]) for row in records(warc.read_pages(index, str(folder)))]
     assert Counter(found) == Counter((key, REFERS_TO.get(key), (html or "").encode()) for key, _, html in PAGES)
 
@@ -96,6 +98,18 @@ def test_small_copies_stay_responses_and_damage_fails_only_its_own_read(spark, t
         warc.read_records(index, str(tmp_path)).collect()
 
 
+def test_a_large_payload_is_not_broadcast_and_its_many_revisits_are_spread(spark, tmp_path, monkeypatch):
+    session, html = spark.newSession(), prose(2000, 1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    index = write(session, tmp_path, [(page_id, "u", html) for page_id in range(300)])
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100)
+    revisits = warc.read_pages(index.where("record_type = 'revisit'"), str(tmp_path))
+    placed = revisits.select("payload", F.spark_partition_id().alias("task"))
+    assert "Broadcast" not in executed_plan(placed)
+    payloads, tasks = zip(*placed.collect())
+    assert Counter(payloads) == {html.encode(): 299} and max(Counter(tasks).values()) < 150
+
+
 def test_an_empty_archive_reads_as_empty(spark, tmp_path):
     assert warc.read_pages(write(spark, tmp_path, []), str(tmp_path)).count() == 0
 
