@@ -103,12 +103,19 @@ def store_changes(update: Update, table: Table, changes: DataFrame) -> Written:
 
 
 def merge_into(update: Update, table: Table, changes: DataFrame) -> MergeReport:
-    """Upsert a change set and account for every row of the table."""
-    with meanwhile(update.spark, update.read(table).count) as rows_before:
+    """Upsert a change set and account for every row of the table.
+
+    The table's new size is noted, so the next merge counts it only if another kind of job has changed it since.
+    """
+    size_note = f"{table.name}_size"
+    noted = update.notes.get(size_note, {})
+    count = (lambda: noted["rows"]) if noted.get("folders") == update.folders(table) else update.read(table).count
+    with meanwhile(update.spark, count) as rows_before:
         written = store_changes(update, table, changes)
     inserted = written.metrics["inserted"]
     updated = written.count - inserted
     unchanged = rows_before.result() - updated
+    update.note(size_note, {"rows": unchanged + written.count, "folders": update.folders(table)})
     return MergeReport(inserted=inserted, updated=updated, unchanged=unchanged, change_set=written.folder)
 
 

@@ -13,7 +13,7 @@ import pytest
 
 from smeltery import schemas as s
 from smeltery.errors import RefusedInput
-from smeltery.operators.gold import BACKFILL, RESYNC
+from smeltery.operators.gold import BACKFILL, RESYNC, SOURCE_TIME
 from smeltery.plans import by_day, erase, landing, load, orchestrate, polls, promote, run_log, setup
 from smeltery.plans.steps import MergeReport, read_published, read_with_actions
 from smeltery.queries.inputs import read, trial_warehouse
@@ -287,3 +287,12 @@ def test_malformed_bodies_are_kept_aside(spark, warehouse):
     landed = [response(1, {"data": []}), response(2, '{"data": ['), response(3, "<html>", http_status=502)]
     landing.inspect_responses(warehouse, frame(spark, s.RESPONSES, landed))
     assert by_key(warehouse.read(landing.MALFORMED_PAGES), "body", key="response_id") == {2: '{"data": ['}
+
+
+def test_a_merge_counts_its_table_only_after_another_kind_of_job_changed_it(filled, monkeypatch):
+    assert promote.merge_gold(filled, SOURCE_TIME, NOW) == MergeReport(inserted=1, updated=1, unchanged=1)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(filled.read(s.GOLD)), "count", lambda _: pytest.fail("the table was counted again"))
+        assert promote.merge_gold(filled, SOURCE_TIME, NOW) == MergeReport(inserted=0, updated=0, unchanged=3)
+    fill(filled, s.GOLD, [job(C), job(D)])
+    assert promote.merge_gold(filled, SOURCE_TIME, NOW) == MergeReport(inserted=2, updated=0, unchanged=2)
