@@ -12,11 +12,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.columns import spare_name
 from smeltery.llm.minhash import TensoredBanding
 from smeltery.llm.resemblance import Resemblance
+from smeltery.llm.rows import row_hash
 from smeltery.llm.verification import Verifier
 from smeltery.operators.graphs import connected_components
-from smeltery.operators.skew import lookup_join
+from smeltery.operators.merge import top_per_key
+from smeltery.operators.skew import broadcast_if_within, join_null_safe, lookup_join
 from smeltery.session import Stage, materialize, share_package, staging
 
 # What a text takes of a task besides its bytes, which bounds the number of short texts in one.
@@ -69,10 +72,20 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: float = 0.8, shingle_words: int = 5) -> DataFrame:
-    """The first document of each of the ``near_duplicate_groups``. Of rows equal in id and text, one stays."""
-    groups = near_duplicate_groups(documents, similarity, shingle_words)
-    copies = groups.where(~F.col("kept")).select("doc_id")
-    return documents.join(copies, documents.doc_id == copies.doc_id, "left_anti").dropDuplicates(["doc_id", "text"])
+    """The first document of each of the ``near_duplicate_groups``.
+
+    Of rows equal in id and text, one stays, and always the same one. Only the rows of repeated ids are compared
+    for that, so the other texts are never grouped.
+    """
+    ids = near_duplicate_groups(documents, similarity, shingle_words).groupBy("doc_id", "kept").count()
+    affected = materialize(ids.where("NOT kept OR count > 1"), "affected", repeated=F.count_if("kept"))
+    affected_ids = broadcast_if_within(affected.rows.select("doc_id"), affected.count)
+    untouched = join_null_safe(documents, affected_ids, ["doc_id"], "anti")
+    if not affected.metrics["repeated"]:
+        return untouched
+    repeated_ids = broadcast_if_within(affected.rows.where("kept").select("doc_id"), affected.metrics["repeated"])
+    repeated, rank = join_null_safe(documents, repeated_ids, ["doc_id"]), spare_name("rank", documents)
+    return untouched.union(top_per_key(repeated, ["doc_id", "text"], [row_hash()], 1, rank).drop(rank))
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:

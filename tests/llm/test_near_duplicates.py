@@ -16,7 +16,17 @@ from smeltery.llm.minhash import TensoredBanding
 from smeltery.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from smeltery.llm.resemblance import Resemblance
 from smeltery.session import share_package
-from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, edited, prose, shingles, words
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    documents,
+    edited,
+    executed_plan,
+    prose,
+    shingles,
+    table,
+    words,
+)
 from tests.support import records
 
 
@@ -63,7 +73,7 @@ def test_groups_too_large_for_one_task_lose_no_link(spark):
     assert 50 < len(set(firsts)) < 200
 
 
-def test_null_ids_and_repeated_rows(spark):
+def test_null_ids_and_repeated_rows(spark, either_size):
     text, other = prose(40, 8), prose(40, 9)
     rows = [(None, text), (5, text), (5, text), (7, text), (8, other), (8, None), (9, other), (10, None), (11, None)]
     kept = records(drop_near_duplicates(documents(spark, rows)))
@@ -72,6 +82,18 @@ def test_null_ids_and_repeated_rows(spark):
     assert_clashing_columns_kept(kept)
 
 
+def test_which_of_two_repeated_rows_stays_does_not_depend_on_their_order(spark):
+    rows = [(doc_id, "same", {"crawl": crawl}) for doc_id in (1, None) for crawl in "abc"]
+    ddl = "doc_id long, text string, tags map<string, string>"
+    kept = [records(drop_near_duplicates(table(spark, order, ddl)).orderBy("doc_id")) for order in (rows, rows[::-1])]
+    assert kept[0] == kept[1] and [row["doc_id"] for row in kept[0]] == [None, 1]
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    kept = drop_near_duplicates(documents(spark, enumerate([prose(9, 1), prose(9, 1), prose(9, 2)])))
+    assert "hashpartitioning" not in executed_plan(kept) and sorted(row.doc_id for row in kept.collect()) == [0, 2]
+
+
 def test_an_empty_table_has_no_groups(spark):
     groups = near_duplicate_groups(documents(spark, []))
     assert (groups.columns, groups.count()) == (["doc_id", "n_shingles", "component_id", "kept"], 0)
