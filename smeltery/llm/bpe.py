@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.columns import with_fields
+from smeltery.llm.memory import releasing_memory
 from smeltery.llm.rank_queue import PairMerger
 from smeltery.llm.words import offsets_of, slices
 from smeltery.session import share_package
@@ -66,6 +67,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False, a
     digits are those that the ``regex`` package knows, which may include some too new for another library.
     """
 
+    @releasing_memory
     def tokenize(texts: pa.Array) -> pa.StructArray:
         codec = _codec(vocabulary)
         ids = codec.encode(texts)

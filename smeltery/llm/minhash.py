@@ -19,6 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from smeltery.functions.barriers import let
+from smeltery.llm.memory import releasing_memory
 from smeltery.llm.words import Words, offsets_of, slices
 
 _KEY_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
@@ -64,6 +65,7 @@ class TensoredBanding:
         left, right = F.filter(half_keys, lambda key: key % 2 == 0), F.filter(half_keys, lambda key: key % 2 != 0)
         return let(right, lambda rights: F.flatten(F.transform(left, lambda key: _paired_with(key, rights))))
 
+    @releasing_memory
     def _sign(self, texts: pa.Array, width: int) -> pa.StructArray:
         words = shingle_words(texts, width)
         hashes, counts = words.window_hashes(width), words.window_counts(width)

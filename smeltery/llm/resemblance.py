@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from smeltery.llm.memory import releasing_memory
 from smeltery.llm.minhash import shingle_words, sorted_distinct
 from smeltery.llm.words import expand_ranges, offsets_of, slices
 
@@ -33,6 +34,7 @@ class Resemblance:
     def shingle_hashes(self, text: Column) -> Column:
         """The distinct 64-bit hashes of a text's shingles."""
 
+        @releasing_memory
         def hashes_of(texts: pa.Array) -> pa.Array:
             words = shingle_words(texts, self.width)
             offsets = pa.array(offsets_of(words.window_counts(self.width)), pa.int32())

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.llm.count_min import CountMinSketch
+from smeltery.llm.memory import releasing_memory
 from smeltery.llm.words import Words, offsets_of
 from smeltery.session import share_package
 
@@ -84,7 +85,7 @@ def remove_repeated_passages(
     sketches = blocks.applyInArrow(lambda block: _sketch(layout, block), _SKETCHES).groupBy("slice")
     suspects = sketches.applyInArrow(lambda parts: _estimate(counters_per_window, parts), _ANSWERS).groupBy("block")
     claims = blocks.cogroup(suspects).applyInArrow(lambda block, answers: _claim(layout, block, answers), _CLAIMS)
-    repeats = claims.groupBy("slice").applyInArrow(_settle, _ANSWERS).groupBy("block")
+    repeats = claims.groupBy("slice").applyInArrow(lambda claimed: _settle(claimed), _ANSWERS).groupBy("block")
     cut = blocks.cogroup(repeats).applyInArrow(
         lambda block, answers: _cut(layout, block, answers), StructType([dealt.schema["row"], *added])
     )
@@ -128,6 +129,7 @@ class _Block:
         return [self._bounds[number] + np.flatnonzero(_bits(flags)) for number, flags in numbered]
 
 
+@releasing_memory
 def _sketch(layout: _Layout, documents: pa.Table) -> pa.Table:
     """A block's sketch, in sparse form and cut into slices."""
     block = _Block(documents, layout)
@@ -141,6 +143,7 @@ def _sketch(layout: _Layout, documents: pa.Table) -> pa.Table:
     )
 
 
+@releasing_memory
 def _estimate(counters_per_window: float, sketches: pa.Table) -> pa.Table:
     """Merge one slice of every block's sketch, and flag the windows that more than one block may have."""
     keys, parts = _concatenated(sketches["keys"], np.dtype("<u4"))
@@ -150,6 +153,7 @@ def _estimate(counters_per_window: float, sketches: pa.Table) -> pa.Table:
     return _answers(sketches, (repeated[part] for part in parts))
 
 
+@releasing_memory
 def _claim(layout: _Layout, documents: pa.Table, suspects: pa.Table) -> pa.Table:
     """The fingerprint of each flagged window, with the block's first document that has it."""
     block = _Block(documents, layout)
@@ -157,6 +161,7 @@ def _claim(layout: _Layout, documents: pa.Table, suspects: pa.Table) -> pa.Table
     return suspects.append_column("claims", _binary(claims[flagged] for flagged in block.flagged(suspects)))
 
 
+@releasing_memory
 def _settle(claimed: pa.Table) -> pa.Table:
     """Group one slice's claims, and leave flagged those that another block's earlier document beats."""
     claims, parts = _concatenated(claimed["claims"], _CLAIM)
@@ -168,6 +173,7 @@ def _settle(claimed: pa.Table) -> pa.Table:
     return _answers(claimed, flags)
 
 
+@releasing_memory
 def _cut(layout: _Layout, documents: pa.Table, repeats: pa.Table) -> pa.Table:
     """A block's rows without the windows that an earlier document has, in this block or another."""
     block = _Block(documents, layout)

@@ -19,10 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.llm.memory import releasing_memory
 from smeltery.llm.resemblance import Resemblance
 from smeltery.operators.skew import broadcast_if_within
 from smeltery.session import Stage
 
+# Most tiles are a few short texts, for which releasing memory would take longer than comparing them.
+_LARGE_TILE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Verifier:
@@ -47,11 +51,13 @@ class Verifier:
     def _settle(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Each member with the ``root`` of its component in its ``tile``; that is the leader, if they are joined."""
         resemblance = self.resemblance
+        components_of_large = releasing_memory(resemblance.components)
 
         def settle_tile(tile: pa.Table) -> pa.Table:
             follows = pc.not_equal(tile["id"], tile["leader"])
             ordered = tile.append_column("follows", follows).sort_by([("follows", "ascending"), ("id", "ascending")])
-            roots = ordered["id"].take(resemblance.components(ordered["text"].combine_chunks()))
+            components = resemblance.components if tile.nbytes < _LARGE_TILE_BYTES else components_of_large
+            roots = ordered["id"].take(components(ordered["text"].combine_chunks()))
             return ordered.select(["leader", "id", "weight"]).append_column("root", roots)
 
         tiles = texts.select("id", "text").join(members, "id").select("leader", "tile", "id", "weight", "text")
