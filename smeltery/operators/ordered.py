@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.barriers import evaluated_once
 from smeltery.functions.times import KEEP_MICROSECONDS
 from smeltery.operators.merge import top_per_key
-from smeltery.operators.skew import LANE, estimated_tasks, join_null_safe, lane
+from smeltery.operators.skew import LANE, estimated_tasks, join_null_safe, lane, shuffle_by_key
 from smeltery.session import shuffle_partitions
 from smeltery.sources.files import Written
 
@@ -107,13 +107,14 @@ class Ordering:
         self._position = F.struct(
             self._group.alias("group"), *(term.alias(f"term_{n}") for n, term in enumerate(self._order))
         )
-        sample = _sample(rows, aim_for).select(self._position.alias("position"))
+        rows, self._row_count = (rows.rows, rows.count) if isinstance(rows, Written) else (rows, rows.count())
+        sample = _sample(rows, self._row_count, aim_for).select(self._position.alias("position"))
         self._cuts, cut_count, self._cut_groups = _choose_cuts(sample)
         self.slices: int = cut_count + 1
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """If no group is large, shuffle by group right away, so that one shuffle serves every later step."""
-        return rows.repartition(*self._by) if self.slices == 1 else rows
+        return shuffle_by_key(rows, self._by, self._row_count) if self.slices == 1 else rows
 
     def slice(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which never decreases along a group's order."""
@@ -184,9 +185,8 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, posit
     return rows.orderBy(*order).limit(limit).select(number.alias(position), "*")
 
 
-def _sample(source: DataFrame | Written, aim_for: int) -> DataFrame:
+def _sample(rows: DataFrame, total: int, aim_for: int) -> DataFrame:
     """About ``SAMPLES_PER_SLICE`` rows for each slice that a table of this size should have."""
-    rows, total = (source.rows, source.count) if isinstance(source, Written) else (source, source.count())
     wanted = min(max(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), aim_for), total // MIN_SLICE_ROWS)
     slices = min(max(wanted, total // MAX_SLICE_ROWS, MIN_SLICES), MAX_SLICES)
     return rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1)), seed=0)

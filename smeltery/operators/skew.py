@@ -21,6 +21,9 @@ MAX_HOT_KEYS = 1000
 SALTS_PER_TASK = 4
 BYTES_PER_TASK = 128 << 20
 
+# Rows of a few short columns, in the hash tables of several groupings at once: some hundreds of megabytes.
+ROWS_PER_TASK = 250_000
+
 LANE = "_lane"
 
 
@@ -67,12 +70,26 @@ def lookup_join(
     return join_null_safe(spread, copies, [*on, salt], how).drop(salt)
 
 
+def shuffle_by_key(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows by ``key``, to enough tasks that each holds its share in memory.
+
+    Left to itself, Spark sizes tasks by compressed bytes and makes no more than there are shuffle partitions.
+    But a task holds its rows unpacked, and again for every grouping or window that shares the shuffle.
+    """
+    tasks = max(math.ceil(row_count / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *key)
+
+
 def colocate_unless_skewed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Shuffle by ``key`` once, so that any number of groupings within a key need no shuffle of their own.
 
-    With a hot key the rows stay as they are, and each grouping combines them before its own shuffle.
+    With a hot key, or one that alone would overfill a task, the rows stay as they are, and each grouping
+    combines them before its own shuffle.
     """
-    return rows if _hot_keys(rows, key) else rows.repartition(*key)
+    total, counts = _frequent_keys(rows, key)
+    if max(counts.values(), default=0) > min(total / shuffle_partitions(rows.sparkSession), ROWS_PER_TASK):
+        return rows
+    return shuffle_by_key(rows, key, total)
 
 
 def lane(spark: SparkSession) -> Column:
@@ -103,7 +120,13 @@ def frequent_items(rows: DataFrame, by: Sequence[str], item: Column, tracked: in
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """By hash, the keys with more than one task's even share of the rows, and about how many such shares."""
     tasks = shuffle_partitions(rows.sparkSession)
-    frequent = frequent_items(rows, [], F.xxhash64(*key), TRACKED_KEYS)
-    counts = dict(frequent.orderBy(F.desc("count"), "item").take(min(tasks, MAX_HOT_KEYS) + 1))
-    total = counts.pop(None, 0)
+    total, counts = _frequent_keys(rows, key)
     return {key_hash: math.ceil(count * tasks / total) for key_hash, count in counts.items() if count * tasks > total}
+
+
+def _frequent_keys(rows: DataFrame, key: Sequence[str]) -> tuple[int, dict[int, int]]:
+    """The number of rows, and by hash about how many of them each of the most frequent keys has."""
+    wanted = min(shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+    frequent = frequent_items(rows, [], F.xxhash64(*key), TRACKED_KEYS)
+    counts = dict(frequent.orderBy(F.desc("count"), "item").take(wanted + 1))
+    return counts.pop(None, 0), counts

@@ -69,6 +69,20 @@ def test_rows_are_shuffled_by_key_in_advance_only_if_no_key_is_hot(skewed):
         assert placed.distinct().count() == skewed.select("value").distinct().count()
 
 
+@pytest.mark.parametrize("size", [3_000_000, 6_000_000])
+@pytest.mark.parametrize("in_order", [False, True])
+def test_a_larger_table_is_colocated_in_more_tasks_and_not_in_larger_ones(spark, size, in_order):
+    rows, key = spark.range(size).selectExpr("id", "id DIV 1000 AS team"), ["team"]
+    placed = ordered.Ordering(rows, key, ["id"]).colocate(rows) if in_order else colocate_unless_skewed(rows, key)
+    sizes = [task["count"] for task in records(placed.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == size and max(sizes) < 350_000
+
+
+def test_a_key_that_would_overfill_a_task_is_hot_even_with_less_than_an_even_share(spark):
+    rows = spark.range(6_000_000).selectExpr("if(id % 10 = 0, -1, id DIV 1000) AS team")
+    assert colocate_unless_skewed(rows, ["team"]) is rows
+
+
 @pytest.mark.parametrize("in_two_levels", [False, True])
 def test_top_rows_of_very_many_tasks_are_merged_by_lane(spark, monkeypatch, capsys, in_two_levels):
     if in_two_levels:
