Spell out only the word windows that may repeat when scoring quality

Symptom: quality_scores took 845 CPU seconds per GB on 0.51 GB of documents, nearly all of it in the text statistics.
Evidence: Timed one by one, the count of repeated words was over half of the statistics' cost. It joined every three-word window into a string and sorted them all as structs, though few windows repeat.
Fix: Sort the windows' hashes first and spell out only the windows that share one. The spelling still decides, so the counts stay exact. quality_verdicts uses the same statistics.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 800 -> 510 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4532 -> 3123 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 12.15 GB, longest task 96 -> 62 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 344 -> 322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -40,6 +40,9 @@ MEASURES = ("n_words", *RATIOS)
 
 REPEAT_WINDOW = 3
 
+# Searching this many hashes for a window costs about as much as spelling it out and sorting it.
+MAX_SEARCHED_HASHES = 64
+
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOL = r"[#*$%&|<>]"
 _BULLET = r"\A\s*[-*•‣◦]\s"
@@ -66,6 +69,34 @@ def text_statistics(text: Column) -> Column:
     return let(counts, _with_ratios)
 
 
+def suspect_windows(words: Column) -> Column:
+    """The starts of at least those windows of ``REPEAT_WINDOW`` words that occur more than once.
+
+    Spark sorts plain numbers several times faster than spelled-out windows, so these are the windows that share
+    their hash with another. If more than ``MAX_SEARCHED_HASHES`` are shared, every window is a suspect.
+    """
+    count = F.greatest(F.array_size(words) - REPEAT_WINDOW + 1, F.lit(0))
+    starts = F.slice(F.sequence(F.lit(0), count), 1, count)
+
+    def window_hash(word: Column, start: Column) -> Column:
+        return F.xxhash64(word, *(F.get(words, start + offset) for offset in range(1, REPEAT_WINDOW)))
+
+    def duplicates(ordered: Column) -> Column:
+        return F.array_distinct(F.filter(ordered, lambda one, place: one == F.get(ordered, place + 1)))
+
+    def starts_among(shared: Column, hashes: Column) -> Column:
+        return (
+            F.when(F.array_size(shared) == 0, F.array())
+            .when(F.array_size(shared) > MAX_SEARCHED_HASHES, starts)
+            .otherwise(F.filter(starts, lambda start: F.array_contains(shared, hashes[start])))
+        )
+
+    def suspects(hashes: Column) -> Column:
+        return let(let(F.sort_array(hashes), duplicates), lambda shared: starts_among(shared, hashes))
+
+    return let(F.transform(words, window_hash), suspects)
+
+
 def _counts(text: Column, words: Column, lines: Column) -> Column:
     stop_words = sorted({word for listed in STOP_WORDS.values() for word in listed.split()})
     spaced = F.concat(F.lit(" "), F.concat_ws(" ", words), F.lit(" "))
@@ -88,11 +119,10 @@ def _counts(text: Column, words: Column, lines: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting the windows with their positions puts equal ones side by side, so no window is searched for."""
-    count = F.greatest(F.array_size(words) - REPEAT_WINDOW + 1, F.lit(0))
+    """Sorting the suspect windows with their positions puts equal ones side by side. Only their spelling decides."""
 
     def window(start: Column) -> Column:
-        spelling = F.concat_ws(" ", *(words[start + offset] for offset in range(REPEAT_WINDOW)))
+        spelling = F.array_join(F.array(*(words[start + offset] for offset in range(REPEAT_WINDOW))), " ")
         return F.struct(spelling.cast("binary").alias("spelling"), start.alias("start"))
 
     def repeated(ordered: Column) -> Column:
@@ -102,8 +132,7 @@ def _repeat_words(words: Column) -> Column:
             | (one.spelling == F.get(ordered, place + 1).spelling),
         )
 
-    starts = F.slice(F.sequence(F.lit(0), count), 1, count)
-    repeats = let(F.sort_array(F.transform(starts, window)), repeated)
+    repeats = let(F.sort_array(F.transform(suspect_windows(words), window)), repeated)
     covered = F.flatten(F.transform(repeats, lambda one: F.sequence(one.start, one.start + REPEAT_WINDOW - 1)))
     return F.array_size(F.array_distinct(covered))
 

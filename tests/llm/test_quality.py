@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.lasso import fit_lasso
 from smeltery.llm.quality_rules import Threshold, apply_quality_rules
 from smeltery.llm.rule_ensemble import Condition, RuleEnsemble, fit_rule_ensemble, score_quality
+from smeltery.llm.statistics import MAX_SEARCHED_HASHES, suspect_windows, text_statistics, words_of
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, executed_plan, prose, table, words
 from tests.support import records
 
@@ -51,6 +52,24 @@ def test_counts_equal_plain_counting(spark):
     assert_clashing_columns_kept(judged)
 
 
+def test_only_windows_that_share_a_hash_are_spelled_out(spark):
+    expected = {prose(500, 1): [], f"a b c d {prose(500, 1)} a b c d": [0, 1, 504, 505], "a a": [], "": [], None: []}
+    corpus, text = documents(spark, enumerate(expected)), F.col("text")
+    assert dict(corpus.select(text, suspect_windows(words_of(text))).collect()) == expected
+    assert "xxhash64" in executed_plan(corpus.select(text_statistics(text).alias("statistics")))
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_repeated_words_are_exact_however_many_hashes_are_shared(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda *parts: F.hash(*parts) % 7)
+    lengths = (2, 3, *range(MAX_SEARCHED_HASHES, MAX_SEARCHED_HASHES + 5), 5000)
+    texts = [*ODD_TEXTS, "ab c d a bc d", *(f"{prose(n, 1)} {prose(40, 2)} {prose(n, 1)}" for n in lengths)]
+    corpus = documents(spark, [(doc_id, text) for text in texts for doc_id in (1, None)])
+    counted = corpus.select("text", text_statistics(F.col("text"))["n_repeat_words"]).collect()
+    assert Counter(map(tuple, counted)) == {(text, count_plainly(text)["n_repeat_words"]): 2 for text in texts}
+
+
 def test_each_rule_catches_its_own_fault(spark):
     clean = " ".join(sentences(10))
     expected = {
