Purge an archive in two scans, without a scratch copy of its bodies

Symptom: purge_landed_pages read 204,346 rows in 13 stages to purge 25,000 responses.
Evidence: Dropping copies scanned the JSON archive three times to spare the bodies a shuffle. Its result was written to scratch and read twice, and the final join shuffled every body anyway.
Fix: One scan finds the records to erase, and the other drops copies within the join's own shuffle. Copies are now parsed too, and a digest keeps apart differing rows with one id. If the requests are too many to broadcast, the parsed keys are staged so that they are not parsed again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 716 -> 604 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 5.79 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 305 -> 338 MB; at 6 GB of input CPU 3566 -> 2500 s, shuffle 4.22 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 54.62 -> 36.25 GB, longest task 57 -> 24 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 1 GB of input CPU 655 -> 618 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 5.79 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 305 -> 338 MB.

@@ -13,7 +13,7 @@ from __future__ import annotations
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -50,8 +50,16 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _MAY_BE_ROUNDED = r"[:,\[]\s*+-?+(?=[0-9])(?:[0-9.]++[eE]|(?=[0-9.]{17})[0-9]++\.)"
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each response once, however often it was landed. Unless very many were, only those are shuffled."""
+def distinct_responses(responses: DataFrame, for_join: bool = False) -> DataFrame:
+    """Each response once, however often it was landed. Unless very many were, only those are shuffled.
+
+    Singling them out takes three scans. Responses that are meant ``for_join`` on their id are all shuffled anyway,
+    so they are scanned once and lose their copies on either side of that shuffle. Rows without an id are no copies.
+    """
+    if for_join:
+        place = F.when(F.col("response_id").isNotNull(), F.monotonically_increasing_id())
+        copy = F.rank().over(Window.partitionBy("response_id").orderBy(place))
+        return responses.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
     repeated = materialize(responses.groupBy("response_id").count().where("count > 1").drop("count"), "repeated")
     if not can_broadcast(repeated.count):
         return responses.dropDuplicates(["response_id"])

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.errors import RefusedInput
 from smeltery.functions.text import lower_ascii
 from smeltery.operators.records import normalize_aliases
 from smeltery.operators.responses import distinct_responses, flatten_pages, without_records
-from smeltery.operators.skew import broadcast_if_within, lookup_join
+from smeltery.operators.skew import broadcast_if_within, can_broadcast, lookup_join
 from smeltery.plans.by_day import GOLD_BY_DAY, rewrite_days
 from smeltery.schemas import BRONZE, DELETE_REQUESTS, GOLD, KEY, RESPONSES, Table
-from smeltery.session import concurrently, materialize, staging
+from smeltery.session import Stage, concurrently, materialize, staging
 from smeltery.sources.archive import archive_responses, read_archive
 from smeltery.sources.files import Written, exists, uri
 from smeltery.sources.warehouse import Update, Warehouse
@@ -79,23 +79,44 @@ def purge_archive(spark: SparkSession, archive: str, requests: DataFrame, purged
     responses = read_archive(spark, archive)
     if exists(spark, purged):
         responses = responses.join(read_archive(spark, purged).select("response_id"), "response_id", "left_anti")
-    folded, is_erased = lower_ascii(F.col(KEY)).alias("folded"), F.col("requested").isNotNull()
     with staging() as stage:
-        waiting = stage(distinct_responses(responses), "responses").rows
-        asked = stage(requests.dropna(subset=KEY).select(folded, F.lit(True).alias("requested")).distinct(), "asked")
-        keys = normalize_aliases(flatten_pages(waiting)).select("response_id", "pos", folded)
-        pages = (
-            lookup_join(keys, asked.rows, ["folded"], "response_id", asked.count, "left")
-            .groupBy("response_id")
-            .agg(F.collect_list(F.when(is_erased, F.col("pos"))).alias("erased"), F.count_if(~is_erased).alias("kept"))
-        )
+        pages = _erased_positions(responses, requests, stage)
+        # An equality would make the digest a join key, and the bodies would be shuffled a second time for it.
+        same_content = F.col("digest").bitwiseXOR(_digest()) == 0
+        is_own_page = (F.col("page_of") == F.col("response_id")) & same_content
+        judged = distinct_responses(responses, for_join=True).join(pages, is_own_page, "left")
         erased = F.zeroifnull(F.array_size("erased"))
         body = F.coalesce(without_records(F.when(erased > 0, F.col("body")), F.col("erased")), "body")
-        outcomes = {"body": body, "records_erased": erased, "records_kept": F.zeroifnull("kept")}
-        archive_responses(waiting.join(pages, "response_id", "left").withColumns(outcomes), purged, PURGED_RESPONSES)
+        outcomes = {"body": body, "records_erased": erased, "records_kept": F.zeroifnull("length") - erased}
+        archive_responses(judged.withColumns(outcomes), purged, PURGED_RESPONSES)
     return read_archive(spark, purged, PURGED_RESPONSES).drop("cycle_day")
 
 
+def _erased_positions(responses: DataFrame, requests: DataFrame, stage: Stage) -> DataFrame:
+    """For the page of each response that has records: its ``length`` and the positions to be ``erased``.
+
+    Copies count once. Rows that share an id but not their content, as a response and its purged version do,
+    are told apart by their ``digest``, so that neither loses the positions of the other.
+    """
+    folded, is_erased = lower_ascii(F.col(KEY)).alias("folded"), F.col("requested").isNotNull()
+    asked = stage(requests.dropna(subset=KEY).select(folded, F.lit(True).alias("requested")).distinct(), "asked")
+    page_id = F.struct(F.col("response_id").alias("page_of"), _digest().alias("digest"))
+    records = normalize_aliases(flatten_pages(responses.withColumn("response_id", page_id)))
+    keys = records.select("response_id.*", "pos", folded)
+    if not can_broadcast(asked.count):
+        # The join then looks for hot keys first, which must not parse the archive again.
+        keys = stage(keys, "keys").rows
+    return (
+        lookup_join(keys, asked.rows, ["folded"], "page_of", asked.count, "left")
+        .groupBy("page_of", "digest")
+        .agg(F.collect_set(F.when(is_erased, F.col("pos"))).alias("erased"), (F.max("pos") + 1).alias("length"))
+    )
+
+
+def _digest() -> Column:
+    return F.xxhash64("http_status", "body")
+
+
 def _delete(update: Update, table: Table, erased: Written) -> int:
     table = update.as_stored(table)
     rows = update.read(table)

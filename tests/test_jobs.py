@@ -10,6 +10,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery import schemas as s
 from smeltery.errors import RefusedInput
@@ -19,7 +20,7 @@ from smeltery.plans.steps import MergeReport, read_published, read_with_actions
 from smeltery.queries.inputs import read, trial_warehouse
 from smeltery.queries.sql import statements
 from smeltery.reports.runs import run_summary
-from smeltery.sources.archive import archive_responses
+from smeltery.sources.archive import archive_responses, read_archive
 from smeltery.sources.http_feed import PullOptions
 from tests.support import (
     assert_matches_sql,
@@ -244,6 +245,45 @@ def test_a_purge_erases_just_the_requested_records_and_can_be_finished_later(spa
         erase.purge_archive(spark, archive, requests, f"{archive}/")
 
 
+def purge_of_a(spark, folder, responses):
+    archive_responses(frame(spark, s.RESPONSES, responses), str(folder / "archive"))
+    requests = frame(spark, s.DELETE_REQUESTS, [{s.KEY: A}, {s.KEY: None}])
+    return records(erase.purge_archive(spark, str(folder / "archive"), requests, str(folder / "purged")))
+
+
+def test_a_purge_reads_the_archive_just_twice(spark, tmp_path, monkeypatch, either_size):
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+
+    def read_counting(spark, folder, *table):
+        rows = read_archive(spark, folder, *table)
+        return rows.where(counted()) if folder.endswith("archive") else rows
+
+    monkeypatch.setattr(erase, "read_archive", read_counting)
+    landed = [response(response_id, {"data": [{s.KEY: A}, {s.KEY: B}]}) for response_id in (1, 1, 2)]
+    purged = purge_of_a(spark, tmp_path, landed)
+    assert [(row["records_erased"], row["records_kept"]) for row in purged] == [(1, 1), (1, 1)]
+    assert rows_read.value == 2 * len(landed)
+
+
+def test_a_purge_judges_each_odd_response_by_its_own_body(spark, tmp_path, either_size):
+    def page(response_id, *keys, **columns):
+        body = json.dumps({"data": [{s.KEY: key} for key in keys]}, separators=(",", ":"))
+        return response(response_id, body, **columns)
+
+    def outcome(row, erased, kept):
+        return row | {"records_erased": erased, "records_kept": kept}
+
+    unchanged = [page(None, A), page(None, A), page(1), response(2, None), response(3, "")]
+    same_id = [page(5, A, B), page(5, B), page(5, B, A, A), page(6, A), page(6, A, http_status=500)]
+    purged = purge_of_a(spark, tmp_path, [*unchanged, *[page(4, None, A, B)] * 50, *same_id])
+    *certain, fifth, sixth = sorted(purged, key=lambda row: row["response_id"] or 0)
+    assert certain == [*(outcome(row, 0, 0) for row in unchanged), outcome(page(4, None, B), 1, 2)]
+    assert fifth in [outcome(page(5, B), erased, 1) for erased in range(3)]
+    assert sixth in [outcome(page(6), 1, 0), outcome(page(6, A, http_status=500), 0, 0)]
+    assert purge_of_a(spark, tmp_path / "empty", []) == []
+
+
 def test_setting_up_twice_stores_every_row_once(spark, warehouse, awkward):
     given = {table.name: frame(spark, table, awkward[table.name]) for table in s.LAYERS.values()}
     setup.set_up(warehouse, **given)

@@ -10,9 +10,11 @@ from smeltery import schemas as s
 from smeltery.operators.arrivals import record_arrivals
 from smeltery.operators.records import checked_as_sent
 from smeltery.operators.responses import distinct_responses
+from smeltery.plans import erase
 from smeltery.queries import catalogue
 from smeltery.queries.inputs import read
 from smeltery.reports.listing import filter_jobs
+from smeltery.sources.archive import archive_responses
 
 
 @pytest.fixture
@@ -65,6 +67,17 @@ def test_only_repeated_responses_are_shuffled_to_remove_copies(spark, awkward_di
     assert "LeftAnti" in before_shuffle and "LeftSemi" in below_shuffle and "hashpartitioning" not in below_shuffle
 
 
+def test_a_purge_thins_out_copies_before_its_one_shuffle_of_bodies(spark, awkward_dir, capsys, monkeypatch):
+    def explain_and_archive(rows, *where):
+        rows.explain("formatted")
+        archive_responses(rows, *where)
+
+    monkeypatch.setattr(erase, "archive_responses", explain_and_archive)
+    catalogue()["purge_landed_pages"](spark, str(awkward_dir))
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\) Exchange\nInput .*body#", plan)) == 1 and re.search(r"rank\(.*\), 1, Partial", plan)
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"), [("list_jobs", f"GreaterThanOrEqual({s.STAMP},"), ("listing_page", f"EqualTo({s.STATUS},")]
 )
