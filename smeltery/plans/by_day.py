@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from smeltery.operators.versions import FIRST, NEWEST, TRACKED_GOLD, contenders,
 from smeltery.schemas import CREATED, GOLD
 from smeltery.session import cached
 from smeltery.sources.files import names_matching
+from smeltery.sources.partitions import count_partitions
 from smeltery.sources.tables import read_table
 from smeltery.sources.warehouse import Snapshot, Update, Warehouse
 
@@ -52,6 +54,7 @@ def refresh_days(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     if not warehouse.snapshot().is_current(GOLD_BY_DAY, GOLD):
         store_by_day(warehouse, warehouse.read(GOLD))
     with warehouse.update() as update:
+        folders_before = update.folders(GOLD_BY_DAY)
         before = update.read(replace(TRACKED_GOLD, name=GOLD_BY_DAY.name))
         changes = version_changes(before, contenders(delivery_arrivals(deliveries)))
         with cached(with_previous_only(changes.drop(FIRST, NEWEST), [CREATED])) as narrowed:
@@ -59,13 +62,7 @@ def refresh_days(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
             touched = rewrite_days(update, moved, lambda rows: apply_changes(rows, narrowed))
             update.upsert(GOLD, narrowed)
         update.note_derived(GOLD_BY_DAY, GOLD)
-
-    states = before.selectExpr(CREATED, "true AS old").union(update.read(GOLD_BY_DAY).selectExpr(CREATED, "false"))
-    return states.groupBy(day_of(CREATED).alias(DAY)).agg(
-        F.count_if("old").alias("rows_before"),
-        F.count_if(~F.col("old")).alias("rows_after"),
-        _day_label().isin(touched).alias("rewritten"),
-    )
+    return _day_sizes(update, folders_before, set(touched))
 
 
 def rewrite_days(update: Update, jobs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> list[str]:
@@ -76,6 +73,21 @@ def rewrite_days(update: Update, jobs: DataFrame, change: Callable[[DataFrame],
     return touched
 
 
+def _day_sizes(snapshot: Snapshot, folders_before: list[str], touched: set[str]) -> DataFrame:
+    """Each day's stored rows before and after. A day that was not touched has the same files, which count once."""
+    rewritten = [folder for day, folder in day_folders(snapshot).items() if day in touched]
+    before, written = (count_partitions(snapshot.spark, folders, DAY) for folders in (folders_before, rewritten))
+    days = sorted(before.keys() | written.keys())
+    sizes = {
+        DAY: days,
+        "rows_before": [before.get(day, 0) for day in days],
+        "rows_after": [(written if day in touched else before).get(day, 0) for day in days],
+        "rewritten": [day in touched for day in days],
+    }
+    schema = f"{DAY} string, rows_before bigint, rows_after bigint, rewritten boolean"
+    return snapshot.spark.createDataFrame(pa.table(sizes), schema).withColumn(DAY, F.col(DAY).try_cast("date"))
+
+
 def _day_label() -> Column:
     return F.coalesce(day_of(CREATED).cast("string"), F.lit(UNDATED))
 

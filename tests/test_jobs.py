@@ -6,6 +6,7 @@ All rows are made up for these tests, including the deliberately corrupted respo
 from __future__ import annotations
 
 import json
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -22,6 +23,7 @@ from smeltery.queries.sql import statements
 from smeltery.reports.runs import run_summary
 from smeltery.sources.archive import archive_responses, read_archive
 from smeltery.sources.http_feed import PullOptions
+from smeltery.sources.partitions import count_partitions
 from tests.support import (
     assert_matches_sql,
     assert_same_records,
@@ -207,6 +209,40 @@ def test_only_touched_days_are_rewritten(spark, warehouse):
     assert by_key(by_day.read_days(warehouse.snapshot(), ["2025-03-09", by_day.UNDATED]), s.STAMP) == {A: NOW, C: at(0)}
 
 
+def test_a_refresh_reports_odd_days_without_scanning_them_again(spark, warehouse):
+    assert by_day.refresh_days(warehouse, frame(spark, s.DELIVERIES, [])).collect() == []
+    created = [(A, at(0)), (A, at(0)), (B, datetime.min), (B, datetime.min), (None, at(DAY)), (C, None)]
+    fill(warehouse, s.GOLD, [job(key, data_criacao=time, data_atualizacao=at(0)) for key, time in created])
+    arrived = enumerate({A: None, D: datetime.max, None: at(DAY)}.items())
+    late = [job(key, arrival_id=n, cycle_at=NOW, data_criacao=time, data_atualizacao=NOW) for n, (key, time) in arrived]
+    report = by_day.refresh_days(warehouse, frame(spark, s.DELIVERIES, late * 2))
+    sizes = {
+        date.min: (2, 2, False),
+        date(2025, 3, 9): (2, 0, True),
+        date(2025, 3, 10): (1, 1, False),
+        date.max: (0, 1, True),
+        None: (1, 3, True),
+    }
+    assert {row.created_day: row[1:] for row in report.collect()} == sizes
+    again = by_day.refresh_days(warehouse, frame(spark, s.DELIVERIES, late))
+    assert set(again.collect()) == {(day, rows, rows, False) for day, (_, rows, _) in sizes.items() if rows}
+    assert not report.inputFiles()
+
+
+def test_partitions_are_counted_from_their_footers_alone(spark, tmp_path):
+    for write, rows in {"first": 1000, "second": 31}.items():
+        spark.range(rows).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(str(tmp_path / write))
+    # The damage is made up for the test: it leaves nothing readable but the footers.
+    for file in tmp_path.glob("*/*/part-*.parquet"):
+        content = file.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        file.write_bytes(content[-footer:].rjust(len(content), b"\0"))
+        file.with_name(f".{file.name}.crc").write_bytes(b"")
+    folders = [f"{tmp_path}/first/part=0", f"{tmp_path}/second/part=1"]
+    assert count_partitions(spark, folders, "part") == {"0": 500, "1": 15}
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
 def test_merges_and_erasures_reach_the_daily_copy(spark, filled):
     nothing = frame(spark, s.DELIVERIES, [])
     by_day.refresh_days(filled, nothing)
