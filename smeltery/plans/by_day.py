@@ -13,7 +13,7 @@ from smeltery.functions.times import day_of
 from smeltery.operators.arrivals import delivery_arrivals
 from smeltery.operators.merge import apply_changes, change_images, with_previous_only
 from smeltery.operators.versions import FIRST, NEWEST, TRACKED_GOLD, contenders, version_changes
-from smeltery.schemas import CREATED, GOLD
+from smeltery.schemas import CREATED, GOLD, KEY, UPDATED
 from smeltery.session import cached
 from smeltery.sources.files import names_matching
 from smeltery.sources.partitions import count_partitions
@@ -56,7 +56,9 @@ def refresh_days(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     with warehouse.update() as update:
         folders_before = update.folders(GOLD_BY_DAY)
         before = update.read(replace(TRACKED_GOLD, name=GOLD_BY_DAY.name))
-        changes = version_changes(before, contenders(delivery_arrivals(deliveries)))
+        # Spark does not prune the replaced rows by itself here, and would shuffle and sort all their columns.
+        compared = before.select(KEY, CREATED, UPDATED, FIRST, NEWEST)
+        changes = version_changes(compared, contenders(delivery_arrivals(deliveries)))
         with cached(with_previous_only(changes.drop(FIRST, NEWEST), [CREATED])) as narrowed:
             moved = change_images(narrowed, [CREATED])
             touched = rewrite_days(update, moved, lambda rows: apply_changes(rows, narrowed))

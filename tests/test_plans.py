@@ -10,10 +10,12 @@ from smeltery import schemas as s
 from smeltery.operators.arrivals import record_arrivals
 from smeltery.operators.records import checked_as_sent
 from smeltery.operators.responses import distinct_responses
-from smeltery.plans import erase
+from smeltery.operators.versions import FIRST, NEWEST
+from smeltery.plans import by_day, erase
 from smeltery.queries import catalogue
 from smeltery.queries.inputs import read
 from smeltery.reports.listing import filter_jobs
+from smeltery.session import cached
 from smeltery.sources.archive import archive_responses
 
 
@@ -78,6 +80,14 @@ def test_a_purge_thins_out_copies_before_its_one_shuffle_of_bodies(spark, awkwar
     assert len(re.findall(r"\) Exchange\nInput .*body#", plan)) == 1 and re.search(r"rank\(.*\), 1, Partial", plan)
 
 
+def test_a_daily_refresh_finds_its_changes_from_the_stored_keys_and_times(spark, awkward_dir, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(by_day, "cached", lambda changes: plans.append(plan_of(changes)) or cached(changes))
+    catalogue()["refresh_gold_by_day"](spark, str(awkward_dir))
+    (scanned,) = re.findall(rf"Scan parquet *\nOutput (.*{NEWEST}.*)", plans[0])
+    assert re.findall(r"(\w+)#", scanned) == [s.KEY, s.CREATED, s.UPDATED, FIRST, NEWEST]
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"), [("list_jobs", f"GreaterThanOrEqual({s.STAMP},"), ("listing_page", f"EqualTo({s.STATUS},")]
 )
