Skip words and lines that cannot match in the text statistics

Symptom: quality_scores still took 525 CPU seconds per GB on 0.51 GB of documents.
Evidence: The ellipsis pattern was tried at every character of every line, and every word was lower-cased, even one longer than any stop word.
Fix: Put a cheap test before each: a plain search for an ellipsis, and the word's length. The counts stay the same, in quality_verdicts too.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 800 -> 510 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4532 -> 3123 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 12.15 GB, longest task 96 -> 62 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 344 -> 322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -98,7 +98,6 @@ def suspect_windows(words: Column) -> Column:
 
 
 def _counts(text: Column, words: Column, lines: Column) -> Column:
-    stop_words = sorted({word for listed in STOP_WORDS.values() for word in listed.split()})
     spaced = F.concat(F.lit(" "), F.concat_ws(" ", words), F.lit(" "))
     return _struct_of_longs(
         {
@@ -107,17 +106,28 @@ def _counts(text: Column, words: Column, lines: Column) -> Column:
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_stop_words": F.array_size(F.filter(words, lambda word: F.lower(word).isin(stop_words))),
+            "n_stop_words": F.array_size(F.filter(words, _is_stop_word)),
             "n_letterless_words": F.regexp_count(spaced, F.lit(_LETTERLESS_WORD)),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.array_size(lines),
             "n_dup_lines": F.array_size(lines) - F.array_size(F.array_distinct(lines)),
             "n_bullet_lines": F.array_size(F.filter(lines, lambda line: line.rlike(_BULLET))),
-            "n_ellipsis_lines": F.array_size(F.filter(lines, lambda line: line.rlike(_ELLIPSIS))),
+            "n_ellipsis_lines": F.array_size(F.filter(lines, _ends_in_ellipsis)),
         }
     )
 
 
+def _is_stop_word(word: Column) -> Column:
+    """Lower-casing shortens no word, so the long ones are spared it."""
+    stop_words = sorted({stop_word for listed in STOP_WORDS.values() for stop_word in listed.split()})
+    return (F.length(word) <= max(map(len, stop_words))) & F.lower(word).isin(stop_words)
+
+
+def _ends_in_ellipsis(line: Column) -> Column:
+    """The pattern is tried at every character, so a plain search rules out the lines that have no ellipsis at all."""
+    return (line.contains("...") | line.contains("…")) & line.rlike(_ELLIPSIS)
+
+
 def _repeat_words(words: Column) -> Column:
     """Sorting the suspect windows with their positions puts equal ones side by side. Only their spelling decides."""
 

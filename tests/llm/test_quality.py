@@ -70,6 +70,19 @@ def test_repeated_words_are_exact_however_many_hashes_are_shared(spark, monkeypa
     assert Counter(map(tuple, counted)) == {(text, count_plainly(text)["n_repeat_words"]): 2 for text in texts}
 
 
+def test_cheap_tests_come_first_and_miss_no_stop_word_or_ellipsis(spark):
+    expected = {
+        "NICHT FÜR À With nichts within": (4, 0),
+        "x...\nx… \t\r\n... x\nx..\n…x\n....": (0, 3),
+        "": (0, 0),
+        None: (0, 0),
+    }
+    measured = documents(spark, enumerate(expected)).select("text", text_statistics(F.col("text")).alias("counts"))
+    assert {text: (counts.n_stop_words, counts.n_ellipsis_lines) for text, counts in measured.collect()} == expected
+    plan = executed_plan(measured)
+    assert re.search(r"<= 5\) AND lower\(", plan) and re.search(r"…\)\) AND RLIKE\(", plan)
+
+
 def test_each_rule_catches_its_own_fault(spark):
     clean = " ".join(sentences(10))
     expected = {
